@@ -6,28 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import fill_null
-from orderlens.functions.text import clean_text
 from orderlens.functions.times import month_start
 from orderlens.schema import DELIVERED, ESTIMATED, LEAD_TIME, PURCHASED
 
 
-def _status_in(*statuses: str) -> Column:
-    return fill_null(clean_text("order_status", lower=True).isin(*statuses), False)
+def _status_is(spellings: str, padding: str = r"\p{IsWhite_Space}*") -> Column:
+    """One match per row is half the cost of stripping and lower-casing the status."""
+    pattern = rf"\A{padding}(?i:{spellings}){padding}\z"
+    return fill_null(F.regexp_like("order_status", F.lit(pattern)), False)
 
 
 def is_marked_canceled() -> Column:
     """The data set build's rule: the status is 'canceled' in any case, with nothing around it."""
-    return F.lower("order_status").eqNullSafe("canceled")
+    return _status_is("canceled", padding="")
 
 
 def is_canceled() -> Column:
     """The reports' wider rule, which also accepts padding and 'cancelled'. Never null."""
-    return _status_in("canceled", "cancelled")
+    return _status_is("canceled|cancelled")
 
 
 def is_delivered() -> Column:
     """Whether the cleaned status is 'delivered'. Never null."""
-    return _status_in("delivered")
+    return _status_is("delivered")
 
 
 def is_late() -> Column:

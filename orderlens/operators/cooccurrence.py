@@ -155,7 +155,7 @@ def _count_with_oversized(members: DataFrame, min_count: int) -> DataFrame:
     remaining = materialize(members.join(set_aside, ["basket", "item"], "anti"))
     in_blocks = (
         _with_oversize(remaining)
-        .withColumn("blocks", fill_null(F.ceil(F.col("size") / block_items), 1))
+        .withColumn("blocks", fill_null(F.ceil(F.col("size") / BLOCK_ITEMS), 1))
         .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
     )
     blocks = materialize(_item_lists(in_blocks, "basket", "blocks", "block"))

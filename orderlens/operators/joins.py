@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 # Below this size even a whole table in one task is harmless, so nobody looks for hot keys.
 SKEW_CHECK_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 500
-_PROBE_FRACTION = 0.01
+PROBE_FRACTION = 0.01
 
 
 def _estimated_bytes(df: DataFrame) -> int:
@@ -27,17 +28,14 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash that is equal on both sides of a join, even if one stores the key as another type."""
-    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+@lru_cache(maxsize=16)
+def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
     """Hashes of the keys, null included, that would each fill half a shuffle partition or more.
 
     They come from a fixed-size sketch of a sample. A wrong guess costs time, never a row.
+    Successive joins onto the same DataFrame object share one answer.
     """
-    sample = rows.select(_key_hash(rows, keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
     top = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
     total, frequent = sample.agg(F.count("*"), top).first()
     least = total / (2 * min(shuffle_partitions(rows), MAX_HOT_KEYS))
@@ -51,8 +49,9 @@ def salted_join(
 
     The salt is the number of the partition that a row comes from. Unlike a hash of the row it
     separates identical copies, and unlike a random number it is the same when a task is retried.
+    Both sides must store the keys in the same types, or their hashes would differ.
     """
-    is_hot = _key_hash(rows, keys).isin(*hot)
+    is_hot = F.xxhash64(*keys).isin(*hot)
     salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -77,8 +76,9 @@ def lookup(
         not rows.isStreaming
         and _estimated_bytes(probe) > SKEW_CHECK_BYTES
         and not _will_be_broadcast(table)
+        and rows.select(*keys).dtypes == table.select(*keys).dtypes
     )
-    hot = hot_keys(probe, keys) if may_skew else []
+    hot = hot_keys(probe, *keys) if may_skew else []
     return salted_join(rows, table, keys, how, hot) if hot else rows.join(table, list(keys), how)
 
 

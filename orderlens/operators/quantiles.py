@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import as_double, is_finite
 from orderlens.operators.joins import group_key, lookup
-from orderlens.session import materialize
+from orderlens.session import keep_summary
 
 MAX_VALUES_PER_TASK = 200_000
 _CELLS = 4096
@@ -30,8 +30,10 @@ def exact_quantiles(
     `df` is scanned several times, so it should be a stored table or a cheap view of one.
     """
     values = df.select(*by, as_double(column).alias("value")).where(is_finite("value"))
-    extents = values.groupBy(*by).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    extents = keep_summary(
+        values.groupBy(*by).agg(
+            F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
     )
     fractions = [float(fraction) for fraction in fractions]
     if extents.where(F.col("size") > MAX_VALUES_PER_TASK).isEmpty():
@@ -39,9 +41,9 @@ def exact_quantiles(
         return direct.dropna(subset="quantiles")
 
     values = values.select(group_key(by).alias("_group"), "value")
-    targets = materialize(_wanted_ranks(extents.withColumn("_group", group_key(by)), fractions))
+    targets = keep_summary(_wanted_ranks(extents.withColumn("_group", group_key(by)), fractions))
     while not targets.where(F.col("low") < F.col("high")).isEmpty():
-        targets = materialize(_narrow(targets, values))
+        targets = keep_summary(_narrow(targets, values))
     return _interpolate(targets).select(*(f"_group.{name}" for name in by), "quantiles")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from orderlens.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_SUMMARY_ROWS = 20_000
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -76,6 +77,17 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keep_summary(df: DataFrame) -> DataFrame:
+    """Compute an aggregate that is usually tiny once, and spare its readers the trip to storage.
+
+    If it proves to have few rows they travel with the plan. Otherwise it is materialized.
+    """
+    rows = df.limit(MAX_SUMMARY_ROWS + 1).toArrow()
+    if len(rows) > MAX_SUMMARY_ROWS:
+        return materialize(df)
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the passes of an iterative fit, then release it."""

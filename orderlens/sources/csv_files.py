@@ -71,6 +71,15 @@ def csv_scan(
     return coerce_types(text.withColumns(fields))
 
 
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """A stored fact table: CSV if `path` ends that way, and otherwise Parquet."""
+    if not files.exists(spark, path):
+        raise InputError(f"There is no fact table at {path}")
+    if path.rstrip("/").endswith(CSV_SUFFIX):
+        return csv_scan(spark, path, null_tokens=[""])
+    return coerce_types(spark.read.parquet(path))
+
+
 def load_raw_tables(spark: SparkSession, folder: str, multiline: bool = True) -> Shop:
     """Find and scan the five CSV files of one shop, failing with what is missing and available."""
     entries = files.list_folder(spark, folder)

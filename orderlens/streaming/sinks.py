@@ -7,6 +7,7 @@ and is kept on disk in RocksDB unless the session names another state store.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -23,6 +24,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_start_lock = threading.Lock()
 
 
 @contextmanager
@@ -41,7 +43,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def _run(writer: DataStreamWriter, out: OutputFolder, name: str, settings: StreamSettings) -> None:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", out.path(name, "checkpoint"))
-    with _state_on_disk(out.spark):
+    with _start_lock, _state_on_disk(out.spark):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -11,10 +12,13 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderlens import session
+from orderlens.operators import cooccurrence, joins, quantiles
 from orderlens.sources import tables
 from orderlens.sources.tables import Table
 
@@ -26,6 +30,33 @@ ALL_TABLES = (
 )
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Send small tables down the paths meant for large ones: salted, narrowed, cut and shuffled."""
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "SKEW_CHECK_BYTES", 0)
+        patch.setattr(joins, "PROBE_FRACTION", 1.0)
+        patch.setattr(quantiles, "MAX_VALUES_PER_TASK", 8)
+        patch.setattr(cooccurrence, "BLOCK_ITEMS", 4)
+        patch.setattr(session, "MAX_SUMMARY_ROWS", 10)
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in options:
+                spark.conf.unset(key)
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def at(text: str | None) -> datetime | None:
     """A time from ISO text."""
     return text and datetime.fromisoformat(text)
