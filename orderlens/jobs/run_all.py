@@ -74,7 +74,7 @@ def load_shop(spark: SparkSession, data_dir: str, input_format: str) -> Shop:
     return {"parquet": read_shop, "csv": load_raw_tables}[input_format](spark, data_dir)
 
 
-def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
     """A hash of the names, sizes and times of all files under `paths`; their content is not read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
@@ -94,7 +94,7 @@ def run_all_jobs(
     """
     shop = load_shop(spark, data_dir, input_format)
     tables = [table.path(data_dir) for table in SHOP_TABLES.values()]
-    inputs = _fingerprint(spark, tables if input_format == "parquet" else [data_dir])
+    inputs = fingerprint(spark, tables if input_format == "parquet" else [data_dir])
     out = OutputFolder.at(spark, output_dir)
     progress = _Progress(out, f"{inputs} {settings.preparation}")
 

@@ -21,11 +21,12 @@ from orderlens.sources.csv_layout import (
 )
 from orderlens.sources.tables import coerce_types
 
-# Spark's defaults escape with backslashes, trim text and cut times to milliseconds.
+# Spark's defaults escape with backslashes, swallow NULs, trim text and cut times to milliseconds.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -65,8 +66,9 @@ def csv_scan(
     leading zeros. Spark can split a large file among tasks only with `multiline` off, which is
     safe when no field holds a line break.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
-    text = normalize_columns(reader.csv(files.escape_glob(path)))
+    source = files.escape_glob(path)
+    header = spark.read.options(**_DIALECT).csv(source).schema
+    text = normalize_columns(spark.read.options(**_DIALECT, multiLine=multiline).csv(source, header))
     fields = {name: without_null_tokens(F.col(quoted(name)), null_tokens) for name in text.columns}
     return coerce_types(text.withColumns(fields))
 

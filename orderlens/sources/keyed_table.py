@@ -40,11 +40,6 @@ class KeyedTable:
     schema: StructType
     max_changes: int = 16
 
-    def version(self) -> int | None:
-        """The number of the latest complete upsert; None for a table that was never written."""
-        layers = self._layers()
-        return layers[0].version if layers else None
-
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Commit `rows` as `version`, by default the next; False if that was committed before."""
         layers = self._layers()
