@@ -151,9 +151,8 @@ def category_sequences(rows: DataFrame) -> DataFrame:
     )
     transitions = (
         steps.where(F.col("previous.customer_id") == F.col("customer_id"))
-        .groupBy(
-            F.col("previous.category").alias("from_category"), F.col("category").alias("to_category")
-        )
+        .withColumn("from_category", F.col("previous.category"))
+        .groupBy("from_category", F.col("category").alias("to_category"))
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("customer_id").alias("customers"),
@@ -176,8 +175,8 @@ def affinity_groups(baskets: Baskets, min_orders: int, min_share: float) -> Data
     share = exact_fraction(min_share)
     commoner = F.greatest("first_baskets", "second_baskets")
     is_strong = F.col("together") * share.denominator >= commoner * share.numerator
-    linked = connected_components(pair_counts(baskets, min_orders).where(is_strong), "first", "second")
-    linked = linked.toDF("product_id", "group_id")
+    links = pair_counts(baskets, min_orders).where(is_strong)
+    linked = connected_components(links, "first", "second").toDF("product_id", "group_id")
     sizes = linked.groupBy("group_id").agg(F.count("*").alias("group_size"))
     products = baskets.support.select(F.col("item").alias("product_id"))
     return products.join(lookup(linked, sizes, ["group_id"]), "product_id", "left").select(

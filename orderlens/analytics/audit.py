@@ -68,10 +68,11 @@ def analysis_row_counts(fact: DataFrame) -> DataFrame:
         "not_delivered": ~is_delivered(),
         "negative_payment": F.col("payment_value") < 0,
     }
-    outcomes = [
-        F.coalesce(*(F.when(F.col(reason), reason) for reason in reasons), F.lit("kept")).alias(name)
-        for name, reasons in DROP_REASONS.items()
-    ]
+
+    def outcome(reasons: Sequence[str]) -> Column:
+        return F.coalesce(*(F.when(F.col(reason), reason) for reason in reasons), F.lit("kept"))
+
+    outcomes = [outcome(reasons).alias(analysis) for analysis, reasons in DROP_REASONS.items()]
     return (
         fact.groupBy(*(condition.alias(reason) for reason, condition in applies.items()))
         .count()
@@ -87,12 +88,8 @@ def _row_digest(table: DataFrame) -> Column:
     return F.xxhash64(*table.columns, *(F.isnull(name) for name in table.columns))
 
 
-def key_audit(key: str, owner: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Null, repeated, conflicting and orphaned values of `key`, with one row for each table.
-
-    `owner` names the table that should list each key once; the others refer to it. All are
-    counted in one aggregate by key, so no join is needed and a hot key is summed where it lies.
-    """
+def _rows_per_key(key: str, owner: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One aggregate counts all tables, so there is no join and a hot key is summed in place."""
     marked = [
         table.select(
             F.col(key).alias("key"),
@@ -101,17 +98,23 @@ def key_audit(key: str, owner: str, tables: Mapping[str, DataFrame]) -> DataFram
         )
         for number, (name, table) in enumerate(tables.items())
     ]
-    per_key = (
+    rows = [F.count_if(F.col("source") == number).alias(name) for number, name in enumerate(tables)]
+    return (
         reduce(DataFrame.unionByName, marked)
         .groupBy("key")
-        .agg(
-            (F.min("digest") != F.max("digest")).alias("conflicts"),
-            *(F.count_if(F.col("source") == number).alias(name) for number, name in enumerate(tables)),
-        )
+        .agg((F.min("digest") != F.max("digest")).alias("conflicts"), *rows)
         .withColumn("is_orphan", F.col(owner) == 0)
         .unpivot(["key", "conflicts", "is_orphan"], list(tables), "table_name", "rows")
-        .withColumn("keyed", F.when(F.isnotnull("key"), F.col("rows")).otherwise(0))
     )
+
+
+def key_audit(key: str, owner: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Null, repeated, conflicting and orphaned values of `key`, with one row for each table.
+
+    `owner` names the table that should list each key once; the others refer to it.
+    """
+    rows_with_key = F.when(F.isnotnull("key"), F.col("rows")).otherwise(0)
+    per_key = _rows_per_key(key, owner, tables).withColumn("keyed", rows_with_key)
     keyed, is_owner = F.col("keyed"), F.col("table_name") == owner
     figures = per_key.groupBy("table_name").agg(
         F.sum("rows").alias("total_rows"),

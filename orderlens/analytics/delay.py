@@ -7,9 +7,9 @@ preparation and weights come from earlier orders alone.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.analytics.selection import delivered_orders
@@ -98,7 +98,7 @@ def late_rate_by_level(features: DataFrame) -> DataFrame:
         "promised_days": F.floor("promised_lead_time_days"),
     }
     counts = materialize(
-        features.select("late", *(value.cast("string").alias(name) for name, value in levels.items()))
+        features.withColumns({name: value.cast("string") for name, value in levels.items()})
         .unpivot("late", list(levels), "feature", "level")
         .groupBy("feature", "level")
         .agg(F.count("*").alias("order_rows"), F.sum("late").alias("late_rows"))
@@ -131,7 +131,8 @@ def _fit(
 ) -> tuple[list[Preparation], list[Coefficients | None]]:
     preparations = fit_preparations(train, folds, NUMERIC, CATEGORICAL)
     widths = [len(preparation.slots()) for preparation in preparations]
-    return preparations, fit_logistic(_prepared(train, preparations), DESIGN, widths, max_iterations)
+    models = fit_logistic(_prepared(train, preparations), DESIGN, widths, max_iterations)
+    return preparations, models
 
 
 @dataclass(frozen=True)
@@ -231,32 +232,38 @@ class DelayModel:
             terms.append(("intercept", *[None] * 6, self.coefficients.intercept))
             for name, weight in zip(NUMERIC, self.coefficients.numeric, strict=True):
                 if scaling := self.preparation.numeric[name]:
-                    terms.append((name, name, None, None, *vars(scaling).values(), weight))
+                    terms.append((name, name, None, None, *astuple(scaling), weight))
             slots = zip(self.preparation.slots(), self.coefficients.slots, strict=True)
             for (name, level), weight in slots:
                 is_fill = level == self.preparation.categorical[name].fill
                 terms.append((f"{name}={level}", name, level, is_fill, None, None, None, weight))
-        return small_table(spark, terms, self.SCHEMA)
+        return small_table(spark, terms, self.SCHEMA).coalesce(1)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> DelayModel:
         """The inverse of `to_table`."""
-        terms = {(row.feature, row.level): row for row in table.collect()}
-        numeric = {name: terms.get((name, None)) for name in NUMERIC}
-
-        def levels(name: str) -> Levels:
-            values = tuple(sorted(level for feature, level in terms if feature == name))
-            return Levels(values, next((v for v in values if terms[name, v].is_most_frequent), None))
-
+        rows = table.collect()
         preparation = Preparation(
-            {name: row and Scaling(row.fill_value, row.center, row.scale) for name, row in numeric.items()},
-            {name: levels(name) for name in CATEGORICAL},
+            {name: _saved_scaling(rows, name) for name in NUMERIC},
+            {name: _saved_levels(rows, name) for name in CATEGORICAL},
         )
-        if not terms:
+        if not rows:
             return cls(preparation, None)
+        weights = {(row.feature, row.level): row.weight for row in rows}
         coefficients = Coefficients(
-            terms[None, None].weight,
-            tuple(row.weight if row else 0.0 for row in numeric.values()),
-            tuple(terms[slot].weight for slot in preparation.slots()),
+            intercept=weights[None, None],
+            numeric=tuple(weights.get((name, None), 0.0) for name in NUMERIC),
+            slots=tuple(weights[slot] for slot in preparation.slots()),
         )
         return cls(preparation, coefficients)
+
+
+def _saved_scaling(terms: Sequence[Row], feature: str) -> Scaling | None:
+    own = (term for term in terms if term.feature == feature)
+    return next((Scaling(term.fill_value, term.center, term.scale) for term in own), None)
+
+
+def _saved_levels(terms: Sequence[Row], feature: str) -> Levels:
+    own = [term for term in terms if term.feature == feature]
+    fill = next((term.level for term in own if term.is_most_frequent), None)
+    return Levels(tuple(sorted(term.level for term in own)), fill)

@@ -57,11 +57,12 @@ def items_with_category(
     `listing` numbers a product's categories from 1. An item without any keeps one row.
     """
     product = [*scope, "product_id"]
+    by_name = Window.partitionBy(*product).orderBy("category")
     categories = (
         products.dropna(subset=[*product, "product_category_name"])
         .groupBy(*product, F.col("product_category_name").alias("category"))
         .agg(F.count("*").alias("votes"))
-        .withColumn("listing", F.row_number().over(Window.partitionBy(*product).orderBy("category")))
+        .withColumn("listing", F.row_number().over(by_name))
     )
     return lookup(items, categories, product)
 
@@ -88,14 +89,18 @@ def order_contents(items: DataFrame, products: DataFrame, scope: Sequence[str] =
 
 
 def attach_geography(
-    orders: DataFrame, customers: DataFrame, scope: Sequence[str] = ()
+    orders: DataFrame,
+    customers: DataFrame,
+    scope: Sequence[str] = (),
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add whichever of city, state and zip the address book has, once per address of a customer."""
     customer = [*scope, "customer_id"]
     columns = [name for name in GEOGRAPHY if name in customers.columns]
     if not (columns and has_columns(orders, *customer) and has_columns(customers, *customer)):
         return orders
-    return lookup(orders.drop(*columns), customers.select(*customer, *columns), customer)
+    addresses = customers.select(*customer, *columns)
+    return lookup(orders.drop(*columns), addresses, customer, probe=probe)
 
 
 def delivery_metrics(orders: DataFrame) -> DataFrame:
@@ -157,9 +162,10 @@ def build_fact(shop: Shop, scope: Sequence[str] = ()) -> DataFrame:
 
     defaults = {}
     if shop.order_items is not None:
-        defaults |= {"items": F.lit(None).cast("long"), "dominant_category": F.lit(DEFAULT_CATEGORY)}
+        defaults["items"] = F.lit(None).cast("long")
+        defaults["dominant_category"] = F.lit(DEFAULT_CATEGORY)
     if shop.payments is not None:
-        defaults |= {"payment_value": F.lit(None).cast("double")}
+        defaults["payment_value"] = F.lit(None).cast("double")
     fact = with_defaults(fact, defaults)
     names = dict.fromkeys([*shop.orders.columns, *FACT_MEASURES])
     return delivery_metrics(fact.select(*(quoted(name) for name in names if name in fact.columns)))

@@ -9,8 +9,6 @@ the baselines know the training months only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,7 +80,8 @@ def product_prices(orders: DataFrame, items: DataFrame) -> DataFrame:
     listings = F.col("listings")
     mean = safe_ratio(F.sum(F.col("amount") * listings), F.sum(F.col("units") * listings))
     monthly = _by_order_month(sold, orders, items).groupBy("product_id", "month")
-    dense = timeseries.densify_months(monthly.agg(mean.alias("mean_price")), "product_id", "mean_price")
+    observed = monthly.agg(mean.alias("mean_price"))
+    dense = timeseries.densify_months(observed, "product_id", "mean_price")
     return timeseries.fill_gaps(dense, "product_id", "mean_price")
 
 
@@ -90,8 +89,8 @@ def split_features(
     series: DataFrame, key: str, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
     """The series that are long enough, with their lag features and their train and test `split`."""
-    eligible = timeseries.eligible_series(timeseries.lag_features(series, key), key, settings.min_months)
-    return timeseries.temporal_split(eligible, key, settings.horizon)
+    features = timeseries.lag_features(series, key)
+    return timeseries.temporal_split(features, key, settings.horizon, settings.min_months)
 
 
 def _test_month() -> Column:
@@ -104,14 +103,15 @@ def fit_models(
     """Fit the four models on the training months of each series, in one aggregate."""
     train = F.col("split") == "train"
     history = F.sort_array(F.collect_list(F.when(train, F.struct("month", "y"))), asc=False)
-    ridge = moments(_FREE_FEATURES, "y", train & F.isnotnull(LAGS[-1]))
-    summaries = split.groupBy(key).agg(
+    ridge = moments(_FREE_FEATURES, "y", "is_fitted")
+    rows = split.withColumn("is_fitted", train & F.isnotnull(LAGS[-1]))
+    summaries = rows.groupBy(key).agg(
         F.count_if(train).cast("int").alias("train_months"),
         F.reverse(F.slice(history["y"], 1, SEASON_MONTHS)).alias("season_values"),
         F.sort_array(F.collect_list(F.when(~train, _test_month()))).alias("test"),
         *(moment.alias(name) for name, moment in ridge.items()),
     )
-    return _with_parameters(summaries, settings)
+    return _with_baselines(_with_ridge(summaries, settings))
 
 
 def backtest_models(
@@ -131,8 +131,9 @@ def fit_models_at_every_origin(
     """
     months = timeseries.along_months(key)
     so_far = months.rowsBetween(Window.unboundedPreceding, 0)
-    ridge = moments(_FREE_FEATURES, "y", F.isnotnull(LAGS[-1]))
-    summaries = timeseries.lag_features(series, key).select(
+    ridge = moments(_FREE_FEATURES, "y", "is_fitted")
+    rows = timeseries.lag_features(series, key).withColumn("is_fitted", F.isnotnull(LAGS[-1]))
+    summaries = rows.select(
         key,
         F.row_number().over(months).alias("train_months"),
         F.collect_list("y").over(months.rowsBetween(1 - SEASON_MONTHS, 0)).alias("season_values"),
@@ -140,33 +141,43 @@ def fit_models_at_every_origin(
         *(moment.over(so_far).alias(name) for name, moment in ridge.items()),
     )
     long_enough = F.col("train_months") + settings.horizon >= settings.min_months
-    return _with_parameters(summaries.where(long_enough & (F.size("test") == settings.horizon)), settings)
+    origins = summaries.where(long_enough & (F.size("test") == settings.horizon))
+    return _with_baselines(_with_ridge(origins, settings))
 
 
-def _with_parameters(summaries: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """Turn training summaries into the parameters of the four models.
+def _with_baselines(summaries: DataFrame) -> DataFrame:
+    """Add the parameters of the baselines, all of which follow from the last year's values."""
+    year = F.col("season_values").cast("array<double>")
+    recent = F.slice(F.reverse(year), 1, AVERAGE_MONTHS)
+    recent_total = F.aggregate(recent, F.lit(0.0), lambda total, value: total + value)
+    return summaries.withColumns(
+        {
+            "last_value": F.get(recent, 0),
+            "ma3_value": safe_ratio(recent_total, F.size(recent)),
+            "season_values": year,
+        }
+    )
+
+
+def _with_ridge(summaries: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Turn moments into the ridge `intercept` and `weights`; null with too few fitted rows.
 
     `roll3` is the mean of the lags, so the five ridge features span only four dimensions and their
     normal equations turn singular in floating point once demand is large. The model is therefore
     solved in the four free features, under the penalty that the five weights imply there.
     """
-    spanned = np.insert(np.eye(len(_FREE_FEATURES)), len(LAGS), [1 / 3, 1 / 3, 1 / 3, 0], axis=1)
-    to_all_weights = np.linalg.pinv(spanned).round(15)
+    roll3 = [1 / 3, 1 / 3, 1 / 3, 0]
+    to_all_features = np.insert(np.eye(len(_FREE_FEATURES)), len(LAGS), roll3, axis=1)
+    to_all_weights = np.linalg.pinv(to_all_features)
     penalty = settings.ridge_alpha * to_all_weights.T @ to_all_weights
-    weights = ", ".join(
-        " + ".join(f"{factor!r}D * weights[{i}]" for i, factor in enumerate(row) if factor)
+    weights = [
+        F.expr(" + ".join(f"{factor!r}D * weights[{i}]" for i, factor in enumerate(row)))
         for row in to_all_weights.tolist()
-    )
-    has_ridge = F.col("fitted_rows") >= settings.min_ridge_rows
-    recent = F.slice(F.reverse("season_values"), 1, AVERAGE_MONTHS)
+    ]
+    is_fitted = F.col("fitted_rows") >= settings.min_ridge_rows
+    parameters = {"intercept": F.col("intercept"), "weights": F.array(*weights)}
     return solve_ridge(summaries, penalty).withColumns(
-        {
-            "last_value": as_double(F.try_element_at("season_values", F.lit(-1))),
-            "ma3_value": safe_ratio(F.aggregate(recent, F.lit(0.0), lambda a, y: a + y), F.size(recent)),
-            "season_values": F.col("season_values").cast("array<double>"),
-            "intercept": F.when(has_ridge, F.col("intercept")),
-            "weights": F.when(has_ridge, F.expr(f"array({weights})")),
-        }
+        {name: F.when(is_fitted, value) for name, value in parameters.items()}
     )
 
 
@@ -193,54 +204,64 @@ def forecast_ridge() -> Column:
 
 
 def predict(models: DataFrame, key: str) -> DataFrame:
-    """Every model's forecast for every test month: key, train_months, model, month, y_true, y_pred."""
-    months = models.select("*", F.posexplode("test").alias("step", "tested")).select("*", "tested.*")
+    """One row per model and test month: key, train_months, model, month, y_true and y_pred."""
     forecasts = {
         NAIVE: forecast_naive(),
         MOVING_AVERAGE: forecast_moving_average(),
         SEASONAL: forecast_seasonal(F.col("step")),
         RIDGE: forecast_ridge(),
     }
+    by_model = F.map_from_arrays(F.lit(list(forecasts)), F.array(*forecasts.values()))
     return (
-        months.withColumns(forecasts)
-        .unpivot([key, "train_months", "month", "y_true"], list(MODELS), "model", "y_pred")
+        models.select("*", F.posexplode("test").alias("step", "tested"))
+        .select("*", "tested.*")
+        .select("*", F.explode(by_model).alias("model", "y_pred"))
         .select(key, "train_months", "model", "month", "y_true", "y_pred")
     )
 
 
-def _errors(predictions: DataFrame, key: str, extras: Sequence[Column]) -> DataFrame:
-    error = F.abs(F.col("y_true") - F.col("y_pred"))
+def _error() -> Column:
+    return F.abs(F.col("y_true") - F.col("y_pred"))
+
+
+def _errors(predictions: DataFrame, key: str) -> DataFrame:
     return predictions.groupBy(key, "model").agg(
-        F.avg(error).alias("mae"),
-        safe_ratio(F.sum(error), F.sum(F.abs("y_true"))).alias("wape"),
-        *extras,
+        F.avg(_error()).alias("mae"),
+        safe_ratio(F.sum(_error()), F.sum(F.abs("y_true"))).alias("wape"),
+        F.count("*").cast("int").alias("test_months"),
+        (F.max("train_months") - F.min("train_months") + 1).alias("origins"),
+        F.max("train_months").alias("train_months"),
     )
 
 
 def forecast_metrics(predictions: DataFrame, key: str) -> DataFrame:
     """Each model's mean absolute error and its errors as a share of demand (null without any)."""
-    months = [F.count("*").cast("int").alias("test_months"), F.max("train_months").alias("train_months")]
-    return _errors(predictions, key, months)
+    return _errors(predictions, key).drop("origins")
 
 
 def rolling_metrics(predictions: DataFrame, key: str) -> DataFrame:
     """Each model's errors pooled over all cut-offs, with their number as `origins`."""
-    origins = (F.max("train_months") - F.min("train_months") + 1).alias("origins")
-    return _errors(predictions, key, [origins]).select(key, "model", "origins", "mae", "wape")
+    return _errors(predictions, key).select(key, "model", "origins", "mae", "wape")
 
 
 def forecast_winners(predictions: DataFrame, key: str) -> DataFrame:
     """The model with the lowest error in each series; the simplest wins among near-equal ones."""
-    errors = _errors(predictions, key, [F.sum("y_true").cast("long").alias("test_orders")])
-    series = Window.partitionBy(key)
-    simplest_first = series.orderBy(F.array_position(F.lit(list(MODELS)), F.col("model")))
-    return (
-        errors.withColumn("lowest", F.min("mae").over(series))
-        .where(F.col("mae") <= F.col("lowest") + MAE_TIE)
-        .withColumn("rank", F.row_number().over(simplest_first))
-        .where(F.col("rank") == 1)
-        .select(key, F.col("model").alias("winner_model"), "mae", "wape", "test_orders")
+    errors = predictions.groupBy(key).agg(
+        F.avg(F.abs("y_true")).alias("mean_demand"),
+        F.sum(F.when(F.col("model") == NAIVE, F.col("y_true"))).cast("long").alias("test_orders"),
+        *(F.avg(F.when(F.col("model") == model, _error())).alias(model) for model in MODELS),
     )
+    good_enough = F.least(*MODELS) + MAE_TIE
+    contenders = [
+        F.when(
+            F.col(model) <= good_enough,
+            F.struct(F.lit(model).alias("winner_model"), F.col(model).alias("mae")),
+        )
+        for model in MODELS
+    ]
+    wape = safe_ratio("winner.mae", "mean_demand").alias("wape")
+    decided = errors.withColumn("winner", F.coalesce(*contenders))
+    return decided.select(key, "winner.*", wape, "test_orders")
 
 
 def ridge_weights(models: DataFrame, key: str) -> DataFrame:

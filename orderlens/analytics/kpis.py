@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -184,16 +184,16 @@ def with_lead_time_tail(
     tails = exact_quantiles(lead_times, "days", [quantile], by=[key]).select(
         group_key([key]).alias("_group"), F.get("quantiles", 0).alias("lead_time_p95")
     )
-    return summary.withColumn("_group", group_key([key])).join(tails, "_group", "left").drop("_group")
+    keyed = summary.withColumn("_group", group_key([key]))
+    return keyed.join(tails, "_group", "left").drop("_group")
 
 
 def delivery_stats(rows: DataFrame, key: str, quantile: float) -> DataFrame:
     """The logistics KPIs for each value of `key`; null is a group of its own."""
     rows = materialize(rows.select(key, LEAD_TIME, DELAY, "on_time"))
     summary = rows.groupBy(key).agg(F.count("*").alias("order_rows"), *_logistics_figures())
-    return with_lead_time_tail(summary, rows, key, quantile).select(
-        key, "order_rows", "lead_time_mean", "lead_time_p95", "delay_mean", "late_share", "on_time_rate"
-    )
+    figures = ["lead_time_mean", "lead_time_p95", "delay_mean", "late_share", "on_time_rate"]
+    return with_lead_time_tail(summary, rows, key, quantile).select(key, "order_rows", *figures)
 
 
 @dataclass(frozen=True)
@@ -233,6 +233,7 @@ class SalesSummary:
         tail = exact_quantiles(lead_times, "days", [self.settings.lead_time_quantile])
         leaders = top_categories_by_gmv(self.categories, self.settings.top_categories)
         top_customers = self.concentration.where(F.col("segment") != "rest")
+        category_count = F.count("*") if self.has_categories else F.lit(None)
         one_row_tables = [
             self.rows.where(F.isnotnull("order_id")).agg(
                 orders.alias("orders"),
@@ -246,12 +247,12 @@ class SalesSummary:
             ),
             top_customers.agg(F.max("gmv_share").alias("top20_customer_share")),
             self.months.agg(F.avg("growth_pct").alias("monthly_growth_mean")),
-            self.categories.agg(F.when(F.lit(self.has_categories), F.count("*")).alias("categories")),
+            self.categories.agg(category_count.alias("categories")),
             leaders.agg(positive_share(F.sum("gmv"), F.max("total")).alias("top3_category_share")),
         ]
         spark = self.rows.sparkSession
         figures = in_parallel(spark, *(table.first for table in one_row_tables))
-        values = reduce(dict.__or__, (row.asDict() for row in figures))
+        values = {name: value for row in figures for name, value in row.asDict().items()}
         kpis = [(name, None if values[name] is None else float(values[name])) for name in KPI_NAMES]
         return small_table(spark, kpis, "kpi string, value double")
 

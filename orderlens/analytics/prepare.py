@@ -23,7 +23,9 @@ def shift_dates(orders: DataFrame, target: str, anchor: str = DELIVERED) -> Data
 
     The offset is not rounded to days. Nothing moves if the anchor is absent or always null.
     """
-    latest = orders.agg(F.max(anchor).cast("string")).first()[0] if anchor in orders.columns else None
+    if anchor not in orders.columns:
+        return orders
+    (latest,) = orders.agg(F.max(anchor).cast("string")).first()
     if latest is None:
         return orders
     offset = timestamp_literal(target) - timestamp_literal(latest)
@@ -49,9 +51,12 @@ def reassign_sampled_keys(
     pool = ranked.rows.where(F.col("position") < pool_size).select("position", "customer_id")
     pick = seeded_hash("order_id", "pick", seed) % pool_size
     picking = orders.withColumn("_pick", F.when(is_sampled("order_id", "repeat", rate, seed), pick))
-    outcome = {"customer_id": F.coalesce("_member", "customer_id"), "reassigned": F.isnotnull("_pick")}
-    joined = lookup(picking, pool.toDF("_pick", "_member"), ["_pick"])
-    return joined.withColumns(outcome).select(*dict.fromkeys([*orders.columns, "reassigned"]))
+    return (
+        lookup(picking, pool.toDF("_pick", "_member"), ["_pick"])
+        .withColumn("customer_id", F.coalesce("_member", "customer_id"))
+        .withColumn("reassigned", F.isnotnull("_pick"))
+        .drop("_pick", "_member")
+    )
 
 
 def clear_canceled_delivery(orders: DataFrame) -> DataFrame:

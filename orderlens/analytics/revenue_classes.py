@@ -47,11 +47,12 @@ def abc_classes(totals: DataFrame, key: str, cuts: Sequence[float]) -> DataFrame
 
 def abc_categories(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
     """The classes of the categories of valid fact rows."""
-    totals = rows.groupBy(reporting_category().alias("dominant_category")).agg(revenue().alias("gmv"))
+    category = reporting_category().alias("dominant_category")
+    totals = rows.groupBy(category).agg(revenue().alias("gmv"))
     return abc_classes(totals, "dominant_category", cuts).drop("gmv_rank")
 
 
 def abc_customers(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
     """The ranks and classes of the known customers of valid fact rows."""
-    known = rows.where(F.isnotnull("customer_id"))
-    return abc_classes(known.groupBy("customer_id").agg(revenue().alias("gmv")), "customer_id", cuts)
+    totals = rows.dropna(subset="customer_id").groupBy("customer_id").agg(revenue().alias("gmv"))
+    return abc_classes(totals, "customer_id", cuts)

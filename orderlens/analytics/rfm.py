@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.analytics.selection import valid_orders
@@ -32,17 +32,8 @@ SCALED = {
 }
 
 
-def purchase_history() -> list[Column]:
-    """Aggregates of a customer's valid rows: distinct orders, exact spend and latest purchase."""
-    return [
-        F.count_distinct("order_id").alias("frequency_orders"),
-        F.sum("payment_value").alias("monetary_value"),
-        F.max(PURCHASED).alias("last_purchase"),
-    ]
-
-
 def with_recency(histories: DataFrame) -> DataFrame:
-    """Add `recency_days` to stored purchase histories, and keep those of known customers.
+    """Add `recency_days` to stored histories with a `last_purchase`, and keep known customers.
 
     Recency counts completed days up to one day after the latest purchase of anyone, so it is at
     least 1. The history without a customer id takes part in finding that purchase.
@@ -57,8 +48,12 @@ def with_recency(histories: DataFrame) -> DataFrame:
 def customer_rfm(fact: DataFrame) -> DataFrame:
     """One row per customer with valid orders: frequency, unclipped spend and recency."""
     rows = valid_orders(conform_schema(fact, "fact table", REQUIRED_COLUMNS))
-    histories = materialize(rows.groupBy("customer_id").agg(*purchase_history()))
-    return with_recency(histories).select(*RFM_COLUMNS)
+    histories = rows.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("frequency_orders"),
+        as_double(F.sum("payment_value")).alias("monetary_value"),
+        F.max(PURCHASED).alias("last_purchase"),
+    )
+    return with_recency(materialize(histories)).select(*RFM_COLUMNS)
 
 
 def _winsorize(rfm: DataFrame, low: float | None, high: float | None) -> DataFrame:
@@ -81,7 +76,8 @@ class RfmScaler:
     def fit(cls, rfm: DataFrame, settings: SegmentSettings = SegmentSettings()) -> RfmScaler:
         """Take the bounds from all customers, and the scalings from those that `points` keeps."""
         low, high = winsor_bounds(rfm, "monetary_value", settings.winsor_low, settings.winsor_high)
-        return cls(low, high, fit_robust_scalings(_buyers(_winsorize(rfm, low, high)), list(SCALED)))
+        kept = _buyers(_winsorize(rfm, low, high))
+        return cls(low, high, fit_robust_scalings(kept, list(SCALED)))
 
     def transform(self, rfm: DataFrame) -> DataFrame:
         """Clip every customer's spend and add the scaled features."""

@@ -34,7 +34,8 @@ def kmeans_segments(scaled: DataFrame, settings: SegmentSettings = SegmentSettin
     labelled = assign_nearest(scaled, FEATURES, centres, "cluster")
     ranking = labelled.groupBy("cluster").agg(-F.avg("monetary_value"), F.min("customer_id"))
     by_spend = [cluster for cluster, *_ in sorted(ranking.collect(), key=lambda row: row[1:])]
-    return _relabel(labelled, "cluster", np.argsort(by_spend).tolist()).select(*RFM_COLUMNS, "cluster")
+    renumbered = _relabel(labelled, "cluster", np.argsort(by_spend).tolist())
+    return renumbered.select(*RFM_COLUMNS, "cluster")
 
 
 def segment_count_sweep(
@@ -133,7 +134,8 @@ class SegmentModel:
 def as_of_days_ago(rows: DataFrame, days: int) -> DataFrame:
     """The stored rows that were bought at least `days` days before the latest of them."""
     (latest,) = rows.agg(F.max(PURCHASED).cast("string")).first()
-    return rows.where(F.col(PURCHASED) <= timestamp_literal(latest) - F.make_dt_interval(F.lit(days)))
+    cutoff = timestamp_literal(latest) - F.make_dt_interval(days=F.lit(days))
+    return rows.where(F.col(PURCHASED) <= cutoff)
 
 
 def segment_migration(model: SegmentModel, before: DataFrame, now: DataFrame) -> DataFrame:

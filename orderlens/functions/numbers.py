@@ -70,7 +70,7 @@ def exact_fraction(value: float) -> Fraction:
 def constant(value: Any, data_type: str) -> Column:
     """Nested Python data, such as fitted parameters, as a single literal.
 
-    Spark passes such a literal to generated code by reference, so the passes of an iterative fit
+    Spark keeps such a literal outside its generated code, so the passes of an iterative fit
     share one compiled plan although the numbers change.
     """
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -27,6 +27,11 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(time, "month")
 
 
+def month_range(first: Column, last: Column) -> Column:
+    """An array of the months from `first` to `last`, both first days and both included."""
+    return F.sequence(first, last, F.expr("interval 1 month"))
+
+
 def month_label(month: Column | str) -> Column:
     """A month written as YYYY-MM."""
     return F.date_format(month, "yyyy-MM")

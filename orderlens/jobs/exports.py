@@ -34,7 +34,8 @@ def _lines_and_headers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def _records_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     lines, headers = _lines_and_headers(spark, data_dir)
-    return export_lines.read_records(lines, materialize(headers.where(F.col("table_name") == table)))
+    wanted = materialize(headers.where(F.col("table_name") == table))
+    return export_lines.read_records(lines, wanted)
 
 
 def resolve_export_files(
@@ -125,7 +126,8 @@ def _extra_columns(headers: DataFrame) -> dict[str, dict[str, str]]:
 
 def _fact_of_folders(shop: Shop, headers: DataFrame) -> DataFrame:
     """The fact rows of all folders, each with the fallbacks that its own headers call for."""
-    marker = F.when(file_has("order_item_id"), F.col("order_item_id")).otherwise(F.col("product_id"))
+    is_numbered = file_has("order_item_id")
+    marker = F.when(is_numbered, F.col("order_item_id")).otherwise(F.col("product_id"))
     inputs = replace(
         shop,
         orders=shop.orders.drop("line_no", "available"),

@@ -98,8 +98,8 @@ PAYMENTS_CSV_TOTALS = f"WITH {_RECORDS} FROM totals"
 BUILD_DATASET_FROM_CSV = f"""
 WITH {_RECORDS},
 shops AS (
-    SELECT folder, bool_or(
-        table_name = 'order_items' AND list_has_all(available, ['order_id', 'product_id'])) AS linked
+    SELECT folder, bool_or(table_name = 'order_items'
+        AND list_has_all(available, ['order_id', 'product_id'])) AS linked
     FROM headers GROUP BY 1
     HAVING count(*) = 5 AND bool_or(table_name = 'orders' AND 'order_id' IN available)
         AND bool_or(table_name = 'products' AND 'product_id' IN available)),

@@ -17,7 +17,7 @@ def run(fact: DataFrame, out: OutputFolder, settings: KpiSettings = KpiSettings(
     kpis, _ = in_parallel(
         out.spark, summary.kpi_table, lambda: out.below("charts").publish(summary.chart_tables())
     )
-    out.write("kpis_eda", kpis, "csv")
+    out.write("kpis_eda", kpis.coalesce(1), "csv")
     return kpis
 
 

@@ -30,7 +30,8 @@ def _publish_rules(rows: DataFrame, out: OutputFolder, settings: MiningSettings)
 
 def _publish_cohorts(rows: DataFrame, out: OutputFolder, settings: MiningSettings) -> None:
     retention = cohorts.cohort_retention(rows, settings.cohort_months)
-    stored = out.store("cohort_retention_long", retention.orderBy("cohort_month", "period_index"), "csv")
+    in_order = retention.orderBy("cohort_month", "period_index")
+    stored = out.store("cohort_retention_long", in_order, "csv")
     matrix = cohorts.cohort_matrix(stored, settings.cohort_months)
     out.write("cohort_retention_matrix", matrix.orderBy("cohort_month"), "csv")
 

@@ -56,7 +56,9 @@ class _Progress:
     out: OutputFolder
     inputs: str
 
-    def once(self, step: str, settings: object, action: Callable[[], object], redo: bool = False) -> None:
+    def once(
+        self, step: str, settings: object, action: Callable[[], object], redo: bool = False
+    ) -> None:
         """Run a step unless it was finished for the same inputs and settings."""
         marker = f"{self.out.root}/_progress/{step}"
         stamp = hashlib.sha256(f"{__version__} {self.inputs} {settings}".encode()).hexdigest()
@@ -75,7 +77,7 @@ def load_shop(spark: SparkSession, data_dir: str, input_format: str) -> Shop:
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
-    """A hash of the names, sizes and times of all files under `paths`; their content is not read."""
+    """A hash of the names, sizes and times of all files under `paths`, which are not opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 

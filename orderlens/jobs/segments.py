@@ -61,7 +61,8 @@ def segment_migration(
     )
     scaler = rfm.RfmScaler.fit(now, settings)
     _, centres = segments.reproducible_segments(scaler.points(now), settings.clusters)
-    saved = out.store("models/segments", segments.SegmentModel(scaler, centres).to_table(spark), "json")
+    model = segments.SegmentModel(scaler, centres)
+    saved = out.store("models/segments", model.to_table(spark), "json")
     return segments.segment_migration(segments.SegmentModel.from_table(saved), before, now)
 
 

@@ -8,19 +8,17 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.session import source_bytes
+
 # Below this size even a whole table in one task is harmless, so nobody looks for hot keys.
-SKEW_CHECK_BYTES = 32 * 1024 * 1024
+SKEW_CHECK_BYTES = 16 * 1024 * 1024
 MAX_HOT_KEYS = 500
 PROBE_FRACTION = 0.01
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _will_be_broadcast(df: DataFrame) -> bool:
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df) <= threshold
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -69,12 +67,12 @@ def lookup(
 
     A table within Spark's broadcast threshold is left for Spark to broadcast. Beyond it, the hot
     keys of `rows` are salted and all others are joined as usual. `probe` is a table with the
-    keys of `rows` that is cheaper to scan, for when `rows` is itself the result of a shuffle.
+    keys of `rows` that is cheaper to scan, for when `rows` is a stream or the result of a shuffle.
     """
     probe = rows if probe is None else probe
     may_skew = (
-        not rows.isStreaming
-        and _estimated_bytes(probe) > SKEW_CHECK_BYTES
+        not probe.isStreaming
+        and source_bytes(probe) > SKEW_CHECK_BYTES
         and not _will_be_broadcast(table)
         and rows.select(*keys).dtypes == table.select(*keys).dtypes
     )

@@ -58,12 +58,12 @@ def _with_nearest(df: DataFrame, features: Sequence[str], runs: Sequence[np.ndar
         for j in centres
     ]
     least = f"least(NULL, {', '.join(f'_d{j}' for j in centres)}) AS _distance"
-    first_least = f"CASE _distance {' '.join(f'WHEN _d{j} THEN {j}' for j in centres)} END AS _centre"
+    branches = " ".join(f"WHEN _d{j} THEN {j}" for j in centres)
     return (
         df.select("*", F.inline(constant(records, f"array<struct<_run: int, {fields}>>")))
         .selectExpr("*", *distances)
         .selectExpr("*", least)
-        .selectExpr("*", first_least)
+        .selectExpr("*", f"CASE _distance {branches} END AS _centre")
     )
 
 
@@ -104,8 +104,8 @@ class Points:
 
     def assign(self, runs: Sequence[np.ndarray]) -> list[Clustering]:
         """Cluster the points around each set of centres, all in one pass."""
-        nearest = _with_nearest(self.rows, self.features, runs)
-        totals = nearest.groupBy("_run", "_centre").agg(F.count("*"), F.sum("_distance"), *self._sums)
+        clusters = _with_nearest(self.rows, self.features, runs).groupBy("_run", "_centre")
+        totals = clusters.agg(F.count("*"), F.sum("_distance"), *self._sums)
         found = [
             Clustering(run, run.copy(), np.zeros(len(run), dtype=int), np.zeros(len(run)))
             for run in runs
@@ -126,7 +126,9 @@ class Points:
             centres = clustering.means
         return clustering
 
-    def best_clusterings(self, ks: Sequence[int], restarts: int, seed: int) -> dict[int, Clustering]:
+    def best_clusterings(
+        self, ks: Sequence[int], restarts: int, seed: int
+    ) -> dict[int, Clustering]:
         """For each k, the cheapest clustering of `restarts` starts. No cluster is empty.
 
         A k above the number of distinct points is lowered to it. The cost never rises with k.
@@ -229,8 +231,8 @@ def _relax(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.nd
     for _ in range(MAX_ITERATIONS):
         owner = _squared_distances(cells, centres).argmin(axis=0)
         mass = np.bincount(owner, weights, len(centres))[:, None]
-        sums = np.column_stack([np.bincount(owner, weights * axis, len(centres)) for axis in cells.T])
-        moved = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+        sums = [np.bincount(owner, weights * axis, len(centres)) for axis in cells.T]
+        moved = np.divide(np.column_stack(sums), mass, out=centres.copy(), where=mass > 0)
         if np.array_equal(moved, centres):
             break
         centres = moved

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import constant, fill_null
@@ -86,30 +86,33 @@ def fit_logistic(
 ) -> list[Coefficients | None]:
     """Fit a model with `widths[fold]` slots for each fold; None where a class is absent."""
     with cached(train.select("fold", design.label, *design.numeric, *design.slots)) as rows:
-        cells = rows.groupBy("fold", *design.slots).agg(
-            F.count("*").alias("rows"), F.sum(design.label).alias("positives")
-        )
-        sizes = cells.groupBy("fold").agg(F.sum("rows"), F.sum("positives"), F.count("*")).collect()
-        class_weights = {
-            fold: (total / (2 * (total - positives)), total / (2 * positives))
-            for fold, total, positives, _ in sizes
-            if 0 < positives < total
-        }
-        by_fold = constant([class_weights.get(fold) for fold in range(len(widths))], "array<array<double>>")
-        weight = F.get(F.get(by_fold, "fold"), design.label)
+        balances, cells = _census(rows, design)
+        by_fold = [balances.get(fold) for fold in range(len(widths))]
+        weight = F.get(F.get(constant(by_fold, "array<array<double>>"), "fold"), design.label)
         weighted = rows.withColumn("_weight", weight).dropna(subset="_weight")
-        fittable = {fold: widths[fold] for fold in class_weights}
-
-        if max(widths) <= MAX_NEWTON_WIDTH and sum(size[3] for size in sizes) <= MAX_NEWTON_CELLS:
-            vectors = _fit_newton(weighted, design, fittable, max_iterations)
-        else:
-            vectors = {
-                fold: _fit_lbfgs(weighted.where(F.col("fold") == fold), design, width, max_iterations)
-                for fold, width in fittable.items()
-            }
+        is_narrow = max(widths) <= MAX_NEWTON_WIDTH and cells <= MAX_NEWTON_CELLS
+        solve = _fit_newton if is_narrow else _fit_lbfgs
+        vectors = solve(weighted, design, {fold: widths[fold] for fold in balances}, max_iterations)
     return _models(vectors, design, len(widths))
 
 
+def _census(rows: DataFrame, design: Design) -> tuple[dict[int, tuple[float, float]], int]:
+    """The two class weights of each fold that has both, and the number of level combinations."""
+    folds = (
+        rows.groupBy("fold", *design.slots)
+        .agg(F.count("*").alias("rows"), F.sum(design.label).alias("positives"))
+        .groupBy("fold")
+        .agg(F.sum("rows"), F.sum("positives"), F.count("*").alias("cells"))
+        .collect()
+    )
+    balances = {
+        fold: (total / (2 * (total - positives)), total / (2 * positives))
+        for fold, total, positives, _ in folds
+        if 0 < positives < total
+    }
+    return balances, sum(fold.cells for fold in folds)
+
+
 def _models(
     vectors: Mapping[int, np.ndarray], design: Design, folds: int
 ) -> list[Coefficients | None]:
@@ -142,19 +145,21 @@ class _NewtonSearch:
         self.converged = np.abs(step).max() < _STEP_TOLERANCE
 
     def _derivatives(self, slots: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Inside a cell an active indicator is 1, so it shares the sums of the intercept."""
-        dense, size = self.dense, len(self.point)
-        triangle = np.zeros((dense, dense), dtype=int)
-        triangle[np.triu_indices(dense)] = np.arange(1 + dense, sums.shape[1])
-        sum_column = np.maximum(triangle, triangle.T)
-
-        like = np.r_[np.arange(dense), np.zeros(slots.shape[1], dtype=int)]
-        spare = size
-        own = np.c_[np.tile(np.arange(dense), (len(sums), 1)), np.where(slots < 0, spare, dense + slots)]
+        """Add up the cells. In its cells an indicator is 1, so it shares the intercept's sums."""
+        dense, size, cells = self.dense, len(self.point), len(sums)
+        slopes, curves = sums[:, 1 : 1 + dense], np.empty((cells, dense, dense))
+        upper, lower = np.triu_indices(dense)
+        curves[:, upper, lower] = curves[:, lower, upper] = sums[:, 1 + dense :]
+
+        # For each term of a cell: whose sums it takes, and its place among all parameters.
+        # A null slot goes to a spare last place, which is cut off at the end.
+        source = np.r_[np.arange(dense), np.zeros(slots.shape[1], dtype=int)]
+        slot_places = np.where(slots < 0, size, dense + slots)
+        places = np.hstack([np.tile(np.arange(dense), (cells, 1)), slot_places])
         gradient, hessian = np.zeros(size + 1), np.zeros((size + 1, size + 1))
-        np.add.at(gradient, own, sums[:, 1 + like])
-        np.add.at(hessian, (own[:, :, None], own[:, None, :]), sums[:, sum_column[np.ix_(like, like)]])
-        return gradient[:spare], hessian[:spare, :spare]
+        np.add.at(gradient, places, slopes[:, source])
+        np.add.at(hessian, (places[:, :, None], places[:, None]), curves[:, source][:, :, source])
+        return gradient[:size], hessian[:size, :size]
 
 
 def _fit_newton(
@@ -193,7 +198,16 @@ def _fit_newton(
     return {fold: search.point for fold, search in searches.items()}
 
 
-def _fit_lbfgs(rows: DataFrame, design: Design, width: int, max_iterations: int) -> np.ndarray:
+def _fit_lbfgs(
+    rows: DataFrame, design: Design, widths: Mapping[int, int], max_iterations: int
+) -> dict[int, np.ndarray]:
+    return {
+        fold: _fit_with_mllib(rows.where(F.col("fold") == fold), design, width, max_iterations)
+        for fold, width in widths.items()
+    }
+
+
+def _fit_with_mllib(rows: DataFrame, design: Design, width: int, max_iterations: int) -> np.ndarray:
     # A null slot becomes one extra, last level, which the encoder drops.
     levels = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
     indexed = rows.select(

@@ -49,7 +49,8 @@ class Preparation:
 
     def slots(self) -> list[tuple[str, str]]:
         """The feature and level behind each position of the indicator vector."""
-        return [(name, value) for name, levels in self.categorical.items() for value in levels.values]
+        features = self.categorical.items()
+        return [(name, value) for name, levels in features for value in levels.values]
 
 
 def fit_preparations(
@@ -160,7 +161,8 @@ def one_hot(df: DataFrame, preparations: Sequence[Preparation]) -> DataFrame:
             if feature == name
         ]
         schema = f"fold int, {name} string, {slot_column(name)} int"
-        df = df.join(F.broadcast(small_table(df.sparkSession, slots, schema)), ["fold", name], "left")
+        levels = small_table(df.sparkSession, slots, schema)
+        df = df.join(F.broadcast(levels), ["fold", name], "left")
     return df
 
 

@@ -1,9 +1,9 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's `percentile` gathers a group's values in one task, so it is used only after counting has
-shown that every group is small. Otherwise each wanted rank is tracked down by histograms: count
-the values in equal-width cells, keep the cell that holds the rank, and repeat inside it. Only cell
-counts are shuffled, and three or four passes reach a single value among trillions.
+Spark's `percentile` gathers a group's values in one task, so it is used only where the table's size
+or a count shows that every group is small. Otherwise each wanted rank is tracked down by
+histograms: count the values in equal-width cells, keep the cell that holds the rank, and repeat
+inside it. Only cell counts are shuffled, and three or four passes reach one value among trillions.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import as_double, is_finite
 from orderlens.operators.joins import group_key, lookup
-from orderlens.session import keep_summary
+from orderlens.session import keep_summary, source_bytes
 
+SMALL_TABLE_BYTES = 4 * 1024 * 1024
 MAX_VALUES_PER_TASK = 200_000
 _CELLS = 4096
 _CELL = ["_group", "low", "high"]
@@ -30,15 +31,16 @@ def exact_quantiles(
     `df` is scanned several times, so it should be a stored table or a cheap view of one.
     """
     values = df.select(*by, as_double(column).alias("value")).where(is_finite("value"))
+    fractions = [float(fraction) for fraction in fractions]
+    if source_bytes(df) <= SMALL_TABLE_BYTES:
+        return _gathered(values, fractions, by)
     extents = keep_summary(
         values.groupBy(*by).agg(
             F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
         )
     )
-    fractions = [float(fraction) for fraction in fractions]
     if extents.where(F.col("size") > MAX_VALUES_PER_TASK).isEmpty():
-        direct = values.groupBy(*by).agg(F.percentile("value", fractions).alias("quantiles"))
-        return direct.dropna(subset="quantiles")
+        return _gathered(values, fractions, by)
 
     values = values.select(group_key(by).alias("_group"), "value")
     targets = keep_summary(_wanted_ranks(extents.withColumn("_group", group_key(by)), fractions))
@@ -56,6 +58,11 @@ def column_quantiles(
     return {name: found.get(name, [None] * len(fractions)) for name in columns}
 
 
+def _gathered(values: DataFrame, fractions: list[float], by: Sequence[str]) -> DataFrame:
+    found = values.groupBy(*by).agg(F.percentile("value", fractions).alias("quantiles"))
+    return found.dropna(subset="quantiles")
+
+
 def _wanted_ranks(extents: DataFrame, fractions: list[float]) -> DataFrame:
     """The one or two ranks around each quantile. `rank` counts from the start of the cell."""
     return (

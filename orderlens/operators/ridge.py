@@ -1,67 +1,79 @@
 """Many small ridge regressions at once, one for each row of a table of moments.
 
 Fitting one MLlib model per series would cost a Spark job per series. Here an ordinary aggregate
-reduces each series to its means and covariances, and the normal equations are solved by column
+reduces each series to its sums and sums of products, and the normal equations are solved by column
 arithmetic, so millions of models are fitted in a single stage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Matrix = Sequence[Sequence[float]]
 
-def moments(features: Sequence[str], target: str, fitted: Column) -> dict[str, Column]:
-    """Aggregates over the `fitted` rows, under the names that `solve_ridge` expects.
 
-    They work in `groupBy().agg()` as well as over a window.
+def _cell(row: int, column: int) -> str:
+    """An entry of the upper triangle of the normal equations; the last column is the target's."""
+    return f"_ridge_{row}_{column}"
+
+
+def _sum(index: int) -> str:
+    return f"_ridge_sum_{index}"
+
+
+def _weight(index: int) -> str:
+    return f"_ridge_weight_{index}"
+
+
+def moments(features: Sequence[str], target: str, fitted: str) -> dict[str, Column]:
+    """Aggregates over the rows whose column `fitted` is true, named as `solve_ridge` expects.
+
+    They work in `groupBy().agg()` as well as over a window, and are exact for counts.
     """
-    values = [F.when(fitted, F.col(name).cast("double")) for name in (*features, target)]
-    aggregates = {"fitted_rows": F.count_if(fitted)}
-    aggregates |= {f"_mean_{i}": F.avg(value) for i, value in enumerate(values)}
-    aggregates |= {
-        f"_cov_{i}_{j}": F.covar_pop(values[i], values[j])
+    values = [f"if({fitted}, double({name}), 0D)" for name in (*features, target)]
+    formulas = {"fitted_rows": f"count_if({fitted})"}
+    formulas |= {_sum(i): f"sum({value})" for i, value in enumerate(values)}
+    formulas |= {
+        _cell(i, j): f"sum({values[i]} * {values[j]})"
         for i in range(len(features))
         for j in range(i, len(values))
     }
-    return aggregates
+    return {name: F.expr(formula) for name, formula in formulas.items()}
 
 
-def solve_ridge(table: DataFrame, penalty: Sequence[Sequence[float]]) -> DataFrame:
+def _solution_steps(penalty: Matrix) -> Iterator[dict[str, str]]:
+    """Centre and penalise the sums, eliminate below the diagonal, and substitute back."""
+    size = len(penalty)
+    yield {
+        _cell(i, j): f"{_cell(i, j)} - try_divide({_sum(i)} * {_sum(j)}, fitted_rows)"
+        + (f" + {float(penalty[i][j])!r}D" if j < size else "")
+        for i in range(size)
+        for j in range(i, size + 1)
+    }
+    for k in range(size - 1):
+        yield {
+            _cell(i, j): f"{_cell(i, j)} - {_cell(k, i)} * try_divide({_cell(k, j)}, {_cell(k, k)})"
+            for i in range(k + 1, size)
+            for j in range(i, size + 1)
+        }
+    for i in reversed(range(size)):
+        known = "".join(f" - {_cell(i, j)} * {_weight(j)}" for j in range(i + 1, size))
+        yield {_weight(i): f"try_divide({_cell(i, size)}{known}, {_cell(i, i)})"}
+
+
+def solve_ridge(table: DataFrame, penalty: Matrix) -> DataFrame:
     """Replace the `moments` in each row by an `intercept` and an array of `weights`.
 
     They minimise the sum of squared errors plus w' P w, where P is the positive definite matrix
     `penalty`; the intercept is free. Gaussian elimination needs no pivoting for such a system.
     """
-    size = len(penalty)
-    others = [name for name in table.columns if not name.startswith(("_mean_", "_cov_"))]
-
-    def cell(row: int, column: int) -> str:
-        return f"_cov_{row}_{column}"
-
-    steps = [
-        {
-            cell(i, j): f"{cell(i, j)} + try_divide({float(penalty[i][j])!r}D, fitted_rows)"
-            for i in range(size)
-            for j in range(i, size)
-        }
-    ]
-    for k in range(size - 1):
-        steps.append(
-            {
-                cell(i, j): f"{cell(i, j)} - {cell(k, i)} * try_divide({cell(k, j)}, {cell(k, k)})"
-                for i in range(k + 1, size)
-                for j in range(i, size + 1)
-            }
-        )
-    for i in reversed(range(size)):
-        known = "".join(f" - {cell(i, j)} * _w_{j}" for j in range(i + 1, size))
-        steps.append({f"_w_{i}": f"try_divide({cell(i, size)}{known}, {cell(i, i)})"})
-    for step in steps:
+    others = [name for name in table.columns if not name.startswith("_ridge_")]
+    for step in _solution_steps(penalty):
         table = table.withColumns({name: F.expr(formula) for name, formula in step.items()})
-
-    intercept = f"_mean_{size}" + "".join(f" - _mean_{i} * _w_{i}" for i in range(size))
-    weights = F.array(*(f"_w_{i}" for i in range(size)))
-    return table.select(*others, F.expr(intercept).alias("intercept"), weights.alias("weights"))
+    features = range(len(penalty))
+    residual = _sum(len(penalty)) + "".join(f" - {_sum(i)} * {_weight(i)}" for i in features)
+    intercept = F.expr(f"try_divide({residual}, fitted_rows)").alias("intercept")
+    return table.select(*others, intercept, F.array(*map(_weight, features)).alias("weights"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import fill_null, safe_ratio
-from orderlens.functions.times import calendar_part
+from orderlens.functions.times import calendar_part, month_range
 from orderlens.session import materialize
 
 LAGS = ("lag1", "lag2", "lag3")
@@ -58,9 +58,7 @@ def densify_months(monthly: DataFrame, key: str, value: str) -> DataFrame:
     """Give every series all months of the range that they span together; gaps are null."""
     observed = materialize(monthly.select(key, "month", value))
     first, last = observed.agg(F.min("month"), F.max("month")).first()
-    calendar = F.sequence(
-        F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month")
-    )
+    calendar = month_range(F.lit(first).cast("date"), F.lit(last).cast("date"))
     return (
         observed.groupBy(key)
         .agg(F.map_from_entries(F.collect_list(F.struct("month", value))).alias("by_month"))
@@ -96,13 +94,14 @@ def lag_features(series: DataFrame, key: str) -> DataFrame:
     )
 
 
-def temporal_split(series: DataFrame, key: str, horizon: int) -> DataFrame:
+def temporal_split(series: DataFrame, key: str, horizon: int, min_months: int = 0) -> DataFrame:
     """Add `split`: 'test' for the last `horizon` months and 'train' before.
 
-    A series is left out if none of its training months would have all its lags.
+    A series is left out if it has under `min_months` months, or no training month with all lags.
     """
     split = F.when(months_left(key) < horizon, "test").otherwise("train")
-    return eligible_series(series.withColumn("split", split), key, horizon + len(LAGS) + 1)
+    needed = max(min_months, horizon + len(LAGS) + 1)
+    return eligible_series(series.withColumn("split", split), key, needed)
 
 
 def fill_gaps(series: DataFrame, key: str, value: str) -> DataFrame:

@@ -104,7 +104,8 @@ pool AS (
     FROM (SELECT DISTINCT customer_id FROM shop_orders WHERE customer_id IS NOT NULL)
     QUALIFY place < greatest(1, count(*) OVER () // 4)),
 picks AS (
-    SELECT DISTINCT order_id, {_hash("pick", "order_id")} % (SELECT max(place) + 1 FROM pool) AS place
+    SELECT DISTINCT order_id,
+        {_hash("pick", "order_id")} % (SELECT max(place) + 1 FROM pool) AS place
     FROM shop_orders WHERE {_hash("repeat", "order_id")} / 4294967296 < 0.18),
 new_customers AS (SELECT order_id, member FROM picks JOIN pool USING (place))"""
 

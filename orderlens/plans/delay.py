@@ -1,4 +1,4 @@
-"""Reports on late deliveries: the model's inputs, folds and scores, and the carriers' own guesses."""
+"""Reports on late deliveries: the model's inputs, folds and scores, and the carriers' guesses."""
 
 from __future__ import annotations
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+from orderlens.analytics.delay import NUMERIC
 from orderlens.plans.inputs_sql import DELIVERED, FACT, LATE, MONTH, days, ratio
 
-_NUMERIC = ("promised_lead_time_days", "time_to_approve_hours", "items", "payment_value", "dow", "hour")
-
 _FEATURES = f"""{FACT},
 features AS (
     SELECT order_id, order_purchase_timestamp, {MONTH} AS month, {LATE}::INT AS late,
@@ -29,7 +28,8 @@ placed AS MATERIALIZED (
     FROM features),
 training AS (SELECT placed.*, fold FROM placed JOIN starts ON position < start),
 tested AS (
-    SELECT placed.*, fold FROM placed JOIN starts ON position >= start AND position < start + size)"""
+    SELECT placed.*, fold FROM placed
+    JOIN starts ON position >= start AND position < start + size)"""
 
 _SCORED = f"""
 scored AS (
@@ -55,7 +55,7 @@ FROM placed LEFT JOIN tested USING (position)"""
 
 DELAY_SCALED_FEATURES = f"""
 WITH {_FOLDS},
-known AS (FROM training UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(_NUMERIC)}))),
+known AS (FROM training UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(NUMERIC)}))),
 medians AS (SELECT fold, feature, median(x) AS fill FROM known GROUP BY ALL),
 scalings AS (
     SELECT fold, feature, fill, avg(coalesce(x, fill)) AS center,
@@ -63,10 +63,10 @@ scalings AS (
     FROM known JOIN medians USING (fold, feature) GROUP BY ALL),
 scaled AS (
     SELECT position, fold, feature, (coalesce(x, fill) - center) / spread AS z
-    FROM (FROM tested UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(_NUMERIC)})))
+    FROM (FROM tested UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(NUMERIC)})))
     JOIN scalings USING (fold, feature))
 SELECT position, fold,
-    {", ".join(f"max(z) FILTER (feature = {name!r}) AS {name}" for name in _NUMERIC)}
+    {", ".join(f"max(z) FILTER (feature = {name!r}) AS {name}" for name in NUMERIC)}
 FROM scaled GROUP BY ALL"""
 
 DELAY_ONE_HOT = f"""
@@ -107,7 +107,8 @@ SELECT *, row_number() OVER (ORDER BY f1 DESC, step) = 1 AS is_best FROM sweep""
 
 CONFUSION_MATRICES = f"""
 WITH {_SCORED},
-trials AS (SELECT *, unnest((SELECT list(threshold) || [NULL] FROM steps)) AS threshold FROM scored),
+trials AS (
+    SELECT *, unnest((SELECT list(threshold) || [NULL] FROM steps)) AS threshold FROM scored),
 sweep AS (
     SELECT carrier, threshold, {_OUTCOMES}
     FROM (SELECT *, coalesce(score >= threshold, false) AS alert FROM trials)
@@ -126,7 +127,8 @@ FROM scored WINDOW w AS (ORDER BY score DESC)"""
 
 RANKING_QUALITY = f"""
 WITH {_SCORED},
-grouped AS (SELECT false AS is_total, * FROM scored UNION ALL SELECT true, NULL, score, late FROM scored),
+grouped AS (
+    SELECT false AS is_total, * FROM scored UNION ALL SELECT true, NULL, score, late FROM scored),
 ranked AS (
     SELECT *, avg(late::INT) OVER (g ORDER BY score DESC) AS precision_here,
         (rank() OVER (g ORDER BY score) + count(*) OVER (g ORDER BY score)) / 2 AS mid_rank

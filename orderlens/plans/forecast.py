@@ -41,7 +41,8 @@ def ridge_demand_models(
 ) -> DataFrame:
     """The intercept and weights of each top category's ridge model."""
     series = demand_series(spark, data_dir, settings)
-    return forecast.ridge_weights(forecast.backtest_models(series, "category", settings), "category")
+    models = forecast.backtest_models(series, "category", settings)
+    return forecast.ridge_weights(models, "category")
 
 
 def forecast_metrics(
@@ -103,5 +104,5 @@ def product_forecast_next_month(
 
 
 def fill_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price for every product and month, filled forwards and then backwards where none was seen."""
+    """A price for every product and month, with gaps filled forwards and then backwards."""
     return forecast.product_prices(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS))

@@ -33,10 +33,12 @@ def _ridge() -> str:
 # Every series of `monthly (series, month, y)` over their shared calendar.
 _DENSE = """
 calendar AS (
-    SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH)::DATE[] AS months FROM monthly),
+    SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH)::DATE[] AS months
+    FROM monthly),
 grid AS (
     SELECT series, unnest((FROM calendar)) AS month FROM (SELECT DISTINCT series FROM monthly)),
-dense AS (SELECT series, month, coalesce(y, 0) AS y FROM grid LEFT JOIN monthly USING (series, month)),
+dense AS (
+    SELECT series, month, coalesce(y, 0) AS y FROM grid LEFT JOIN monthly USING (series, month)),
 features AS (
     SELECT *, lag(y, 1) OVER w AS lag1, lag(y, 2) OVER w AS lag2, lag(y, 3) OVER w AS lag3,
         avg(y) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS roll3,
@@ -73,7 +75,8 @@ predictions AS (
     SELECT series, cut, month, y::DOUBLE AS y_true, unnest([1, 2, 3, 4]) AS preference,
         unnest(['baseline_naive_lag1', 'baseline_ma3', 'baseline_seasonal_naive12',
             'ridge_time_features']) AS model,
-        unnest([ys[-1], list_avg(ys[-3:]), if(t > 12, ys[t - 12], ys[-1]), {_RIDGE_VALUE}]) AS y_pred
+        unnest([ys[-1], list_avg(ys[-3:]), if(t > 12, ys[t - 12], ys[-1]), {_RIDGE_VALUE}])
+            AS y_pred
     FROM features JOIN history USING (series) JOIN ridge USING (series, cut)
     WHERE t > cut AND t <= cut + 3),
 errors AS (
@@ -91,8 +94,9 @@ _LAST_QUARTER = f"cuts AS (SELECT DISTINCT n - 3 AS cut FROM features), {_BACKTE
 _NEXT_MONTH = f"""
 cuts AS (SELECT DISTINCT unnest([n - 3, n]) AS cut FROM features), {_BACKTEST},
 upcoming AS (
-    SELECT series, n AS cut, (month + INTERVAL 1 MONTH)::DATE AS next_month, y AS lag1, lag1 AS lag2,
-        lag2 AS lag3, (y + lag1 + lag2) / 3 AS roll3, month_num % 12 + 1 AS month_num
+    SELECT series, n AS cut, (month + INTERVAL 1 MONTH)::DATE AS next_month,
+        y AS lag1, lag1 AS lag2, lag2 AS lag3, (y + lag1 + lag2) / 3 AS roll3,
+        month_num % 12 + 1 AS month_num
     FROM features WHERE t = n),
 forecasts AS (
     SELECT series, next_month AS month, model AS winner_model,
@@ -153,7 +157,8 @@ WITH monthly AS (
 {_DENSE},
 carried AS (
     SELECT *, last_value(y IGNORE NULLS) OVER w AS earlier,
-        first_value(y IGNORE NULLS) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS later
+        first_value(y IGNORE NULLS) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+            AS later
     FROM grid LEFT JOIN monthly USING (series, month)
     WINDOW w AS (PARTITION BY series ORDER BY month))
 SELECT series AS product_id, month, coalesce(y, earlier, later) AS mean_price,

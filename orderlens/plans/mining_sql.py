@@ -31,7 +31,8 @@ pairs AS (
     SELECT a.item AS antecedent, b.item AS consequent, count(*) AS together
     FROM members a JOIN members b ON a.basket = b.basket AND a.item <> b.item GROUP BY ALL),
 rules AS (
-    SELECT pairs.*, a.total, a.n AS n_antecedent, c.n AS n_consequent, together / a.total AS support,
+    SELECT pairs.*, a.total, a.n AS n_antecedent, c.n AS n_consequent,
+        together / a.total AS support,
         together / a.n AS confidence, together * a.total / (a.n * c.n) AS lift
     FROM pairs JOIN supports a ON a.item = antecedent JOIN supports c ON c.item = consequent)"""
 
@@ -100,10 +101,12 @@ QUALIFY row_number() OVER (
 CATEGORY_SEQUENCES = f"""
 WITH {VALID_ROWS},
 purchases AS (
-    SELECT customer_id, order_id, {_CATEGORY} AS to_category, min(order_purchase_timestamp) AS bought
+    SELECT customer_id, order_id, {_CATEGORY} AS to_category,
+        min(order_purchase_timestamp) AS bought
     FROM valid WHERE customer_id IS NOT NULL AND dominant_category IS NOT NULL GROUP BY ALL),
 steps AS (
-    SELECT *, lag(to_category) OVER w AS from_category, {days("lag(bought) OVER w", "bought")} AS gap
+    SELECT *, lag(to_category) OVER w AS from_category,
+        {days("lag(bought) OVER w", "bought")} AS gap
     FROM purchases WINDOW w AS (PARTITION BY customer_id ORDER BY bought, order_id))
 SELECT from_category, to_category, count(*) AS transitions,
     count(DISTINCT customer_id) AS customers,
@@ -149,7 +152,8 @@ first_orders AS (
 experiences AS (
     SELECT customer_id, months_known,
         CASE WHEN max(delay_vs_estimated_days) > 0 THEN 'late'
-            WHEN count(delay_vs_estimated_days) > 0 THEN 'on_time' ELSE 'unknown' END AS first_delivery
+            WHEN count(delay_vs_estimated_days) > 0 THEN 'on_time'
+            ELSE 'unknown' END AS first_delivery
     FROM first_orders JOIN valid USING (customer_id, order_id) GROUP BY 1, 2),
 active AS (
     SELECT first_delivery, period_index, count(DISTINCT customer_id) AS customers
@@ -166,7 +170,8 @@ WITH {VALID_ROWS}, {abc_classes(_CATEGORY_OR_DEFAULT)}
 SELECT member AS dominant_category, * EXCLUDE (member, gmv_rank) FROM classes"""
 
 ABC_CUSTOMERS = f"""
-WITH {VALID_ROWS}, {abc_classes("customer_id")} SELECT * RENAME (member AS customer_id) FROM classes"""
+WITH {VALID_ROWS}, {abc_classes("customer_id")}
+SELECT * RENAME (member AS customer_id) FROM classes"""
 
 CATEGORY_SCORECARD = f"""
 WITH {VALID_ROWS}, {abc_classes(_CATEGORY_OR_DEFAULT)},

@@ -24,6 +24,8 @@ MAX_SUMMARY_ROWS = 20_000
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has more than the default 100 pieces of generated code, and its passes reuse them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -77,6 +79,12 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def source_bytes(df: DataFrame) -> int:
+    """The size of the stored tables that `df` reads; known without running anything."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
 def keep_summary(df: DataFrame) -> DataFrame:
     """Compute an aggregate that is usually tiny once, and spare its readers the trip to storage.
 

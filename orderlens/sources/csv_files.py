@@ -68,7 +68,8 @@ def csv_scan(
     """
     source = files.escape_glob(path)
     header = spark.read.options(**_DIALECT).csv(source).schema
-    text = normalize_columns(spark.read.options(**_DIALECT, multiLine=multiline).csv(source, header))
+    reader = spark.read.options(**_DIALECT, multiLine=multiline).schema(header)
+    text = normalize_columns(reader.csv(source))
     fields = {name: without_null_tokens(F.col(quoted(name)), null_tokens) for name in text.columns}
     return coerce_types(text.withColumns(fields))
 

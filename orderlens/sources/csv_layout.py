@@ -62,13 +62,13 @@ def match_files(listing: DataFrame) -> DataFrame:
     underscores. The smallest name wins among equals. A table without a file is 'missing'.
     """
     name = F.col("file_name")
-    stem = F.when(name.endswith(CSV_SUFFIX), F.lower(F.left(name, F.length(name) - len(CSV_SUFFIX))))
+    stem = F.lower(F.left(name, F.length(name) - len(CSV_SUFFIX)))
     candidates = [
         F.struct(F.lit(table).alias("table_name"), _match(F.col("stem"), aliases).alias("match"))
         for table, aliases in FILE_ALIASES.items()
     ]
     return (
-        listing.withColumn("stem", stem)
+        listing.withColumn("stem", F.when(name.endswith(CSV_SUFFIX), stem))
         .select("folder", F.inline(F.array(*candidates)))
         .groupBy("folder", "table_name")
         .agg(F.min("match").alias("match"))

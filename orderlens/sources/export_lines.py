@@ -105,7 +105,8 @@ def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def malformed_records(records: DataFrame) -> DataFrame:
     """The records to quarantine, with their origin, flaw and text."""
-    return records.dropna(subset="flaw").select(*_FILE, "line_no", "table_name", "flaw", "line_text")
+    flawed = records.where(F.isnotnull("flaw"))
+    return flawed.select(*_FILE, "line_no", "table_name", "flaw", "line_text")
 
 
 def file_has(name: str) -> Column:

@@ -56,7 +56,9 @@ class OutputFolder:
         else:
             table.write.save(path, format=file_format, mode="overwrite")
 
-    def read(self, name: str, file_format: str, schema: StructType | str | None = None) -> DataFrame:
+    def read(
+        self, name: str, file_format: str, schema: StructType | str | None = None
+    ) -> DataFrame:
         """Read a table back, refusing one that was never finished."""
         path = self.path(name, file_format)
         if not self.is_complete(name, file_format):

@@ -142,6 +142,11 @@ def read_shop(
     return Shop(**dict(zip(names, tables, strict=True)))
 
 
+def arrived_rows(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """What a streamed table holds right now, as a batch; its folder may still be empty."""
+    return spark.read.schema(table.schema).parquet(table.path(data_dir))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int
 ) -> DataFrame:

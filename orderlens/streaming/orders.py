@@ -17,13 +17,21 @@ from orderlens.analytics.delay import DelayModel, delay_features
 from orderlens.analytics.prepare import clear_canceled_delivery, prepare_shop
 from orderlens.analytics.selection import open_orders
 from orderlens.functions.numbers import fill_null
-from orderlens.functions.times import elapsed
+from orderlens.functions.times import elapsed, month_range, month_start
 from orderlens.jobs.delay import has_model, load_model, save_model
 from orderlens.schema import PURCHASED
 from orderlens.session import in_parallel, materialize
 from orderlens.settings import StreamSettings
 from orderlens.sources.outputs import OutputFolder
-from orderlens.sources.tables import ORDER_UPDATES, ORDERS, PAYMENTS, read_shop, stream_table
+from orderlens.sources.tables import (
+    ORDER_UPDATES,
+    ORDERS,
+    PAYMENTS,
+    arrived_rows,
+    read_shop,
+    stream_table,
+)
+from orderlens.streaming.dedupe import first_sightings
 from orderlens.streaming.sinks import append_stream, upsert_stream
 
 
@@ -69,15 +77,22 @@ def stream_paid_orders(
     settings: StreamSettings = StreamSettings(),
     within_hours: int = 168,
 ) -> DataFrame:
-    """Pair orders with the payments made within `within_hours` of them, whichever arrives first."""
+    """Pair orders with the payments made within `within_hours` of them, whichever arrives first.
+
+    The join key includes the month of payment. An id with masses of rows is thereby spread over
+    tasks, and a row is compared only with those that are near it in time.
+    """
     orders = stream_table(spark, data_dir, ORDERS, settings.files_per_batch)
     payments = stream_table(spark, data_dir, PAYMENTS, settings.files_per_batch)
-    bought = orders.select("order_id", "customer_id", PURCHASED).where(F.isnotnull(PURCHASED))
+    deadline = F.col(PURCHASED) + F.make_dt_interval(hours=F.lit(within_hours))
+    months = F.explode(month_range(month_start(PURCHASED), month_start(deadline))).alias("month")
+    bought = orders.select("order_id", months, "customer_id", PURCHASED)
     paid = payments.select("order_id", "payment_sequential", "payment_value", "paid_at")
     pairs = (
-        bought.join(paid.where(F.isnotnull("paid_at")), "order_id")
+        bought.join(paid.withColumn("month", month_start("paid_at")), ["order_id", "month"])
         .withColumn("hours_to_pay", elapsed(PURCHASED, "paid_at", "hours"))
         .where(F.col("hours_to_pay").between(0, within_hours))
+        .drop("month")
     )
     return append_stream(pairs, OutputFolder.at(spark, output_dir), "paid_orders", settings)
 
@@ -106,7 +121,9 @@ def stream_late_risk(
         save_model(DelayModel.fit(delay_features(history)), out)
 
     updates = stream_table(spark, data_dir, ORDER_UPDATES, settings.files_per_batch)
-    changes = open_orders(updates.drop("order_note")).dropDuplicates(["update_id"])
-    rows = fact.attach_order_rollups(fact.attach_geography(changes, states), rollups)
+    probe = arrived_rows(spark, data_dir, ORDER_UPDATES)
+    changes = first_sightings(open_orders(updates.drop("order_note")), ["update_id"])
+    rows = fact.attach_geography(changes, states, probe=probe)
+    rows = fact.attach_order_rollups(rows, rollups, probe=probe)
     scores = load_model(out).score(rows, keep=["update_id", "order_id"])
     return append_stream(scores, out, "late_risk", settings)

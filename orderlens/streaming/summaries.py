@@ -15,6 +15,7 @@ from orderlens.analytics.selection import delivered_orders
 from orderlens.functions.numbers import fill_null, safe_ratio
 from orderlens.functions.orders import is_late, purchase_month
 from orderlens.functions.times import elapsed, month_start
+from orderlens.operators.joins import lookup
 from orderlens.schema import DELIVERED, ESTIMATED, PURCHASED
 from orderlens.session import in_parallel, materialize
 from orderlens.settings import StreamSettings
@@ -25,9 +26,11 @@ from orderlens.sources.tables import (
     ORDERS,
     PAYMENTS,
     PRODUCTS,
+    arrived_rows,
     read_tables,
     stream_table,
 )
+from orderlens.streaming.dedupe import first_sightings
 from orderlens.streaming.sinks import upsert_stream
 
 
@@ -40,11 +43,9 @@ def stream_monthly_demand(
     """Keep the distinct orders `y` of each category and month; an order sent again counts once."""
     contents = order_contents(*read_tables(spark, data_dir, ORDER_ITEMS, PRODUCTS))
     categories = contents.select("order_id", F.col("dominant_category").alias("category")).dropna()
+    orders = stream_table(spark, data_dir, ORDERS, settings.files_per_batch)
     demand = (
-        stream_table(spark, data_dir, ORDERS, settings.files_per_batch)
-        .select("order_id", purchase_month())
-        .dropna()
-        .dropDuplicates()
+        first_sightings(orders.select("order_id", purchase_month()).dropna())
         .join(materialize(categories), "order_id")
         .groupBy("category", "month")
         .agg(F.count("*").alias("y"))
@@ -72,10 +73,10 @@ def stream_customer_rfm(
     )
     orders = stream_table(spark, data_dir, ORDERS, settings.files_per_batch)
     rows = orders.select("order_id", "customer_id", PURCHASED).where(F.isnotnull(PURCHASED))
-    rows = rows.join(paid, "order_id")
-    first_sightings = rows.select("customer_id", F.col("order_id").alias("new_order")).dropDuplicates()
+    rows = lookup(rows, paid, ["order_id"], "inner", probe=arrived_rows(spark, data_dir, ORDERS))
+    new_orders = first_sightings(rows.select("customer_id", F.col("order_id").alias("new_order")))
     histories = (
-        rows.unionByName(first_sightings, allowMissingColumns=True)
+        rows.unionByName(new_orders, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             F.count("new_order").alias("frequency_orders"),

@@ -67,7 +67,8 @@ def test_job_pools_the_scored_rows_and_writes_its_tables(spark, messy_dir, expec
         brute_force.precision_recall_f1(scored["late"], scored["prob_late"] >= step / 20)[2]
         for step in range(1, 20)
     ]
-    figures = [len(expected), expected["late"].mean(), *_quality(scored)[:2], (np.argmax(f1) + 1) / 20]
+    best_threshold = (np.argmax(f1) + 1) / 20
+    figures = [len(expected), expected["late"].mean(), *_quality(scored)[:2], best_threshold]
     assert list(found) == pytest.approx(figures)
     out, points = OutputFolder(spark, str(tmp_path)), scored["prob_late"].round(12).nunique()
     sizes = {"predictions_oof": len(expected), "cv_folds": 3, "cv_mean": 1, "confusion_matrices": 3}

@@ -40,8 +40,8 @@ def test_active_customers(spark, data_dir):
 
 
 def test_lead_time_quantiles(spark, data_dir):
-    rows = [row for row in _valid(data_dir, "strftime(month, '%Y-%m'), lead_time") if row[1] is not None]
-    rows += [("all", days) for _, days in rows]
+    monthly = _valid(data_dir, "strftime(month, '%Y-%m'), lead_time")
+    rows = [(own, days) for month, days in monthly if days is not None for own in (month, "all")]
     found = estimates.approx_lead_time_quantiles(spark, data_dir).collect()
     assert {row.period for row in found} == {period for period, _ in rows}
     for period, count, *quantiles in found:
@@ -63,7 +63,8 @@ def test_rfm_cuts(spark, data_dir):
 def test_top_products(spark, data_dir):
     sold = connect(data_dir).sql("SELECT product_id FROM order_items WHERE product_id NOT NULL")
     units = Counter(product for (product,) in sold.fetchall())
-    found = {row.product_id: row for row in estimates.approx_top_products(spark, data_dir).collect()}
+    reported = estimates.approx_top_products(spark, data_dir).collect()
+    found = {row.product_id: row for row in reported}
     assert {product for product in units if units[product] >= 0.005 * units.total()} <= set(found)
     for product, row in found.items():
         assert row.total_units == units.total() and units[product] >= 0.004 * units.total()

@@ -46,7 +46,8 @@ def _predicted(predictions, name: str) -> dict[str, list[float]]:
 
 def _ridge_by_least_squares(values: list[int], alpha: float, horizon: int) -> np.ndarray:
     rows = [
-        [1, *values[t - 3 : t], np.mean(values[t - 3 : t]), t % 12 + 1] for t in range(3, len(values))
+        [1, *values[t - 3 : t], np.mean(values[t - 3 : t]), t % 12 + 1]
+        for t in range(3, len(values))
     ]
     design, targets = np.array(rows, dtype=float), np.array(values[3:-horizon], dtype=float)
     padded = np.vstack([design[:-horizon], np.sqrt(alpha) * np.eye(6)[1:]])
@@ -71,7 +72,7 @@ def test_ridge_equals_penalised_least_squares(predictions, name):
 
 def test_other_settings_reach_the_models(series):
     settings = ForecastSettings(horizon=5, ridge_alpha=40.0)
-    found = materialize(forecast.predict(forecast.backtest_models(series, "name", settings), "name"))
+    found = forecast.predict(forecast.backtest_models(series, "name", settings), "name")
     assert _predicted(found, "noisy")[RIDGE] == pytest.approx(_ridge_by_least_squares(NOISY, 40, 5))
     assert _predicted(found, "one year")[RIDGE] == [6] * 5
 

@@ -40,14 +40,17 @@ def test_learned_segments_are_settled_cheap_and_numbered_by_spend(
     assert sorted(members["customer_id"]) == sorted(customers.index)
     assert list(by_cluster.groups) == [0, 1, 2, 3]
     assert by_cluster["monetary_value"].mean().is_monotonic_decreasing
-    assert np.mean(brute_force.nearest(points, brute_force.cluster_means(points, labels)) == labels) > 0.99
-    assert brute_force.clustering_cost(points, labels) < 1.02 * brute_force.best_kmeans_cost(points, 4)
+    nearest_mean = brute_force.nearest(points, brute_force.cluster_means(points, labels))
+    assert np.mean(nearest_mean == labels) > 0.99
+    best_known = brute_force.best_kmeans_cost(points, 4)
+    assert brute_force.clustering_cost(points, labels) < 1.02 * best_known
 
     profile = np.array(rows_of(plans.segment_profile(spark, sample_dir)))
     shares = by_cluster["monetary_value"].sum() / members["monetary_value"].sum()
     expected = np.c_[by_cluster.size(), by_cluster[list(SCALED)].mean(), shares]
     assert profile[:, 1:] == pytest.approx(expected)
-    sizes = OutputFolder(spark, str(tmp_path)).read("cluster_sizes", "csv", "cluster int, customers int")
+    out = OutputFolder(spark, str(tmp_path))
+    sizes = out.read("cluster_sizes", "csv", "cluster int, customers int")
     assert dict(sizes.collect()) == by_cluster.size().to_dict()
 
 

@@ -47,8 +47,8 @@ def _kpis(fact) -> dict:
 
 
 def test_fact_rows(fact):
-    columns = ["order_id", "items", "payment_value", "dominant_category", LEAD_TIME, DELAY, "on_time"]
-    assert rows_of(fact, *columns, "customer_state") == [
+    columns = ["order_id", "items", "payment_value", "dominant_category", LEAD_TIME, DELAY]
+    assert rows_of(fact, *columns, "on_time", "customer_state") == [
         (1, 3, 100, "x", 2.5, -1, True, "AA"),
         (2, 2, 50, "y", 5.5, 0.5, False, "AA"),
         (3, 1, 30, "x", None, None, False, "AA"),
@@ -129,7 +129,11 @@ def test_abc_classes_of_categories(fact):
 
 @pytest.mark.parametrize(
     "amounts, expected",
-    [(["90", "10"], "B C"), (["0", "0"], "NA NA"), (["0.70", "0.10", "0.08", "0.07", "0.05"], "A A B B C")],
+    [
+        (["90", "10"], "B C"),
+        (["0", "0"], "NA NA"),
+        (["0.70", "0.10", "0.08", "0.07", "0.05"], "A A B B C"),
+    ],
 )
 def test_abc_classes_at_the_cuts(spark, amounts, expected):
     totals = small_table(spark, list(enumerate(amounts)), "key int, gmv string")

@@ -27,10 +27,8 @@ def _complete(out: OutputFolder, name: str):
 
 def test_splitting_undoes_what_a_csv_writer_does(spark):
     draw = random.Random(0)
-    records = [
-        ["".join(draw.choices('a,"\n\r\\ é', k=draw.randint(0, 5))) for _ in range(draw.randint(1, 4))]
-        for _ in range(500)
-    ]
+    fields = ["".join(draw.choices('a,"\n\r\\ é', k=draw.randint(0, 5))) for _ in range(1000)]
+    records = [draw.sample(fields, draw.randint(1, 4)) for _ in range(500)]
     records += [['a"' * 100_000, "b"], ["x,"] * 20_000]
 
     def written(record: list[str]) -> tuple[str]:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from orderlens.jobs import incremental, incremental_sql
+from orderlens.jobs import incremental
+from orderlens.jobs.incremental_sql import FACT_INCREMENTAL_MERGE, MONTHLY_KPI_REFRESH
 from orderlens.sources.tables import ORDER_UPDATES
 from tests import shops
 from tests.support import assert_same_rows, at, connect, write_tables
@@ -17,7 +18,7 @@ def test_fact_merge_ignores_repeated_and_outdated_updates(spark, tmp_path, messy
     versions = sorted(out.glob("*/*"))
     merged = incremental.fact_incremental_merge(spark, messy_dir, str(out))
     assert sorted(out.glob("*/*")) == versions
-    assert_same_rows(merged.toArrow(), connect(messy_dir).sql(incremental_sql.FACT_INCREMENTAL_MERGE))
+    assert_same_rows(merged.toArrow(), connect(messy_dir).sql(FACT_INCREMENTAL_MERGE))
 
 
 @pytest.mark.parametrize("final_month", ["2024-04-02", "2024-06-01"])
@@ -29,4 +30,4 @@ def test_monthly_summary_follows_an_order_from_month_to_month(spark, tmp_path, f
     for number, log in enumerate([moves[:1], moves, moves]):
         data_dir = write_tables(tmp_path / str(number), shops.seven_orders() | {ORDER_UPDATES: log})
         summary = incremental.monthly_kpi_refresh(spark, data_dir, str(tmp_path / "out"))
-        assert_same_rows(summary.toArrow(), connect(data_dir).sql(incremental_sql.MONTHLY_KPI_REFRESH))
+        assert_same_rows(summary.toArrow(), connect(data_dir).sql(MONTHLY_KPI_REFRESH))

@@ -61,6 +61,7 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(1).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((299, leaf) for leaf in range(200, 260))]
     edges += [(301, 302), (302, 303), (303, 301), (302, 301), (400, 400), (401, None)]
-    found = dict(connected_components(small_table(spark, edges, "a int, b int"), "a", "b").collect())
+    graph = small_table(spark, edges, "a int, b int")
+    found = dict(connected_components(graph, "a", "b").collect())
     groups = [range(100), [*range(200, 260), 299], [301, 302, 303]]
     assert found == {node: min(group) for group in groups for node in group}

@@ -47,7 +47,8 @@ def test_points_in_one_grid_cell_are_still_told_apart(spark):
 def test_means_are_identical_under_any_row_order_and_partitioning(spark):
     results = []
     for order, partitions in ((1, 1), (-1, 7)):
-        with Points.of(_table(spark, _blobs()[::order]).repartition(partitions), FEATURES) as points:
+        table = _table(spark, _blobs()[::order]).repartition(partitions)
+        with Points.of(table, FEATURES) as points:
             results.append(points.iterate(_blobs()[:3], iterations=3).means)
     assert np.array_equal(*results)
 

@@ -19,7 +19,8 @@ def _problem(seed: int, separable: bool = False) -> tuple[list[tuple], np.ndarra
     a, b = random.integers(0, 3, 300), random.choice([3, 4, -1], 300)
     labels = (x + (0 if separable else (a == 1) + random.logistic(size=300)) > 1).astype(int)
     indicators = [(a == slot) | (b == slot) for slot in range(5)]
-    optimum = brute_force.logistic_weights(np.column_stack([np.ones(300), x, y, *indicators]), labels)
+    design = np.column_stack([np.ones(300), x, y, *indicators])
+    optimum = brute_force.logistic_weights(design, labels)
     slots = [None if slot < 0 else slot for slot in b.tolist()]
     return list(zip(labels.tolist(), x.tolist(), y.tolist(), a.tolist(), slots)), optimum
 
@@ -29,7 +30,8 @@ def _vector(model: logistic.Coefficients) -> list[float]:
 
 
 def test_newton_fits_all_folds_at_once_and_skips_those_without_both_classes(spark):
-    (noisy, noisy_optimum), (separable, separable_optimum) = _problem(1), _problem(2, separable=True)
+    noisy, noisy_optimum = _problem(1)
+    separable, separable_optimum = _problem(2, separable=True)
     folds = {0: noisy, 1: [row for row in noisy if row[0]], 3: separable}
     rows = [(fold, *row) for fold, members in folds.items() for row in members]
     models = logistic.fit_logistic(small_table(spark, rows, SCHEMA), DESIGN, [5] * 4, 100)

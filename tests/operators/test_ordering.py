@@ -49,4 +49,5 @@ def test_running_totals(table, by):
     found = running_totals(table, [F.desc("id")], ["value"], by)
     group = Window.partitionBy(*by)
     sums = [F.sum("value").over(group.orderBy(F.desc("id"))), F.sum("value").over(group)]
-    assert rows_of(found, "id", "running_value", "total_value") == rows_of(table.select("id", *sums))
+    expected = table.select("id", *sums)
+    assert rows_of(found, "id", "running_value", "total_value") == rows_of(expected)

@@ -26,6 +26,7 @@ def _samples() -> dict[str | None, np.ndarray]:
 
 @pytest.mark.parametrize("limit", [5, 10_000])
 def test_grouped_quantiles_equal_numpy(spark, monkeypatch, limit):
+    monkeypatch.setattr(quantiles, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", limit)
     samples = _samples()
     rows = [(name, value) for name, values in samples.items() for value in values.tolist()]

@@ -13,8 +13,9 @@ Contents = dict[Table, list[tuple]]
 
 GUEST = 1
 STATUSES = ["Delivered", " delivered\xa0", "canceled", "CANCELED", "canceled ", "cancelled", ""]
-CATEGORIES = ["teas", "Teas", " teas\t", "a/b c", "a b/c", "crème", "gauze, tape", "", "  ", "😀", "ｚ"]
-NOTES = ['say "hi", twice', "back\\slash\\", "two\nlines", "a\r\nb\rc", " padded ", "NA", "null", ""]
+CATEGORIES = ["teas", "Teas", " teas\t", "a/b c", "a b/c", "crème", "a, b", "", "  ", "😀", "ｚ"]
+STATES = ["AA", "AA", "BB", "aa", "NA"]
+NOTES = ['say "hi", now', "back\\slash\\", "two\nlines", "a\r\nb\rc", " padded ", "NA", "null", ""]
 
 
 def _in_2024(text: str | None) -> datetime | None:
@@ -80,7 +81,8 @@ def messy(seed: int = 7) -> Contents:
     orders.append((400, 2, "delivered", *map(_in_2024, ["03-10 02:30", None, "03-11", "03-12"])))
 
     def money() -> Decimal:
-        return Decimal(draw.choice([1000, 1000, 0, -2500, 900000, *draw.sample(range(20000), 9)])) / 100
+        cents = draw.choice([1000, 1000, 0, -2500, 900000, *draw.sample(range(20000), 9)])
+        return Decimal(cents) / 100
 
     items = [
         (order_id, number, 0 if draw.random() < 1 / 3 else draw.randint(1, 44), money())
@@ -93,7 +95,7 @@ def messy(seed: int = 7) -> Contents:
         for number, hours in enumerate(draw.sample([-1, 0, 2, 30, 168, 169], draw.randint(1, 2)))
     ]
     customers = [
-        (customer, f"{draw.randint(0, 999):05}", "town", draw.choice(["AA", "AA", "BB", "aa", "NA"]))
+        (customer, f"{draw.randint(0, 999):05}", "town", draw.choice(STATES))
         for customer in [*range(1, 150), *range(1, 150, 9)]
     ]
     products = [
@@ -135,9 +137,10 @@ def messy_exports() -> dict[str, dict[str, list[str]]]:
     """One complete export with flawed records, and variants of it with flawed files and headers."""
     complete = {
         "Orders.csv": [
-            "﻿ Order ID ,customer-id,order  status,order_purchase_timestamp,"
+            "\ufeff Order ID ,customer-id,order  status,order_purchase_timestamp,"
             "order_delivered_timestamp,order_estimated_delivery_date,order_id,Door.Note,items,",
-            '01,c1,delivered,2024-01-01 10:00:00, 2024-01-03T10:00:00.5 ,2024-01-05,x,"a ""b"",\r\nc",7',
+            '01,c1,delivered,2024-01-01 10:00:00, 2024-01-03T10:00:00.5 ,2024-01-05,'
+            'x,"a ""b"",\r\nc",7',
             '1,"c1",CANCELED,2024-02-30,2024-02-03,03/02/2024',
             '"NA",N/A, NA,2024-01-01 24:00:00,0000-01-01,2024-01-01 10:00',
             "2,c2",
@@ -148,7 +151,10 @@ def messy_exports() -> dict[str, dict[str, list[str]]]:
             '5,"c1"x,delivered',
             "6,c1,delivered,,,,,,,,one too many",
         ],
-        "df_order_items.csv": ["order_id,order_item_id,product_id", "01,1,p1", "01,,p2", "1,1,", "2,1,p2"],
+        "df_order_items.csv": [
+            "order_id,order_item_id,product_id",
+            *("01,1,p1", "01,,p2", "1,1,", "2,1,p2"),
+        ],
         "payments.csv": [
             "payment_value,order_id",
             *(f"{value},01" for value in (" 1.5 ", "-.5", "+2.", "1e1", '"12,50"', "1d", "1e999")),
@@ -164,10 +170,13 @@ def messy_exports() -> dict[str, dict[str, list[str]]]:
         "stale copies": complete | {"ORDERS.csv": ["order_id", "9"], "a_orders.csv": ["order_id"]},
         "no item numbers": complete | {"df_orderitems.csv": ["order_id,product_id", "01,p1", "1,"]},
         "unlinked items": complete | {"df_orderitems.csv": ["order_id,price", "01,1"]},
-        "no amounts": complete | {"payments.csv": ["order_id", "01"], "products.csv": ["product_id", "p1"]},
+        "no amounts": complete | {"payments.csv": ["order_id", "01"]},
+        "no categories": complete | {"products.csv": ["product_id", "p1"]},
         "broken header": complete | {"Orders.csv": ['order_id,"status', "1,x"]},
         "empty header": complete | {"web customers.csv": ["", "c1"]},
         "no product ids": complete | {"products.csv": ["sku", "p1"]},
-        "wrong suffix": {name.replace("payments.csv", "payments.CSV"): x for name, x in complete.items()},
+        "wrong suffix": {
+            name.replace("payments.csv", "payments.CSV"): lines for name, lines in complete.items()
+        },
         "no csv": {"about.txt": ["hello"]},
     }

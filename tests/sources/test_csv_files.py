@@ -14,7 +14,7 @@ from orderlens.sources.outputs import OutputFolder
 from tests.support import at, rows_of
 
 RAW_FILES = {
-    "df_Orders.csv": "﻿ Order ID ,Customer-ID,order_purchase_timestamp,Door.Note,order id\r\n"
+    "df_Orders.csv": "\ufeff Order ID ,Customer-ID,order_purchase_timestamp,Door.Note,order id\r\n"
     '01,c1,2024-01-01 10:00:00,"two\nlines, ""quoted""",x\r\n1,NA,not a date,,y\r\n',
     "orders.csv": "order_id\nstale\n",
     "Order_Items [v2].csv": "product_id,order_id\np1,01\np1,01\np2,01\n",
@@ -32,7 +32,7 @@ def _write_files(folder, contents) -> str:
 
 def test_round_trip_keeps_every_value_and_replaces_the_earlier_table(spark, tmp_path):
     draw = random.Random(0)
-    pieces = [*"a,\"\\\n\r\t #'\0é😀\xa0 ﻿", '""', "\r\n"]
+    pieces = [*"a,\"\\\n\r\t #'\0é😀\xa0\u2028\ufeff", '""', "\r\n"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(3000)]
     texts += ["NA", "null", "x" * 300_000, "", None]
     moment, money = at("2024-03-10 02:30:00.000001"), Decimal("-1234567890123456.70")

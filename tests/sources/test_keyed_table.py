@@ -13,7 +13,7 @@ SCHEMA = "key int, value string"
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    table = KeyedTable(spark, str(tmp_path / "t"), ["key"], StructType.fromDDL(SCHEMA), max_changes=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(SCHEMA), max_changes=3)
     assert table.read().isEmpty()
     _upsert(table, [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d")])
     return table
@@ -24,8 +24,8 @@ def _upsert(table: KeyedTable, rows, version=None) -> bool:
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(table):
-    _upsert(table, [(1, "new"), (3, "e"), (3, "f"), (None, "g")])
-    assert rows_of(table.read()) == [(None, "g"), (1, "new"), (2, "c"), (2, "c"), (3, "e"), (3, "f")]
+    _upsert(table, [(1, "n"), (3, "e"), (3, "f"), (None, "g")])
+    assert rows_of(table.read()) == [(None, "g"), (1, "n"), (2, "c"), (2, "c"), (3, "e"), (3, "f")]
     assert table.read(as_of=0).count() == 5
 
 

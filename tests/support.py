@@ -40,6 +40,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "SKEW_CHECK_BYTES", 0)
         patch.setattr(joins, "PROBE_FRACTION", 1.0)
+        patch.setattr(quantiles, "SMALL_TABLE_BYTES", 0)
         patch.setattr(quantiles, "MAX_VALUES_PER_TASK", 8)
         patch.setattr(cooccurrence, "BLOCK_ITEMS", 4)
         patch.setattr(session, "MAX_SUMMARY_ROWS", 10)

@@ -20,7 +20,7 @@ def evaluate(spark):
 
 
 def test_clean_text_strips_unicode_white_space_at_the_ends_only(evaluate):
-    found = evaluate(text.clean_text("x", lower=True), ["\t A b\xa0 ", " ", None])
+    found = evaluate(text.clean_text("x", lower=True), ["\t A b\xa0\u2003", " ", None])
     assert found == ["a b", "", None]
 
 
