@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,22 +14,26 @@ from orderlens import jobs, plans, streaming
 from orderlens.plans import inputs
 
 
-def _is_entry_point(name: str, member: object) -> bool:
-    if name.startswith("_") or not inspect.isfunction(member):
-        return False
-    parameters = inspect.signature(member).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+def _is_entry_point(function: Callable, module: ModuleType) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    is_public = function.__module__ == module.__name__ and not function.__name__.startswith("_")
+    return is_public and module is not inputs and required == ["spark", "data_dir"]
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """The public functions that need nothing but a session and a data folder."""
-    found = {}
-    for package in (plans, jobs, streaming):
-        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(info.name)).items():
-                if _is_entry_point(name, member) and member.__module__ != inputs.__name__:
-                    found[name] = member
-    return found
+    modules = [
+        importlib.import_module(info.name)
+        for package in (plans, jobs, streaming)
+        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if _is_entry_point(function, module)
+    }
 
 
 def summary(function: Callable[..., DataFrame]) -> str:
