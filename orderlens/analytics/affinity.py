@@ -12,14 +12,14 @@ from orderlens.functions.text import clean_text
 from orderlens.functions.times import elapsed
 from orderlens.operators.components import connected_components
 from orderlens.operators.cooccurrence import Baskets, frequent_sets, pair_counts
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import colocate, lookup
 from orderlens.operators.ordering import with_previous
-from orderlens.schema import PURCHASED
+from orderlens.schema import PURCHASED, present
 from orderlens.session import materialize
 
 
 def _categorised(rows: DataFrame) -> DataFrame:
-    known = rows.where(F.isnotnull("customer_id") & F.isnotnull("dominant_category"))
+    known = present(rows, "customer_id", "dominant_category")
     return known.withColumn("category", clean_text("dominant_category"))
 
 
@@ -30,7 +30,7 @@ def category_baskets(rows: DataFrame) -> Baskets:
 
 def product_baskets(items: DataFrame) -> Baskets:
     """One basket per order, with its distinct products."""
-    return Baskets.of(items, "order_id", "product_id")
+    return Baskets.of(colocate(present(items, "order_id"), ["order_id"]), "order_id", "product_id")
 
 
 def customer_baskets(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import as_double, fill_null, rate, safe_ratio
 from orderlens.functions.orders import is_delivered, is_marked_canceled
-from orderlens.schema import DELIVERED, ESTIMATED, PURCHASED, with_defaults
+from orderlens.schema import DELIVERED, ESTIMATED, PURCHASED, present, with_defaults
 from orderlens.session import small_table
 
 # Why each analysis drops a fact row, in the order in which it applies its filters.
@@ -32,7 +32,7 @@ def dataset_sanity(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     has_two_orders = fill_null(F.min("order_id") < F.max("order_id"), False)
     per_customer = (
-        orders.dropna(subset="customer_id")
+        present(orders, "customer_id")
         .groupBy(*by, "customer_id")
         .agg(has_two_orders.alias("repeats"))
     )

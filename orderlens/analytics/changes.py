@@ -11,7 +11,7 @@ from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
 from orderlens.functions.orders import is_canceled, is_delivered, is_late, purchase_month
 from orderlens.operators.joins import lookup
-from orderlens.schema import PURCHASED, Shop
+from orderlens.schema import PURCHASED, Shop, present
 
 # The columns that say which of two changes is newer, the most significant first.
 STAMP = ("updated_at", "update_id")
@@ -31,7 +31,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def not_yet_applied(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of the `latest` changes that are newer than the stamp of their order in `stored`."""
-    stamped = stored.where(F.isnotnull("update_id")).groupBy("order_id")
+    stamped = present(stored, "update_id").groupBy("order_id")
     applied = stamped.agg(F.max(_stamp()).alias("applied"))
     is_newer = F.isnull("applied") | (_stamp() > F.col("applied"))
     return latest.join(applied, "order_id", "left").where(is_newer).drop("applied")
@@ -56,7 +56,7 @@ def changed_fact_rows(shop: Shop, changed: DataFrame) -> DataFrame:
 def monthly_summary(orders: DataFrame) -> DataFrame:
     """Per purchase month: its distinct orders, and how many of them are canceled or came late."""
     return (
-        orders.where(F.isnotnull("order_id") & F.isnotnull(PURCHASED))
+        present(orders, "order_id", PURCHASED)
         .groupBy(purchase_month(), "order_id")
         .agg(
             F.bool_or(is_canceled()).alias("canceled"),

@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import as_double, safe_ratio
 from orderlens.functions.orders import purchase_month
 from orderlens.functions.times import month_index, month_label
-from orderlens.schema import DELAY, PURCHASED
-
-
-def _with_customer(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnotnull("customer_id"))
+from orderlens.schema import DELAY, PURCHASED, present
 
 
 def assign_cohort(customer_months: DataFrame) -> DataFrame:
@@ -28,7 +24,7 @@ def assign_cohort(customer_months: DataFrame) -> DataFrame:
 
 def _periods(rows: DataFrame, max_months: int) -> DataFrame:
     """Per cohort and period with activity: its `customers`, their `gmv` and the `cohort_size`."""
-    months = _with_customer(rows).groupBy("customer_id", purchase_month())
+    months = present(rows, "customer_id").groupBy("customer_id", purchase_month())
     return (
         assign_cohort(months.agg(F.sum("payment_value").alias("gmv")))
         .where(F.col("period_index") <= max_months)
@@ -81,7 +77,7 @@ def retention_by_first_delivery(rows: DataFrame, max_months: int) -> DataFrame:
     A period is measured only against the customers who have been around long enough to reach it.
     """
     order_months = (
-        _with_customer(rows)
+        present(rows, "customer_id")
         .groupBy("customer_id", "order_id", purchase_month())
         .agg(F.min(PURCHASED).alias("bought"), F.max(DELAY).alias("delay"))
         .withColumn("delay", F.max("delay").over(Window.partitionBy("customer_id", "order_id")))

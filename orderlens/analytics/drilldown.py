@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import as_double, fill_null, safe_ratio
 from orderlens.functions.orders import is_canceled, purchase_month
+from orderlens.operators.joins import colocate
+from orderlens.schema import present
 from orderlens.session import materialize
 
 _FLAGS = {"by_month": "month", "by_category": "category", "by_state": "customer_state"}
@@ -17,9 +19,7 @@ _IDS = {"orders": "order_id", "customers": "customer_id"}
 def _in_every_subset(cells: DataFrame) -> DataFrame:
     """Repeat each row for the eight subsets of the dimensions, blanking those left out."""
     subsets = cells.withColumn("subset", F.explode(F.lit(list(range(2 ** len(_CELL))))))
-    return subsets.withColumns(
-        {name: F.when(_is_in_subset(name), F.col(name)) for name in _CELL}
-    )
+    return subsets.withColumns({name: F.when(_is_in_subset(name), F.col(name)) for name in _CELL})
 
 
 def _is_in_subset(dimension: str) -> Column:
@@ -29,19 +29,16 @@ def _is_in_subset(dimension: str) -> Column:
 def _distinct_counts(rows: DataFrame, id_column: str, name: str) -> DataFrame:
     """Partial counts of distinct ids that add up to the exact count of each group.
 
-    Most ids occur in one cell only and simply add up. They are merged per cell before the rows
-    are repeated for the subsets, and only ids that span cells are carried along individually.
+    Most ids occur in one cell only, so they are counted per cell before the cells are repeated for
+    the subsets. Ids that span cells are de-duplicated in the task that already holds their cells.
     """
-    visits = rows.where(F.isnotnull(id_column)).select(id_column, *_CELL).distinct()
+    known = present(rows, id_column).select(id_column, *_CELL)
     spans_cells = F.count("*").over(Window.partitionBy(id_column)) > 1
-    merged = (
-        visits.withColumn("shared_id", F.when(spans_cells, F.col(id_column)))
-        .groupBy("shared_id", *_CELL)
-        .count()
-    )
-    groups = _in_every_subset(merged).groupBy("subset", *_CELL, "shared_id")
-    count = F.when(F.isnull("shared_id"), F.sum("count")).otherwise(1)
-    return groups.agg(count.alias(name)).drop("shared_id")
+    visits = colocate(known, [id_column]).distinct().withColumn("spans_cells", spans_cells)
+    count = F.count("*").alias(name)
+    confined = _in_every_subset(visits.where(~F.col("spans_cells")).groupBy(*_CELL).agg(count))
+    spanning = _in_every_subset(visits.where("spans_cells")).distinct()
+    return spanning.groupBy("subset", *_CELL).agg(count).unionByName(confined)
 
 
 def kpi_drilldown(rows: DataFrame) -> DataFrame:

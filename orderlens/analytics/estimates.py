@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import as_double, fill_null
 from orderlens.functions.orders import plausible_lead_time, purchase_month
 from orderlens.functions.times import month_label
+from orderlens.schema import present
 
 # 2**14 registers give a standard error below 1%.
 _HLL_BITS = 14
@@ -75,7 +76,7 @@ def top_products(items: DataFrame, min_share: float, error: float) -> DataFrame:
     reported, counters = math.ceil(1 / (min_share - error)), math.ceil(10 / error)
     sketch = F.expr(f"approx_top_k(product_id, {reported}, {max(reported, counters)})")
     return (
-        items.where(F.isnotnull("product_id"))
+        present(items, "product_id")
         .agg(sketch.alias("top"), F.count("*").alias("total_units"))
         .select(F.inline("top").alias("product_id", "units"), "total_units")
         .where(F.col("units") >= F.col("total_units") * threshold)

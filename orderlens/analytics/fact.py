@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 from orderlens.functions.numbers import fill_null
 from orderlens.functions.text import quoted
 from orderlens.functions.times import elapsed
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import colocate, lookup
 from orderlens.schema import (
     DEFAULT_CATEGORY,
     DELAY,
@@ -28,6 +28,7 @@ from orderlens.schema import (
     PURCHASED,
     Shop,
     has_columns,
+    present,
     with_defaults,
 )
 
@@ -59,7 +60,7 @@ def items_with_category(
     product = [*scope, "product_id"]
     by_name = Window.partitionBy(*product).orderBy("category")
     categories = (
-        products.dropna(subset=[*product, "product_category_name"])
+        present(products, *product, "product_category_name")
         .groupBy(*product, F.col("product_category_name").alias("category"))
         .agg(F.count("*").alias("votes"))
         .withColumn("listing", F.row_number().over(by_name))
@@ -73,9 +74,10 @@ def order_contents(items: DataFrame, products: DataFrame, scope: Sequence[str] =
     The dominant category has the most votes; the smallest by code point wins a tie.
     """
     order = [*scope, "order_id"]
-    units = items.select(*order, "product_id", F.isnotnull(_item_marker(items)).alias("counts"))
+    counts = F.isnotnull(_item_marker(items)).alias("counts")
+    units = present(items, "order_id").select(*order, "product_id", counts)
     per_category = (
-        items_with_category(units, products, scope)
+        colocate(items_with_category(units, products, scope), order, probe=units)
         .groupBy(*order, "category")
         .agg(
             F.count_if(F.col("counts") & (fill_null("listing", 1) == 1)).alias("items"),

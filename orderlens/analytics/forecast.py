@@ -10,17 +10,17 @@ the baselines know the training months only.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import as_double, clip, safe_ratio
 from orderlens.functions.orders import purchase_month
 from orderlens.functions.text import slug
 from orderlens.operators import timeseries
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import colocate, lookup
 from orderlens.operators.ridge import moments, solve_ridge
 from orderlens.operators.timeseries import LAGS
-from orderlens.schema import PURCHASED, conform_schema
+from orderlens.schema import PURCHASED, conform_schema, present
 from orderlens.settings import ForecastSettings
 
 REQUIRED_COLUMNS = ("order_id", PURCHASED, "dominant_category")
@@ -42,7 +42,7 @@ _FREE_FEATURES = (*LAGS, "month_num")
 
 def monthly_demand(rows: DataFrame, key: str) -> DataFrame:
     """The distinct orders `y` of each non-null `key` and purchase `month`."""
-    known = rows.where(F.isnotnull(key) & F.isnotnull(PURCHASED))
+    known = present(rows, key, PURCHASED)
     return known.groupBy(key, purchase_month()).agg(F.count_distinct("order_id").alias("y"))
 
 
@@ -56,30 +56,31 @@ def category_series(fact: DataFrame, top: int | None) -> DataFrame:
     return timeseries.zero_filled(monthly, "category")
 
 
-def _by_order_month(per_order: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Repeat rows for each purchase `month` of their order, with its `listings` in that month."""
-    dated = orders.where(F.isnotnull(PURCHASED))
+def _monthly_sales(orders: DataFrame, items: DataFrame, *figures: Column) -> GroupedData:
+    """Each order's `figures` for a product, grouped by product and purchase month.
+
+    `listings` tells how many rows the order has in that month.
+    """
+    order = ["order_id"]
+    sold = present(items, "order_id", "product_id")
+    lines = colocate(sold, order).groupBy("order_id", "product_id").agg(*figures)
+    dated = colocate(present(orders, "order_id", PURCHASED), order)
     months = dated.groupBy("order_id", purchase_month()).agg(F.count("*").alias("listings"))
-    return lookup(per_order, months, ["order_id"], "inner", probe=items)
+    return lookup(lines, months, order, "inner", probe=sold).groupBy("product_id", "month")
 
 
 def product_series(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Gap-free demand, in distinct orders, of every product that was ever ordered."""
-    ordered = items.select("order_id", "product_id").dropna().distinct()
-    monthly = _by_order_month(ordered, orders, items).groupBy("product_id", "month")
+    monthly = _monthly_sales(orders, items, F.count("*").alias("units"))
     return timeseries.zero_filled(monthly.agg(F.count("*").alias("y")), "product_id")
 
 
 def product_prices(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every product's `mean_price` in every month, with gaps filled from its other months."""
-    sold = (
-        items.dropna(subset=["order_id", "product_id", "price"])
-        .groupBy("order_id", "product_id")
-        .agg(F.sum("price").alias("amount"), F.count("*").alias("units"))
-    )
+    figures = [F.sum("price").alias("amount"), F.count("*").alias("units")]
+    monthly = _monthly_sales(orders, present(items, "price"), *figures)
     listings = F.col("listings")
     mean = safe_ratio(F.sum(F.col("amount") * listings), F.sum(F.col("units") * listings))
-    monthly = _by_order_month(sold, orders, items).groupBy("product_id", "month")
     observed = monthly.agg(mean.alias("mean_price"))
     dense = timeseries.densify_months(observed, "product_id", "mean_price")
     return timeseries.fill_gaps(dense, "product_id", "mean_price")

@@ -29,7 +29,7 @@ from orderlens.operators.histogram import histogram
 from orderlens.operators.joins import group_key
 from orderlens.operators.quantiles import column_quantiles, exact_quantiles
 from orderlens.operators.timeseries import monthly_growth, moving_average
-from orderlens.schema import DELAY, LEAD_TIME, PURCHASED, conform_schema
+from orderlens.schema import DELAY, LEAD_TIME, PURCHASED, conform_schema, present
 from orderlens.session import in_parallel, materialize, small_table
 from orderlens.settings import KpiSettings
 
@@ -72,13 +72,13 @@ def monthly_trend(months: DataFrame, trend_months: int) -> DataFrame:
 
 def gmv_by(rows: DataFrame, key: str) -> DataFrame:
     """The exact `gmv` of each non-null value of `key`."""
-    return rows.dropna(subset=key).groupBy(key).agg(F.sum("payment_value").alias("gmv"))
+    return present(rows, key).groupBy(key).agg(F.sum("payment_value").alias("gmv"))
 
 
 def customer_totals(rows: DataFrame) -> DataFrame:
     """Each known customer's distinct `orders` and exact `gmv`."""
     return (
-        rows.where(F.isnotnull("customer_id"))
+        present(rows, "customer_id")
         .groupBy("customer_id")
         .agg(F.count_distinct("order_id").alias("orders"), F.sum("payment_value").alias("gmv"))
     )
@@ -235,7 +235,7 @@ class SalesSummary:
         top_customers = self.concentration.where(F.col("segment") != "rest")
         category_count = F.count("*") if self.has_categories else F.lit(None)
         one_row_tables = [
-            self.rows.where(F.isnotnull("order_id")).agg(
+            present(self.rows, "order_id").agg(
                 orders.alias("orders"),
                 fill_null(gmv, 0).alias("gmv"),
                 safe_ratio(gmv, orders).alias("mean_ticket"),

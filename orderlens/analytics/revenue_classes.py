@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import as_double, fill_null, safe_ratio
 from orderlens.functions.text import clean_text
 from orderlens.operators.ordering import running_totals
-from orderlens.schema import DEFAULT_CATEGORY
+from orderlens.schema import DEFAULT_CATEGORY, present
 
 
 def revenue() -> Column:
@@ -30,7 +30,7 @@ def abc_classes(totals: DataFrame, key: str, cuts: Sequence[float]) -> DataFrame
     A key is 'A' while that share, its own part included, is within the first cut, then 'B' within
     the second, then 'C'. All are 'NA' if the total is 0. Decimal money meets the cuts exactly.
     """
-    amounts = totals.dropna(subset="gmv").select(key, "gmv", F.lit(1).alias("keys"))
+    amounts = present(totals, "gmv").select(key, "gmv", F.lit(1).alias("keys"))
     ranked = running_totals(amounts, [F.desc("gmv"), key], ["gmv", "keys"])
     running, total = F.col("running_gmv"), F.col("total_gmv")
     within_a, within_b = (running <= total * F.lit(Decimal(str(cut))) for cut in cuts)
@@ -54,5 +54,5 @@ def abc_categories(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
 
 def abc_customers(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
     """The ranks and classes of the known customers of valid fact rows."""
-    totals = rows.dropna(subset="customer_id").groupBy("customer_id").agg(revenue().alias("gmv"))
+    totals = present(rows, "customer_id").groupBy("customer_id").agg(revenue().alias("gmv"))
     return abc_classes(totals, "customer_id", cuts)

@@ -17,7 +17,7 @@ from orderlens.operators.preprocessing import (
     robust_scale,
     winsor_bounds,
 )
-from orderlens.schema import PURCHASED, conform_schema
+from orderlens.schema import PURCHASED, conform_schema, present
 from orderlens.session import materialize
 from orderlens.settings import SegmentSettings
 
@@ -40,7 +40,7 @@ def with_recency(histories: DataFrame) -> DataFrame:
     """
     (latest,) = histories.agg(F.max("last_purchase").cast("string")).first()
     recency = whole_days("last_purchase", timestamp_literal(latest)) + 1
-    return histories.where(F.isnotnull("customer_id")).withColumns(
+    return present(histories, "customer_id").withColumns(
         {"monetary_value": as_double("monetary_value"), "recency_days": recency}
     )
 

@@ -14,7 +14,7 @@ from orderlens.functions.numbers import as_double, fill_null, rate
 from orderlens.functions.orders import is_canceled
 from orderlens.functions.text import clean_text
 from orderlens.functions.times import month_start
-from orderlens.schema import DELAY, LEAD_TIME, PURCHASED
+from orderlens.schema import DELAY, LEAD_TIME, PURCHASED, present
 from orderlens.session import materialize
 
 
@@ -33,7 +33,7 @@ def category_scorecard(rows: DataFrame, cuts: Sequence[float], quantile: float)
         rate("on_time").alias("on_time_rate"),
     )
     loyalty = (
-        rows.where(F.isnotnull("customer_id"))
+        present(rows, "customer_id")
         .groupBy("category", "customer_id")
         .agg(fill_null(F.min("order_id") < F.max("order_id"), False).alias("repeats"))
         .groupBy("category")

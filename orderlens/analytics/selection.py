@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.orders import is_canceled, is_delivered
-from orderlens.schema import DELIVERED, ESTIMATED, PURCHASED
+from orderlens.schema import DELIVERED, ESTIMATED, PURCHASED, present
 
 
 def valid_orders(fact: DataFrame) -> DataFrame:
     """Rows with a purchase time and a payment, canceled or not: the basis of all money figures."""
-    return fact.where(F.isnotnull(PURCHASED) & F.isnotnull("payment_value"))
+    return present(fact, PURCHASED, "payment_value")
 
 
 def delivered_orders(orders: DataFrame) -> DataFrame:
     """Delivered rows whose purchase, promise and delivery times are all known."""
-    return orders.where(
-        F.isnotnull(PURCHASED) & F.isnotnull(ESTIMATED) & F.isnotnull(DELIVERED) & is_delivered()
-    )
+    return present(orders, PURCHASED, ESTIMATED, DELIVERED).where(is_delivered())
 
 
 def open_orders(orders: DataFrame) -> DataFrame:
     """Rows that are bought and promised, but neither delivered nor canceled."""
-    promised = F.isnotnull(PURCHASED) & F.isnotnull(ESTIMATED) & F.isnull(DELIVERED)
-    return orders.where(promised & ~is_delivered() & ~is_canceled())
+    promised = present(orders, PURCHASED, ESTIMATED)
+    return promised.where(F.isnull(DELIVERED) & ~is_delivered() & ~is_canceled())

@@ -12,7 +12,14 @@ from orderlens.analytics.audit import dataset_sanity
 from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
 from orderlens.operators.joins import lookup
-from orderlens.schema import DEFAULT_CATEGORY, FACT_MEASURES, ORDER_COLUMNS, InputError, Shop
+from orderlens.schema import (
+    DEFAULT_CATEGORY,
+    FACT_MEASURES,
+    ORDER_COLUMNS,
+    InputError,
+    Shop,
+    present,
+)
 from orderlens.session import in_parallel, materialize
 from orderlens.sources import export_lines
 from orderlens.sources.csv_layout import EXPECTED_COLUMNS, match_files
@@ -54,7 +61,7 @@ def resolve_export_files(
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised columns that each chosen file has, and the expected ones that it lacks."""
     _, headers = _lines_and_headers(spark, data_dir)
-    return headers.dropna(subset="file_name")
+    return present(headers, "file_name")
 
 
 def orders_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import fill_null
-from orderlens.operators.joins import lookup, shuffle_partitions
-from orderlens.session import in_parallel, materialize
+from orderlens.operators.joins import lookup
+from orderlens.session import in_parallel, materialize, shuffle_partitions
 
 BLOCK_ITEMS = 512
 _MAX_SET_ASIDE = 8

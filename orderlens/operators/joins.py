@@ -1,4 +1,8 @@
-"""An equi-join that stays balanced when a few keys hold a large part of the rows."""
+"""Joins and shuffles that stay balanced when a few keys hold a large part of the rows.
+
+Several functions take a `probe`: a table with the same keys as `rows` that is cheaper to scan.
+Hot keys are looked for in it when `rows` is a stream or itself the result of a shuffle.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +12,12 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import source_bytes
+from orderlens.session import fits_broadcast, is_small, shuffle_partitions
 
-# Below this size even a whole table in one task is harmless, so nobody looks for hot keys.
-SKEW_CHECK_BYTES = 16 * 1024 * 1024
 MAX_HOT_KEYS = 500
 PROBE_FRACTION = 0.01
 
 
-def _will_be_broadcast(df: DataFrame) -> bool:
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that the session of `df` gives a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @lru_cache(maxsize=16)
 def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
     """Hashes of the keys, null included, that would each fill half a shuffle partition or more.
@@ -33,6 +25,8 @@ def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
     They come from a fixed-size sketch of a sample. A wrong guess costs time, never a row.
     Successive joins onto the same DataFrame object share one answer.
     """
+    if is_small(rows):
+        return []
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
     top = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
     total, frequent = sample.agg(F.count("*"), top).first()
@@ -66,18 +60,23 @@ def lookup(
     """Join `table` onto `rows` ('left', 'inner', 'semi' or 'anti') without overloading a task.
 
     A table within Spark's broadcast threshold is left for Spark to broadcast. Beyond it, the hot
-    keys of `rows` are salted and all others are joined as usual. `probe` is a table with the
-    keys of `rows` that is cheaper to scan, for when `rows` is a stream or the result of a shuffle.
+    keys of `rows` are salted and all others are joined as usual.
     """
     probe = rows if probe is None else probe
-    may_skew = (
-        not probe.isStreaming
-        and source_bytes(probe) > SKEW_CHECK_BYTES
-        and not _will_be_broadcast(table)
-        and rows.select(*keys).dtypes == table.select(*keys).dtypes
-    )
-    hot = hot_keys(probe, *keys) if may_skew else []
-    return salted_join(rows, table, keys, how, hot) if hot else rows.join(table, list(keys), how)
+    can_skew = not is_small(probe) and not fits_broadcast(table)
+    if can_skew and rows.select(*keys).dtypes == table.select(*keys).dtypes:
+        if hot := hot_keys(probe, *keys):
+            return salted_join(rows, table, keys, how, hot)
+    return rows.join(table, list(keys), how)
+
+
+def colocate(rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
+    """Shuffle once by `keys`, so that a chain of aggregates and joins on them needs no more.
+
+    If a key is hot the rows stay where they are, and each aggregate combines them before it
+    shuffles.
+    """
+    return rows if hot_keys(rows if probe is None else probe, *keys) else rows.repartition(*keys)
 
 
 def group_key(by: Sequence[str]) -> Column:

@@ -29,8 +29,8 @@ log = logging.getLogger(__name__)
 
 MAX_NEWTON_WIDTH = 2000
 MAX_NEWTON_CELLS = 200_000
-# Newton's error squares with each step, so a step this small leaves one of about 1e-8.
-_STEP_TOLERANCE = 1e-4
+# Newton's error squares with each step, so a step this small leaves one below 1e-6.
+_STEP_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)

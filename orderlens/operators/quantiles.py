@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import as_double, is_finite
 from orderlens.operators.joins import group_key, lookup
-from orderlens.session import keep_summary, source_bytes
+from orderlens.schema import present
+from orderlens.session import is_small, keep_summary
 
-SMALL_TABLE_BYTES = 4 * 1024 * 1024
 MAX_VALUES_PER_TASK = 200_000
 _CELLS = 4096
 _CELL = ["_group", "low", "high"]
@@ -32,7 +32,7 @@ def exact_quantiles(
     """
     values = df.select(*by, as_double(column).alias("value")).where(is_finite("value"))
     fractions = [float(fraction) for fraction in fractions]
-    if source_bytes(df) <= SMALL_TABLE_BYTES:
+    if is_small(df):
         return _gathered(values, fractions, by)
     extents = keep_summary(
         values.groupBy(*by).agg(
@@ -60,7 +60,7 @@ def column_quantiles(
 
 def _gathered(values: DataFrame, fractions: list[float], by: Sequence[str]) -> DataFrame:
     found = values.groupBy(*by).agg(F.percentile("value", fractions).alias("quantiles"))
-    return found.dropna(subset="quantiles")
+    return present(found, "quantiles")
 
 
 def _wanted_ranks(extents: DataFrame, fractions: list[float]) -> DataFrame:

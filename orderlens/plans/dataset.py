@@ -50,8 +50,7 @@ def analysis_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item count and dominant category of every order that has items, exported yet or not."""
-    items, products = read_tables(spark, data_dir, ORDER_ITEMS, PRODUCTS)
-    return fact.order_contents(items.where(F.isnotnull("order_id")), products)
+    return fact.order_contents(*read_tables(spark, data_dir, ORDER_ITEMS, PRODUCTS))
 
 
 def shift_dates(

@@ -58,6 +58,11 @@ def has_columns(df: DataFrame, *names: str) -> bool:
     return set(names) <= set(df.columns)
 
 
+def present(df: DataFrame, *names: str) -> DataFrame:
+    """The rows with no null in the named columns. Unlike `dropna`, this reaches the file scan."""
+    return df.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
 def conform_schema(
     df: DataFrame,
     table: str,

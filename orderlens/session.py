@@ -20,6 +20,7 @@ from orderlens.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_SUMMARY_ROWS = 20_000
+SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -79,12 +80,6 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def source_bytes(df: DataFrame) -> int:
-    """The size of the stored tables that `df` reads; known without running anything."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
 def keep_summary(df: DataFrame) -> DataFrame:
     """Compute an aggregate that is usually tiny once, and spare its readers the trip to storage.
 
@@ -113,6 +108,24 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether the stored tables behind `df` are so small that no task could be overloaded."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return sum(sizes) <= SMALL_TABLE_BYTES
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's size estimate for `df` is within the session's broadcast threshold."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session of `df` gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:

@@ -15,7 +15,7 @@ from orderlens.functions.numbers import constant, fill_null, parse_number
 from orderlens.functions.text import normalize_name_column
 from orderlens.functions.times import parse_timestamp
 from orderlens.operators.joins import lookup
-from orderlens.schema import DEFAULT_CATEGORY, DEFAULT_STATUS, ORDER_TIMES
+from orderlens.schema import DEFAULT_CATEGORY, DEFAULT_STATUS, ORDER_TIMES, present
 from orderlens.sources.csv_layout import (
     CSV_SUFFIX,
     EXPECTED_COLUMNS,
@@ -105,7 +105,7 @@ def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def malformed_records(records: DataFrame) -> DataFrame:
     """The records to quarantine, with their origin, flaw and text."""
-    flawed = records.where(F.isnotnull("flaw"))
+    flawed = present(records, "flaw")
     return flawed.select(*_FILE, "line_no", "table_name", "flaw", "line_text")
 
 
@@ -158,7 +158,7 @@ def payment_totals(records: DataFrame) -> DataFrame:
         file_has("payment_value").alias("has_amounts"),
     )
     return (
-        payments.dropna(subset="order_id")
+        present(payments, "order_id")
         .withColumn("amount", parse_number(F.col("text")))
         .groupBy("folder", "order_id")
         .agg(

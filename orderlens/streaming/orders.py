@@ -19,7 +19,7 @@ from orderlens.analytics.selection import open_orders
 from orderlens.functions.numbers import fill_null
 from orderlens.functions.times import elapsed, month_range, month_start
 from orderlens.jobs.delay import has_model, load_model, save_model
-from orderlens.schema import PURCHASED
+from orderlens.schema import PURCHASED, present
 from orderlens.session import in_parallel, materialize
 from orderlens.settings import StreamSettings
 from orderlens.sources.outputs import OutputFolder
@@ -58,7 +58,7 @@ def stream_payment_totals(
     payments = stream_table(spark, data_dir, PAYMENTS, settings.files_per_batch)
     money = payments.schema["payment_value"].dataType
     totals = (
-        payments.where(F.isnotnull("order_id"))
+        present(payments, "order_id")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("payment_rows"),

@@ -72,7 +72,7 @@ def stream_customer_rfm(
         lambda: materialize(customers.groupBy("customer_id").count().where(F.col("count") > 1)),
     )
     orders = stream_table(spark, data_dir, ORDERS, settings.files_per_batch)
-    rows = orders.select("order_id", "customer_id", PURCHASED).where(F.isnotnull(PURCHASED))
+    rows = present(orders, PURCHASED).select("order_id", "customer_id", PURCHASED)
     rows = lookup(rows, paid, ["order_id"], "inner", probe=arrived_rows(spark, data_dir, ORDERS))
     new_orders = first_sightings(rows.select("customer_id", F.col("order_id").alias("new_order")))
     histories = (
