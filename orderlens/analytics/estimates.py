@@ -12,6 +12,7 @@ from orderlens.functions.numbers import as_double, fill_null
 from orderlens.functions.orders import plausible_lead_time, purchase_month
 from orderlens.functions.times import month_label
 from orderlens.schema import present
+from orderlens.session import shuffle_partitions
 
 # 2**14 registers give a standard error below 1%.
 _HLL_BITS = 14
@@ -70,13 +71,15 @@ def top_products(items: DataFrame, min_share: float, error: float) -> DataFrame:
     """Every product with at least `min_share` of the units, and none below `min_share - error`.
 
     The frequent-items sketch miscounts by less than 3.5 / counters of the total, which its size
-    keeps under half the allowed `error`.
+    keeps under half the allowed `error`. Each task sketches many files, so that the final merge
+    sees a number of sketches that follows the cluster and not the table.
     """
     threshold = min_share - error / 2
     reported, counters = math.ceil(1 / (min_share - error)), math.ceil(10 / error)
     sketch = F.expr(f"approx_top_k(product_id, {reported}, {max(reported, counters)})")
     return (
         present(items, "product_id")
+        .coalesce(shuffle_partitions(items))
         .agg(sketch.alias("top"), F.count("*").alias("total_units"))
         .select(F.inline("top").alias("product_id", "units"), "total_units")
         .where(F.col("units") >= F.col("total_units") * threshold)

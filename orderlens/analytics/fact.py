@@ -42,12 +42,17 @@ def items_per_order(items: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return items.groupBy(*scope, "order_id").agg(F.count(_item_marker(items)).alias("items"))
 
 
+def payment_total(payments: DataFrame) -> Column:
+    """Aggregate: the sum of `payment_value`, 0 without amounts. A wide decimal keeps its type."""
+    money, total = payments.schema["payment_value"].dataType, fill_null(F.sum("payment_value"), 0)
+    if isinstance(money, DecimalType) and money.precision >= 18:
+        total = total.cast(money)
+    return total.alias("payment_value")
+
+
 def payments_per_order(payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each order's summed payments; 0 if it has payment rows but none with an amount."""
-    money = payments.schema["payment_value"].dataType
-    total = fill_null(F.sum("payment_value"), 0)
-    total = total.cast(money) if isinstance(money, DecimalType) and money.precision >= 18 else total
-    return payments.groupBy(*scope, "order_id").agg(total.alias("payment_value"))
+    return payments.groupBy(*scope, "order_id").agg(payment_total(payments))
 
 
 def items_with_category(

@@ -43,7 +43,8 @@ def segment_count_sweep(
 ) -> DataFrame:
     """The cost and the extreme sizes of the best clustering for each feasible segment count."""
     with Points.of(scaled, FEATURES) as points:
-        found = points.best_clusterings([1, *counts], settings.restarts, settings.seed)
+        # Costs settle long before the last customers stop moving, so a wide tolerance will do.
+        found = points.best_clusterings([1, *counts], settings.restarts, settings.seed, 0.03)
     rows = [
         (k, points.count, found[1].cost, best.cost, int(best.sizes.min()), int(best.sizes.max()))
         for k, best in sorted(found.items())

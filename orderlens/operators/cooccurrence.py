@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import fill_null
 from orderlens.operators.joins import lookup
+from orderlens.schema import present
 from orderlens.session import in_parallel, materialize, shuffle_partitions
 
 BLOCK_ITEMS = 512
@@ -40,11 +41,10 @@ class Baskets:
     def of(cls, df: DataFrame, basket: str, item: str) -> Baskets:
         """Read baskets from two columns; repeats and rows with a null in either do not count."""
         members = materialize(df.select(basket, item).toDF("basket", "item").dropna().distinct())
-        sizes = members.groupBy("basket").count()
         support, (total, largest) = in_parallel(
             df.sparkSession,
             lambda: materialize(members.groupBy("item").agg(F.count("*").alias("baskets"))),
-            sizes.agg(F.count("*"), fill_null(F.max("count"), 0)).first,
+            _sizes(members).agg(F.count("*"), fill_null(F.max("size"), 0)).first,
         )
         return cls(members, support, total, largest)
 
@@ -59,11 +59,10 @@ def pair_counts(baskets: Baskets, min_count: int) -> DataFrame:
 
     `first_baskets` and `second_baskets` count the baskets that hold each of the two.
     """
-    members = baskets.frequent_members(min_count)
     if baskets.largest <= BLOCK_ITEMS:
-        counts = _count(_pairs_within(_item_lists(members, "basket")))
+        counts = _count(_pairs_within(_item_lists(baskets.frequent_members(min_count), "basket")))
     else:
-        counts = _count_with_oversized(materialize(members), min_count)
+        counts = _count_with_oversized(baskets, min_count)
     pairs = counted = materialize(counts.where(F.col("together") >= min_count))
     for side in _PAIR:
         support = baskets.support.toDF(side, f"{side}_baskets")
@@ -138,28 +137,34 @@ def _pairs_between(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _with_oversize(members: DataFrame) -> DataFrame:
-    """Add `size` to the members of baskets that exceed a block; it is null for all others."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return lookup(members, materialize(sizes.where(F.col("size") > BLOCK_ITEMS)), ["basket"])
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _count_with_oversized(members: DataFrame, min_count: int) -> DataFrame:
-    oversized = _with_oversize(members).dropna(subset="size")
+def _pairs_in_blocks(members: DataFrame) -> DataFrame:
+    """The pairs of large stored baskets, none of which is ever held by one task."""
+    in_blocks = (
+        lookup(members, _sizes(members), ["basket"])
+        .withColumn("blocks", F.ceil(F.col("size") / BLOCK_ITEMS))
+        .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
+    )
+    blocks = _item_lists(in_blocks, "basket", "blocks", "block")
+    return _pairs_within(blocks).unionByName(_pairs_between(blocks))
+
+
+def _count_with_oversized(baskets: Baskets, min_count: int) -> DataFrame:
+    large = materialize(_sizes(baskets.members).where(F.col("size") > BLOCK_ITEMS))
+    members = lookup(baskets.frequent_members(min_count), large, ["basket"], probe=baskets.members)
+    oversized = materialize(present(members, "size"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = materialize(
         oversized.withColumn("rank", F.row_number().over(largest_first))
         .where(F.col("rank") <= min(min_count - 1, _MAX_SET_ASIDE))
         .select("basket", "item")
     )
-    remaining = materialize(members.join(set_aside, ["basket", "item"], "anti"))
-    in_blocks = (
-        _with_oversize(remaining)
-        .withColumn("blocks", fill_null(F.ceil(F.col("size") / BLOCK_ITEMS), 1))
-        .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
-    )
-    blocks = materialize(_item_lists(in_blocks, "basket", "blocks", "block"))
-    proposed = materialize(_count(_pairs_within(blocks).unionByName(_pairs_between(blocks))))
+    remaining = materialize(oversized.drop("size").join(set_aside, ["basket", "item"], "anti"))
+    ordinary = _item_lists(members.where(F.isnull("size")), "basket")
+    proposed = materialize(_count(_pairs_within(ordinary).unionByName(_pairs_in_blocks(remaining))))
     confirmed = _count_set_aside(proposed, set_aside, oversized.select("basket", "item"))
     return proposed.unionByName(confirmed).groupBy(*_PAIR).agg(F.sum("together").alias("together"))
 

@@ -22,16 +22,17 @@ PROBE_FRACTION = 0.01
 def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
     """Hashes of the keys, null included, that would each fill half a shuffle partition or more.
 
-    They come from a fixed-size sketch of a sample. A wrong guess costs time, never a row.
+    They are counted in a sample. A wrong guess costs time, never a row.
     Successive joins onto the same DataFrame object share one answer.
     """
     if is_small(rows):
         return []
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    top = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    total, frequent = sample.agg(F.count("*"), top).first()
+    counts = sample.rollup("key").count().where(F.col("count") > 1)
+    frequent = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    total = frequent.pop(None, 0)
     least = total / (2 * min(shuffle_partitions(rows), MAX_HOT_KEYS))
-    return [key for key, count in frequent if count > least]
+    return [key for key, count in frequent.items() if count > least]
 
 
 def salted_join(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,6 @@ from orderlens.session import cached
 
 MAX_SUMMARY_CELLS = 8192
 MAX_ITERATIONS = 300
-# A run has settled when no centre would move by more than this part of its cluster's radius.
-_SETTLED = 0.005
-# A start is given up once it costs this much more than the best one for the same k.
-_HOPELESS = 1.02
 
 
 @dataclass(frozen=True)
@@ -38,6 +35,11 @@ class Clustering:
     costs: np.ndarray
     """Each cluster's sum of squared distances to its mean."""
 
+    @property
+    def k(self) -> int:
+        """The number of clusters."""
+        return len(self.centres)
+
     @property
     def cost(self) -> float:
         """The cost of all clusters together."""
@@ -127,11 +129,13 @@ class Points:
         return clustering
 
     def best_clusterings(
-        self, ks: Sequence[int], restarts: int, seed: int
+        self, ks: Sequence[int], restarts: int, seed: int, tolerance: float = 0.005
     ) -> dict[int, Clustering]:
-        """For each k, the cheapest clustering of `restarts` starts. No cluster is empty.
+        """For each k, the start that is cheapest on all points, iterated until it has settled.
 
-        A k above the number of distinct points is lowered to it. The cost never rises with k.
+        It has settled when no cluster is empty and no centre would move by more than `tolerance`
+        of its cluster's radius. A k above the number of distinct points is lowered to that number.
+        The cost never rises with k.
         """
         if not self.count:
             return {}
@@ -140,12 +144,13 @@ class Points:
             distinct = self.rows.distinct().limit(max(ks)).count()
             ks = [min(k, distinct) for k in ks]
         ks = sorted(set(ks))
-        best = self._settle(
-            [start for k in ks for start in _starts(cells, weights, k, restarts, seed)]
-        )
-        for fewer, k in zip(ks, ks[1:]):
+        starts = self.assign([s for k in ks for s in _starts(cells, weights, k, restarts, seed)])
+        cheapest = [min((s for s in starts if s.k == k), key=lambda s: s.cost) for k in ks]
+        best = self._settle(cheapest, tolerance)
+        for fewer, k in pairwise(ks):
             if best[k].cost > best[fewer].cost:
-                best |= self._settle([np.resize(best[fewer].means, (k, len(self.features)))])
+                repeated = np.resize(best[fewer].means, (k, len(self.features)))
+                best |= self._settle(self.assign([repeated]), tolerance)
         return best
 
     def _mean(self, sums: Sequence[int], size: int) -> list[float]:
@@ -153,7 +158,7 @@ class Points:
 
     def _summary(self) -> tuple[np.ndarray, np.ndarray]:
         """Mean and size of each cell of a grid that widens away from the origin."""
-        resolution = 16.0
+        resolution = 10.0
         while True:
             cell = [F.floor(F.asinh(name) * resolution) for name in self.features]
             grid = self.rows.groupBy(*cell).agg(F.count("*"), *self._sums)
@@ -164,30 +169,22 @@ class Points:
                 return np.array(means), np.array([size for size, *_ in totals], dtype=float)
             resolution /= 2
 
-    def _settle(self, runs: list[np.ndarray]) -> dict[int, Clustering]:
-        """Iterate all runs until they settle or fall behind; return the cheapest for each k."""
-        best: dict[int, Clustering] = {}
-        for remaining in reversed(range(MAX_ITERATIONS)):
-            clusterings, runs = self.assign(runs), []
-            for clustering in clusterings:
-                k = len(clustering.centres)
-                rivals = [c.cost for c in [*clusterings, *best.values()] if len(c.centres) == k]
-                if clustering.cost > _HOPELESS * min(rivals):
-                    continue
-                if remaining and not self._has_settled(clustering):
-                    runs.append(self._next_centres(clustering))
-                elif k not in best or clustering.cost < best[k].cost:
-                    best[k] = clustering
-            if not runs:
+    def _settle(self, clusterings: list[Clustering], tolerance: float) -> dict[int, Clustering]:
+        """Iterate clusterings with different k side by side until all have settled."""
+        by_k = {clustering.k: clustering for clustering in clusterings}
+        for _ in range(MAX_ITERATIONS):
+            moving = [c for c in by_k.values() if not self._has_settled(c, tolerance)]
+            if not moving:
                 break
-        return best
+            by_k |= {c.k: c for c in self.assign([self._next_centres(c) for c in moving])}
+        return by_k
 
-    def _has_settled(self, clustering: Clustering) -> bool:
+    def _has_settled(self, clustering: Clustering, tolerance: float) -> bool:
         if not clustering.sizes.all():
             return False
         moves = np.linalg.norm(clustering.means - clustering.centres, axis=1)
         radii = np.sqrt(clustering.costs / clustering.sizes)
-        return bool(np.all(moves <= _SETTLED * radii + self._unit))
+        return bool(np.all(moves <= tolerance * radii + self._unit))
 
     def _next_centres(self, clustering: Clustering) -> np.ndarray:
         """The means, with an empty cluster moved to the point that is farthest from all others."""

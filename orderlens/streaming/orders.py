@@ -16,7 +16,6 @@ from orderlens.analytics.changes import latest_updates
 from orderlens.analytics.delay import DelayModel, delay_features
 from orderlens.analytics.prepare import clear_canceled_delivery, prepare_shop
 from orderlens.analytics.selection import open_orders
-from orderlens.functions.numbers import fill_null
 from orderlens.functions.times import elapsed, month_range, month_start
 from orderlens.jobs.delay import has_model, load_model, save_model
 from orderlens.schema import PURCHASED, present
@@ -56,13 +55,12 @@ def stream_payment_totals(
 ) -> DataFrame:
     """Keep each order's paid total current as payments and refunds arrive."""
     payments = stream_table(spark, data_dir, PAYMENTS, settings.files_per_batch)
-    money = payments.schema["payment_value"].dataType
     totals = (
         present(payments, "order_id")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("payment_rows"),
-            fill_null(F.sum("payment_value"), 0).cast(money).alias("payment_value"),
+            fact.payment_total(payments),
             F.max("paid_at").alias("last_paid_at"),
         )
     )

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import colocate, lookup
 from tests.support import executed_plan, rows_of
 
 
@@ -34,5 +34,14 @@ def test_keys_of_different_types_still_match(spark, large_data_paths, skewed):
     assert lookup(skewed, table, ["key"], "inner").count() == skewed.join(table, "key").count()
 
 
+def test_colocating_saves_a_shuffle_unless_a_key_is_hot(spark, large_data_paths, skewed):
+    def shuffles(rows) -> int:
+        pairs = colocate(rows, ["key"]).groupBy("key", F.col("key") % 2).count()
+        return executed_plan(pairs.groupBy("key").count()).count("Exchange")
+
+    assert shuffles(spark.range(1000).select((F.col("id") % 500).alias("key"))) == 1
+    assert shuffles(skewed) == 2
+
+
 def test_small_tables_are_joined_plainly(spark, skewed):
     assert "_salt" not in executed_plan(lookup(skewed, spark.range(10).toDF("key"), ["key"]))
