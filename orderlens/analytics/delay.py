@@ -54,6 +54,8 @@ NUMERIC = (
     "hour",
 )
 CATEGORICAL = ("dominant_category", "customer_state")
+# The fact columns from which the label and the inputs are derived.
+SOURCE_COLUMNS = (*REQUIRED_COLUMNS, APPROVED, "items", "payment_value", *CATEGORICAL)
 
 DESIGN = Design("late", NUMERIC, tuple(map(slot_column, CATEGORICAL)))
 

@@ -65,7 +65,10 @@ def monthly_orders(rows: DataFrame) -> DataFrame:
 
 
 def monthly_trend(months: DataFrame, trend_months: int) -> DataFrame:
-    """`monthly_orders` with their moving average and growth. Empty months are jumped over."""
+    """`monthly_orders` with their moving average and growth. Empty months are jumped over.
+
+    The windows are not partitioned, which is safe for one row per calendar month.
+    """
     trend = moving_average("orders", trend_months).alias(f"trend_{trend_months}m")
     return months.select("month", "orders", trend, monthly_growth("orders").alias("growth_pct"))
 
@@ -92,7 +95,10 @@ def top_categories_by_gmv(categories: DataFrame, count: int) -> DataFrame:
 
 
 def pareto_curve(categories: DataFrame, count: int) -> DataFrame:
-    """The `count` largest categories with their own and their cumulative share of all."""
+    """The `count` largest categories with their own and their cumulative share of all.
+
+    The unpartitioned window sees only these `count` rows.
+    """
     largest_first = Window.orderBy(F.desc("gmv"), "category")
     return top_categories_by_gmv(categories, count).select(
         F.row_number().over(largest_first).alias("gmv_rank"),

@@ -18,7 +18,9 @@ from orderlens.schema import InputError
 from orderlens.session import build_session
 from orderlens.settings import Settings
 from orderlens.sources.csv_files import read_fact
+from orderlens.sources.export_lines import land_exports
 from orderlens.sources.outputs import OutputFolder
+from orderlens.sources.tables import EXPORT_LINES
 
 _SHOWN_ROWS = 30
 
@@ -32,6 +34,11 @@ def _build(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     return dataset.run(shop, OutputFolder.at(spark, args.output), settings.preparation, args.format)
 
 
+def _land(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
+    lines = land_exports(spark, args.input)
+    return OutputFolder.at(spark, args.output).store(EXPORT_LINES.name, lines)
+
+
 def _analyse(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     fact, out = read_fact(spark, args.fact), OutputFolder.at(spark, args.output)
     return run_all.ANALYSES[args.analysis](fact, out, getattr(settings, args.analysis))
@@ -66,6 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     everything.set_defaults(action=_run_everything)
     build = add("build", parents=[common, shop, formats], help="build the fact table")
     build.set_defaults(action=_build)
+    land = add("land", parents=[common], help="collect many shops' CSV files as export lines")
+    land.add_argument("--input", required=True, help="folder with a subfolder for each shop")
+    land.set_defaults(action=_land)
     analyse = add("analyse", parents=[common], help="run one analysis on a stored fact table")
     analyse.add_argument("analysis", choices=list(run_all.ANALYSES))
     analyse.add_argument("--fact", required=True, help="the fact table, as Parquet or CSV")

@@ -23,13 +23,8 @@ def slug(text: Column | str) -> Column:
     return F.translate(text, "/ ", "__")
 
 
-def normalize_name(name: str) -> str:
+def normalize_name(name: Column) -> Column:
     """A header in snake case: ' Order ID ' becomes 'order_id'."""
-    return name.strip(WHITE_SPACE).translate(str.maketrans(" -", "__")).replace("__", "_").lower()
-
-
-def normalize_name_column(name: Column) -> Column:
-    """`normalize_name` for headers that are themselves rows of a table."""
     underscored = F.translate(clean_text(name), " -", "__")
     return F.lower(F.replace(underscored, F.lit("__"), F.lit("_")))
 

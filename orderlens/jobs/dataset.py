@@ -36,6 +36,9 @@ def run(
     if settings.reassign_customers:
         shop = replace(shop, orders=materialize(shop.orders))
     processed = {f"{name}_processed": table for name, table in shop.tables().items()}
+    if shop.quarantine is not None:
+        processed["quarantine"] = shop.quarantine
+        log.info("Setting %d malformed records aside", shop.quarantine.count())
     fact, sanity, _ = in_parallel(
         out.spark,
         lambda: out.store(FACT, build_fact(shop)),

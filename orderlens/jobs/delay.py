@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.analytics.delay import DelayModel, delay_features, out_of_fold_scores
+from orderlens.analytics.delay import SOURCE_COLUMNS, DelayModel, delay_features, out_of_fold_scores
 from orderlens.analytics.delay_quality import DelayReport, with_fold_mean
 from orderlens.analytics.selection import open_orders
+from orderlens.operators.evaluation import CURVE_COLUMNS
 from orderlens.plans.inputs import fact_view
-from orderlens.schema import ORDER_COLUMNS, PURCHASED
+from orderlens.schema import PURCHASED
 from orderlens.session import in_parallel, materialize
 from orderlens.settings import DelaySettings
 from orderlens.sources.outputs import OutputFolder
@@ -32,27 +33,31 @@ def load_model(out: OutputFolder) -> DelayModel:
     return DelayModel.from_table(out.read(_MODEL, "json", DelayModel.SCHEMA))
 
 
+def _publish_folds(report: DelayReport, out: OutputFolder) -> None:
+    folds = out.store("cv_folds", report.by_fold().orderBy("fold"), "csv")
+    out.write("cv_mean", with_fold_mean(folds).where(F.col("fold") == "mean"), "csv")
+
+
+def _publish_pooled(report: DelayReport, out: OutputFolder) -> DataFrame:
+    curves, policies = in_parallel(
+        out.spark, report.curves, lambda: out.store("confusion_matrices", report.policies(), "csv")
+    )
+    metrics = report.pooled(curves, policies)
+    out.publish({"metrics": metrics, "charts/roc_pr_curves": curves.select(*CURVE_COLUMNS)})
+    return out.read("metrics", "csv", metrics.schema)
+
+
 def run(fact: DataFrame, out: OutputFolder, settings: DelaySettings = DelaySettings()) -> DataFrame:
     """Write out-of-fold predictions, metrics, curves and confusion matrices; return `metrics`."""
     report = DelayReport.of(out_of_fold_scores(fact, settings), settings)
     predictions = report.scores.select("order_id", "month", "prob_late", "fold")
-    curves, folds, policies, _ = in_parallel(
+    metrics, *_ = in_parallel(
         out.spark,
-        lambda: materialize(report.curves()),
-        lambda: out.store("cv_folds", report.by_fold().orderBy("fold"), "csv"),
-        lambda: out.store("confusion_matrices", report.policies(), "csv"),
+        lambda: _publish_pooled(report, out),
+        lambda: _publish_folds(report, out),
         lambda: out.write("predictions_oof", predictions, "csv"),
     )
-    metrics = report.pooled(curves, policies)
-    out.publish(
-        {
-            "metrics": metrics,
-            "cv_mean": with_fold_mean(folds).where(F.col("fold") == "mean"),
-            "charts/roc_curve": curves.select("score", "fpr", F.col("recall").alias("tpr")),
-            "charts/pr_curve": curves.select("score", "recall", "precision"),
-        }
-    )
-    return out.read("metrics", "csv", metrics.schema)
+    return metrics
 
 
 def delay_model_job(
@@ -85,9 +90,8 @@ def open_order_risk(
 ) -> DataFrame:
     """Score open orders with a freshly saved model, so logistics can act before they are late."""
     out = OutputFolder.at(spark, output_dir)
-    inputs = ("items", "payment_value", "dominant_category", "customer_state")
     fact = fact_view(spark, data_dir)
-    fact = materialize(fact.select(*(c for c in fact.columns if c in (*ORDER_COLUMNS, *inputs))))
+    fact = materialize(fact.select(*(name for name in fact.columns if name in SOURCE_COLUMNS)))
     save_model(DelayModel.fit(delay_features(fact), settings), out)
     scores = load_model(out).score(open_orders(fact), ["order_id", PURCHASED, "customer_state"])
     return out.store("open_order_risk", scores)

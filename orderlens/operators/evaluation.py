@@ -16,6 +16,7 @@ from orderlens.operators.ordering import running_totals
 
 OUTCOMES = ("tn", "fp", "fn", "tp")
 METRICS = ("precision", "recall", "f1")
+CURVE_COLUMNS = ("score", "tp", "fp", "fpr", "recall", "precision")
 _CLASSES = ("positives", "negatives")
 
 

@@ -87,8 +87,7 @@ def confusion_matrices(
 
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC and precision-recall curves of the carriers' late risk."""
-    points = evaluation.curve_points(_quoted_risk(spark, data_dir))
-    return points.select("score", "tp", "fp", "fpr", "recall", "precision")
+    return evaluation.curve_points(_quoted_risk(spark, data_dir)).select(*evaluation.CURVE_COLUMNS)
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,13 @@ class Shop:
     payments: DataFrame | None = None
     customers: DataFrame | None = None
     products: DataFrame | None = None
+    quarantine: DataFrame | None = None
+    """The records of raw files that were too malformed to become rows."""
 
     def tables(self) -> dict[str, DataFrame]:
-        """The tables that are present, by name."""
-        return {name: table for name, table in vars(self).items() if table is not None}
+        """The input tables that are present, by name."""
+        inputs = vars(self) | {"quarantine": None}
+        return {name: table for name, table in inputs.items() if table is not None}
 
 
 class InputError(ValueError):

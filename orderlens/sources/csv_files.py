@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.functions.text import normalize_name, quoted
-from orderlens.schema import InputError, Shop, conform_schema
-from orderlens.session import small_table
-from orderlens.sources import files
+from orderlens.schema import InputError, Shop, conform_schema, present
+from orderlens.session import in_parallel, materialize, small_table
+from orderlens.sources import csv_records, files
 from orderlens.sources.csv_layout import (
     CSV_SUFFIX,
     NULL_TOKENS,
@@ -46,44 +46,44 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | None =
     return spark.read.options(**_DIALECT, lineSep="\n", multiLine="true").csv(path, schema=schema)
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename all columns to snake case. Of columns that end up alike, the first is kept."""
-    first_source: dict[str, str] = {}
-    for name in df.columns:
-        first_source.setdefault(normalize_name(name), name)
-    return df.select(*(F.col(quoted(source)).alias(name) for name, source in first_source.items()))
-
-
 def csv_scan(
-    spark: SparkSession,
-    path: str,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = True,
-) -> DataFrame:
-    """Read a CSV file, or a folder of like files, by its normalised header.
-
-    Times and amounts get their types. Everything else stays text, so ids and zips keep their
-    leading zeros. Spark can split a large file among tasks only with `multiline` off, which is
-    safe when no field holds a line break.
+    spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows and the malformed records of a CSV file, or of a folder of files with one header.
+
+    Columns get their normalised names; of equal names the first counts. Times and amounts get
+    their types. Everything else stays text, so ids and zips keep their leading zeros.
     """
-    source = files.escape_glob(path)
-    header = spark.read.options(**_DIALECT).csv(source).schema
-    reader = spark.read.options(**_DIALECT, multiLine=multiline).schema(header)
-    text = normalize_columns(reader.csv(source))
-    fields = {name: without_null_tokens(F.col(quoted(name)), null_tokens) for name in text.columns}
-    return coerce_types(text.withColumns(fields))
+    records = csv_records.scan_records(spark, files.escape_glob(path))
+    first_lines = records.where(F.col("line_no") == 1)
+    headers = first_lines.select(csv_records.header_names("line_text")).distinct().take(2)
+    names = headers[0][0] if len(headers) == 1 else []
+    if not any(names):
+        raise InputError(f"{path} has no readable header, or its files differ in theirs")
+    body = csv_records.with_fields(csv_records.data_records(records), F.lit(len(names)))
+    columns = {
+        name: without_null_tokens(F.get("fields", names.index(name)), null_tokens).alias(name)
+        for name in filter(None, names)
+    }
+    origin = ["file", "line_no", "flaw", "line_text"]
+    stored = materialize(body.select(*origin, F.struct(*columns.values()).alias("row")))
+    rows = stored.where(F.isnull("flaw")).select("row.*")
+    return coerce_types(rows), present(stored, "flaw").select(*origin)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """A stored fact table: CSV if `path` ends that way, and otherwise Parquet."""
     if not files.exists(spark, path):
         raise InputError(f"There is no fact table at {path}")
-    if path.rstrip("/").endswith(CSV_SUFFIX):
-        return csv_scan(spark, path, null_tokens=[""])
-    return coerce_types(spark.read.parquet(path))
+    if not path.rstrip("/").endswith(CSV_SUFFIX):
+        return coerce_types(spark.read.parquet(path))
+    fact, malformed = csv_scan(spark, path, null_tokens=[""])
+    if example := malformed.first():
+        raise InputError(f"{example.file} has {example.flaw} in line {example.line_no}")
+    return fact
 
 
-def load_raw_tables(spark: SparkSession, folder: str, multiline: bool = True) -> Shop:
+def load_raw_tables(spark: SparkSession, folder: str) -> Shop:
     """Find and scan the five CSV files of one shop, failing with what is missing and available."""
     entries = files.list_folder(spark, folder)
     names = [entry.name for entry in entries if entry.name.endswith(CSV_SUFFIX)]
@@ -98,12 +98,10 @@ def load_raw_tables(spark: SparkSession, folder: str, multiline: bool = True) ->
     missing = sorted(table for table, name in chosen.items() if name is None)
     if missing:
         raise InputError(f"{folder} has no file for tables {missing}; available: {names}")
-    scans = {
-        table: conform_schema(
-            csv_scan(spark, f"{folder}/{name}", multiline=multiline),
-            name,
-            REQUIRED_COLUMNS.get(table, ()),
-        )
-        for table, name in chosen.items()
+    scans = [partial(csv_scan, spark, f"{folder}/{name}") for name in chosen.values()]
+    contents, malformed = zip(*in_parallel(spark, *scans), strict=True)
+    tables = {
+        table: conform_schema(rows, chosen[table], REQUIRED_COLUMNS.get(table, ()))
+        for table, rows in zip(chosen, contents, strict=True)
     }
-    return Shop(**scans)
+    return Shop(**tables, quarantine=reduce(DataFrame.union, malformed))

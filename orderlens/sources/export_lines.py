@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import constant, fill_null, parse_number
-from orderlens.functions.text import normalize_name_column
 from orderlens.functions.times import parse_timestamp
 from orderlens.operators.joins import lookup
 from orderlens.schema import DEFAULT_CATEGORY, DEFAULT_STATUS, ORDER_TIMES, present
+from orderlens.sources import csv_records, files
 from orderlens.sources.csv_layout import (
     CSV_SUFFIX,
     EXPECTED_COLUMNS,
@@ -26,33 +26,24 @@ from orderlens.sources.csv_layout import (
 
 _FILE = ["folder", "file_name"]
 
-# Spark's CSV reader repairs stray quotes silently, while such records must be set aside here.
-# The quantifiers are possessive, so matching is linear and needs no stack at any field length.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _ISO_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)? *\z"
 
 _ABSENT_COLUMN_VALUES = {"order_status": DEFAULT_STATUS, "product_category_name": DEFAULT_CATEGORY}
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def split_record(text: Column) -> Column:
-    """The fields of an RFC 4180 record; null if it is wrongly quoted."""
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(_RECORD), F.transform(quoted_fields, _unquote)
-    )
-
-
 def _lacking(columns_by_table: Mapping[str, Sequence[str]]) -> Column:
     wanted = constant(columns_by_table, "map<string, array<string>>")
     return F.sort_array(F.array_except(F.try_element_at(wanted, "table_name"), "available"))
 
 
+def land_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The table of export lines for the CSV files in the folders directly below `root`."""
+    records = csv_records.scan_records(spark, f"{files.escape_glob(root)}/*/*{CSV_SUFFIX}")
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    folder, name = (F.split_part(path, F.lit("/"), F.lit(part)) for part in (-2, -1))
+    return records.select(folder.alias("folder"), name.alias("file_name"), "line_no", "line_text")
+
+
 def list_files(lines: DataFrame) -> DataFrame:
     """Every file of every folder, with its number of lines below the header."""
     return lines.groupBy(*_FILE).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
@@ -68,8 +59,7 @@ def files_beside_missing_tables(listing: DataFrame) -> DataFrame:
 
 def read_headers(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """For each folder and table: its file, if any, and its available and missing columns."""
-    text = F.regexp_replace("line_text", "\\A\ufeff", "")
-    names = F.transform(split_record(F.nullif(text, F.lit(""))), normalize_name_column)
+    names = csv_records.header_names("line_text")
     headers = lines.where(F.col("line_no") == 1).select(*_FILE, names.alias("available"))
     return (
         match_files(listing)
@@ -90,17 +80,9 @@ def unusable_tables(headers: DataFrame) -> DataFrame:
 
 def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Split the non-empty lines of the files in `headers`. A malformed one gets a `flaw`."""
-    body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     layout = headers.select(*_FILE, "table_name", "available")
-    flaw = F.when(F.isnull("fields"), "wrong quoting").when(
-        F.array_size("fields") > F.array_size("available"), "more fields than the header"
-    )
-    return (
-        lookup(body, layout, _FILE, "inner")
-        .withColumn("fields", split_record(F.col("line_text")))
-        .withColumn("flaw", flaw)
-        .withColumn("line_text", F.when(F.isnotnull("flaw"), F.col("line_text")))
-    )
+    records = lookup(csv_records.data_records(lines), layout, _FILE, "inner")
+    return csv_records.with_fields(records, F.array_size("available"))
 
 
 def malformed_records(records: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ class OutputFolder:
 
     def count_csv_rows(self, name: str) -> int:
         """The number of records in a finished CSV table."""
-        return self.read(name, "csv", "first_column string").count()
+        return self.read(name, "csv").count()
 
     def store(self, name: str, table: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table and return it as read back under its own schema."""

@@ -72,7 +72,7 @@ def test_job_pools_the_scored_rows_and_writes_its_tables(spark, messy_dir, expec
     assert list(found) == pytest.approx(figures)
     out, points = OutputFolder(spark, str(tmp_path)), scored["prob_late"].round(12).nunique()
     sizes = {"predictions_oof": len(expected), "cv_folds": 3, "cv_mean": 1, "confusion_matrices": 3}
-    sizes |= {"charts/roc_curve": points, "charts/pr_curve": points}
+    sizes |= {"charts/roc_pr_curves": points}
     assert {name: out.count_csv_rows(name) for name in sizes} == sizes
 
 

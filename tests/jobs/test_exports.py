@@ -1,15 +1,8 @@
 """What the export jobs write beside their result. The flawed records are made up."""
 
-import csv
-import io
-import random
-
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.jobs import exports
-from orderlens.session import small_table
-from orderlens.sources.export_lines import split_record
 from orderlens.sources.outputs import OutputFolder
 from tests.support import rows_of
 
@@ -25,20 +18,6 @@ def _complete(out: OutputFolder, name: str):
     return out.read(name, "csv").where("folder = 'complete'")
 
 
-def test_splitting_undoes_what_a_csv_writer_does(spark):
-    draw = random.Random(0)
-    fields = ["".join(draw.choices('a,"\n\r\\ é', k=draw.randint(0, 5))) for _ in range(1000)]
-    records = [draw.sample(fields, draw.randint(1, 4)) for _ in range(500)]
-    records += [['a"' * 100_000, "b"], ["x,"] * 20_000]
-
-    def written(record: list[str]) -> tuple[str]:
-        csv.writer(buffer := io.StringIO()).writerow(record)
-        return (buffer.getvalue().removesuffix("\r\n"),)
-
-    lines = small_table(spark, [written(record) for record in records], "line string")
-    assert [row[0] for row in lines.select(split_record(F.col("line"))).collect()] == records
-
-
 def test_malformed_records_are_quarantined_with_their_origin(out):
     assert rows_of(_complete(out, "quarantine"), "file_name", "line_no", "flaw") == [
         ("Orders.csv", "10", "wrong quoting"),

@@ -18,7 +18,7 @@ RAW_FILES = {
     '01,c1,2024-01-01 10:00:00,"two\nlines, ""quoted""",x\r\n1,NA,not a date,,y\r\n',
     "orders.csv": "order_id\nstale\n",
     "Order_Items [v2].csv": "product_id,order_id\np1,01\np1,01\np2,01\n",
-    "payments.csv": 'order_id,payment_value\n01,1.5\n01,2\n1,"12,50"\n',
+    "payments.csv": 'order_id,payment_value\n01,"cut of\n01,1.5\n01,2\n1,"12,50"\n',
     "customers.csv": "customer_id,customer_zip_code_prefix\nc1,00123\n",
     "products.csv": "product_id,product_category_name\np1,crème\np2,a\n",
 }
@@ -53,7 +53,9 @@ def test_a_half_written_table_is_refused(spark, tmp_path):
 
 
 def test_raw_files_are_found_and_read_by_their_headers(spark, tmp_path):
-    fact = build_fact(prepare_shop(load_raw_tables(spark, _write_files(tmp_path, RAW_FILES))))
+    shop = load_raw_tables(spark, _write_files(tmp_path, RAW_FILES))
+    assert rows_of(shop.quarantine, "line_no", "line_text") == [(2, '01,"cut of')]
+    fact = build_fact(prepare_shop(shop))
     columns = ["order_id", "customer_id", PURCHASED, "`door.note`", "items", "payment_value"]
     assert rows_of(fact, *columns, "dominant_category", "customer_zip_code_prefix") == [
         ("01", "c1", at("2024-01-01 10:00"), 'two\nlines, "quoted"', 3, 3.5, "crème", "00123"),
@@ -66,10 +68,11 @@ def test_raw_files_are_found_and_read_by_their_headers(spark, tmp_path):
     [
         ({"payments.csv": None}, r"\['payments'\]; available: .*'orders.csv'"),
         ({"products.csv": "sku\np1\n"}, r"products.csv lacks columns \['product_id'\].*'sku'"),
+        ({"products.csv": ""}, "no readable header"),
         (dict.fromkeys(RAW_FILES), "no CSV files"),
     ],
 )
 def test_incomplete_exports_say_what_is_missing(spark, tmp_path, changes, message):
-    contents = {name: text for name, text in (RAW_FILES | changes).items() if text}
+    contents = {name: text for name, text in (RAW_FILES | changes).items() if text is not None}
     with pytest.raises(InputError, match=message):
         load_raw_tables(spark, _write_files(tmp_path, contents))

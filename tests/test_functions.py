@@ -24,11 +24,10 @@ def test_clean_text_strips_unicode_white_space_at_the_ends_only(evaluate):
     assert found == ["a b", "", None]
 
 
-def test_headers_are_normalised_alike_as_names_and_as_data(evaluate):
+def test_headers_become_snake_case(evaluate):
     headers = [" Order ID ", "A - B", "a    b", "\xa0Größe-EU\t", ""]
     expected = ["order_id", "a__b", "a__b", "größe_eu", ""]
-    assert [text.normalize_name(header) for header in headers] == expected
-    assert evaluate(text.normalize_name_column(F.col("x")), headers) == expected
+    assert evaluate(text.normalize_name(F.col("x")), headers) == expected
 
 
 def test_slug_replaces_slashes_and_spaces(evaluate):
