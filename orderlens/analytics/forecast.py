@@ -98,18 +98,26 @@ def _test_month() -> Column:
     return F.struct("month", as_double("y").alias("y_true"), *RIDGE_FEATURES)
 
 
+def _is_training() -> Column:
+    return F.col("split") == "train"
+
+
+def _test_months() -> Column:
+    return F.sort_array(F.collect_list(F.when(~_is_training(), _test_month())))
+
+
 def fit_models(
     split: DataFrame, key: str, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
     """Fit the four models on the training months of each series, in one aggregate."""
-    train = F.col("split") == "train"
+    train = _is_training()
     history = F.sort_array(F.collect_list(F.when(train, F.struct("month", "y"))), asc=False)
     ridge = moments(_FREE_FEATURES, "y", "is_fitted")
     rows = split.withColumn("is_fitted", train & F.isnotnull(LAGS[-1]))
     summaries = rows.groupBy(key).agg(
         F.count_if(train).cast("int").alias("train_months"),
         F.reverse(F.slice(history["y"], 1, SEASON_MONTHS)).alias("season_values"),
-        F.sort_array(F.collect_list(F.when(~train, _test_month()))).alias("test"),
+        _test_months().alias("test"),
         *(moment.alias(name) for name, moment in ridge.items()),
     )
     return _with_baselines(_with_ridge(summaries, settings))
@@ -290,6 +298,21 @@ def winner_parameters(models: DataFrame, winners: DataFrame, key: str) -> DataFr
     return models.join(winners, key).select(key, label, "winner_model", *own)
 
 
+def predict_with_saved(parameters: DataFrame, split: DataFrame, key: str) -> DataFrame:
+    """Forecast the test months of `split` from `winner_parameters` alone, without fitting."""
+    months = split.groupBy(key).agg(
+        F.count_if(_is_training()).alias("train_months"), _test_months().alias("test")
+    )
+    models = parameters.withColumn("last_value", F.coalesce("last_value", "fallback_last"))
+    return _of_winners(predict(months.join(models, key), key), parameters, key)
+
+
+def _of_winners(predictions: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    named = predictions.withColumnRenamed("model", "winner_model")
+    chosen = named.join(winners, [key, "winner_model"], "semi")
+    return chosen.select(key, "month", "winner_model", "y_true", "y_pred")
+
+
 def backtest_series(
     series: DataFrame, predictions: DataFrame, key: str, months: int
 ) -> DataFrame:
@@ -315,6 +338,4 @@ def forecast_next_month(
     winners = forecast_winners(predict(backtest_models(series, key, settings), key), key)
     extended = timeseries.lag_features(timeseries.with_next_month(series, key), key)
     models = fit_models(timeseries.temporal_split(extended, key, horizon=1), key, settings)
-    forecasts = predict(models, key).withColumnRenamed("model", "winner_model")
-    chosen = forecasts.join(winners, [key, "winner_model"], "semi")
-    return chosen.select(key, "month", "winner_model", "y_pred")
+    return _of_winners(predict(models, key), winners, key).drop("y_true")

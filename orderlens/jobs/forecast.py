@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.analytics import forecast
+from orderlens.plans.forecast import demand_series
 from orderlens.plans.inputs import fact_view
 from orderlens.session import in_parallel, materialize
 from orderlens.settings import ForecastSettings
@@ -58,7 +59,18 @@ def winner_model_store(
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Save only the winning models as reusable parameters, and return them as loaded again."""
-    fact = fact_view(spark, data_dir, payments=False, addresses=False)
-    series = forecast.category_series(fact, settings.top_series)
-    models = materialize(forecast.backtest_models(series, _KEY, settings))
-    return save_winner_models(models, OutputFolder.at(spark, output_dir))
+    models = forecast.backtest_models(demand_series(spark, data_dir, settings), _KEY, settings)
+    return save_winner_models(materialize(models), OutputFolder.at(spark, output_dir))
+
+
+def saved_model_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForecastSettings = ForecastSettings(),
+) -> DataFrame:
+    """Save the winning models and replay their test months from the files, as a release check."""
+    split = forecast.split_features(demand_series(spark, data_dir, settings), _KEY, settings)
+    models = materialize(forecast.fit_models(split, _KEY, settings))
+    saved = save_winner_models(models, OutputFolder.at(spark, output_dir))
+    return forecast.predict_with_saved(saved, split, _KEY)

@@ -16,3 +16,8 @@ SELECT series AS category, regexp_replace(series, '[/ ]', '_', 'g') AS slug, mod
     if(model = 'ridge_time_features', [w_lag1, w_lag2, w_lag3, w_roll3, w_month_num], NULL)
         AS weights
 FROM winners JOIN history USING (series) JOIN ridge USING (series, cut)"""
+
+SAVED_MODEL_FORECASTS = f"""
+WITH {CATEGORY_BACKTEST}
+SELECT series AS category, month, model AS winner_model, y_true, y_pred
+FROM predictions JOIN winners USING (series, model)"""

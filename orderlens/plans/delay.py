@@ -65,6 +65,13 @@ def delay_cv_folds(
     return with_fold_mean(report.by_fold())
 
 
+def delay_model_confusion(
+    spark: SparkSession, data_dir: str, settings: DelaySettings = _DEFAULTS
+) -> DataFrame:
+    """The delay model as an alert at 0.5 and at its best threshold, against never alerting."""
+    return DelayReport(delay_oof_scores(spark, data_dir, settings), settings).policies()
+
+
 def late_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rates by category, state, weekday, hour and promised days."""
     return delay.late_rate_by_level(delay_features(spark, data_dir))

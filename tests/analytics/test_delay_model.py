@@ -60,6 +60,16 @@ def test_quality_by_fold(spark, messy_dir, expected):
     assert np.array([row[1:] for row in found]) == pytest.approx(np.r_[folds, [np.mean(folds, 0)]])
 
 
+def test_confusion_of_the_pooled_folds(spark, messy_dir, expected):
+    scored = expected[expected["fold"] >= 0]
+    policies = plans.delay_model_confusion(spark, messy_dir).collect()
+    assert sorted(row.policy for row in policies) == ["at_50", "best", "never_late"]
+    for row in policies:
+        alerts = scored["prob_late"] >= (row.threshold or np.inf)
+        outcomes = np.bincount(2 * scored["late"] + alerts, minlength=4)
+        assert [row.tn, row.fp, row.fn, row.tp] == outcomes.tolist()
+
+
 def test_job_pools_the_scored_rows_and_writes_its_tables(spark, messy_dir, expected, tmp_path):
     found = jobs.delay_model_job(spark, messy_dir, str(tmp_path)).first()
     scored = expected[expected["fold"] >= 0]

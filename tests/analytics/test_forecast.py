@@ -20,6 +20,8 @@ SERIES = {
     "one year": list(range(12)),
     "too short": list(range(11)),
     "noisy": NOISY,
+    "yearly": NOISY[:12] * 2,
+    "settling": [9, 1, 30, 2, 8, 40, 3, 7, 50, 2, 4, 9, 5, 5, 5],
     "huge": [value * 10**9 for value in NOISY],
 }
 
@@ -88,3 +90,14 @@ def test_winners_with_ties_and_without_test_demand(predictions):
     assert winners["rising"].wape == pytest.approx(0.002155, abs=1e-6)
     assert (winners["constant"].winner_model, winners["constant"].mae) == (NAIVE, 0)
     assert (winners["ended"].winner_model, winners["ended"].wape) == (NAIVE, None)
+
+
+def test_saved_parameters_of_every_model_reproduce_its_forecasts(series, predictions):
+    split = forecast.split_features(series, "name")
+    models = forecast.fit_models(split, "name")
+    winners = forecast.forecast_winners(predictions, "name")
+    saved = materialize(forecast.winner_parameters(models, winners, "name"))
+    replayed = rows_of(forecast.predict_with_saved(saved, split, "name"))
+    assert {row[2] for row in replayed} == set(forecast.MODELS)
+    assert len(replayed) == 3 * winners.count()
+    assert set(replayed) < set(rows_of(predictions, "name", "month", "model", "y_true", "y_pred"))
