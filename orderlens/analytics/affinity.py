@@ -145,7 +145,7 @@ def cross_sell_offers(baskets: Baskets, min_support: float) -> DataFrame:
 def category_sequences(rows: DataFrame) -> DataFrame:
     """Which category follows which in customers' successive orders, how often and how soon."""
     orders = _categorised(rows).groupBy("customer_id", "order_id", "category")
-    orders = orders.agg(F.min(PURCHASED).alias("bought"))
+    orders = materialize(orders.agg(F.min(PURCHASED).alias("bought")))
     steps = with_previous(
         orders, ["customer_id", "bought", "order_id"], ["customer_id", "category", "bought"]
     )

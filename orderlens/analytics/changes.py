@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
+from orderlens.functions.numbers import fill_null
 from orderlens.functions.orders import is_canceled, is_delivered, is_late, purchase_month
 from orderlens.operators.joins import lookup
 from orderlens.schema import PURCHASED, Shop, present
@@ -68,18 +69,26 @@ def monthly_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def restated_summary(summary: DataFrame, orders: DataFrame, changed: DataFrame) -> DataFrame:
-    """The `summary` of `orders` after the changes, with `changed` set where a count differs.
+def initial_summary(orders: DataFrame) -> DataFrame:
+    """`monthly_summary` in its stored form, which remembers these first counts in `initial`."""
+    remembered = {"changed": F.lit(False), "initial": F.struct(*MONTHLY_COUNTS)}
+    return monthly_summary(orders).withColumns(remembered)
+
+
+def restated_summary(stored: DataFrame, orders: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored summary of `orders` after the changes, with `changed` set where a count differs.
 
     Counts of distinct orders add up over orders. So the old rows of the changed orders are
-    subtracted and their new rows added, and no other order is aggregated again.
+    subtracted from the initial counts and their new rows added, and no other order is aggregated.
     """
     old = monthly_summary(rows_of_changed_orders(orders, changed))
     withdrawn = old.withColumns({name: -F.col(name) for name in MONTHLY_COUNTS})
-    corrections = monthly_summary(changed).unionByName(withdrawn).withColumn("corrects", F.lit(1))
-    parts = summary.withColumn("corrects", F.lit(0)).unionByName(corrections)
-    differences = [F.sum(F.col(name) * F.col("corrects")) != 0 for name in MONTHLY_COUNTS]
-    return parts.groupBy("month").agg(
-        *(F.sum(name).alias(name) for name in MONTHLY_COUNTS),
-        F.greatest(*differences).alias("changed"),
+    corrections = monthly_summary(changed).unionByName(withdrawn)
+    before = {name: fill_null(F.sum(f"initial.{name}"), 0).alias(name) for name in MONTHLY_COUNTS}
+    after = [(count + fill_null(F.sum(name), 0)).alias(name) for name, count in before.items()]
+    initial = F.struct(*before.values())
+    return (
+        corrections.unionByName(stored.select("month", "initial"), allowMissingColumns=True)
+        .groupBy("month")
+        .agg(*after, (F.struct(*after) != initial).alias("changed"), initial.alias("initial"))
     )

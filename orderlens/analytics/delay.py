@@ -151,7 +151,7 @@ class ExpandingFolds:
         """Split by row count. All columns break ties, so the split is the same in every run."""
         leading = [PURCHASED, "order_id"]
         order = leading + [name for name in features.columns if name not in leading]
-        rows, total = with_position(features, order)
+        rows, total = with_position(materialize(features), order)
         size = total // (count + 1)
         starts = tuple(total - (count - fold) * size for fold in range(count))
         fold = sum((F.col("position") >= start).cast("int") for start in starts) - 1

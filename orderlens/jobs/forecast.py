@@ -13,13 +13,21 @@ from orderlens.settings import ForecastSettings
 from orderlens.sources.outputs import OutputFolder
 
 _KEY = "category"
+_WINNERS = "models/demand_winners"
+_WINNER_SCHEMA = """category string, slug string, winner_model string, last_value double,
+    ma3_value double, fallback_last double, season_values array<double>, intercept double,
+    weights array<double>"""
 
 
-def save_winner_models(models: DataFrame, out: OutputFolder) -> DataFrame:
-    """Write each category's winning parameters as one JSON record, and read them back."""
+def save_winner_models(models: DataFrame, out: OutputFolder) -> None:
+    """Write each category's winning parameters as one JSON record, replacing earlier ones."""
     winners = forecast.forecast_winners(forecast.predict(models, _KEY), _KEY)
-    parameters = forecast.winner_parameters(models, winners, _KEY)
-    return out.below("models").store("demand_winners", parameters, "json")
+    out.write(_WINNERS, forecast.winner_parameters(models, winners, _KEY), "json")
+
+
+def load_winner_models(out: OutputFolder) -> DataFrame:
+    """The parameters that `save_winner_models` left in the folder."""
+    return out.read(_WINNERS, "json", _WINNER_SCHEMA)
 
 
 def run(
@@ -60,7 +68,9 @@ def winner_model_store(
 ) -> DataFrame:
     """Save only the winning models as reusable parameters, and return them as loaded again."""
     models = forecast.backtest_models(demand_series(spark, data_dir, settings), _KEY, settings)
-    return save_winner_models(materialize(models), OutputFolder.at(spark, output_dir))
+    out = OutputFolder.at(spark, output_dir)
+    save_winner_models(materialize(models), out)
+    return load_winner_models(out)
 
 
 def saved_model_forecasts(
@@ -71,6 +81,6 @@ def saved_model_forecasts(
 ) -> DataFrame:
     """Save the winning models and replay their test months from the files, as a release check."""
     split = forecast.split_features(demand_series(spark, data_dir, settings), _KEY, settings)
-    models = materialize(forecast.fit_models(split, _KEY, settings))
-    saved = save_winner_models(models, OutputFolder.at(spark, output_dir))
-    return forecast.predict_with_saved(saved, split, _KEY)
+    out = OutputFolder.at(spark, output_dir)
+    save_winner_models(materialize(forecast.fit_models(split, _KEY, settings)), out)
+    return forecast.predict_with_saved(load_winner_models(out), split, _KEY)

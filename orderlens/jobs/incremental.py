@@ -9,7 +9,7 @@ from orderlens.analytics import changes
 from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
 from orderlens.schema import Shop
-from orderlens.session import in_parallel, materialize
+from orderlens.session import in_parallel, keep_summary, materialize
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import ORDER_UPDATES, ORDERS, read_shop, read_table, read_tables
@@ -52,22 +52,19 @@ def monthly_kpi_refresh(
 ) -> DataFrame:
     """Restate the stored monthly summary after late changes, and flag the restated months.
 
-    Counts are always restated from the summary's first version, so a rerun arrives at the same
-    ones. Only months that differ from what is stored are written.
+    Counts are always restated from the initial ones, so a rerun arrives at the same figures.
+    Only months that differ from what is stored are written.
     """
     orders, updates = read_tables(spark, data_dir, ORDERS, ORDER_UPDATES)
     out = OutputFolder.at(spark, output_dir)
-    initial = changes.monthly_summary(orders).withColumn("changed", F.lit(False))
+    initial = changes.initial_summary(orders)
     table, changed = in_parallel(
         spark,
         lambda: _open_table(out, "monthly_summary", "month", initial),
         lambda: materialize(changes.latest_updates(updates.drop("order_note"))),
     )
     stored = table.read()
-    # A month that only earlier changes brought in must be emptied if later ones take it back.
-    zeros = stored.select("month", *(F.lit(0).alias(name) for name in changes.MONTHLY_COUNTS))
-    before = table.read(as_of=0).drop("changed").unionByName(zeros)
-    outdated = materialize(changes.restated_summary(before, orders, changed).subtract(stored))
+    outdated = keep_summary(changes.restated_summary(stored, orders, changed).subtract(stored))
     if not outdated.isEmpty():
-        table.upsert(outdated)
-    return table.read().where((F.col("orders") > 0) | F.col("changed"))
+        table.upsert(outdated.coalesce(1))
+    return table.read().where((F.col("orders") > 0) | F.col("changed")).drop("initial")

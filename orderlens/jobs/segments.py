@@ -11,6 +11,18 @@ from orderlens.session import in_parallel, materialize
 from orderlens.settings import MiningSettings, SegmentSettings
 from orderlens.sources.outputs import OutputFolder
 
+_MODEL = "models/segments"
+
+
+def save_model(model: segments.SegmentModel, out: OutputFolder) -> None:
+    """Save the clipping bounds, scalings and cluster means as JSON."""
+    out.write(_MODEL, model.to_table(out.spark), "json")
+
+
+def load_model(out: OutputFolder) -> segments.SegmentModel:
+    """The model that `save_model` left in the folder."""
+    return segments.SegmentModel.from_table(out.read(_MODEL, "json", segments.SegmentModel.SCHEMA))
+
 
 def run(
     fact: DataFrame, out: OutputFolder, settings: SegmentSettings = SegmentSettings()
@@ -61,9 +73,8 @@ def segment_migration(
     )
     scaler = rfm.RfmScaler.fit(now, settings)
     _, centres = segments.reproducible_segments(scaler.points(now), settings.clusters)
-    model = segments.SegmentModel(scaler, centres)
-    saved = out.store("models/segments", model.to_table(spark), "json")
-    return segments.segment_migration(segments.SegmentModel.from_table(saved), before, now)
+    save_model(segments.SegmentModel(scaler, centres), out)
+    return segments.segment_migration(load_model(out), before, now)
 
 
 def customer_overview(

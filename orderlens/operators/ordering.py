@@ -2,7 +2,8 @@
 
 A window over all rows, or over one huge group, runs in a single task. Here the rows are cut into
 sorted ranges of similar size instead. Each range is handled on its own and learns what came
-before it from a summary that has one row per range.
+before it from a summary that has one row per range. Spark finds the ranges by sampling, which runs
+the last stage of the input twice, so store an input that ends in a costly join.
 """
 
 from __future__ import annotations

@@ -79,9 +79,14 @@ def eligible_series(series: DataFrame, key: str, min_months: int) -> DataFrame:
 
 
 def with_next_month(series: DataFrame, key: str) -> DataFrame:
-    """Append to each series the month after its last, with an unknown value."""
-    upcoming = series.groupBy(key).agg(F.add_months(F.max("month"), 1).alias("month"))
-    return series.unionByName(upcoming, allowMissingColumns=True)
+    """Append to each series the month after its last, with an unknown `y`."""
+    ahead = F.col("_ahead")
+    return (
+        series.withColumn("_ahead", (months_left(key) == 0).cast("int"))
+        .withColumn("_ahead", F.explode(F.sequence(F.lit(0), ahead)))
+        .withColumns({"month": F.add_months("month", ahead), "y": F.when(ahead == 0, F.col("y"))})
+        .drop("_ahead")
+    )
 
 
 def lag_features(series: DataFrame, key: str) -> DataFrame:

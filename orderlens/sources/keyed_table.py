@@ -31,7 +31,7 @@ class KeyedTable:
     of the change and not of the history. A folder counts once Spark has marked it complete:
     a writer that stops halfway leaves the table as it was. After `max_changes` upserts the
     current rows are written as a new snapshot, which keeps reads cheap. Folders older than the
-    newest snapshot are only needed for `read(as_of=...)`. There must be one writer at a time.
+    newest snapshot are no longer read. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -52,9 +52,9 @@ class KeyedTable:
             self._write(self.read(), _Layer(version, "snapshot"))
         return True
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after version `as_of`. Null keys equal one another."""
-        layers = self._layers(as_of)
+    def read(self) -> DataFrame:
+        """The current rows. Null keys equal one another."""
+        layers = self._layers()
         if not layers:
             return self.spark.createDataFrame([], self.schema)
         *changes, snapshot = [self._scan(layer) for layer in layers]
@@ -71,14 +71,13 @@ class KeyedTable:
     def _folder(self, layer: _Layer) -> str:
         return f"{self.path}/{layer.version:010d}-{layer.kind}"
 
-    def _layers(self, as_of: int | None = None) -> list[_Layer]:
+    def _layers(self) -> list[_Layer]:
         """The complete folders that make up the table, from the newest back to a snapshot."""
         entries = files.list_folder(self.spark, self.path)
         matches = filter(None, (_LAYER_NAME.fullmatch(entry.name) for entry in entries))
         live = []
         for layer in sorted((_Layer(int(match[1]), match[2]) for match in matches), reverse=True):
-            in_range = as_of is None or layer.version <= as_of
-            if in_range and files.is_committed(self.spark, self._folder(layer)):
+            if files.is_committed(self.spark, self._folder(layer)):
                 live.append(layer)
                 if layer.kind == "snapshot":
                     break

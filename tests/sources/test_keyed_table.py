@@ -26,7 +26,6 @@ def _upsert(table: KeyedTable, rows, version=None) -> bool:
 def test_an_upsert_replaces_all_rows_of_its_keys(table):
     _upsert(table, [(1, "n"), (3, "e"), (3, "f"), (None, "g")])
     assert rows_of(table.read()) == [(None, "g"), (1, "n"), (2, "c"), (2, "c"), (3, "e"), (3, "f")]
-    assert table.read(as_of=0).count() == 5
 
 
 def test_a_version_is_committed_only_once(table):
