@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -51,24 +52,32 @@ OUTPUTS = {
 
 @dataclass(frozen=True)
 class _Progress:
-    """Remembers in the output folder which steps are finished, and for which inputs."""
+    """Remembers in the output folder which steps are finished, and for what inputs and settings."""
 
     out: OutputFolder
-    inputs: str
-
-    def once(
-        self, step: str, settings: object, action: Callable[[], object], redo: bool = False
-    ) -> None:
-        """Run a step unless it was finished for the same inputs and settings."""
-        marker = f"{self.out.root}/_progress/{step}"
-        stamp = hashlib.sha256(f"{__version__} {self.inputs} {settings}".encode()).hexdigest()
-        finished = not redo and files.read_marker(self.out.spark, marker) == stamp
-        if finished and all(self.out.is_complete(name, "csv") for name in OUTPUTS[step]):
-            log.info("Step %s is up to date", step)
-            return
-        files.write_marker(self.out.spark, marker, "started")
-        action()
-        files.write_marker(self.out.spark, marker, stamp)
+    inputs: int | None
+    settings: Settings
+
+    def is_finished(self, step: str) -> bool:
+        """Whether the step ran to its end as it would run now, and its tables are still whole."""
+        is_current = files.read_marker(self.out.spark, self._marker(step)) == self._stamp(step)
+        return is_current and all(self.out.is_complete(name, "csv") for name in OUTPUTS[step])
+
+    @contextmanager
+    def running(self, step: str) -> Iterator[None]:
+        """Count the step as unfinished from the start of the block until it ends without error."""
+        log.info("Running step %s", step)
+        files.write_marker(self.out.spark, self._marker(step), "started")
+        yield
+        files.write_marker(self.out.spark, self._marker(step), self._stamp(step))
+
+    def _marker(self, step: str) -> str:
+        return f"{self.out.root}/_progress/{step}"
+
+    def _stamp(self, step: str) -> str:
+        own_settings = getattr(self.settings, step, None)
+        basis = (__version__, self.inputs, self.settings.preparation, own_settings)
+        return hashlib.sha256(repr(basis).encode()).hexdigest()
 
 
 def load_shop(spark: SparkSession, data_dir: str, input_format: str) -> Shop:
@@ -78,7 +87,8 @@ def load_shop(spark: SparkSession, data_dir: str, input_format: str) -> Shop:
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
     """A hash of the names, sizes and times of all files under `paths`, which are not opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    existing = [path for path in paths if files.exists(spark, path)]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(existing)
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
@@ -94,22 +104,24 @@ def run_all_jobs(
     Inputs are checked before anything is written. Started again on the same `output_dir`, the run
     repeats only those steps that are unfinished or whose inputs or settings have changed.
     """
-    shop = load_shop(spark, data_dir, input_format)
     tables = [table.path(data_dir) for table in SHOP_TABLES.values()]
     inputs = fingerprint(spark, tables if input_format == "parquet" else [data_dir])
     out = OutputFolder.at(spark, output_dir)
-    progress = _Progress(out, f"{inputs} {settings.preparation}")
+    progress = _Progress(out, inputs, settings)
 
-    build = partial(dataset.run, shop, out, settings.preparation, processed_format="csv")
-    progress.once("dataset", None, build, redo=not out.is_complete(dataset.FACT, "parquet"))
+    if not (progress.is_finished("dataset") and out.is_complete(dataset.FACT, "parquet")):
+        shop = load_shop(spark, data_dir, input_format)
+        with progress.running("dataset"):
+            dataset.run(shop, out, settings.preparation, processed_format="csv")
     fact = out.read(dataset.FACT, "parquet")
 
+    work = {step: partial(run, fact, out, vars(settings)[step]) for step, run in ANALYSES.items()}
+    work["fact_export"] = partial(out.write, dataset.FACT, fact, "csv")
+
     def finish(step: str) -> list[tuple[str, int]]:
-        if step in ANALYSES:
-            section = getattr(settings, step)
-            progress.once(step, section, partial(ANALYSES[step], fact, out, section))
-        elif step == "fact_export":
-            progress.once(step, None, partial(out.write, dataset.FACT, fact, "csv"))
+        if step in work and not progress.is_finished(step):
+            with progress.running(step):
+                work[step]()
         return [(name, out.count_csv_rows(name)) for name in OUTPUTS[step]]
 
     counts = in_parallel(spark, *(partial(finish, step) for step in OUTPUTS))

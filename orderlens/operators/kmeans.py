@@ -202,7 +202,8 @@ def _starts(
     """The different outcomes of `restarts` seedings of the weighted grid cells."""
     random = np.random.default_rng([seed, k])
     found = (_relax(cells, weights, _spread(cells, weights, k, random)) for _ in range(restarts))
-    return [np.array(start) for start in sorted({tuple(sorted(map(tuple, c))) for c in found})]
+    in_fixed_order = [centres[np.lexsort(centres.T)] for centres in found]
+    return list(np.unique(in_fixed_order, axis=0))
 
 
 def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:

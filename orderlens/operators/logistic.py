@@ -165,6 +165,10 @@ class _NewtonSearch:
 def _fit_newton(
     rows: DataFrame, design: Design, widths: Mapping[int, int], max_iterations: int
 ) -> dict[int, np.ndarray]:
+    """`_slope` and `_curve` are the first two derivatives of a row's loss by its margin.
+
+    Both are written in terms of `_tail`, exp(-|margin|), which cannot overflow.
+    """
     label = f"`{design.label}`"
     features = ["1D", *(f"coalesce(`{name}`, 0D)" for name in design.numeric)]
     terms = [
