@@ -39,6 +39,17 @@ def test_a_report_takes_its_section_of_the_settings_file(spark, seven_orders_dir
     assert rows_of(stored, "gmv_rank", "category") == [(1, "x"), (2, "y")]
 
 
+def test_landed_files_can_be_checked_by_the_export_reports(spark, tmp_path):
+    (tmp_path / "raw" / "north").mkdir(parents=True)
+    (tmp_path / "raw" / "north" / "Payments.csv").write_text("Order ID\n1\n")
+    landed = str(tmp_path / "landed")
+    assert cli.main(["land", "--input", str(tmp_path / "raw"), "--output", landed]) == 0
+    assert cli.main(["run", "export_header_check", "--input", landed, "--output", landed]) == 0
+    assert rows_of(OutputFolder(spark, landed).read("export_header_check", "parquet")) == [
+        ("north", "payments", "Payments.csv", ["order_id"], ["payment_value"])
+    ]
+
+
 def test_missing_input_is_reported_without_a_traceback(tmp_path, capsys):
     assert cli.main(["all", "--input", str(tmp_path)]) == 1
     assert "lacks tables" in capsys.readouterr().err
