@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import lookup
-from orderlens.session import materialize
+from orderlens.session import discard, materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     links = materialize(links.where(F.col("low") < F.col("high")))
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        before, halfway = links, materialize(_large_star(links))
+        links = materialize(_small_star(halfway))
+        discard(before, halfway)
     centres = links.select("low", "low").toDF("high", "low").distinct()
     return links.unionByName(centres).select("high", "low").toDF("node", "component")
 

@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 from orderlens.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_SUMMARY_ROWS = 20_000
 SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
@@ -33,6 +36,8 @@ SESSION_DEFAULTS = {
 }
 
 _scratch_lock = threading.Lock()
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_tables: ContextVar[list[DataFrame] | None] = ContextVar("scope_tables", default=None)
 
 
 def build_session(
@@ -66,18 +71,61 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/orderlens/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete an action's shuffle files at its end, not at some garbage collection."""
+    if spark.conf.get(SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, "false")
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into a Parquet table in the shared folder and return a scan of it.
 
     Unlike a cache, the table outlives executors and cuts the lineage. Readers prune its columns,
-    and Spark knows its true size when it chooses a join. It is removed when the application ends.
+    and Spark knows its true size when it chooses a join. It is removed by `discard`, at the end of
+    the enclosing `scratch_scope`, or else when the application ends.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "scratch")
-    df.write.partitionBy(*partition_by).parquet(path)
+    with _releasing_shuffles(spark):
+        df.write.partitionBy(*partition_by).parquet(path)
     hadoop_path, file_system = files.locate(spark, path)
     file_system.deleteOnExit(hadoop_path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _scratch_paths[table] = path
+    if (scope := _scope_tables.get()) is not None:
+        scope.append(table)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _scratch_paths.pop(table, None):
+            hadoop_path, file_system = files.locate(table.sparkSession, path)
+            file_system.cancelDeleteOnExit(hadoop_path)
+            file_system.delete(hadoop_path, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard the tables materialized in the block when it ends.
+
+    Yields `keep`, which materializes a result so that it outlives the block.
+    """
+    outer, own = copy_context(), []
+    token = _scope_tables.set(own)
+    try:
+        yield lambda result: outer.run(materialize, result)
+    finally:
+        _scope_tables.reset(token)
+        discard(*own)
 
 
 def keep_summary(df: DataFrame) -> DataFrame:
@@ -129,5 +177,6 @@ def shuffle_partitions(df: DataFrame) -> int:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
