@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The 64-bit golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -32,6 +33,12 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         return cls(values, offsets - offsets[0])
 
+    @classmethod
+    def of_code_points(cls, texts: pa.Array) -> Ragged:
+        """The Unicode code points of a string array. Null is empty."""
+        wide = cls.of_bytes(texts).values.tobytes().decode().encode("utf-32-le")
+        return cls.of_lengths(np.frombuffer(wide, "<u4"), pc.utf8_length(texts).fill_null(0))
+
     @classmethod
     def of_lists(cls, lists: pa.Array) -> Ragged:
         """The numbers of a list array. Null is empty."""
@@ -72,6 +79,11 @@ class Ragged:
         """Rows `row_offsets[i]` up to `row_offsets[i + 1]` concatenated into row `i`."""
         return Ragged(self.values, self.offsets[row_offsets])
 
+    def tally(self) -> tuple[Ragged, np.ndarray]:
+        """Each row's distinct values in order, and how often each occurs. For values below 2³²."""
+        keys, counts = np.unique(self.rows << 32 | self.values, return_counts=True)
+        return Ragged(keys & 0xFFFFFFFF, np.searchsorted(keys >> 32, range(len(self) + 1))), counts
+
     def runs(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Flat starts and ends of the runs of one non-zero class. No run crosses rows."""
         cut = np.ones(len(classes) + 1, bool)
@@ -107,6 +119,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def has_equal_neighbour(is_head: np.ndarray) -> np.ndarray:
+    """Given the `changes` of sorted keys, marks the rows whose key occurs more than once."""
+    return ~(is_head & np.roll(is_head, -1))
+
+
 def run_heads(is_head: np.ndarray) -> np.ndarray:
     """For each position, the last marked position at or before it."""
     return np.maximum.accumulate(np.where(is_head, np.arange(len(is_head)), 0))
@@ -121,7 +138,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def slice_hashes(
+    values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
+) -> np.ndarray:
     """A 64-bit hash of each `values[start:end]` that depends on its content alone.
 
     Prefix sums give each slice's polynomial, which is then scaled to one common power.

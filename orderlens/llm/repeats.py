@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import map_chunks, map_groups, numbers
-from orderlens.llm.ragged import Ragged, changes, mix, ranges, slice_hashes
+from orderlens.llm.ragged import Ragged, changes, has_equal_neighbour, mix, ranges, slice_hashes
 from orderlens.llm.suffix_array import sort_suffixes
 from orderlens.operators.joins import lookup
-from orderlens.session import materialize
+from orderlens.session import materialize, scratch_scope
 
 STRIP_BYTES = 1 << 16
 SORTED_BYTES = 1 << 18
@@ -68,10 +68,11 @@ def remove_repeats(
         F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != text)).alias("others"),
     )
     texts = rows.drop("others").where(F.col("doc").isNotNull())
-    shared = materialize(_shared_places(texts, min_bytes, anchor_bytes))
-    snippets = _cut_snippets(texts.join(shared, OWNER), min_bytes)
-    buckets = _bounded_buckets(snippets, min_bytes, min_bytes - anchor_bytes + 1, bucket_limit)
-    marks = shared.join(_first_windows(buckets, min_bytes), OWNER, "left")
+    with scratch_scope() as keep:
+        shared = materialize(_shared_places(texts, min_bytes, anchor_bytes))
+        snippets = _cut_snippets(texts.join(shared, OWNER), min_bytes)
+        buckets = _bounded_buckets(snippets, min_bytes, min_bytes - anchor_bytes + 1, bucket_limit)
+        marks = keep(shared.join(_first_windows(buckets, min_bytes), OWNER, "left"))
 
     cut = _cut_repeats(rows.join(marks, OWNER, "left"), min_bytes)
     own = {name: F.col("others")[name] for name in docs.columns} | {text: F.col("text")}
@@ -122,7 +123,7 @@ def _anchor_rows(batch: pa.RecordBatch, window: int, gram: int) -> pa.RecordBatc
     order = np.argsort(buckets, kind="stable")
     is_head = changes(buckets[order])
     shared = np.empty(len(order), bool)
-    shared[order] = ~(is_head & np.roll(is_head, -1))
+    shared[order] = has_equal_neighbour(is_head)
     echoes = order[~is_head]
     buckets[echoes] ^= mix(echoes.astype(np.uint64)).view(np.int64)
     owners = batch.select(OWNER).take(rows).columns
@@ -136,7 +137,7 @@ def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches([*previous, batch])
         buckets, shared = numbers(rows, "bucket", "shared")
         is_head = changes(buckets)
-        yield rows.filter(shared | ~(is_head & np.roll(is_head, -1))).select([*OWNER, "place"])
+        yield rows.filter(shared | has_equal_neighbour(is_head)).select([*OWNER, "place"])
         previous = [rows[-1:]]
 
 
@@ -224,7 +225,7 @@ def _split(snippets: DataFrame, window: int, width: int) -> DataFrame:
 def _first_runs(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The runs of window offsets, `start` up to `end`, that come first among their equals."""
     is_head = changes(batch["bucket"].to_numpy())
-    contested = ~(is_head & np.roll(is_head, -1))
+    contested = has_equal_neighbour(is_head)
     batch = pa.concat_batches([batch.filter(contested), batch.filter(~contested)])
     snippets, n_contested = Ragged.of_bytes(batch["snippet"]), int(contested.sum())
     docs, versions, starts = numbers(batch, *OWNER, "start")

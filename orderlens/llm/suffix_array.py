@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from orderlens.llm.ragged import changes, run_heads
+from orderlens.llm.ragged import changes, has_equal_neighbour, run_heads
 
 INITIAL_GRAM = 8
 
@@ -31,7 +31,7 @@ def sort_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]
         suffixes[slots] = members = suffixes[slots[order]]
         is_head = changes(keys[order])
         pointers[members] = slots[run_heads(is_head)]
-        return slots[~(is_head & np.roll(is_head, -1))]
+        return slots[has_equal_neighbour(is_head)]
 
     slots = refine(slots, grams)
     while reached < depth and len(slots):
