@@ -12,7 +12,7 @@ from orderlens.functions.text import clean_text
 from orderlens.functions.times import elapsed
 from orderlens.operators.components import connected_components
 from orderlens.operators.cooccurrence import Baskets, frequent_sets, pair_counts
-from orderlens.operators.joins import colocate, lookup
+from orderlens.operators.joins import Probe, colocate, lookup
 from orderlens.operators.ordering import with_previous
 from orderlens.schema import PURCHASED, present
 from orderlens.session import materialize
@@ -134,7 +134,7 @@ def cross_sell_offers(baskets: Baskets, min_support: float) -> DataFrame:
         F.desc("confidence"), F.desc("lift"), "consequent", "antecedent"
     )
     return (
-        lookup(starts, rules, ["antecedent"], "inner", probe=members)
+        lookup(starts, rules, ["antecedent"], "inner", Probe(members, ["antecedent"]))
         .where(~F.array_contains("owned", F.col("consequent")))
         .select("customer_id", *rules.columns, F.row_number().over(best_first).alias("rank"))
         .where(F.col("rank") == 1)

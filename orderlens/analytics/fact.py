@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from orderlens.functions.numbers import fill_null
 from orderlens.functions.text import quoted
 from orderlens.functions.times import elapsed
-from orderlens.operators.joins import colocate, lookup
+from orderlens.operators.joins import Probe, colocate, fan_out, lookup
 from orderlens.schema import (
     DEFAULT_CATEGORY,
     DELAY,
@@ -56,7 +56,7 @@ def payments_per_order(payments: DataFrame, scope: Sequence[str] = ()) -> DataFr
 
 
 def items_with_category(
-    items: DataFrame, products: DataFrame, scope: Sequence[str] = ()
+    items: DataFrame, products: DataFrame, scope: Sequence[str] = (), probe: Probe | None = None
 ) -> DataFrame:
     """Each item once per `category` of its product, with the catalogue rows for it as `votes`.
 
@@ -70,7 +70,7 @@ def items_with_category(
         .agg(F.count("*").alias("votes"))
         .withColumn("listing", F.row_number().over(by_name))
     )
-    return lookup(items, categories, product)
+    return lookup(items, categories, product, probe=probe)
 
 
 def order_contents(items: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -81,8 +81,9 @@ def order_contents(items: DataFrame, products: DataFrame, scope: Sequence[str] =
     order = [*scope, "order_id"]
     counts = F.isnotnull(_item_marker(items)).alias("counts")
     units = present(items, "order_id").select(*order, "product_id", counts)
+    probe = Probe(units, order, [*scope, "product_id"])
     per_category = (
-        colocate(items_with_category(units, products, scope), order, probe=units)
+        colocate(items_with_category(units, products, scope, probe), order, probe)
         .groupBy(*order, "category")
         .agg(
             F.count_if(F.col("counts") & (fill_null("listing", 1) == 1)).alias("items"),
@@ -99,7 +100,7 @@ def attach_geography(
     orders: DataFrame,
     customers: DataFrame,
     scope: Sequence[str] = (),
-    probe: DataFrame | None = None,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """Add whichever of city, state and zip the address book has, once per address of a customer."""
     customer = [*scope, "customer_id"]
@@ -107,7 +108,7 @@ def attach_geography(
     if not (columns and has_columns(orders, *customer) and has_columns(customers, *customer)):
         return orders
     addresses = customers.select(*customer, *columns)
-    return lookup(orders.drop(*columns), addresses, customer, probe=probe)
+    return fan_out(orders.drop(*columns), addresses, customer, probe)
 
 
 def delivery_metrics(orders: DataFrame) -> DataFrame:
@@ -144,11 +145,11 @@ def attach_order_rollups(
     orders: DataFrame,
     rollups: Sequence[DataFrame],
     scope: Sequence[str] = (),
-    probe: DataFrame | None = None,
+    probe: Probe | None = None,
 ) -> DataFrame:
-    """Add per-order summaries; an order without one gets nulls. `probe` is as in `lookup`."""
+    """Add per-order summaries; an order without one gets nulls."""
     order = [*scope, "order_id"]
-    probe = orders if probe is None else probe
+    probe = probe or Probe(orders, order)
     for rollup in rollups:
         replaced = set(rollup.columns) - set(order)
         orders = lookup(orders.drop(*replaced), rollup, order, probe=probe)
@@ -161,11 +162,11 @@ def build_fact(shop: Shop, scope: Sequence[str] = ()) -> DataFrame:
     A table that `shop` leaves out contributes nothing. One that lacks the columns for its part
     gives null `items`, a null `payment_value` or the default category.
     """
-    fact = shop.orders
+    fact, probe = shop.orders, Probe(shop.orders, [*scope, "order_id"], [*scope, "customer_id"])
     if shop.customers is not None:
-        fact = attach_geography(fact, shop.customers, scope)
+        fact = attach_geography(fact, shop.customers, scope, probe)
     # The rollups come last, so the result stays partitioned by order for the distinct counts.
-    fact = attach_order_rollups(fact, order_rollups(shop, scope), scope, probe=shop.orders)
+    fact = attach_order_rollups(fact, order_rollups(shop, scope), scope, probe)
 
     defaults = {}
     if shop.order_items is not None:

@@ -17,7 +17,7 @@ from orderlens.functions.numbers import as_double, clip, safe_ratio
 from orderlens.functions.orders import purchase_month
 from orderlens.functions.text import slug
 from orderlens.operators import timeseries
-from orderlens.operators.joins import colocate, lookup
+from orderlens.operators.joins import Probe, colocate, lookup
 from orderlens.operators.ridge import moments, solve_ridge
 from orderlens.operators.timeseries import LAGS
 from orderlens.schema import PURCHASED, conform_schema, present
@@ -66,7 +66,7 @@ def _monthly_sales(orders: DataFrame, items: DataFrame, *figures: Column) -> Gro
     lines = colocate(sold, order).groupBy("order_id", "product_id").agg(*figures)
     dated = colocate(present(orders, "order_id", PURCHASED), order)
     months = dated.groupBy("order_id", purchase_month()).agg(F.count("*").alias("listings"))
-    return lookup(lines, months, order, "inner", probe=sold).groupBy("product_id", "month")
+    return lookup(lines, months, order, "inner", Probe(sold, order)).groupBy("product_id", "month")
 
 
 def product_series(orders: DataFrame, items: DataFrame) -> DataFrame:

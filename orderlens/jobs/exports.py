@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.analytics.audit import dataset_sanity
 from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import Probe, lookup
 from orderlens.schema import (
     DEFAULT_CATEGORY,
     FACT_MEASURES,
@@ -145,6 +145,6 @@ def _fact_of_folders(shop: Shop, headers: DataFrame) -> DataFrame:
     fallbacks = headers.where((F.col("table_name") == "order_items") & unlinked).select(
         *_SCOPE, F.lit(DEFAULT_CATEGORY).alias("_fallback")
     )
-    fact = lookup(build_fact(inputs, _SCOPE), fallbacks, _SCOPE, probe=inputs.orders)
+    fact = lookup(build_fact(inputs, _SCOPE), fallbacks, _SCOPE, probe=Probe(inputs.orders, _SCOPE))
     category = F.coalesce("_fallback", "dominant_category")
     return fact.withColumn("dominant_category", category).drop("_fallback")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import fill_null
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import Probe, lookup
 from orderlens.schema import present
 from orderlens.session import in_parallel, materialize, shuffle_partitions
 
@@ -66,7 +66,7 @@ def pair_counts(baskets: Baskets, min_count: int) -> DataFrame:
     pairs = counted = materialize(counts.where(F.col("together") >= min_count))
     for side in _PAIR:
         support = baskets.support.toDF(side, f"{side}_baskets")
-        pairs = lookup(pairs, support, [side], "inner", probe=counted)
+        pairs = lookup(pairs, support, [side], "inner", Probe(counted, [side]))
     return pairs.select(*_PAIR, "together", "first_baskets", "second_baskets")
 
 
@@ -154,7 +154,8 @@ def _pairs_in_blocks(members: DataFrame) -> DataFrame:
 
 def _count_with_oversized(baskets: Baskets, min_count: int) -> DataFrame:
     large = materialize(_sizes(baskets.members).where(F.col("size") > BLOCK_ITEMS))
-    members = lookup(baskets.frequent_members(min_count), large, ["basket"], probe=baskets.members)
+    probe = Probe(baskets.members, ["basket"])
+    members = lookup(baskets.frequent_members(min_count), large, ["basket"], probe=probe)
     oversized = materialize(present(members, "size"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = materialize(
@@ -174,10 +175,11 @@ def _count_set_aside(proposed: DataFrame, set_aside: DataFrame, oversized: DataF
     lists = set_aside.groupBy("item").agg(F.collect_list("basket"))
     checks = proposed.select(*_PAIR)
     for side in _PAIR:
-        checks = lookup(checks, lists.toDF(side, f"{side}_aside"), [side], probe=proposed)
+        aside = lists.toDF(side, f"{side}_aside")
+        checks = lookup(checks, aside, [side], probe=Probe(proposed, [side]))
     either = F.array_union(fill_null("first_aside", []), fill_null("second_aside", []))
     shared = checks = materialize(checks.select(*_PAIR, F.explode(either).alias("basket")))
     for side in _PAIR:
         keys = ["basket", side]
-        shared = lookup(shared, oversized.toDF(*keys), keys, "semi", probe=checks)
+        shared = lookup(shared, oversized.toDF(*keys), keys, "semi", Probe(checks, keys))
     return _count(shared)

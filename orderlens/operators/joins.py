@@ -1,83 +1,131 @@
-"""Joins and shuffles that stay balanced when a few keys hold a large part of the rows.
-
-Several functions take a `probe`: a table with the same keys as `rows` that is cheaper to scan.
-Hot keys are looked for in it when `rows` is a stream or itself the result of a shuffle.
-"""
+"""Joins and shuffles that stay balanced when a few keys hold a large part of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import lru_cache
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import fits_broadcast, is_small, shuffle_partitions
+from orderlens.session import fits_broadcast, materialize, shuffle_partitions
 
-MAX_HOT_KEYS = 500
 PROBE_FRACTION = 0.01
 
+# For each number of parts, the hashes of the keys that are to be split into that many.
+Splits = Mapping[int, Sequence[int]]
+
 
-@lru_cache(maxsize=16)
-def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
-    """Hashes of the keys, null included, that would each fill half a shuffle partition or more.
+class Probe:
+    """The hot keys of a table under one or more choices of key, found in one scan when first asked.
 
-    They are counted in a sample. A wrong guess costs time, never a row.
-    Successive joins onto the same DataFrame object share one answer.
+    A key, null included, is hot if it would fill half a shuffle partition, so there are at most
+    twice as many as partitions. They are counted in a sample: a wrong guess costs time, never a row.
+    A join can be given the probe of another table that has the same keys and is cheaper to scan.
     """
-    if is_small(rows):
-        return []
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().where(F.col("count") > 1)
-    frequent = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    total = frequent.pop(None, 0)
-    least = total / (2 * min(shuffle_partitions(rows), MAX_HOT_KEYS))
-    return [key for key, count in frequent.items() if count > least]
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self.rows = rows
+        self.key_sets = [tuple(keys) for keys in key_sets if set(keys) <= set(rows.columns)]
+
+    def splits(self, keys: Sequence[str]) -> Splits:
+        """How to split the hot values of `keys`: in proportion to their rows, by powers of two."""
+        return self._splits[self.key_sets.index(tuple(keys))]
+
+    @cached_property
+    def _splits(self) -> list[Splits]:
+        partitions = shuffle_partitions(self.rows)
+        hashes = F.array(*(F.xxhash64(*keys) for keys in self.key_sets))
+        sample = self.rows.select(hashes.alias("hashes")).sample(PROBE_FRACTION, seed=0)
+        frequent = (
+            sample.select(F.posexplode("hashes").alias("choice", "key"))
+            .groupingSets([["choice", "key"], ["choice"]], "choice", "key")
+            .count()
+            .where(F.col("count") > 1)
+            .orderBy(F.desc("count"))
+            .take((2 * partitions + 1) * len(self.key_sets))
+        )
+        splits: list[dict[int, list[int]]] = [defaultdict(list) for _ in self.key_sets]
+        for choice, key, count in frequent:
+            half_partitions = 2 * partitions * count / frequent[0]["count"]
+            if key is not None and half_partitions > 1:
+                splits[choice][2 ** math.ceil(math.log2(half_partitions))].append(key)
+        return splits
+
+
+def _parts(keys: Sequence[str], splits: Splits) -> Column:
+    """Into how many parts a row's key is split."""
+    parts = F.lit(1)
+    for count, hashes in splits.items():
+        parts = F.when(F.xxhash64(*keys).isin(*hashes), count).otherwise(parts)
+    return parts
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Column
 ) -> DataFrame:
-    """Join, spreading the rows of `hot` keys over all partitions and copying their matches.
+    """Join, spreading each key's rows over its `salts` and copying its matches to all of them.
 
-    The salt is the number of the partition that a row comes from. Unlike a hash of the row it
-    separates identical copies, and unlike a random number it is the same when a task is retried.
-    Both sides must store the keys in the same types, or their hashes would differ.
+    The salt comes from the number of a row's partition. Unlike a hash of the row it separates
+    identical copies, and unlike a random number it is the same when a task is retried.
     """
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _can_salt(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the join needs a shuffle, and both sides hash their keys alike."""
+    return not fits_broadcast(table) and rows.select(*keys).dtypes == table.select(*keys).dtypes
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    probe: DataFrame | None = None,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """Join `table` onto `rows` ('left', 'inner', 'semi' or 'anti') without overloading a task.
 
     A table within Spark's broadcast threshold is left for Spark to broadcast. Beyond it, the hot
-    keys of `rows` are salted and all others are joined as usual.
+    keys of `rows` are salted and all others are joined as usual. See `fan_out` for a table that may
+    have hot keys itself.
     """
-    probe = rows if probe is None else probe
-    can_skew = not is_small(probe) and not fits_broadcast(table)
-    if can_skew and rows.select(*keys).dtypes == table.select(*keys).dtypes:
-        if hot := hot_keys(probe, *keys):
-            return salted_join(rows, table, keys, how, hot)
+    if _can_salt(rows, table, keys) and (hot := (probe or Probe(rows, keys)).splits(keys)):
+        return _salted_join(rows, table, keys, how, _parts(keys, hot))
     return rows.join(table, list(keys), how)
 
 
-def colocate(rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
+def fan_out(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: Probe | None = None
+) -> DataFrame:
+    """A left join in which a key may be hot on either side, or on both.
+
+    A hot key's rows in `table` are dealt into parts, and each of `rows` meets every part. If the
+    key is hot there too, the tasks form a grid in which each holds a part of either side.
+    """
+    if not (_can_salt(rows, table, keys) and (crowded := Probe(table, keys).splits(keys))):
+        return lookup(rows, table, keys, probe=probe)
+    parts = _parts(keys, crowded)
+    dealt = materialize(table.withColumn("_part", F.spark_partition_id() % parts))
+    # There are fewer than four parts for each shuffle partition.
+    existing = F.broadcast(dealt.where(parts > 1).select(*keys, "_part").distinct())
+    copied = rows.join(existing, list(keys), "left")
+    copied = copied.withColumn("_part", F.coalesce("_part", F.lit(0)))
+    salts = _parts(keys, (probe or Probe(rows, keys)).splits(keys))
+    return _salted_join(copied, dealt, [*keys, "_part"], "left", salts).drop("_part")
+
+
+def colocate(rows: DataFrame, keys: Sequence[str], probe: Probe | None = None) -> DataFrame:
     """Shuffle once by `keys`, so that a chain of aggregates and joins on them needs no more.
 
     If a key is hot the rows stay where they are, and each aggregate combines them before it
     shuffles.
     """
-    return rows if hot_keys(rows if probe is None else probe, *keys) else rows.repartition(*keys)
+    return rows if (probe or Probe(rows, keys)).splits(keys) else rows.repartition(*keys)
 
 
 def group_key(by: Sequence[str]) -> Column:

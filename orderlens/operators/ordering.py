@@ -8,15 +8,19 @@ the last stage of the input twice, so store an input that ends in a costly join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from orderlens.functions.numbers import constant, fill_null
+from orderlens.functions.numbers import constant
 from orderlens.operators.joins import group_key
-from orderlens.session import materialize
+from orderlens.session import keep_summary, materialize
 
 Order = Sequence[Column | str]
 
@@ -72,6 +76,34 @@ def with_previous(
     )
 
 
+def _with_range_sums(ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `running_<column>`, counted from the start of each range, in the task that sorted it.
+
+    A window would shuffle and sort the rows again. Decimals are summed as whole units.
+    """
+    names = {name: f"running_{name}" for name in columns}
+    sum_types = ranges.agg(*(F.sum(name).alias(name) for name in columns)).schema
+    addends, sums = {}, {}
+    for name, running in names.items():
+        kind = sum_types[name].dataType
+        addends[running] = F.col(name).cast(kind)
+        if isinstance(kind, DecimalType):
+            addends[running] = (F.col(name) * 10**kind.scale).cast("long")
+            sums[running] = (F.col(running) * F.lit(Decimal(1).scaleb(-kind.scale))).cast(kind)
+
+    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(names.values(), 0)
+        for batch in batches:
+            for name, start in carried.items():
+                totals = pc.cumulative_sum_checked(batch[name], start)
+                batch = batch.set_column(batch.schema.get_field_index(name), name, totals)
+                carried[name] = totals[-1]
+            yield batch
+
+    rows = ranges.withColumns(addends)
+    return rows.mapInArrow(accumulate, rows.schema).withColumns(sums)
+
+
 def running_totals(
     df: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -80,20 +112,18 @@ def running_totals(
     Both are taken within each group of `by`; null is a group. The columns must not be null.
     """
     part = ["_group", "_range"]
-    rows = materialize(_ranges(df, [*by, *order]).withColumn("_group", group_key(by)))
+    marks = {"_group": group_key(by), "_row": F.monotonically_increasing_id()}
+    rows = materialize(_with_range_sums(_ranges(df, [*by, *order]), columns).withColumns(marks))
 
     along_group = Window.partitionBy("_group").orderBy("_range")
-    earlier = along_group.rowsBetween(Window.unboundedPreceding, -1)
     whole = along_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = rows.groupBy(*part).agg(*(F.sum(name).alias(name) for name in columns))
-    carried = sums.select(
-        *part,
-        *(fill_null(F.sum(name).over(earlier), 0).alias(f"running_{name}") for name in columns),
-        *(F.sum(name).over(whole).alias(f"total_{name}") for name in columns),
-    )
-
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in columns
-    }
-    return rows.join(carried, part).withColumns(running).drop(*part)
+    figures = []
+    for name in columns:
+        true_end, counted_end = F.sum(F.sum(name)), F.max_by(f"running_{name}", "_row")
+        figures.append((true_end.over(along_group) - counted_end).alias(f"_offset_{name}"))
+        figures.append(true_end.over(whole).alias(f"total_{name}"))
+    offsets = keep_summary(rows.groupBy(*part).agg(*figures))
+
+    running = {f"running_{n}": F.col(f"running_{n}") + F.col(f"_offset_{n}") for n in columns}
+    helpers = [*part, "_row", *(f"_offset_{name}" for name in columns)]
+    return rows.join(offsets, part).withColumns(running).drop(*helpers)

@@ -1,25 +1,30 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's `percentile` gathers a group's values in one task, so it is used only where the table's size
-or a count shows that every group is small. Otherwise each wanted rank is tracked down by
-histograms: count the values in equal-width cells, keep the cell that holds the rank, and repeat
-inside it. Only cell counts are shuffled, and three or four passes reach one value among trillions.
+Spark's `percentile` gathers a group's values in one task, so it is used only where a count shows
+that every group is small. Otherwise each wanted rank is tracked down by histograms: count the
+values in cells, keep the cell that holds the rank, and repeat inside it. Only cell counts are
+shuffled, and three or four passes reach one value among trillions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import as_double, is_finite
+from orderlens.functions.numbers import as_double, constant, is_finite
 from orderlens.operators.joins import group_key, lookup
 from orderlens.schema import present
-from orderlens.session import is_small, keep_summary
+from orderlens.session import keep_summary
 
 MAX_VALUES_PER_TASK = 200_000
 _CELLS = 4096
+# Cells per unit of asinh(value) in a first pass, which then needs to know nothing of the values.
+_FIRST_RESOLUTION = 64
 _CELL = ["_group", "low", "high"]
 
 
@@ -32,8 +37,6 @@ def exact_quantiles(
     """
     values = df.select(*by, as_double(column).alias("value")).where(is_finite("value"))
     fractions = [float(fraction) for fraction in fractions]
-    if is_small(df):
-        return _gathered(values, fractions, by)
     extents = keep_summary(
         values.groupBy(*by).agg(
             F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
@@ -53,9 +56,78 @@ def column_quantiles(
     df: DataFrame, columns: Sequence[str], fractions: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """Exact quantiles of several columns, found in shared passes; None without values."""
-    values = df.select(*map(as_double, columns)).unpivot([], list(columns), "name", "value")
-    found = dict(exact_quantiles(values, "value", fractions, by=["name"]).collect())
-    return {name: found.get(name, [None] * len(fractions)) for name in columns}
+    return nested_quantiles(df, columns, fractions, F.lit(0), 1)[0]
+
+
+class _Rank(NamedTuple):
+    """The value at `rank` among those of a column that lie from `low` to `high`."""
+
+    column: int
+    low: float
+    high: float
+    rank: int
+
+
+def nested_quantiles(
+    df: DataFrame, columns: Sequence[str], fractions: Sequence[float], first_set: Column, sets: int
+) -> list[dict[str, list[float | None]]]:
+    """`column_quantiles` of growing sets of rows. A row is in its `first_set` and all later ones.
+
+    A pass counts each row once, under its first set, and the sets' cells are added up afterwards.
+    """
+    numbers = F.posexplode(F.array(*map(as_double, columns))).alias("column", "value")
+    values = df.select(first_set.alias("first_set"), numbers).where(is_finite("value"))
+    cells = _count_cells(values, F.col("column"), F.floor(F.asinh("value") * _FIRST_RESOLUTION))
+
+    positions, ranks = {}, {}
+    for number in range(sets):
+        for column, own in cells[cells["first_set"] <= number].groupby("stretch"):
+            positions[number, column] = [share * (own["count"].sum() - 1) for share in fractions]
+            for position in positions[number, column]:
+                for rank in (math.floor(position), math.ceil(position)):
+                    ranks[number, column, rank] = _Rank(int(column), *_cell_of(own, rank))
+
+    while stretches := sorted({rank[:3] for rank in ranks.values() if rank.low < rank.high}):
+        cells = _count_within(values, stretches, len(columns))
+        for key, rank in ranks.items():
+            if rank.low < rank.high:
+                own = cells[cells["stretch"] == stretches.index(rank[:3])]
+                own = own[own["first_set"] <= key[0]]
+                ranks[key] = _Rank(rank.column, *_cell_of(own, rank.rank))
+
+    found = [{name: [None] * len(fractions) for name in columns} for _ in range(sets)]
+    for (number, column), wanted in positions.items():
+        for slot, position in enumerate(wanted):
+            below, above = (ranks[number, column, f(position)].low for f in (math.floor, math.ceil))
+            blend = float((1 - position % 1) * below + position % 1 * above)
+            found[number][columns[column]][slot] = below if below == above else blend
+    return found
+
+
+def _count_cells(values: DataFrame, stretch: Column, cell: Column) -> pd.DataFrame:
+    figures = F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
+    cells = values.groupBy("first_set", stretch.alias("stretch"), cell.alias("cell"))
+    return cells.agg(*figures).toArrow().to_pandas()
+
+
+def _count_within(values: DataFrame, stretches: Sequence[tuple], columns: int) -> pd.DataFrame:
+    """The cells of each stretch (column, low, high)."""
+    by_column: list[list[dict]] = [[] for _ in range(columns)]
+    for number, (column, low, high) in enumerate(stretches):
+        by_column[column].append({"stretch": number, "low": low, "high": high})
+    table = constant(by_column, "array<array<struct<stretch: int, low: double, high: double>>>")
+    paired = values.select("first_set", "value", F.inline(F.get(table, "column")))
+    inside = paired.where(F.col("value").between(F.col("low"), F.col("high")))
+    return _count_cells(inside, F.col("stretch"), F.width_bucket("value", "low", "high", _CELLS))
+
+
+def _cell_of(cells: pd.DataFrame, rank: int) -> tuple[float, float, int]:
+    """The extent of the cell that holds `rank`, and the rank within it."""
+    merged = cells.groupby("cell").agg({"count": "sum", "low": "min", "high": "max"})
+    ends = merged["count"].cumsum().to_numpy()
+    index = ends.searchsorted(rank, "right")
+    count, low, high = merged.iloc[index].tolist()
+    return low, high, rank - int(ends[index] - count)
 
 
 def _gathered(values: DataFrame, fractions: list[float], by: Sequence[str]) -> DataFrame:

@@ -23,7 +23,6 @@ from orderlens.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_SUMMARY_ROWS = 20_000
-SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -156,13 +155,6 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the stored tables behind `df` are so small that no task could be overloaded."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-    return sum(sizes) <= SMALL_TABLE_BYTES
-
-
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for `df` is within the session's broadcast threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -18,6 +18,7 @@ from orderlens.analytics.prepare import clear_canceled_delivery, prepare_shop
 from orderlens.analytics.selection import open_orders
 from orderlens.functions.times import elapsed, month_range, month_start
 from orderlens.jobs.delay import has_model, load_model, save_model
+from orderlens.operators.joins import Probe
 from orderlens.schema import PURCHASED, present
 from orderlens.session import in_parallel, materialize
 from orderlens.settings import StreamSettings
@@ -115,11 +116,11 @@ def stream_late_risk(
     )
     if not has_model(out):
         located = fact.attach_geography(shop.orders, shop.customers)
-        history = fact.attach_order_rollups(located, rollups, probe=shop.orders)
+        history = fact.attach_order_rollups(located, rollups)
         save_model(DelayModel.fit(delay_features(history)), out)
 
     updates = stream_table(spark, data_dir, ORDER_UPDATES, settings.files_per_batch)
-    probe = arrived_rows(spark, data_dir, ORDER_UPDATES)
+    probe = Probe(arrived_rows(spark, data_dir, ORDER_UPDATES), ["order_id"], ["customer_id"])
     changes = first_sightings(open_orders(updates.drop("order_note")), ["update_id"])
     rows = fact.attach_geography(changes, states, probe=probe)
     rows = fact.attach_order_rollups(rows, rollups, probe=probe)

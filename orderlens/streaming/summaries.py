@@ -15,7 +15,7 @@ from orderlens.analytics.selection import delivered_orders
 from orderlens.functions.numbers import fill_null, safe_ratio
 from orderlens.functions.orders import is_late, purchase_month
 from orderlens.functions.times import elapsed, month_start
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import Probe, lookup
 from orderlens.schema import DELIVERED, ESTIMATED, PURCHASED, present
 from orderlens.session import in_parallel, materialize
 from orderlens.settings import StreamSettings
@@ -73,7 +73,8 @@ def stream_customer_rfm(
     )
     orders = stream_table(spark, data_dir, ORDERS, settings.files_per_batch)
     rows = present(orders, PURCHASED).select("order_id", "customer_id", PURCHASED)
-    rows = lookup(rows, paid, ["order_id"], "inner", probe=arrived_rows(spark, data_dir, ORDERS))
+    probe = Probe(arrived_rows(spark, data_dir, ORDERS), ["order_id"])
+    rows = lookup(rows, paid, ["order_id"], "inner", probe)
     new_orders = first_sightings(rows.select("customer_id", F.col("order_id").alias("new_order")))
     histories = (
         rows.unionByName(new_orders, allowMissingColumns=True)

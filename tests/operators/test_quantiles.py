@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens import session
 from orderlens.operators import quantiles
 from orderlens.operators.histogram import histogram
 from orderlens.session import small_table
@@ -27,7 +26,6 @@ def _samples() -> dict[str | None, np.ndarray]:
 
 @pytest.mark.parametrize("limit", [5, 10_000])
 def test_grouped_quantiles_equal_numpy(spark, monkeypatch, limit):
-    monkeypatch.setattr(session, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", limit)
     samples = _samples()
     rows = [(name, value) for name, values in samples.items() for value in values.tolist()]

@@ -38,7 +38,6 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(session, "SMALL_TABLE_BYTES", 0)
         patch.setattr(joins, "PROBE_FRACTION", 1.0)
         patch.setattr(quantiles, "MAX_VALUES_PER_TASK", 8)
         patch.setattr(cooccurrence, "BLOCK_ITEMS", 4)
