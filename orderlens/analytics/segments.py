@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.analytics.rfm import RFM_COLUMNS, SCALED, RfmScaler
+from orderlens.analytics.selection import days_before, latest_purchase
 from orderlens.functions.numbers import constant, safe_ratio
-from orderlens.functions.times import timestamp_literal
 from orderlens.operators.kmeans import Points, assign_nearest
 from orderlens.operators.ordering import with_position
 from orderlens.operators.preprocessing import Scaling
@@ -43,8 +43,7 @@ def segment_count_sweep(
 ) -> DataFrame:
     """The cost and the extreme sizes of the best clustering for each feasible segment count."""
     with Points.of(scaled, FEATURES) as points:
-        # Costs settle long before the last customers stop moving, so a wide tolerance will do.
-        found = points.best_clusterings([1, *counts], settings.restarts, settings.seed, 0.03)
+        found = points.best_clusterings([1, *counts], settings.restarts, settings.seed)
     rows = [
         (k, points.count, found[1].cost, best.cost, int(best.sizes.min()), int(best.sizes.max()))
         for k, best in sorted(found.items())
@@ -134,9 +133,7 @@ class SegmentModel:
 
 def as_of_days_ago(rows: DataFrame, days: int) -> DataFrame:
     """The stored rows that were bought at least `days` days before the latest of them."""
-    (latest,) = rows.agg(F.max(PURCHASED).cast("string")).first()
-    cutoff = timestamp_literal(latest) - F.make_dt_interval(days=F.lit(days))
-    return rows.where(F.col(PURCHASED) <= cutoff)
+    return rows.where(F.col(PURCHASED) <= days_before(latest_purchase(rows), days))
 
 
 def segment_migration(model: SegmentModel, before: DataFrame, now: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.orders import is_canceled, is_delivered
+from orderlens.functions.times import timestamp_literal
 from orderlens.schema import DELIVERED, ESTIMATED, PURCHASED, present
 
 
@@ -23,3 +24,14 @@ def open_orders(orders: DataFrame) -> DataFrame:
     """Rows that are bought and promised, but neither delivered nor canceled."""
     promised = present(orders, PURCHASED, ESTIMATED)
     return promised.where(F.isnull(DELIVERED) & ~is_delivered() & ~is_canceled())
+
+
+def latest_purchase(rows: DataFrame) -> Column:
+    """The latest purchase time in a stored table, as a constant; null without rows."""
+    (latest,) = rows.agg(F.max(PURCHASED).cast("string")).first()
+    return timestamp_literal(latest)
+
+
+def days_before(moment: Column, days: int) -> Column:
+    """The time so many 24-hour days earlier."""
+    return moment - F.make_dt_interval(days=F.lit(days))

@@ -1,9 +1,8 @@
 """k-means in which every start, and every k, shares the same passes over the data.
 
 MLlib fits one start at a time, so ten starts of thirty iterations read the data three hundred
-times. Here one grouped aggregate is a Lloyd iteration for all starts together. The starts are
-seeded on a small grid summary of all points, which no outlier escapes, and so begin close to
-where they settle.
+times. Here one grouped aggregate draws the next k-means++ seed of all starts, or is a Lloyd
+iteration for all of them. Only their centres ever leave the executors.
 """
 
 from __future__ import annotations
@@ -18,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import constant
+from orderlens.operators.descent import NotConverged
 from orderlens.session import cached
 
-MAX_SUMMARY_CELLS = 8192
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 1000
+# A start has settled when no centre would move by more than this share of its cluster's radius.
+TOLERANCE = 0.005
 
 
 @dataclass(frozen=True)
@@ -79,40 +80,43 @@ def assign_nearest(
 
 
 class Points:
-    """The rows of a table as points, kept on the executors for repeated passes.
+    """The distinct points of a table, each with its `count`, kept on the executors for many passes.
 
     Coordinates are summed as whole multiples of a tiny unit. Such sums are exact, so the means,
     and with them the clusters, do not depend on row order or on the number of machines.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str]) -> None:
-        self.rows, self.features = rows, list(features)
-        magnitude = sum(F.ceil(F.abs(name)) for name in features)
-        self.count, bound = rows.agg(F.count("*"), F.sum(magnitude)).first()
+        self.rows, self.features, count = rows, list(features), F.col("count")
+        magnitude = count * sum(F.ceil(F.abs(name)) for name in features)
+        self.distinct, self.count, bound = rows.agg(
+            F.count("*"), F.coalesce(F.sum(count), F.lit(0)), F.sum(magnitude)
+        ).first()
         self._unit = 2.0 ** ((bound or 1).bit_length() - 62)
-        self._sums = [F.sum(F.rint(F.col(name) / self._unit).cast("long")) for name in features]
+        units = [F.rint(F.col(name) / self._unit).cast("long") for name in features]
+        self._sums = [F.sum(count), *(F.sum(count * column) for column in units)]
 
     @classmethod
     @contextmanager
     def of(cls, df: DataFrame, features: Sequence[str]) -> Iterator[Points]:
         """The points of `df`, for the length of a `with` block."""
-        with cached(df.select(*features)) as rows:
+        with cached(df.groupBy(*features).count()) as rows:
             yield cls(rows, features)
 
     def group_means(self, df: DataFrame, group: Column) -> np.ndarray:
         """The mean point of each group of a table with the same points, in group order."""
-        groups = sorted(df.groupBy(group).agg(F.count("*"), *self._sums).collect())
-        return np.array([self._mean(sums, size) for _, size, *sums in groups])
+        groups = df.withColumn("count", F.lit(1)).groupBy(group).agg(*self._sums)
+        return np.array([self._mean(sums, size) for _, size, *sums in sorted(groups.collect())])
 
     def assign(self, runs: Sequence[np.ndarray]) -> list[Clustering]:
         """Cluster the points around each set of centres, all in one pass."""
         clusters = _with_nearest(self.rows, self.features, runs).groupBy("_run", "_centre")
-        totals = clusters.agg(F.count("*"), F.sum("_distance"), *self._sums)
+        totals = clusters.agg(F.expr("sum(count * _distance)"), *self._sums)
         found = [
             Clustering(run, run.copy(), np.zeros(len(run), dtype=int), np.zeros(len(run)))
             for run in runs
         ]
-        for run, centre, size, distance, *sums in totals.collect():
+        for run, centre, distance, size, *sums in totals.collect():
             clustering = found[run]
             clustering.means[centre], clustering.sizes[centre] = self._mean(sums, size), size
             offset = np.square(clustering.means[centre] - clustering.centres[centre]).sum()
@@ -128,63 +132,60 @@ class Points:
             centres = clustering.means
         return clustering
 
-    def best_clusterings(
-        self, ks: Sequence[int], restarts: int, seed: int, tolerance: float = 0.005
-    ) -> dict[int, Clustering]:
-        """For each k, the start that is cheapest on all points, iterated until it has settled.
+    def seeds(self, k: int, restarts: int, seed: int) -> np.ndarray:
+        """For each start, `k` different points drawn by k-means++; there must be that many.
 
-        It has settled when no cluster is empty and no centre would move by more than `tolerance`
-        of its cluster's radius. A k above the number of distinct points is lowered to that number.
-        The cost never rises with k.
+        Every point waits an exponential time, taken from a hash, at a rate of its count times its
+        squared distance to the seeds so far. The first to finish is then drawn by that weight.
+        """
+        drawn, point = np.empty((restarts, 0, len(self.features))), F.array(*self.features)
+        for step in range(k):
+            so_far = drawn if step else np.zeros((restarts, 1, len(self.features)))
+            rate = F.col("count") * (F.col("_distance") if step else 1)
+            chance = F.xxhash64(F.lit(f"{seed}:{step}"), "_run", point) / 2.0**64 + 0.5
+            first = F.min_by(point, F.try_divide(-F.log(chance), rate))
+            draws = _with_nearest(self.rows, self.features, so_far).groupBy("_run").agg(first)
+            drawn = np.hstack([drawn, [[found] for _, found in sorted(draws.collect())]])
+        return drawn
+
+    def settle(self, starts: Sequence[np.ndarray]) -> list[Clustering]:
+        """Iterate all starts side by side until each has settled without an empty cluster."""
+        found = self.assign(starts)
+        for _ in range(MAX_ITERATIONS):
+            moving = [number for number, run in enumerate(found) if not self._has_settled(run)]
+            if not moving:
+                return found
+            moved = self.assign([self._next_centres(found[number]) for number in moving])
+            for number, clustering in zip(moving, moved, strict=True):
+                found[number] = clustering
+        raise NotConverged(f"k-means needs more than {MAX_ITERATIONS} iterations.")
+
+    def best_clusterings(self, ks: Sequence[int], restarts: int, seed: int) -> dict[int, Clustering]:
+        """For each k, the cheapest of `restarts` starts after all have settled on all points.
+
+        A k above the number of distinct points is lowered to that number. The cost never rises
+        with k.
         """
         if not self.count:
             return {}
-        cells, weights = self._summary()
-        if len(cells) < max(ks):
-            distinct = self.rows.distinct().limit(max(ks)).count()
-            ks = [min(k, distinct) for k in ks]
-        ks = sorted(set(ks))
-        starts = self.assign([s for k in ks for s in _starts(cells, weights, k, restarts, seed)])
-        cheapest = [min((s for s in starts if s.k == k), key=lambda s: s.cost) for k in ks]
-        best = self._settle(cheapest, tolerance)
+        ks = sorted({min(k, self.distinct) for k in ks})
+        seeds = self.seeds(ks[-1], restarts, seed)
+        settled = self.settle([start[:k] for k in ks for start in seeds])
+        best = {k: min((run for run in settled if run.k == k), key=lambda run: run.cost) for k in ks}
         for fewer, k in pairwise(ks):
             if best[k].cost > best[fewer].cost:
-                repeated = np.resize(best[fewer].means, (k, len(self.features)))
-                best |= self._settle(self.assign([repeated]), tolerance)
+                (best[k],) = self.settle([np.resize(best[fewer].means, (k, len(self.features)))])
         return best
 
     def _mean(self, sums: Sequence[int], size: int) -> list[float]:
         return [total / size * self._unit for total in sums]
 
-    def _summary(self) -> tuple[np.ndarray, np.ndarray]:
-        """Mean and size of each cell of a grid that widens away from the origin."""
-        resolution = 10.0
-        while True:
-            cell = [F.floor(F.asinh(name) * resolution) for name in self.features]
-            grid = self.rows.groupBy(*cell).agg(F.count("*"), *self._sums)
-            rows = sorted(grid.take(MAX_SUMMARY_CELLS + 1))
-            if len(rows) <= MAX_SUMMARY_CELLS:
-                totals = [row[len(cell) :] for row in rows]
-                means = [self._mean(sums, size) for size, *sums in totals]
-                return np.array(means), np.array([size for size, *_ in totals], dtype=float)
-            resolution /= 2
-
-    def _settle(self, clusterings: list[Clustering], tolerance: float) -> dict[int, Clustering]:
-        """Iterate clusterings with different k side by side until all have settled."""
-        by_k = {clustering.k: clustering for clustering in clusterings}
-        for _ in range(MAX_ITERATIONS):
-            moving = [c for c in by_k.values() if not self._has_settled(c, tolerance)]
-            if not moving:
-                break
-            by_k |= {c.k: c for c in self.assign([self._next_centres(c) for c in moving])}
-        return by_k
-
-    def _has_settled(self, clustering: Clustering, tolerance: float) -> bool:
+    def _has_settled(self, clustering: Clustering) -> bool:
         if not clustering.sizes.all():
             return False
         moves = np.linalg.norm(clustering.means - clustering.centres, axis=1)
         radii = np.sqrt(clustering.costs / clustering.sizes)
-        return bool(np.all(moves <= tolerance * radii + self._unit))
+        return bool(np.all(moves <= TOLERANCE * radii + self._unit))
 
     def _next_centres(self, clustering: Clustering) -> np.ndarray:
         """The means, with an empty cluster moved to the point that is farthest from all others."""
@@ -194,44 +195,3 @@ class Points:
             farthest = nearest.orderBy(F.desc("_distance"), *self.features).select(*self.features)
             centres[filled.argmin()] = farthest.first()
         return centres
-
-
-def _starts(
-    cells: np.ndarray, weights: np.ndarray, k: int, restarts: int, seed: int
-) -> list[np.ndarray]:
-    """The different outcomes of `restarts` seedings of the weighted grid cells."""
-    random = np.random.default_rng([seed, k])
-    found = (_relax(cells, weights, _spread(cells, weights, k, random)) for _ in range(restarts))
-    in_fixed_order = [centres[np.lexsort(centres.T)] for centres in found]
-    return list(np.unique(in_fixed_order, axis=0))
-
-
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum(np.square(axis - at[:, None]) for axis, at in zip(cells.T, centres.T))
-
-
-def _spread(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++: of a few cells drawn by distance, add the one that lowers the cost most."""
-    centres = cells[random.choice(len(cells), 1, p=weights / weights.sum())]
-    nearest = _squared_distances(cells, centres)[0]
-    while len(centres) < k and nearest.any():
-        drawn = cells[random.choice(len(cells), 4, p=weights * nearest / (weights @ nearest))]
-        outcomes = np.minimum(_squared_distances(cells, drawn), nearest)
-        winner = (outcomes @ weights).argmin()
-        centres, nearest = np.vstack([centres, drawn[winner]]), outcomes[winner]
-    return np.resize(centres, (k, cells.shape[1]))
-
-
-def _relax(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move seeds to the weighted means of their cells, which saves passes over the real points."""
-    for _ in range(MAX_ITERATIONS):
-        owner = _squared_distances(cells, centres).argmin(axis=0)
-        mass = np.bincount(owner, weights, len(centres))[:, None]
-        sums = [np.bincount(owner, weights * axis, len(centres)) for axis in cells.T]
-        moved = np.divide(np.column_stack(sums), mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from orderlens.operators import kmeans
+from orderlens.operators.descent import NotConverged
 from orderlens.operators.kmeans import Points, assign_nearest
 from orderlens.session import small_table
 from tests import brute_force
@@ -22,9 +23,7 @@ def _blobs() -> np.ndarray:
     return np.vstack([*blobs, [[1e6, 0]]])
 
 
-@pytest.mark.parametrize("summary_cells", [8192, 12])
-def test_blobs_and_a_lone_outlier_are_found(spark, monkeypatch, summary_cells):
-    monkeypatch.setattr(kmeans, "MAX_SUMMARY_CELLS", summary_cells)
+def test_blobs_and_a_lone_outlier_are_found(spark):
     with Points.of(_table(spark, _blobs()), FEATURES) as points:
         best = points.best_clusterings([4], restarts=10, seed=1)[4]
     assert sorted(best.sizes) == [1, 150, 150, 150]
@@ -32,13 +31,39 @@ def test_blobs_and_a_lone_outlier_are_found(spark, monkeypatch, summary_cells):
     assert best.cost == pytest.approx(brute_force.clustering_cost(_blobs(), labels))
 
 
+def test_all_ten_starts_settle_on_all_points_and_the_cheapest_wins(spark):
+    cloud = np.random.default_rng(5).random((200, 2))
+    with Points.of(_table(spark, cloud), FEATURES) as points:
+        settled = points.settle(points.seeds(5, restarts=10, seed=1))
+        best = points.best_clusterings([5], restarts=10, seed=1)[5]
+    for run in settled:
+        labels = brute_force.nearest(cloud, run.centres)
+        assert np.array_equal(labels, brute_force.nearest(cloud, run.means))
+        assert run.cost == pytest.approx(brute_force.clustering_cost(cloud, labels))
+    costs = sorted(run.cost for run in settled)
+    assert len(costs) == 10 and best.cost == pytest.approx(costs[0]) and costs[0] < costs[-1]
+
+
+def test_seeds_are_drawn_by_count_and_then_by_squared_distance(spark):
+    with Points.of(_table(spark, [[0, 0]] * 8 + [[1, 0], [3, 0]]), FEATURES) as points:
+        first, second = points.seeds(2, restarts=1000, seed=1)[:, :, 0].T
+    assert np.mean(first == 0) == pytest.approx(0.8, abs=0.05) and (first != second).all()
+    assert np.mean(second[first == 0] == 3) == pytest.approx(0.9, abs=0.05)
+
+
+def test_a_clustering_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with Points.of(_table(spark, _blobs()), FEATURES) as points, pytest.raises(NotConverged):
+        points.settle([_blobs()[:3]])
+
+
 def test_there_are_never_more_clusters_than_distinct_points(spark):
     with Points.of(_table(spark, [[0, 0]] * 5 + [[0.1, 3]] * 2), FEATURES) as points:
         found = points.best_clusterings([4], restarts=3, seed=1)
     assert {k: sorted(best.sizes) for k, best in found.items()} == {2: [2, 5]}
 
 
-def test_points_in_one_grid_cell_are_still_told_apart(spark):
+def test_very_close_points_are_still_told_apart(spark):
     close = [[0.01 + step * 1e-7, 0.01] for step in (0, 0, 1, 5)]
     with Points.of(_table(spark, close), FEATURES) as points:
         assert sorted(points.best_clusterings([3], restarts=2, seed=1)[3].sizes) == [1, 1, 2]
