@@ -9,24 +9,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.analytics.selection import delivered_orders
-from orderlens.functions.numbers import as_double, safe_ratio
+from orderlens.analytics.selection import delivered_orders, open_orders
+from orderlens.functions.numbers import as_double, constant, safe_ratio
 from orderlens.functions.orders import is_late, purchase_month
 from orderlens.functions.times import calendar_part, elapsed
+from orderlens.operators.drift import feature_drift
 from orderlens.operators.joins import lookup
 from orderlens.operators.logistic import Coefficients, Design, fit_logistic, with_probability
 from orderlens.operators.ordering import with_position
 from orderlens.operators.preprocessing import (
     Levels,
-    Preparation,
     Scaling,
-    fit_preparations,
-    impute,
+    Scalings,
+    fit_levels,
+    fit_scalings,
     one_hot,
-    slot_column,
     standard_scale,
 )
 from orderlens.schema import (
@@ -39,7 +39,7 @@ from orderlens.schema import (
     conform_schema,
     with_defaults,
 )
-from orderlens.session import materialize, small_table
+from orderlens.session import discard, in_parallel, materialize, scratch_scope, small_table
 from orderlens.settings import DelaySettings
 
 REQUIRED_COLUMNS = ("order_id", "order_status", PURCHASED, ESTIMATED, DELIVERED)
@@ -57,7 +57,7 @@ CATEGORICAL = ("dominant_category", "customer_state")
 # The fact columns from which the label and the inputs are derived.
 SOURCE_COLUMNS = (*REQUIRED_COLUMNS, APPROVED, "items", "payment_value", *CATEGORICAL)
 
-DESIGN = Design("late", NUMERIC, tuple(map(slot_column, CATEGORICAL)))
+DESIGN = Design("late", NUMERIC, tuple(f"{name}_slot" for name in CATEGORICAL))
 
 
 def with_features(fact: DataFrame) -> DataFrame:
@@ -124,17 +124,19 @@ def quoted_risk(quotes: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(usable, outcomes, ["order_id"], "inner").drop("order_id")
 
 
-def _prepared(rows: DataFrame, preparations: Sequence[Preparation]) -> DataFrame:
-    return one_hot(standard_scale(impute(rows, preparations), preparations), preparations)
-
-
 def _fit(
     train: DataFrame, folds: int, max_iterations: int
-) -> tuple[list[Preparation], list[Coefficients | None]]:
-    preparations = fit_preparations(train, folds, NUMERIC, CATEGORICAL)
-    widths = [len(preparation.slots()) for preparation in preparations]
-    models = fit_logistic(_prepared(train, preparations), DESIGN, widths, max_iterations)
-    return preparations, models
+) -> tuple[Scalings, Levels, list[Coefficients | None]]:
+    """Prepare and fit each fold. A row trains its `first_fold` and all later ones."""
+    first_fold = F.col("first_fold")
+    scalings, levels = in_parallel(
+        train.sparkSession,
+        lambda: fit_scalings(train, NUMERIC, first_fold, folds),
+        lambda: fit_levels(train, CATEGORICAL, first_fold, folds),
+    )
+    by_fold = train.withColumn("fold", F.explode(F.sequence(first_fold, F.lit(folds - 1))))
+    prepared = one_hot(standard_scale(by_fold, scalings), levels)
+    return scalings, levels, fit_logistic(prepared, DESIGN, levels.widths, max_iterations)
 
 
 @dataclass(frozen=True)
@@ -151,17 +153,17 @@ class ExpandingFolds:
         """Split by row count. All columns break ties, so the split is the same in every run."""
         leading = [PURCHASED, "order_id"]
         order = leading + [name for name in features.columns if name not in leading]
-        rows, total = with_position(materialize(features), order)
+        rows, total = with_position(unsorted := materialize(features), order)
+        discard(unsorted)
         size = total // (count + 1)
         starts = tuple(total - (count - fold) * size for fold in range(count))
         fold = sum((F.col("position") >= start).cast("int") for start in starts) - 1
         return cls(rows.withColumn("fold", fold), starts)
 
     def training_rows(self) -> DataFrame:
-        """Each row once for every later fold, under that fold's number."""
-        last = len(self.starts) - 1
-        later_folds = F.sequence(F.col("fold") + 1, F.lit(last))
-        return self.rows.where(F.col("fold") < last).withColumn("fold", F.explode(later_folds))
+        """The rows that train any fold, with the `first_fold` that they train."""
+        earlier = self.rows.where(F.col("position") < self.starts[-1])
+        return earlier.withColumn("first_fold", F.col("fold") + 1).drop("fold")
 
     def validation_rows(self) -> DataFrame:
         """The rows of all folds, without the first block."""
@@ -169,18 +171,16 @@ class ExpandingFolds:
 
     def scaled_features(self) -> DataFrame:
         """Each fold's numeric features, imputed and standardised as its training rows teach."""
-        preparations = fit_preparations(self.training_rows(), len(self.starts), NUMERIC, ())
-        scaled = standard_scale(impute(self.validation_rows(), preparations), preparations)
-        return scaled.select("position", "fold", *NUMERIC)
+        scalings = fit_scalings(self.training_rows(), NUMERIC, F.col("first_fold"), len(self.starts))
+        return standard_scale(self.validation_rows(), scalings).select("position", "fold", *NUMERIC)
 
     def indicators(self) -> DataFrame:
         """Each fold's indicator vectors in sparse form: their `width` and `active_slots`."""
-        preparations = fit_preparations(self.training_rows(), len(self.starts), (), CATEGORICAL)
-        widths = F.lit([len(preparation.slots()) for preparation in preparations])
-        return one_hot(impute(self.validation_rows(), preparations), preparations).select(
+        levels = fit_levels(self.training_rows(), CATEGORICAL, F.col("first_fold"), len(self.starts))
+        return one_hot(self.validation_rows(), levels).select(
             "position",
             "fold",
-            F.get(widths, "fold").alias("width"),
+            F.get(F.lit(levels.widths), "fold").alias("width"),
             F.array_compact(F.array(*DESIGN.slots)).alias("active_slots"),
         )
 
@@ -189,8 +189,9 @@ class ExpandingFolds:
 
         It is 0 in the first block, which is never scored, and null where training lacked a class.
         """
-        preparations, models = _fit(self.training_rows(), len(self.starts), max_iterations)
-        scored = with_probability(_prepared(self.rows, preparations), DESIGN, models, "prob_late")
+        scalings, levels, models = _fit(self.training_rows(), len(self.starts), max_iterations)
+        prepared = one_hot(standard_scale(self.rows, scalings), levels)
+        scored = with_probability(prepared, DESIGN, models, "prob_late")
         probability = F.when(F.col("fold") >= 0, F.col("prob_late")).otherwise(0.0)
         return scored.select(
             "position", "order_id", "month", "late", "fold", probability.alias("prob_late")
@@ -203,69 +204,73 @@ def out_of_fold_scores(fact: DataFrame, settings: DelaySettings = DelaySettings(
     return folds.out_of_fold_scores(settings.max_iterations)
 
 
-@dataclass(frozen=True)
+def stored_sources(fact: DataFrame) -> DataFrame:
+    """The columns that the model is derived from, stored so that training and scoring share them."""
+    return materialize(fact.select(*(name for name in fact.columns if name in SOURCE_COLUMNS)))
+
+
+def input_drift(fact: DataFrame, settings: DelaySettings = DelaySettings()) -> DataFrame:
+    """How far each input moved from a fold's training rows to the fold, and to the open orders."""
+    fact, count = stored_sources(fact), settings.folds
+    delivered = ExpandingFolds.of(delay_features(fact), count).rows
+    underway = with_features(open_orders(fact)).withColumn("fold", F.lit(count))
+    columns = [F.col("fold").alias("block"), *NUMERIC, *CATEGORICAL]
+    names = [*map(str, range(count)), "open"]
+    scopes = {name: (range(-1, block), [block]) for block, name in enumerate(names)}
+    rows = delivered.select(columns).union(underway.select(columns))
+    return feature_drift(rows, NUMERIC, CATEGORICAL, scopes)
+
+
 class DelayModel:
-    """A preparation with its weights. There are no weights if training lacked a class."""
+    """A fitted model as a table with one row per term; empty if training lacked a class.
 
-    preparation: Preparation
-    coefficients: Coefficients | None
+    Only the few numeric terms and fill levels are read from it. Levels get their weights by a join.
+    """
 
     SCHEMA = """term string, feature string, level string, is_most_frequent boolean,
         fill_value double, center double, scale double, weight double"""
 
+    def __init__(self, terms: DataFrame) -> None:
+        self.terms = terms
+        leading = terms.where(F.isnull("level") | F.col("is_most_frequent"))
+        self._by_feature = {row.feature: row for row in leading.collect()}
+
     @classmethod
     def fit(cls, features: DataFrame, settings: DelaySettings = DelaySettings()) -> DelayModel:
         """Fit on all rows of `delay_features`."""
-        train = materialize(features.select("late", *NUMERIC, *CATEGORICAL))
-        preparations, models = _fit(train.withColumn("fold", F.lit(0)), 1, settings.max_iterations)
-        return cls(preparations[0], models[0])
+        spark, first_fold = features.sparkSession, F.lit(0).alias("first_fold")
+        with scratch_scope() as keep:
+            train = materialize(features.select("late", *NUMERIC, *CATEGORICAL, first_fold))
+            scalings, levels, (model,) = _fit(train, 1, settings.max_iterations)
+            if model is None:
+                return cls(small_table(spark, [], cls.SCHEMA))
+            dense = [("intercept", *[None] * 6, model.intercept)] + [
+                (name, name, None, None, *astuple(scalings[name][0]), weight)
+                for name, weight in zip(NUMERIC, model.numeric, strict=True)
+                if scalings[name][0]
+            ]
+            fills = constant(levels.fills, "map<string, array<string>>")
+            indicators = levels.table.select(
+                F.concat_ws("=", "feature", "level").alias("term"),
+                "feature",
+                "level",
+                (F.col("level") == fills[F.col("feature")][0]).alias("is_most_frequent"),
+                F.get(constant(model.slots, "array<double>"), "slot").alias("weight"),
+            )
+            terms = small_table(spark, dense, cls.SCHEMA).coalesce(1)
+            return cls(keep(terms.unionByName(indicators, allowMissingColumns=True)))
 
     def score(self, fact: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns `keep` of fact rows, in a batch or a stream, and their `prob_late`."""
-        rows = with_features(fact.withColumn("_kept", F.struct(*keep))).withColumn("fold", F.lit(0))
-        prepared = _prepared(rows, [self.preparation])
-        scored = with_probability(prepared, DESIGN, [self.coefficients], "prob_late")
-        return scored.select("_kept.*", "prob_late")
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model with one row per term, for reading and for saving; empty without weights."""
-        terms = []
-        if self.coefficients:
-            terms.append(("intercept", *[None] * 6, self.coefficients.intercept))
-            for name, weight in zip(NUMERIC, self.coefficients.numeric, strict=True):
-                if scaling := self.preparation.numeric[name]:
-                    terms.append((name, name, None, None, *astuple(scaling), weight))
-            slots = zip(self.preparation.slots(), self.coefficients.slots, strict=True)
-            for (name, level), weight in slots:
-                is_fill = level == self.preparation.categorical[name].fill
-                terms.append((f"{name}={level}", name, level, is_fill, None, None, None, weight))
-        return small_table(spark, terms, self.SCHEMA).coalesce(1)
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> DelayModel:
-        """The inverse of `to_table`."""
-        rows = table.collect()
-        preparation = Preparation(
-            {name: _saved_scaling(rows, name) for name in NUMERIC},
-            {name: _saved_levels(rows, name) for name in CATEGORICAL},
-        )
-        if not rows:
-            return cls(preparation, None)
-        weights = {(row.feature, row.level): row.weight for row in rows}
-        coefficients = Coefficients(
-            intercept=weights[None, None],
-            numeric=tuple(weights.get((name, None), 0.0) for name in NUMERIC),
-            slots=tuple(weights[slot] for slot in preparation.slots()),
-        )
-        return cls(preparation, coefficients)
+        """The columns `keep` of fact rows, and their `prob_late`; null if there are no terms."""
+        if not (terms := self._by_feature):
+            return fact.select(*keep, F.lit(None).cast("double").alias("prob_late"))
+        numeric = [terms[name] for name in NUMERIC if name in terms]
+        scalings = {t.feature: [Scaling(t.fill_value, t.center, t.scale)] for t in numeric}
+        fills = {name: [terms[name].level] for name in CATEGORICAL if name in terms}
+        levels = Levels(self.terms.withColumn("fold", F.lit(0)), fills)
+        design = Design("late", [*scalings, *(f"{name}_weight" for name in fills)])
+        model = Coefficients(terms[None].weight, (*(t.weight for t in numeric), *[1.0] * len(fills)))
 
-
-def _saved_scaling(terms: Sequence[Row], feature: str) -> Scaling | None:
-    own = (term for term in terms if term.feature == feature)
-    return next((Scaling(term.fill_value, term.center, term.scale) for term in own), None)
-
-
-def _saved_levels(terms: Sequence[Row], feature: str) -> Levels:
-    own = [term for term in terms if term.feature == feature]
-    fill = next((term.level for term in own if term.is_most_frequent), None)
-    return Levels(tuple(sorted(term.level for term in own)), fill)
+        rows = with_features(fact.withColumn("_kept", F.struct(*keep))).withColumn("fold", F.lit(0))
+        prepared = one_hot(standard_scale(rows, scalings), levels, "weight")
+        return with_probability(prepared, design, [model], "prob_late").select("_kept.*", "prob_late")

@@ -50,6 +50,17 @@ class DelayReport:
         """The never-late baseline and the confusion matrices at 0.5 and at the best threshold."""
         return evaluation.alert_policies(self.counts(), self.settings.threshold_steps)
 
+    def calibration(self) -> DataFrame:
+        """Mean probability against observed late rate, by band; `gap` is the overstated risk."""
+        names = {
+            "positives": "late_rows",
+            "mean_score": "mean_prob_late",
+            "positive_rate": "late_rate",
+            "total_positives": "total_late_rows",
+        }
+        bands = evaluation.calibration(self.counts(), self.settings.threshold_steps)
+        return bands.withColumnsRenamed(names)
+
     def pooled(self, curves: DataFrame, policies: DataFrame) -> DataFrame:
         """One row: size and late rate of all rows, and the figures of `curves` and `policies`."""
         ranking = evaluation.ranking_quality(curves).select(F.struct("roc_auc", "avg_precision"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.analytics.delay import SOURCE_COLUMNS, DelayModel, delay_features, out_of_fold_scores
+from orderlens.analytics.delay import DelayModel, delay_features, out_of_fold_scores, stored_sources
 from orderlens.analytics.delay_quality import DelayReport, with_fold_mean
 from orderlens.analytics.selection import open_orders
 from orderlens.operators.evaluation import CURVE_COLUMNS
 from orderlens.plans.inputs import fact_view
 from orderlens.schema import PURCHASED
-from orderlens.session import in_parallel, materialize
+from orderlens.session import in_parallel, scratch_scope
 from orderlens.settings import DelaySettings
 from orderlens.sources.outputs import OutputFolder
 
@@ -25,12 +25,12 @@ def has_model(out: OutputFolder) -> bool:
 
 def save_model(model: DelayModel, out: OutputFolder) -> DataFrame:
     """Save weights, fill values, scales and levels as JSON, and return the saved terms."""
-    return out.store(_MODEL, model.to_table(out.spark), "json")
+    return out.store(_MODEL, model.terms, "json")
 
 
 def load_model(out: OutputFolder) -> DelayModel:
     """The model that `save_model` left in the folder."""
-    return DelayModel.from_table(out.read(_MODEL, "json", DelayModel.SCHEMA))
+    return DelayModel(out.read(_MODEL, "json", DelayModel.SCHEMA))
 
 
 def _publish_folds(report: DelayReport, out: OutputFolder) -> None:
@@ -47,6 +47,7 @@ def _publish_pooled(report: DelayReport, out: OutputFolder) -> DataFrame:
     return out.read("metrics", "csv", metrics.schema)
 
 
+@scratch_scope()
 def run(fact: DataFrame, out: OutputFolder, settings: DelaySettings = DelaySettings()) -> DataFrame:
     """Write out-of-fold predictions, metrics, curves and confusion matrices; return `metrics`."""
     report = DelayReport.of(out_of_fold_scores(fact, settings), settings)
@@ -70,6 +71,7 @@ def delay_model_job(
     return run(fact_view(spark, data_dir), OutputFolder.at(spark, output_dir), settings)
 
 
+@scratch_scope()
 def delay_model_weights(
     spark: SparkSession,
     data_dir: str,
@@ -82,6 +84,7 @@ def delay_model_weights(
     return terms.select("term", "fill_value", "center", "scale", "weight")
 
 
+@scratch_scope()
 def open_order_risk(
     spark: SparkSession,
     data_dir: str,
@@ -90,8 +93,7 @@ def open_order_risk(
 ) -> DataFrame:
     """Score open orders with a freshly saved model, so logistics can act before they are late."""
     out = OutputFolder.at(spark, output_dir)
-    fact = fact_view(spark, data_dir)
-    fact = materialize(fact.select(*(name for name in fact.columns if name in SOURCE_COLUMNS)))
+    fact = stored_sources(fact_view(spark, data_dir))
     save_model(DelayModel.fit(delay_features(fact), settings), out)
     scores = load_model(out).score(open_orders(fact), ["order_id", PURCHASED, "customer_state"])
     return out.store("open_order_risk", scores)

@@ -24,7 +24,8 @@ def minimize(
     """L-BFGS steps until the gradient has shrunk to `tolerance` times its first length."""
     point, (loss, gradient) = start, objective(start)
     goal, history = tolerance * np.linalg.norm(gradient), deque(maxlen=MEMORY)
-    step = -gradient / max(np.linalg.norm(gradient), 1)
+    scale = 1 / max(np.linalg.norm(gradient), 1)
+    step = -scale * gradient
     for _ in range(max_passes):
         if np.linalg.norm(gradient) <= goal:
             return point
@@ -34,20 +35,23 @@ def minimize(
             continue
         if step @ (change := new_gradient - gradient) > 0:
             history.append((step, change))
+            scale = (step @ change) / (change @ change)
         point, loss, gradient = point + step, new_loss, new_gradient
-        step = _quasi_newton_step(gradient, history)
+        step = quasi_newton_step(gradient, history, lambda vector: scale * vector)
     raise NotConverged(f"The gradient is still {np.linalg.norm(gradient):.3g}, above {goal:.3g}.")
 
 
-def _quasi_newton_step(
-    gradient: np.ndarray, history: Iterable[tuple[np.ndarray, np.ndarray]]
+def quasi_newton_step(
+    gradient: np.ndarray,
+    history: Iterable[tuple[np.ndarray, np.ndarray]],
+    solve: Callable[[np.ndarray], np.ndarray],
 ) -> np.ndarray:
+    """The step under a rough inverse Hessian `solve`, corrected by past moves and their effects."""
     step, newest_first, shares = -gradient, list(history)[::-1], []
     for moved, change in newest_first:
         shares.append(moved @ step / (moved @ change))
         step = step - shares[-1] * change
-    for moved, change in newest_first[:1]:
-        step = step * (moved @ change) / (change @ change)
+    step = solve(step)
     for (moved, change), share in zip(newest_first[::-1], shares[::-1]):
         step = step + (share - change @ step / (moved @ change)) * moved
     return step

@@ -76,6 +76,13 @@ def confusion_matrix(counts: DataFrame, threshold: float, by: Sequence[str] = ()
     return classification_metrics(outcomes)
 
 
+def _band(steps: int) -> Column:
+    """The last step whose threshold `step / steps` a score reaches, whatever the rounding."""
+    score = clip(F.col("score"), 0.0, 1.0)
+    nearest_step = F.floor(score * steps + 0.5)
+    return nearest_step - (score < nearest_step / steps).cast("int")
+
+
 def threshold_sweep(counts: DataFrame, steps: int = 20, by: Sequence[str] = ()) -> DataFrame:
     """Outcomes and metrics at each threshold `step / steps` strictly between 0 and 1.
 
@@ -84,11 +91,8 @@ def threshold_sweep(counts: DataFrame, steps: int = 20, by: Sequence[str] = ())
     """
     if not by:
         counts = including_groups(counts, counts.sparkSession.range(1, numPartitions=1).select())
-    score = clip(F.col("score"), 0.0, 1.0)
-    nearest_step = F.floor(score * steps + 0.5)
-    band = nearest_step - (score < nearest_step / steps).cast("int")
     outcomes = (
-        _summed(counts, *by, band.alias("band"))
+        _summed(counts, *by, _band(steps).alias("band"))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps - 1))))
         .groupBy(*by, "step")
         .agg((F.col("step") / steps).alias("threshold"), *_outcomes(F.col("band") >= F.col("step")))
@@ -119,6 +123,29 @@ def alert_policies(counts: DataFrame, steps: int = 20, by: Sequence[str] = ()) -
     return classification_metrics(sweep.select(*by, F.inline(F.array_compact(policies))))
 
 
+def calibration(counts: DataFrame, bands: int = 20) -> DataFrame:
+    """For each of `bands` equal bands of probability: its rows, mean score and observed rate.
+
+    The last band includes 1. The unpartitioned window sees only one row per band.
+    """
+    every_band = counts.sparkSession.range(bands, numPartitions=1).toDF("band")
+    banded = counts.withColumn("band", F.least(_band(bands), F.lit(bands - 1)))
+    band, rows, everything = F.col("band"), F.col("positives") + F.col("negatives"), Window.partitionBy()
+    mean_score = safe_ratio(F.sum(F.col("score") * rows), F.sum(rows))
+    observed = safe_ratio(F.sum("positives"), F.sum(rows))
+    return including_groups(banded, every_band).withColumn("band", band.cast("int")).groupBy(band).agg(
+        (band / bands).alias("band_start"),
+        ((band + 1) / bands).alias("band_end"),
+        F.sum(rows).alias("scored_rows"),
+        F.sum("positives").alias("positives"),
+        mean_score.alias("mean_score"),
+        observed.alias("positive_rate"),
+        (mean_score - observed).alias("gap"),
+        F.sum(F.sum(rows)).over(everything).alias("total_rows"),
+        F.sum(F.sum("positives")).over(everything).alias("total_positives"),
+    )
+
+
 def curve_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ROC and precision-recall curves, with one point for each distinct score.
 

@@ -1,36 +1,31 @@
-"""Class-balanced logistic regression with an L2 penalty, for several folds at once.
+"""Logistic regression with an L2 penalty, for several folds at once and any number of levels.
 
-Each model minimises half the squared weights (the intercept is free) plus its rows' log losses,
-each weighted by rows / (2 * rows of its class).
+Each model minimises half the squared weights (the intercept is free) plus its rows' log losses.
 
-Passes over the data are what a fit costs. Newton's method needs about six where L-BFGS needs
-hundreds, and with one-hot features a whole pass is one grouped aggregate: the sums for each
-combination of levels hold every entry of the gradient and the Hessian. Designs with too many
-levels for a dense Hessian go to MLlib's L-BFGS, which minimises the same objective.
+Passes over the data are what a fit costs, so a pass returns curvature as well as the gradient: one
+grouped aggregate gives a few sums for each indicator slot. They hold all of the Hessian but the
+part between different text features, and precondition quasi-Newton steps that learn that part. No
+matrix over the slots is ever formed, so the work outside Spark is proportional to the weights.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import constant, fill_null
+from orderlens.operators.descent import MEMORY, NotConverged, quasi_newton_step
 from orderlens.session import cached
 
-log = logging.getLogger(__name__)
-
-MAX_NEWTON_WIDTH = 2000
-MAX_NEWTON_CELLS = 200_000
-# Newton's error squares with each step, so a step this small leaves one of about 1e-8.
-_STEP_TOLERANCE = 1e-4
+# The step that ends a fit is still taken, which leaves an error several times smaller.
+_STEP_TOLERANCE = 1e-6
+# Over a longer step the curvature changes too much for later steps to learn from it.
+_REMEMBERED_STEP = 0.1
 
 
 @dataclass(frozen=True)
@@ -39,7 +34,7 @@ class Design:
 
     label: str
     numeric: Sequence[str]
-    slots: Sequence[str]
+    slots: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -48,7 +43,7 @@ class Coefficients:
 
     intercept: float
     numeric: tuple[float, ...]
-    slots: tuple[float, ...]
+    slots: tuple[float, ...] = ()
 
     @classmethod
     def from_vector(cls, vector: np.ndarray, design: Design) -> Coefficients:
@@ -82,35 +77,33 @@ def with_probability(
 
 
 def fit_logistic(
-    train: DataFrame, design: Design, widths: Sequence[int], max_iterations: int
+    train: DataFrame,
+    design: Design,
+    widths: Sequence[int],
+    max_iterations: int,
+    balanced: bool = True,
 ) -> list[Coefficients | None]:
-    """Fit a model with `widths[fold]` slots for each fold; None where a class is absent."""
+    """Fit a model with `widths[fold]` slots for each fold; None where a class is absent.
+
+    If `balanced`, a row's loss is weighted by rows / (2 * rows of its class). Raises
+    `NotConverged` if a fit needs more than `max_iterations` passes.
+    """
     with cached(train.select("fold", design.label, *design.numeric, *design.slots)) as rows:
-        balances, cells = _census(rows, design)
-        by_fold = [balances.get(fold) for fold in range(len(widths))]
+        class_weights = _class_weights(rows, design.label, balanced)
+        by_fold = [class_weights.get(fold) for fold in range(len(widths))]
         weight = F.get(F.get(constant(by_fold, "array<array<double>>"), "fold"), design.label)
         weighted = rows.withColumn("_weight", weight).dropna(subset="_weight")
-        is_narrow = max(widths) <= MAX_NEWTON_WIDTH and cells <= MAX_NEWTON_CELLS
-        solve = _fit_newton if is_narrow else _fit_lbfgs
-        vectors = solve(weighted, design, {fold: widths[fold] for fold in balances}, max_iterations)
-    return _models(vectors, design, len(widths))
-
-
-def _census(rows: DataFrame, design: Design) -> tuple[dict[int, tuple[float, float]], int]:
-    """The two class weights of each fold that has both, and the number of level combinations."""
-    folds = (
-        rows.groupBy("fold", *design.slots)
-        .agg(F.count("*").alias("rows"), F.sum(design.label).alias("positives"))
-        .groupBy("fold")
-        .agg(F.sum("rows"), F.sum("positives"), F.count("*").alias("cells"))
-        .collect()
-    )
-    balances = {
-        fold: (total / (2 * (total - positives)), total / (2 * positives))
-        for fold, total, positives, _ in folds
+        fitted = {fold: widths[fold] for fold in class_weights}
+        return _models(_descend(weighted, design, fitted, max_iterations), design, len(widths))
+
+
+def _class_weights(rows: DataFrame, label: str, balanced: bool) -> dict[int, list[float]]:
+    """The weights of label 0 and 1 in each fold that has both."""
+    return {
+        fold: [total / (2 * size) if balanced else 1.0 for size in (total - positives, positives)]
+        for fold, total, positives in rows.groupBy("fold").agg(F.count("*"), F.sum(label)).collect()
         if 0 < positives < total
     }
-    return balances, sum(fold.cells for fold in folds)
 
 
 def _models(
@@ -122,52 +115,77 @@ def _models(
     ]
 
 
-class _NewtonSearch:
+@dataclass(frozen=True)
+class _SlotSums:
+    """One fold's sums of loss, slopes and curvatures, by text feature and slot (-1 for none).
+
+    Every feature's sums cover all rows, so those of feature 0 add up to the totals.
+    """
+
+    dense: int
+    features: np.ndarray
+    slots: np.ndarray
+    sums: np.ndarray
+
+    @property
+    def totals(self) -> np.ndarray:
+        return self.sums[self.features == 0].sum(axis=0)
+
+    def objective(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        """The penalised loss and its gradient."""
+        gradient, has_slot = np.r_[0, point[1:]], self.slots >= 0
+        gradient[: self.dense] += self.totals[1 : 1 + self.dense]
+        gradient[self.dense + self.slots[has_slot]] += self.sums[has_slot, 1]
+        return self.totals[0] + point[1:] @ point[1:] / 2, gradient
+
+    def solve(self, vector: np.ndarray) -> np.ndarray:
+        """Divide by the Hessian of text features that are independent given the numeric ones.
+
+        With the dense part eliminated, each feature is left with a diagonal less a matrix of low
+        rank, which the Woodbury identity inverts.
+        """
+        dense, curvature = self.dense, np.empty((self.dense, self.dense))
+        upper, lower = np.triu_indices(dense)
+        curvature[upper, lower] = curvature[lower, upper] = self.totals[1 + dense :]
+        curvature += np.diag(np.arange(dense) > 0)
+        result, alone = vector.copy(), np.linalg.solve(curvature, vector[:dense])
+        for feature in np.unique(self.features[self.slots >= 0]):
+            own = (self.features == feature) & (self.slots >= 0)
+            places, cross = dense + self.slots[own], self.sums[own, 1 + dense : 1 + 2 * dense]
+            rest, scaled = vector[places] - cross @ alone, cross / (cross[:, :1] + 1)
+            correction = np.linalg.solve(curvature - cross.T @ scaled, scaled.T @ rest)
+            result[places] = rest / (cross[:, 0] + 1) + scaled @ correction
+            result[:dense] -= cross.T @ result[places]
+        result[:dense] = np.linalg.solve(curvature, result[:dense])
+        return result
+
+
+class _Search:
     """The iterates of one fold. A step that raises the objective is halved and tried again."""
 
-    def __init__(self, dense: int, width: int) -> None:
-        self.dense = dense
-        self.point = np.zeros(dense + width)
-        self.accepted, self.objective = self.point, np.inf
-        self.converged = False
+    def __init__(self, size: int) -> None:
+        self.point = self.accepted = self.gradient = np.zeros(size)
+        self.objective, self.history, self.converged = np.inf, deque(maxlen=MEMORY), False
 
-    def advance(self, slots: np.ndarray, sums: np.ndarray) -> None:
-        """Step on from the sums (loss, gradient, Hessian) of each combination of `slots`."""
-        penalised = np.arange(len(self.point)) > 0
-        objective = sums[:, 0].sum() + np.square(self.point[penalised]).sum() / 2
+    def advance(self, sums: _SlotSums) -> None:
+        """Step on from the sums at the current point."""
+        objective, gradient = sums.objective(self.point)
         if objective > self.objective * (1 + 1e-10):
             self.point = (self.point + self.accepted) / 2
             return
-        gradient, hessian = self._derivatives(slots, sums)
-        step = np.linalg.solve(hessian + np.diag(penalised), gradient + self.point * penalised)
-        self.accepted, self.objective = self.point, objective
-        self.point = self.point - step
-        self.converged = np.abs(step).max() < _STEP_TOLERANCE
-
-    def _derivatives(self, slots: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add up the cells. In its cells an indicator is 1, so it shares the intercept's sums."""
-        dense, size, cells = self.dense, len(self.point), len(sums)
-        slopes, curves = sums[:, 1 : 1 + dense], np.empty((cells, dense, dense))
-        upper, lower = np.triu_indices(dense)
-        curves[:, upper, lower] = curves[:, lower, upper] = sums[:, 1 + dense :]
+        moved, change = self.point - self.accepted, gradient - self.gradient
+        if np.abs(moved).max() < _REMEMBERED_STEP and moved @ change > 0:
+            self.history.append((moved, change))
+        step = quasi_newton_step(gradient, self.history, sums.solve)
+        self.accepted, self.objective, self.gradient = self.point, objective, gradient
+        self.point, self.converged = self.point + step, np.abs(step).max() < _STEP_TOLERANCE
 
-        # For each term of a cell: whose sums it takes, and its place among all parameters.
-        # A null slot goes to a spare last place, which is cut off at the end.
-        source = np.r_[np.arange(dense), np.zeros(slots.shape[1], dtype=int)]
-        slot_places = np.where(slots < 0, size, dense + slots)
-        places = np.hstack([np.tile(np.arange(dense), (cells, 1)), slot_places])
-        gradient, hessian = np.zeros(size + 1), np.zeros((size + 1, size + 1))
-        np.add.at(gradient, places, slopes[:, source])
-        np.add.at(hessian, (places[:, :, None], places[:, None]), curves[:, source][:, :, source])
-        return gradient[:size], hessian[:size, :size]
 
+def _pass_over(rows: DataFrame, design: Design) -> Callable[[Mapping], dict[int, _SlotSums]]:
+    """A function from each fold's point to its sums there, which reads `rows` once.
 
-def _fit_newton(
-    rows: DataFrame, design: Design, widths: Mapping[int, int], max_iterations: int
-) -> dict[int, np.ndarray]:
-    """`_slope` and `_curve` are the first two derivatives of a row's loss by its margin.
-
-    Both are written in terms of `_tail`, exp(-|margin|), which cannot overflow.
+    `_slope` and `_curve` are the first two derivatives of a row's loss by its margin. Both are
+    written in terms of `_tail`, exp(-|margin|), which cannot overflow.
     """
     label = f"`{design.label}`"
     features = ["1D", *(f"coalesce(`{name}`, 0D)" for name in design.numeric)]
@@ -176,63 +194,34 @@ def _fit_newton(
         *(f"_slope * {x}" for x in features),
         *(f"_curve * {x} * {y}" for i, x in enumerate(features) for y in features[i:]),
     ]
-    sums = [F.expr(f"sum({term}) AS sum_{index}") for index, term in enumerate(terms)]
-    cell = ["fold", *(fill_null(name, -1).alias(name) for name in design.slots)]
+    totals = [F.expr(f"sum({term}) AS sum_{index}") for index, term in enumerate(terms)]
+    slots = F.array(*([fill_null(name, -1) for name in design.slots] or [F.lit(-1)]))
     tail = F.expr("exp(-abs(_margin))")
-    derivatives = {
-        "_slope": F.expr(f"_weight * (if(_margin >= 0, 1D, _tail) / (1 + _tail) - {label})"),
-        "_curve": F.expr("_weight * _tail / ((1 + _tail) * (1 + _tail))"),
-    }
+    derived = [
+        F.expr(f"_weight * (if(_margin >= 0, 1D, _tail) / (1 + _tail) - {label}) AS _slope"),
+        F.expr("_weight * _tail / ((1 + _tail) * (1 + _tail)) AS _curve"),
+        F.posexplode(slots).alias("_feature", "_slot"),
+    ]
 
-    searches = {fold: _NewtonSearch(len(features), width) for fold, width in widths.items()}
-    for _ in range(max_iterations):
-        points = {fold: search.point for fold, search in searches.items() if not search.converged}
-        if not points:
-            break
+    def sums_at(points: Mapping[int, np.ndarray]) -> dict[int, _SlotSums]:
         scored = _with_margin(rows, design, _models(points, design, max(points) + 1))
-        slopes = scored.withColumn("_tail", tail).withColumns(derivatives)
-        table = slopes.groupBy(*cell).agg(*sums).toArrow()
-        columns = [column.to_numpy() for column in table.columns]
-        keys, totals = np.column_stack(columns[: len(cell)]), np.column_stack(columns[len(cell) :])
-        for fold in points:
-            own = keys[:, 0] == fold
-            searches[fold].advance(keys[own, 1:], totals[own])
-    if not all(search.converged for search in searches.values()):
-        log.warning("Logistic regression did not converge in %d iterations", max_iterations)
-    return {fold: search.point for fold, search in searches.items()}
+        entries = scored.withColumn("_tail", tail).select("*", *derived)
+        table = entries.groupBy("fold", "_feature", "_slot").agg(*totals).toArrow()
+        folds, feature, slot, *columns = (column.to_numpy() for column in table.columns)
+        parts = feature, slot, np.column_stack(columns)
+        return {n: _SlotSums(len(features), *(part[folds == n] for part in parts)) for n in points}
+
+    return sums_at
 
 
-def _fit_lbfgs(
+def _descend(
     rows: DataFrame, design: Design, widths: Mapping[int, int], max_iterations: int
 ) -> dict[int, np.ndarray]:
-    return {
-        fold: _fit_with_mllib(rows.where(F.col("fold") == fold), design, width, max_iterations)
-        for fold, width in widths.items()
-    }
-
-
-def _fit_with_mllib(rows: DataFrame, design: Design, width: int, max_iterations: int) -> np.ndarray:
-    # A null slot becomes one extra, last level, which the encoder drops.
-    levels = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
-    indexed = rows.select(
-        design.label,
-        "_weight",
-        *(fill_null(name, 0.0).alias(name) for name in design.numeric),
-        *(fill_null(name, width).alias(name, metadata=levels) for name in design.slots),
-    )
-    vectors = [f"{name}_vector" for name in design.slots]
-    stages = [
-        OneHotEncoder(inputCols=list(design.slots), outputCols=vectors, dropLast=True),
-        VectorAssembler(inputCols=[*design.numeric, *vectors], outputCol="features"),
-        LogisticRegression(
-            labelCol=design.label,
-            weightCol="_weight",
-            regParam=1 / rows.count(),
-            standardization=False,
-            maxIter=max_iterations,
-            tol=1e-10,
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(indexed).stages[-1]
-    numeric, indicators = np.split(model.coefficients.toArray(), [len(design.numeric)])
-    return np.r_[model.intercept, numeric, indicators.reshape(-1, width).sum(axis=0)]
+    searches = {fold: _Search(1 + len(design.numeric) + width) for fold, width in widths.items()}
+    sums_at, passes = _pass_over(rows, design), 0
+    while points := {n: search.point for n, search in searches.items() if not search.converged}:
+        if (passes := passes + 1) > max_iterations:
+            raise NotConverged(f"Logistic regression needs more than {max_iterations} passes.")
+        for fold, sums in sums_at(points).items():
+            searches[fold].advance(sums)
+    return {fold: search.point for fold, search in searches.items()}

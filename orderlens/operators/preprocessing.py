@@ -8,7 +8,6 @@ that says which preparation they belong to, so that all folds share the same sca
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import constant
-from orderlens.operators.quantiles import column_quantiles, exact_quantiles
-from orderlens.session import in_parallel, small_table
-
-# A model has a weight for each level and is sent to every executor, so its size is checked.
-MAX_LEVELS = 1_000_000
+from orderlens.operators.joins import Probe, lookup
+from orderlens.operators.ordering import with_position
+from orderlens.operators.quantiles import column_quantiles, nested_quantiles
+from orderlens.session import in_parallel
 
 
 @dataclass(frozen=True)
@@ -34,135 +32,96 @@ class Scaling:
 
 @dataclass(frozen=True)
 class Levels:
-    """The values of a text feature in code point order, and the one that replaces a null."""
+    """The values that the text features have in each fold's training rows."""
 
-    values: tuple[str, ...]
-    fill: str | None
+    table: DataFrame
+    """`fold`, `feature`, `level` and its `slot`, counted by feature and then by code point."""
+    fills: Mapping[str, Sequence[str | None]]
+    """For each feature and fold, the most frequent level, which replaces a null."""
+    widths: Sequence[int] = ()
+    """The number of slots of each fold."""
 
 
-@dataclass(frozen=True)
-class Preparation:
-    """What one set of training rows taught. A numeric feature without values has no scaling."""
-
-    numeric: Mapping[str, Scaling | None]
-    categorical: Mapping[str, Levels]
-
-    def slots(self) -> list[tuple[str, str]]:
-        """The feature and level behind each position of the indicator vector."""
-        features = self.categorical.items()
-        return [(name, value) for name, levels in features for value in levels.values]
-
-
-def fit_preparations(
-    train: DataFrame, folds: int, numeric: Sequence[str], categorical: Sequence[str]
-) -> list[Preparation]:
-    """Learn medians, means, deviations and levels for each `fold` from 0 to `folds - 1`."""
-    scalings, level_counts = in_parallel(
-        train.sparkSession,
-        lambda: _scalings(train, numeric) if numeric else {},
-        lambda: _level_counts(train, categorical) if categorical else {},
-    )
-    return [
-        Preparation(
-            {name: scalings.get((fold, name)) for name in numeric},
-            {name: _levels(level_counts[fold, name]) for name in categorical},
-        )
-        for fold in range(folds)
-    ]
+# For each numeric feature and fold; None where it has no training values.
+Scalings = Mapping[str, Sequence[Scaling | None]]
 
 
-def _scalings(train: DataFrame, numeric: Sequence[str]) -> dict[tuple[int, str], Scaling]:
-    values = train.unpivot("fold", list(numeric), "feature", "value")
-    moments = values.groupBy("fold", "feature").agg(
-        F.count("*").alias("rows"),
-        F.count("value").alias("known"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-        (F.min("value") == F.max("value")).alias("is_constant"),
-    )
-    medians, moment_rows = in_parallel(
-        train.sparkSession,
-        lambda: exact_quantiles(values, "value", [0.5], ["fold", "feature"]).collect(),
-        moments.collect,
-    )
-    by_feature = {(row.fold, row.feature): row for row in moment_rows}
-    return {
-        (fold, feature): _scaling_after_fill(by_feature[fold, feature], median)
-        for fold, feature, (median,) in medians
-    }
-
+def fit_scalings(rows: DataFrame, numeric: Sequence[str], first_fold: Column, folds: int) -> Scalings:
+    """Learn medians, means and deviations. A row trains its `first_fold` and all later ones.
 
-def _scaling_after_fill(moments: Row, median: float) -> Scaling:
-    """Mean and deviation of the filled column, worked out from those of its known values."""
-    if moments.is_constant:
-        return Scaling(median, median, 1.0)
-    known_share, gap = moments.known / moments.rows, moments.mean - median
-    variance = known_share * (moments.variance + (1 - known_share) * gap**2)
-    return Scaling(median, median + known_share * gap, math.sqrt(variance))
-
-
-def _level_counts(
-    train: DataFrame, categorical: Sequence[str]
-) -> dict[tuple[int, str], dict[str, int]]:
-    values = train.unpivot("fold", list(categorical), "feature", "level").dropna()
-    rows = values.groupBy("fold", "feature", "level").count().take(MAX_LEVELS + 1)
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{list(categorical)} have over {MAX_LEVELS} levels; recode them first.")
-    counts = defaultdict(dict)
-    for fold, feature, level, count in rows:
-        counts[fold, feature][level] = count
-    return counts
-
-
-def _levels(counts: Mapping[str, int]) -> Levels:
-    values = tuple(sorted(counts))
-    return Levels(values, max(values, key=counts.get, default=None))
-
-
-def _own_scaling(preparations: Sequence[Preparation], name: str) -> Column:
-    scalings = [preparation.numeric[name] for preparation in preparations]
-    table = constant(
-        [scaling and vars(scaling) for scaling in scalings],
-        "array<struct<fill: double, center: double, scale: double>>",
+    Rows are summarised once, by their first fold, and those summaries are added up.
+    """
+    figures = [
+        F.expr(f"""struct(count(*) AS rows, count({name}) AS known, avg({name}) AS mean,
+            var_pop({name}) AS variance, min({name}) AS low, max({name}) AS high)""").alias(name)
+        for name in numeric
+    ]
+    medians, blocks = in_parallel(
+        rows.sparkSession,
+        lambda: nested_quantiles(rows, numeric, [0.5], first_fold, folds),
+        rows.groupBy(first_fold).agg(*figures).collect,
     )
-    return F.get(table, "fold")
 
+    def scaling(name: str, fold: int) -> Scaling | None:
+        (median,), moments = medians[fold][name], [row[name] for row in blocks if row[0] <= fold]
+        return None if median is None else _scaling_after_fill(moments, median)
 
-def impute(df: DataFrame, preparations: Sequence[Preparation]) -> DataFrame:
-    """Replace nulls by the training median, or by the most frequent training level."""
-    fills = {name: _own_scaling(preparations, name)["fill"] for name in preparations[0].numeric}
-    for name in preparations[0].categorical:
-        modes = [preparation.categorical[name].fill for preparation in preparations]
-        fills[name] = F.get(constant(modes, "array<string>"), "fold")
-    return df.withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
+    return {name: [scaling(name, fold) for fold in range(folds)] for name in numeric}
 
 
-def standard_scale(df: DataFrame, preparations: Sequence[Preparation]) -> DataFrame:
-    """Standardise the numeric features. One without training values becomes null."""
+def _scaling_after_fill(blocks: Sequence[Row], median: float) -> Scaling:
+    """Mean and deviation of the filled column. Around the median, filled values add nothing."""
+    rows, known = sum(block.rows for block in blocks), [block for block in blocks if block.known]
+    if all(block.low == block.high == median for block in known):
+        return Scaling(median, median, 1.0)
+    gap = sum(block.known * (block.mean - median) for block in known) / rows
+    square = sum(block.known * (block.variance + (block.mean - median) ** 2) for block in known)
+    return Scaling(median, median + gap, math.sqrt(square / rows - gap**2))
+
+
+def fit_levels(rows: DataFrame, features: Sequence[str], first_fold: Column, folds: int) -> Levels:
+    """Learn the levels of text features. A row trains its `first_fold` and all later ones."""
+    counts = (
+        rows.select(first_fold.alias("first_fold"), *features)
+        .unpivot("first_fold", list(features), "feature", "level")
+        .where(F.col("level").isNotNull() & (F.col("first_fold") < folds))
+        .groupBy("first_fold", "feature", "level")
+        .count()
+        .withColumn("fold", F.explode(F.sequence("first_fold", F.lit(folds - 1))))
+        .groupBy("fold", "feature", "level")
+        .agg(F.sum("count").alias("count"))
+    )
+    order = ["fold", F.array_position(F.lit(list(features)), F.col("feature")), "level"]
+    table = with_position(counts, order).rows
+    commonest = F.min(F.struct(-F.col("count"), "level"))["level"]
+    fills, widths = {name: [None] * folds for name in features}, [0] * folds
+    for fold, name, fill, size in table.groupBy("fold", "feature").agg(commonest, F.count("*")).collect():
+        fills[name][fold] = fill
+        widths[fold] += size
+    firsts = constant([sum(widths[:fold]) for fold in range(folds)], "array<bigint>")
+    slot = (F.col("position") - F.get(firsts, "fold")).cast("int").alias("slot")
+    return Levels(table.select("fold", "feature", "level", slot), fills, widths)
+
+
+def standard_scale(df: DataFrame, scalings: Scalings) -> DataFrame:
+    """Fill numeric nulls with the median and standardise. A feature without a scaling turns null."""
     scaled = {}
-    for name in preparations[0].numeric:
-        scaling = _own_scaling(preparations, name)
-        scaled[name] = (F.col(name) - scaling["center"]) / scaling["scale"]
+    for name, by_fold in scalings.items():
+        table = [scaling and vars(scaling) for scaling in by_fold]
+        fields = "fill: double, center: double, scale: double"
+        own = F.get(constant(table, f"array<struct<{fields}>>"), "fold")
+        scaled[name] = (F.coalesce(name, own["fill"]) - own["center"]) / own["scale"]
     return df.withColumns(scaled)
 
 
-def slot_column(feature: str) -> str:
-    """The name under which `one_hot` returns a feature's position in the indicator vector."""
-    return f"{feature}_slot"
-
-
-def one_hot(df: DataFrame, preparations: Sequence[Preparation]) -> DataFrame:
-    """Add each text feature's slot in the indicator vector; null for a level unseen in training."""
-    for name in preparations[0].categorical:
-        slots = [
-            (fold, level, slot)
-            for fold, preparation in enumerate(preparations)
-            for slot, (feature, level) in enumerate(preparation.slots())
-            if feature == name
-        ]
-        schema = f"fold int, {name} string, {slot_column(name)} int"
-        levels = small_table(df.sparkSession, slots, schema)
-        df = df.join(F.broadcast(levels), ["fold", name], "left")
+def one_hot(df: DataFrame, levels: Levels, value: str = "slot") -> DataFrame:
+    """Fill null texts, and add `<feature>_<value>` from the level table; null for an unseen level."""
+    fills = {name: F.get(constant(fill, "array<string>"), "fold") for name, fill in levels.fills.items()}
+    df = df.withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
+    probe = Probe(df, *(["fold", name] for name in fills))
+    for name in fills:
+        own = levels.table.where(F.col("feature") == name).select("fold", "level", value)
+        df = lookup(df, own.toDF("fold", name, f"{name}_{value}"), ["fold", name], probe=probe)
     return df
 
 

@@ -72,6 +72,20 @@ def delay_model_confusion(
     return DelayReport(delay_oof_scores(spark, data_dir, settings), settings).policies()
 
 
+def delay_calibration(
+    spark: SparkSession, data_dir: str, settings: DelaySettings = _DEFAULTS
+) -> DataFrame:
+    """Out-of-fold probabilities against observed late rates, which balanced weights inflate."""
+    return DelayReport(delay_oof_scores(spark, data_dir, settings), settings).calibration()
+
+
+def delay_feature_drift(
+    spark: SparkSession, data_dir: str, settings: DelaySettings = _DEFAULTS
+) -> DataFrame:
+    """How far each model input differs between training orders and the orders that are scored."""
+    return delay.input_drift(fact_view(spark, data_dir), settings)
+
+
 def late_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rates by category, state, weekday, hour and promised days."""
     return delay.late_rate_by_level(delay_features(spark, data_dir))

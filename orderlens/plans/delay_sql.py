@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from orderlens.analytics.delay import NUMERIC
-from orderlens.plans.inputs_sql import DELIVERED, FACT, LATE, MONTH, days, ratio
+from orderlens.analytics.delay import CATEGORICAL, NUMERIC
+from orderlens.plans.inputs_sql import CANCELED, DELIVERED, FACT, LATE, MONTH, STATUS, days, ratio
 
-_FEATURES = f"""{FACT},
-features AS (
-    SELECT order_id, order_purchase_timestamp, {MONTH} AS month, {LATE}::INT AS late,
+_INPUTS = f"""
         {days("order_purchase_timestamp", "order_estimated_delivery_date")}
             AS promised_lead_time_days,
         {days("order_purchase_timestamp", "order_approved_at")} * 24 AS time_to_approve_hours,
         items::DOUBLE AS items, payment_value::DOUBLE AS payment_value,
         (isodow(order_purchase_timestamp) - 1)::DOUBLE AS dow,
-        hour(order_purchase_timestamp)::DOUBLE AS hour, dominant_category, customer_state
+        hour(order_purchase_timestamp)::DOUBLE AS hour, dominant_category, customer_state"""
+
+_FEATURES = f"""{FACT},
+features AS (
+    SELECT order_id, order_purchase_timestamp, {MONTH} AS month, {LATE}::INT AS late, {_INPUTS}
     FROM fact WHERE {DELIVERED})"""
 
 _FOLDS = f"""{_FEATURES},
@@ -85,6 +87,43 @@ SELECT position, fold, coalesce(width, 0)::INT AS width, coalesce(slots, []) AS
 FROM tested LEFT JOIN active USING (position)
 LEFT JOIN (SELECT DISTINCT fold, width FROM levels) USING (fold)"""
 
+DELAY_FEATURE_DRIFT = f"""
+WITH {_FOLDS},
+sides AS (
+    SELECT fold::TEXT AS scope, true AS trains, * FROM training
+    UNION ALL BY NAME SELECT fold::TEXT AS scope, false AS trains, * FROM tested
+    UNION ALL BY NAME SELECT 'open' AS scope, true AS trains, * FROM features
+    UNION ALL BY NAME SELECT 'open' AS scope, false AS trains, {_INPUTS} FROM fact
+    WHERE order_purchase_timestamp IS NOT NULL AND order_estimated_delivery_date IS NOT NULL
+        AND order_delivered_timestamp IS NULL
+        AND {STATUS} IS DISTINCT FROM 'delivered' AND NOT {CANCELED}),
+entries AS (
+    SELECT scope, trains, feature, x, NULL::TEXT AS level
+    FROM sides UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(NUMERIC)}))
+    UNION ALL SELECT scope, trains, feature, NULL, level
+    FROM sides UNPIVOT INCLUDE NULLS (level FOR feature IN ({", ".join(CATEGORICAL)}))),
+shares AS (
+    SELECT scope, feature, x, count(*) FILTER (trains) AS a, count(*) FILTER (NOT trains) AS b,
+        {ratio("a", "sum(a) OVER g")} AS p, {ratio("b", "sum(b) OVER g")} AS q
+    FROM entries WHERE x IS NOT NULL OR level IS NOT NULL
+    GROUP BY scope, feature, x, level WINDOW g AS (PARTITION BY scope, feature)),
+distances AS (
+    SELECT scope, feature, if(count(x) > 0, max(abs(gap)), sum(abs(p - q)) / 2) AS distance,
+        sum(q * coalesce(is_outside, p = 0)::INT) AS unseen_share
+    FROM (SELECT *, sum(p - q) OVER (g ORDER BY x) AS gap,
+            x < min(x) FILTER (a > 0) OVER g OR x > max(x) FILTER (a > 0) OVER g AS is_outside
+        FROM shares WINDOW g AS (PARTITION BY scope, feature))
+    GROUP BY scope, feature)
+SELECT scope, feature, count(*) FILTER (trains) AS train_rows,
+    count(*) FILTER (NOT trains) AS scored_rows,
+    count(*) FILTER (trains AND x IS NULL AND level IS NULL) AS train_nulls,
+    count(*) FILTER (NOT trains AND x IS NULL AND level IS NULL) AS scored_nulls,
+    any_value(distance) AS distance, any_value(unseen_share) AS unseen_share
+FROM unnest(['0', '1', '2', 'open']) scopes(scope)
+CROSS JOIN unnest({[*NUMERIC, *CATEGORICAL]}) names(feature)
+LEFT JOIN entries USING (scope, feature) LEFT JOIN distances USING (scope, feature)
+GROUP BY scope, feature"""
+
 LATE_RATE_DRIVERS = f"""
 WITH {_FEATURES},
 levels AS (

@@ -70,6 +70,39 @@ def test_confusion_of_the_pooled_folds(spark, messy_dir, expected):
         assert [row.tn, row.fp, row.fn, row.tp] == outcomes.tolist()
 
 
+def test_calibration_of_the_pooled_folds(spark, messy_dir, expected):
+    scored = expected[expected["fold"] >= 0]
+    bands = scored.groupby((scored["prob_late"] * 20).astype(int).clip(upper=19))
+    figures = bands.agg({"late": ["size", "sum", "mean"], "prob_late": "mean"}).reset_index()
+    found = plans.delay_calibration(spark, messy_dir).toPandas().sort_values("band")
+    assert found["band"].tolist() == list(range(20))
+    assert (found[["total_rows", "total_late_rows"]] == [len(scored), scored["late"].sum()]).all(axis=None)
+    columns = ["band", "scored_rows", "late_rows", "late_rate", "mean_prob_late"]
+    assert found.dropna()[columns].values == pytest.approx(figures.values, abs=1e-6)
+
+
+@pytest.mark.parametrize("levels", [5, 5000])
+def test_few_and_many_levels_reach_the_minimum(spark, levels):
+    random, size = np.random.default_rng(levels), 10_000
+    rows = pd.DataFrame({name: random.normal(size=size) for name in delay.NUMERIC})
+    category = np.arange(size) % levels
+    rows["dominant_category"] = category.astype(str)
+    rows["customer_state"] = (category % 5 + random.integers(3, size=size)).astype(str)
+    rows["late"] = (rows["items"] + category % 2 + random.logistic(size=size) > 2).astype("int32")
+    terms = delay.DelayModel.fit(spark.createDataFrame(rows)).terms
+    weights = terms.toPandas().set_index("term")["weight"]
+
+    numbers = rows[list(delay.NUMERIC)]
+    dense = ((numbers - numbers.mean()) / numbers.std(ddof=0)).assign(intercept=1)
+    texts = [f"{name}=" + rows[name] for name in delay.CATEGORICAL]
+    margins = dense @ weights[dense.columns] + sum(text.map(weights) for text in texts)
+    balance = size / (2 * rows.groupby("late")["late"].transform("size"))
+    slopes = balance * (1 / (1 + np.exp(-margins)) - rows["late"])
+    gradient = pd.concat([dense.T @ slopes, *(slopes.groupby(text).sum() for text in texts)])
+    gradient = gradient.add(weights.drop("intercept"), fill_value=0)
+    assert len(weights) == levels + 14 and np.linalg.norm(gradient) < 1e-3
+
+
 def test_job_pools_the_scored_rows_and_writes_its_tables(spark, messy_dir, expected, tmp_path):
     found = jobs.delay_model_job(spark, messy_dir, str(tmp_path)).first()
     scored = expected[expected["fold"] >= 0]
@@ -90,7 +123,7 @@ def test_saved_model_has_the_optimal_weights(spark, messy_dir, expected, tmp_pat
     terms = jobs.delay_model_weights(spark, messy_dir, str(tmp_path))
     optimum = brute_force.DelayModel(expected).weights().to_dict()
     assert dict(terms.select("term", "weight").collect()) == pytest.approx(optimum, abs=1e-6)
-    reloaded = jobs.load_model(OutputFolder(spark, str(tmp_path))).to_table(spark)
+    reloaded = jobs.load_model(OutputFolder(spark, str(tmp_path))).terms
     assert rows_of(reloaded, *terms.columns) == rows_of(terms)
 
 
@@ -105,7 +138,7 @@ def test_open_orders_are_scored_with_their_own_state_kept(spark, messy_dir, fact
 def test_absent_optional_columns_get_defaults(fact):
     bare = fact.drop(APPROVED, "items", "payment_value", "dominant_category", "customer_state")
     features = delay.delay_features(bare)
-    terms = delay.DelayModel.fit(features).to_table(fact.sparkSession).select("term", "weight")
+    terms = delay.DelayModel.fit(features).terms.select("term", "weight")
     optimum = brute_force.DelayModel(features.toPandas()).weights().to_dict()
     assert dict(terms.collect()) == pytest.approx(optimum, abs=1e-6)
     assert {"dominant_category=Otros", "customer_state=NA"} < set(optimum)

@@ -10,9 +10,9 @@ import pandas as pd
 from orderlens.analytics.delay import CATEGORICAL, NUMERIC
 
 
-def logistic_weights(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The optimum of the balanced, penalised log loss; column 0 of `design` is the intercept."""
-    row_weights = len(labels) / (2 * np.bincount(labels)[labels])
+def logistic_weights(design: np.ndarray, labels: np.ndarray, balanced: bool = True) -> np.ndarray:
+    """The optimum of the penalised log loss; column 0 of `design` is the intercept."""
+    row_weights = len(labels) / (2 * np.bincount(labels)[labels]) if balanced else 1
     penalty = np.diag(np.r_[0.0, np.ones(design.shape[1] - 1)])
     weights = np.zeros(design.shape[1])
     for _ in range(80):

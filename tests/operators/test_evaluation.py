@@ -44,3 +44,14 @@ def test_scores_on_beside_and_beyond_the_thresholds(spark):
 def test_one_class_has_no_roc_area(spark):
     points = evaluation.curve_points(_counts(spark, [(0, 0.2), (0, 0.2)]))
     assert tuple(evaluation.ranking_quality(points).first()) == (2, 0, None, 0.0)
+
+
+def test_calibration_by_hand(spark):
+    rows = [(0.0, 0, 1), (0.2, 1, 2), (0.25, 1, 1), (1.0, 2, 0)]
+    counts = small_table(spark, rows, "score double, positives long, negatives long")
+    assert rows_of(evaluation.calibration(counts, bands=4)) == [
+        pytest.approx((0, 0.0, 0.25, 4, 1, 0.15, 0.25, -0.1, 8, 4)),
+        (1, 0.25, 0.5, 2, 1, 0.25, 0.5, -0.25, 8, 4),
+        (2, 0.5, 0.75, 0, 0, None, None, None, 8, 4),
+        (3, 0.75, 1.0, 2, 2, 1.0, 1.0, 0.0, 8, 4),
+    ]

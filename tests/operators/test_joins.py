@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import colocate, lookup
+from orderlens.operators.joins import Probe, colocate, fan_out, lookup
 from tests.support import executed_plan, rows_of
 
 
@@ -43,5 +43,28 @@ def test_colocating_saves_a_shuffle_unless_a_key_is_hot(spark, large_data_paths,
     assert shuffles(skewed) == 2
 
 
-def test_small_tables_are_joined_plainly(spark, skewed):
+def test_tables_that_spark_broadcasts_are_joined_plainly(spark, skewed):
     assert "_salt" not in executed_plan(lookup(skewed, spark.range(10).toDF("key"), ["key"]))
+
+
+@pytest.mark.parametrize("hot_key", [7, 8])
+def test_a_key_that_is_hot_in_the_table_is_split_without_copying_it_whole(
+    spark, large_data_paths, skewed, hot_key
+):
+    key = F.expr(f"CASE id % 3 WHEN 0 THEN {hot_key} WHEN 1 THEN NULL ELSE id END").alias("key")
+    addresses = spark.range(90, numPartitions=6).select(key, F.col("id").alias("address"))
+    joined = fan_out(skewed, addresses, ["key"])
+    assert rows_of(joined) == rows_of(skewed.join(addresses, "key", "left"))
+    by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task")
+    held = [n for key, _, n in by_task.agg(F.count_distinct("address")).collect() if key == hot_key]
+    assert len(held) > 1 and min(held) < 30
+
+
+def test_hot_keys_follow_the_partition_count_and_are_split_by_their_share(spark, large_data_paths):
+    key = F.expr("CASE WHEN id < 10000 THEN -1 WHEN id < 10010 THEN -2 ELSE id END").alias("key")
+    spark.conf.set("spark.sql.shuffle.partitions", "4000")
+    try:
+        splits = Probe(spark.range(40_000).select(key), ["key"]).splits(["key"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert {parts: len(keys) for parts, keys in splits.items()} == {2048: 1, 2: 1}

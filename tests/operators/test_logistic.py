@@ -1,10 +1,12 @@
-"""Both solvers reach the optimum, and preparation follows each fold's own rows."""
+"""The solver reaches the optimum, and preparation follows each fold's own rows."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.operators import logistic, preprocessing
-from orderlens.operators.preprocessing import Levels, Scaling
+from orderlens.operators.descent import NotConverged
+from orderlens.operators.preprocessing import Scaling
 from orderlens.session import small_table
 from tests import brute_force
 from tests.support import rows_of
@@ -29,7 +31,7 @@ def _vector(model: logistic.Coefficients) -> list[float]:
     return [model.intercept, *model.numeric, *model.slots]
 
 
-def test_newton_fits_all_folds_at_once_and_skips_those_without_both_classes(spark):
+def test_all_folds_are_fitted_at_once_except_those_without_both_classes(spark):
     noisy, noisy_optimum = _problem(1)
     separable, separable_optimum = _problem(2, separable=True)
     folds = {0: noisy, 1: [row for row in noisy if row[0]], 3: separable}
@@ -40,33 +42,32 @@ def test_newton_fits_all_folds_at_once_and_skips_those_without_both_classes(spar
     assert models[1:3] == [None, None]
 
 
-def test_wide_designs_reach_the_same_optimum_through_mllib(spark, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", 0)
-    rows, optimum = _problem(1)
-    table = small_table(spark, [(0, *row) for row in rows], SCHEMA).coalesce(1)
-    (model,) = logistic.fit_logistic(table, DESIGN, [5], 500)
-    assert _vector(model) == pytest.approx(optimum, abs=1e-3)
+def test_a_fit_that_does_not_converge_is_an_error(spark):
+    table = small_table(spark, [(0, *row) for row in _problem(1)[0]], SCHEMA)
+    with pytest.raises(NotConverged):
+        logistic.fit_logistic(table, DESIGN, [5], max_iterations=2)
 
 
-def test_preparation_is_learned_per_fold_and_applied_to_other_rows(spark):
+def test_each_fold_is_prepared_from_its_own_and_earlier_training_rows(spark):
     schema = "fold int, x double, flat double, absent double, kind string"
     values = zip([1.0, 2.0, 3.0, 10.0, None], ["b", "b", "a", "a", None])
-    train = [(0, x, 0.1, None, kind) for x, kind in values] + [(1, 7.0, 1.0, 1.0, "z")]
-    preparations = preprocessing.fit_preparations(
-        small_table(spark, train, schema), 2, ["x", "flat", "absent"], ["kind"]
-    )
-    first, filled = preparations[0], np.array([1, 2, 3, 10, 2.5])
-    assert list(vars(first.numeric["x"]).values()) == pytest.approx([2.5, 3.7, filled.std()])
-    assert (first.numeric["flat"], first.numeric["absent"]) == (Scaling(0.1, 0.1, 1.0), None)
-    assert first.categorical["kind"] == Levels(("a", "b"), "a")
-
-    rows = [(0, None, 2.1, 5.0, None), (1, 9.0, None, 3.0, "b")]
-    prepared = preprocessing.impute(small_table(spark, rows, schema), preparations)
-    prepared = preprocessing.standard_scale(prepared, preparations)
-    prepared = preprocessing.one_hot(prepared, preparations)
+    train = [(0, x, 0.1, None, kind) for x, kind in values] + [(1, 7.0, 0.1, 1.0, "z")] * 3
+    train = small_table(spark, train, schema)
+    scalings = preprocessing.fit_scalings(train, ["x", "flat", "absent"], F.col("fold"), 2)
+    levels = preprocessing.fit_levels(train, ["kind"], F.col("fold"), 2)
+    first, second = np.array([1, 2, 3, 10, 2.5]), np.array([1, 2, 3, 10, 7, 7, 7, 7])
+    assert [list(vars(scaling).values()) for scaling in scalings["x"]] == [
+        pytest.approx([2.5, 3.7, first.std()]),
+        pytest.approx([7, 5.5, second.std()]),
+    ]
+    assert (scalings["flat"][0], scalings["absent"][0]) == (Scaling(0.1, 0.1, 1.0), None)
+    assert (levels.fills, levels.widths) == ({"kind": ["a", "z"]}, [2, 3])
+
+    rows = small_table(spark, [(0, None, 2.1, 5.0, None), (1, 5.5, None, 3.0, "c")], schema)
+    prepared = preprocessing.one_hot(preprocessing.standard_scale(rows, scalings), levels)
     assert rows_of(prepared, "fold", "x", "flat", "absent", "kind_slot") == [
-        (0, pytest.approx(-1.2 / filled.std()), 2.0, None, 0),
-        (1, 2.0, 0.0, 2.0, None),
+        (0, pytest.approx(-1.2 / first.std()), 2.0, None, 0),
+        (1, 0.0, 0.0, 2.0, None),
     ]
 
 

@@ -53,3 +53,14 @@ def test_histograms_equal_numpy_also_for_values_on_edges(spark):
         counts, edges = np.histogram(sample, 30)
         expected = list(zip(range(30), edges[:-1], edges[1:], counts))
         assert [row[1:] for row in found if row[0] == name] == expected
+
+
+def test_nested_sets_share_their_passes_and_equal_numpy(spark):
+    samples = {f"x{n}": np.resize(values, 600) for n, values in enumerate(_samples().values())}
+    rows = [(number % 3, *row) for number, row in enumerate(np.column_stack([*samples.values()]))]
+    table = small_table(spark, rows, f"block int, {', '.join(f'{name} double' for name in samples)}")
+    found = quantiles.nested_quantiles(table, list(samples), FRACTIONS, table["block"], 3)
+    for last, by_name in enumerate(found):
+        for name, values in samples.items():
+            expected = np.quantile(values[np.arange(600) % 3 <= last], FRACTIONS)
+            assert by_name[name] == pytest.approx(expected, rel=1e-12)
