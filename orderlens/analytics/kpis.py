@@ -8,9 +8,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderlens.analytics.fact import delivery_metrics
@@ -25,12 +24,12 @@ from orderlens.functions.numbers import (
     safe_ratio,
 )
 from orderlens.functions.orders import is_canceled, plausible_lead_time, purchase_month
-from orderlens.operators.histogram import histogram
+from orderlens.operators.histogram import Extents, histogram
 from orderlens.operators.joins import group_key
 from orderlens.operators.quantiles import column_quantiles, exact_quantiles
 from orderlens.operators.timeseries import monthly_growth, moving_average
 from orderlens.schema import DELAY, LEAD_TIME, PURCHASED, conform_schema, present
-from orderlens.session import in_parallel, materialize, small_table
+from orderlens.session import in_parallel, keep_summary, materialize, small_table
 from orderlens.settings import KpiSettings
 
 REQUIRED_COLUMNS = ("order_id", "customer_id", PURCHASED, "order_status", "payment_value")
@@ -109,17 +108,35 @@ def pareto_curve(categories: DataFrame, count: int) -> DataFrame:
     )
 
 
-def customer_concentration(customers: DataFrame, fraction: float) -> DataFrame:
-    """Head count, GMV and GMV share of the top `fraction` of stored customers, and of the 'rest'.
+@dataclass(frozen=True)
+class CustomerSpend:
+    """Stored customers with their `gmv`, and the two cuts through it, found in one search."""
+
+    table: DataFrame
+    count: int
+    top_fraction: float
+    lowest: float | None
+    below_top: float | None
+    cap: float | None
+
+    @classmethod
+    def of(cls, customers: DataFrame, settings: KpiSettings) -> CustomerSpend:
+        """Locate the top customers and the cap of the histogram."""
+        count, fraction = customers.count(), settings.top_customer_fraction
+        rest = count - math.ceil(count * exact_fraction(fraction))
+        just_below_top = min(1.0, max(0.0, (rest - 0.5) / max(1, count - 1)))
+        cuts = column_quantiles(customers, ["gmv"], [0, just_below_top, settings.gmv_cap_quantile])
+        return cls(customers, count, fraction, *cuts["gmv"])
+
+
+def customer_concentration(spend: CustomerSpend) -> DataFrame:
+    """Head count, GMV and GMV share of the top customers, and of the 'rest'.
 
     No sort is needed: a quantile locates the cut, and customers tied at it fill the open places.
     """
-    everyone = customers.count()
+    customers, everyone, fraction = spend.table, spend.count, spend.top_fraction
     top = math.ceil(everyone * exact_fraction(fraction))
-    just_below_top = max(0.0, (everyone - top - 0.5) / max(1, everyone - 1))
-    (cut,) = column_quantiles(customers, ["gmv"], [min(1.0, just_below_top)])["gmv"]
-
-    gmv, above = F.col("gmv"), as_double("gmv") > F.lit(cut).cast("double")
+    gmv, above = F.col("gmv"), as_double("gmv") > F.lit(spend.below_top).cast("double")
     tied = (top - F.count_if(above)) * F.max(F.when(~above, gmv))
     top_gmv = fill_null(F.sum(F.when(above, gmv)), 0) + fill_null(tied, 0)
     sums = customers.agg(top_gmv.alias("top"), fill_null(F.sum(gmv), 0).alias("total"))
@@ -150,26 +167,31 @@ def orders_per_customer_histogram(customers: DataFrame, cap: int) -> DataFrame:
     )
 
 
-def customer_gmv_histogram(customers: DataFrame, cap_quantile: float, bins: int) -> DataFrame:
-    """The histogram of stored customers' GMV, capped so that outliers do not flatten it."""
-    (cap,) = column_quantiles(customers, ["gmv"], [cap_quantile])["gmv"]
-    counts = histogram(customers, {"gmv": clip(as_double("gmv"), high=cap)}, bins)
+def customer_gmv_histogram(spend: CustomerSpend, bins: int) -> DataFrame:
+    """The histogram of customers' GMV, capped so that outliers do not flatten it."""
+    capped = {"gmv": clip(as_double("gmv"), high=spend.cap)}
+    counts = histogram(spend.table, capped, bins, [("gmv", spend.lowest, spend.cap)])
     return counts.drop("measure").withColumnRenamed("count", "customers")
 
 
-def delivery_histograms(rows: DataFrame, bins: int) -> DataFrame:
+def _delivery_measures() -> dict[str, Column]:
+    return {"lead_time": plausible_lead_time(), "delay": F.col(DELAY)}
+
+
+def delivery_histograms(rows: DataFrame, bins: int, extents: Extents | None = None) -> DataFrame:
     """The histograms of lead time and of delay against the promise, over stored rows."""
-    counts = histogram(rows, {"lead_time": plausible_lead_time(), "delay": F.col(DELAY)}, bins)
+    counts = histogram(rows, _delivery_measures(), bins, extents)
     return counts.withColumnRenamed("count", "order_rows")
 
 
+def _on_time_counts() -> list[Column]:
+    return [F.count("*").alias("order_rows"), F.count_if("on_time").alias("on_time_rows")]
+
+
 def on_time_by_month(rows: DataFrame) -> DataFrame:
     """The share of each purchase month's rows that arrived on time; undelivered ones did not."""
-    return rows.groupBy(purchase_month()).agg(
-        F.count("*").alias("order_rows"),
-        F.count_if("on_time").alias("on_time_rows"),
-        rate("on_time").alias("on_time_rate"),
-    )
+    months = rows.groupBy(purchase_month())
+    return months.agg(*_on_time_counts(), rate("on_time").alias("on_time_rate"))
 
 
 def _logistics_figures() -> list[Column]:
@@ -202,15 +224,34 @@ def delivery_stats(rows: DataFrame, key: str, quantile: float) -> DataFrame:
     return with_lead_time_tail(summary, rows, key, quantile).select(key, "order_rows", *figures)
 
 
+def _order_figures(rows: DataFrame) -> DataFrame:
+    """All figures that need only the rows themselves, by `month` and, under null, overall."""
+    gmv = F.sum(F.when(F.isnotnull("order_id"), F.col("payment_value")))
+    extents = [
+        F.struct(F.lit(name), as_double(F.min(measure)), as_double(F.max(measure)))
+        for name, measure in _delivery_measures().items()
+    ]
+    return rows.select("*", purchase_month()).rollup("month").agg(
+        F.count_distinct("order_id").alias("orders"),
+        as_double(gmv).alias("gmv"),
+        safe_ratio(gmv, F.count_distinct("order_id")).alias("mean_ticket"),
+        rate("canceled").alias("cancel_rate"),
+        F.array(*extents).alias("extents"),
+        *_on_time_counts(),
+        *_logistics_figures(),
+    )
+
+
 @dataclass(frozen=True)
 class SalesSummary:
     """The valid rows and the stored aggregates that the KPIs and their charts have in common."""
 
     rows: DataFrame
-    months: DataFrame
+    figures: DataFrame
     categories: DataFrame
-    customers: DataFrame
+    spend: CustomerSpend
     concentration: DataFrame
+    lead_time_tail: float | None
     has_categories: bool
     settings: KpiSettings
 
@@ -219,65 +260,61 @@ class SalesSummary:
         """Summarise a fact table. Delivery columns that it lacks are derived, or else null."""
         nulls = {name: F.lit(None).cast(kind) for name, kind in OPTIONAL_COLUMNS.items()}
         complete = conform_schema(delivery_metrics(fact), "fact table", REQUIRED_COLUMNS, nulls)
-        rows = materialize(valid_orders(complete).select(*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS))
-        aggregates = (
-            monthly_trend(monthly_orders(rows), settings.trend_months),
-            gmv_by(rows, "dominant_category"),
-            customer_totals(rows),
+        rows = valid_orders(complete).select(*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
+        rows = materialize(rows.withColumn("canceled", is_canceled()).drop("order_status"))
+
+        def customers() -> tuple[CustomerSpend, DataFrame]:
+            spend = CustomerSpend.of(materialize(customer_totals(rows)), settings)
+            return spend, keep_summary(customer_concentration(spend))
+
+        lead_times = rows.select(plausible_lead_time().alias("days"))
+        figures, categories, spending, tails = in_parallel(
+            fact.sparkSession,
+            lambda: keep_summary(_order_figures(rows)),
+            lambda: keep_summary(gmv_by(rows, "dominant_category")),
+            customers,
+            lambda: column_quantiles(lead_times, ["days"], [settings.lead_time_quantile]),
         )
-        months, categories, customers = in_parallel(
-            fact.sparkSession, *(partial(materialize, table) for table in aggregates)
-        )
-        concentration = customer_concentration(customers, settings.top_customer_fraction)
         has_categories = "dominant_category" in fact.columns
-        return cls(rows, months, categories, customers, concentration, has_categories, settings)
+        return cls(rows, figures, categories, *spending, *tails["days"], has_categories, settings)
+
+    def _trend(self) -> DataFrame:
+        return monthly_trend(present(self.figures, "month").coalesce(1), self.settings.trend_months)
 
     def kpi_table(self) -> DataFrame:
         """The fifteen KPIs as `kpi` and `value`; null where undefined or without their input."""
-        gmv, orders = F.sum("payment_value"), F.count_distinct("order_id")
-        lead_times = self.rows.select(plausible_lead_time().alias("days"))
-        tail = exact_quantiles(lead_times, "days", [self.settings.lead_time_quantile])
         leaders = top_categories_by_gmv(self.categories, self.settings.top_categories)
         top_customers = self.concentration.where(F.col("segment") != "rest")
         category_count = F.count("*") if self.has_categories else F.lit(None)
         one_row_tables = [
-            present(self.rows, "order_id").agg(
-                orders.alias("orders"),
-                fill_null(gmv, 0).alias("gmv"),
-                safe_ratio(gmv, orders).alias("mean_ticket"),
-            ),
-            self.rows.agg(rate(is_canceled()).alias("cancel_rate"), *_logistics_figures()),
-            tail.agg(F.max(F.get("quantiles", 0)).alias("lead_time_p95")),
-            self.customers.agg(
-                F.count("*").alias("customers"), rate(F.col("orders") >= 2).alias("repeat_share")
-            ),
-            top_customers.agg(F.max("gmv_share").alias("top20_customer_share")),
-            self.months.agg(F.avg("growth_pct").alias("monthly_growth_mean")),
+            self.figures.where(F.isnull("month")).fillna({"gmv": 0}),
+            self.spend.table.agg(rate(F.col("orders") >= 2).alias("repeat_share")),
+            top_customers.select(F.col("gmv_share").alias("top20_customer_share")),
+            self._trend().agg(F.avg("growth_pct").alias("monthly_growth_mean")),
             self.categories.agg(category_count.alias("categories")),
             leaders.agg(positive_share(F.sum("gmv"), F.max("total")).alias("top3_category_share")),
         ]
         spark = self.rows.sparkSession
-        figures = in_parallel(spark, *(table.first for table in one_row_tables))
-        values = {name: value for row in figures for name, value in row.asDict().items()}
-        kpis = [(name, None if values[name] is None else float(values[name])) for name in KPI_NAMES]
+        values = {"orders": 0, "gmv": 0, "customers": self.spend.count}
+        values["lead_time_p95"] = self.lead_time_tail
+        for row in in_parallel(spark, *(table.first for table in one_row_tables)):
+            values |= row.asDict() if row else {}
+        kpis = [(n, None if values.get(n) is None else float(values[n])) for n in KPI_NAMES]
         return small_table(spark, kpis, "kpi string, value double")
 
     def chart_tables(self) -> dict[str, DataFrame]:
         """The data of the demand, logistics and customer charts, by name."""
         settings, bins = self.settings, self.settings.histogram_bins
-        deliveries, spend = in_parallel(
-            self.rows.sparkSession,
-            partial(delivery_histograms, self.rows, bins),
-            partial(customer_gmv_histogram, self.customers, settings.gmv_cap_quantile, bins),
-        )
+        overall = self.figures.where(F.isnull("month")).first() or Row(extents=[])
+        on_time = ["month", "order_rows", "on_time_rows", "on_time_rate"]
         return {
-            "monthly_order_trend": self.months,
+            "monthly_order_trend": self._trend(),
             "category_pareto": pareto_curve(self.categories, settings.pareto_categories),
-            "delivery_histograms": deliveries,
-            "on_time_by_month": on_time_by_month(self.rows),
+            "delivery_histograms": delivery_histograms(self.rows, bins, overall.extents),
+            "on_time_by_month": present(self.figures, "month").select(*on_time).coalesce(1),
             "orders_per_customer_histogram": orders_per_customer_histogram(
-                self.customers, settings.order_count_cap
+                self.spend.table, settings.order_count_cap
             ),
-            "customer_gmv_histogram": spend,
-            "customer_concentration": self.concentration,
+            "customer_gmv_histogram": customer_gmv_histogram(self.spend, bins),
+            "customer_concentration": self.concentration.coalesce(1),
         }

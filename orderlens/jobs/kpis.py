@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.analytics.kpis import SalesSummary
 from orderlens.plans.inputs import fact_view
-from orderlens.session import in_parallel
+from orderlens.session import in_parallel, scratch_scope
 from orderlens.settings import KpiSettings
 from orderlens.sources.outputs import OutputFolder
 
 
+@scratch_scope()
 def run(fact: DataFrame, out: OutputFolder, settings: KpiSettings = KpiSettings()) -> DataFrame:
     """Write `kpis_eda` and the tables under `charts/`; return the KPIs."""
     summary = SalesSummary.of(fact, settings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,26 +11,34 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import as_double, constant, is_finite
 from orderlens.session import small_table
 
+# Each measure with its smallest and largest value.
+Extents = Sequence[tuple[str, float | None, float | None]]
+
 
 def _edges(low: float, high: float, bins: int) -> list[float]:
     margin = 0.5 if low == high else 0.0
     return np.linspace(low - margin, high + margin, bins + 1).tolist()
 
 
-def histogram(df: DataFrame, measures: Mapping[str, Column], bins: int) -> DataFrame:
+def histogram(
+    df: DataFrame, measures: Mapping[str, Column], bins: int, extents: Extents | None = None
+) -> DataFrame:
     """Count each measure's values in `bins` bins from its smallest to its largest value.
 
     Returns measure, bin, bin_start, bin_end and count, empty bins included. Only the last bin
     holds its end. A constant v spans v - 0.5 to v + 0.5, and a measure without values has no rows.
-    All measures share two scans of `df`.
+    All measures share two scans of `df`, or one if their `extents` are already known.
     """
     values = (
         df.select(*(as_double(column).alias(name) for name, column in measures.items()))
         .unpivot([], list(measures), "measure", "value")
         .where(is_finite("value"))
     )
-    extents = values.groupBy("measure").agg(F.min("value"), F.max("value")).collect()
-    edges_by_measure = {measure: _edges(low, high, bins) for measure, low, high in extents}
+    if extents is None:
+        extents = values.groupBy("measure").agg(F.min("value"), F.max("value")).collect()
+    edges_by_measure = {
+        measure: _edges(low, high, bins) for measure, low, high in extents if low is not None
+    }
     edges = constant(edges_by_measure, "map<string, array<double>>")[F.col("measure")]
 
     # Division may land one bin off for a value on an edge, so the reported edges have the last say.

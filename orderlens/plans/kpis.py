@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.analytics import drilldown, kpis
+from orderlens.analytics import backlog, drilldown, kpis
 from orderlens.plans.inputs import valid_rows
 from orderlens.schema import DELAY, LEAD_TIME
 from orderlens.session import materialize
 from orderlens.settings import KpiSettings
+from orderlens.sources.tables import ORDERS, read_table
 
 _DEFAULTS = KpiSettings()
 
 
-def _customer_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(kpis.gmv_by(valid_rows(spark, data_dir, contents=False), "customer_id"))
+def _customer_spend(spark: SparkSession, data_dir: str, settings: KpiSettings) -> kpis.CustomerSpend:
+    customers = kpis.gmv_by(valid_rows(spark, data_dir, contents=False), "customer_id")
+    return kpis.CustomerSpend.of(materialize(customers), settings)
 
 
 def monthly_order_trend(
@@ -58,17 +60,15 @@ def customer_gmv_histogram(
     spark: SparkSession, data_dir: str, settings: KpiSettings = _DEFAULTS
 ) -> DataFrame:
     """The distribution of revenue per customer, with the top percent capped."""
-    return kpis.customer_gmv_histogram(
-        _customer_gmv(spark, data_dir), settings.gmv_cap_quantile, settings.histogram_bins
-    )
+    spend = _customer_spend(spark, data_dir, settings)
+    return kpis.customer_gmv_histogram(spend, settings.histogram_bins)
 
 
 def customer_concentration(
     spark: SparkSession, data_dir: str, settings: KpiSettings = _DEFAULTS
 ) -> DataFrame:
     """How much revenue comes from the top fifth of customers, against the rest."""
-    customers = _customer_gmv(spark, data_dir)
-    return kpis.customer_concentration(customers, settings.top_customer_fraction)
+    return kpis.customer_concentration(_customer_spend(spark, data_dir, settings))
 
 
 def delivery_stats_by_state(
@@ -82,3 +82,8 @@ def delivery_stats_by_state(
 def kpi_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline KPIs by month, category and state with all subtotals, for dashboards."""
     return drilldown.kpi_drilldown(valid_rows(spark, data_dir))
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, how many orders were still on their way or overdue, and for how long."""
+    return backlog.daily_backlog(read_table(spark, data_dir, ORDERS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from orderlens.plans.inputs_sql import VALID_ROWS, ratio
+from orderlens.plans.inputs_sql import CANCELED, STATUS, VALID_ROWS, days, ratio
 
 # Thirty bins for each measure of an expression `measured (measure, v)`.
 _BINNED = """
@@ -92,3 +92,24 @@ SELECT grouping(month) = 0 AS by_month, grouping(dominant_category) = 0 AS by_ca
     sum(payment_value)::DOUBLE AS gmv, gmv / orders AS mean_ticket,
     avg(canceled::INT) AS cancel_rate, avg(on_time::INT) AS on_time_rate
 FROM valid GROUP BY CUBE (month, dominant_category, customer_state) HAVING count(*) > 0"""
+
+DAILY_ORDER_BACKLOG = f"""
+WITH kept AS (
+    SELECT order_purchase_timestamp AS bought, order_delivered_timestamp AS arrived,
+        order_estimated_delivery_date AS promised
+    FROM shop_orders
+    WHERE bought IS NOT NULL AND NOT {CANCELED}
+        AND if(arrived IS NULL, {STATUS} IS DISTINCT FROM 'delivered', arrived >= bought)),
+calendar AS (
+    SELECT unnest(generate_series(
+        min(bought)::DATE, max(greatest(bought, arrived))::DATE, INTERVAL 1 DAY))::DATE AS day
+    FROM kept),
+states AS (
+    SELECT *, (day + 1)::TIMESTAMP AS midnight,
+        bought < midnight AND coalesce(arrived >= midnight, true) AS is_open
+    FROM calendar, kept)
+SELECT day, count(*) FILTER (bought::DATE = day) AS placed_rows,
+    count(*) FILTER (arrived::DATE = day) AS delivered_rows, count(*) FILTER (is_open) AS open_rows,
+    count(*) FILTER (is_open AND promised < midnight) AS overdue_rows,
+    avg({days("bought", "midnight")}) FILTER (is_open) AS mean_age_days
+FROM states GROUP BY day"""
