@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import as_double, fill_null, rate, safe_ratio
 from orderlens.functions.orders import is_delivered, is_marked_canceled
+from orderlens.operators.joins import lookup
 from orderlens.schema import DELIVERED, ESTIMATED, PURCHASED, present, with_defaults
-from orderlens.session import small_table
+from orderlens.session import materialize, small_table
 
 # Why each analysis drops a fact row, in the order in which it applies its filters.
 DROP_REASONS = {
@@ -83,28 +84,26 @@ def analysis_row_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def _row_digest(table: DataFrame) -> Column:
-    """A 64-bit stand-in for the row. The hash skips nulls, so their pattern is hashed as well."""
-    return F.xxhash64(*table.columns, *(F.isnull(name) for name in table.columns))
+def _conflicting_keys(table: DataFrame, key: str) -> Column:
+    """How many keys have rows that differ. Only the rows of repeated keys are compared."""
+    repeated = present(table, key).groupBy(key).count().where(F.col("count") > 1).select(key)
+    variants = lookup(table, materialize(repeated), [key], "semi").distinct().groupBy(key).count()
+    return variants.agg(F.count_if(F.col("count") > 1)).scalar()
 
 
 def _rows_per_key(key: str, owner: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One aggregate counts all tables, so there is no join and a hot key is summed in place."""
     marked = [
-        table.select(
-            F.col(key).alias("key"),
-            F.lit(number).alias("source"),
-            (_row_digest(table) if name == owner else F.lit(None)).alias("digest"),
-        )
-        for number, (name, table) in enumerate(tables.items())
+        table.select(F.col(key).alias("key"), F.lit(number).alias("source"))
+        for number, table in enumerate(tables.values())
     ]
     rows = [F.count_if(F.col("source") == number).alias(name) for number, name in enumerate(tables)]
     return (
         reduce(DataFrame.unionByName, marked)
         .groupBy("key")
-        .agg((F.min("digest") != F.max("digest")).alias("conflicts"), *rows)
+        .agg(*rows)
         .withColumn("is_orphan", F.col(owner) == 0)
-        .unpivot(["key", "conflicts", "is_orphan"], list(tables), "table_name", "rows")
+        .unpivot(["key", "is_orphan"], list(tables), "table_name", "rows")
     )
 
 
@@ -122,14 +121,14 @@ def key_audit(key: str, owner: str, tables: Mapping[str, DataFrame]) -> DataFram
         F.count_if(keyed > 0).alias("distinct_keys"),
         F.count_if(keyed > 1).alias("repeated_keys"),
         F.max(keyed).alias("max_rows_per_key"),
-        F.count_if(F.col("conflicts") & (keyed > 0)).alias("conflicting_keys"),
-        F.sum(F.when(F.col("is_orphan"), keyed)).alias("orphan_rows"),
+        F.sum(F.when(F.col("is_orphan"), keyed)).alias("orphans"),
     )
     names = [(name, key) for name in tables]
     return (
         small_table(figures.sparkSession, names, "table_name string, column_name string")
         .join(figures, "table_name", "left")
         .fillna(0)
-        .withColumn("conflicting_keys", F.when(is_owner, F.col("conflicting_keys")))
-        .withColumn("orphan_rows", F.when(~is_owner, F.col("orphan_rows")))
+        .withColumn("conflicting_keys", F.when(is_owner, _conflicting_keys(tables[owner], key)))
+        .withColumn("orphan_rows", F.when(~is_owner, F.col("orphans")))
+        .drop("orphans")
     )

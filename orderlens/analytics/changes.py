@@ -12,10 +12,8 @@ from orderlens.analytics.prepare import prepare_shop
 from orderlens.functions.numbers import fill_null
 from orderlens.functions.orders import is_canceled, is_delivered, is_late, purchase_month
 from orderlens.operators.joins import lookup
-from orderlens.schema import PURCHASED, Shop, present
+from orderlens.schema import PURCHASED, STAMP, Shop, present
 
-# The columns that say which of two changes is newer, the most significant first.
-STAMP = ("updated_at", "update_id")
 MONTHLY_COUNTS = ("orders", "canceled_orders", "late_orders")
 
 

@@ -17,9 +17,9 @@ from orderlens.jobs import dataset, run_all
 from orderlens.schema import InputError
 from orderlens.session import build_session
 from orderlens.settings import Settings
-from orderlens.sources.csv_files import read_fact
 from orderlens.sources.export_lines import land_exports
 from orderlens.sources.outputs import OutputFolder
+from orderlens.sources.stored_fact import FACT, read_fact
 from orderlens.sources.tables import EXPORT_LINES
 
 _SHOWN_ROWS = 30
@@ -30,12 +30,16 @@ def _run_everything(spark: SparkSession, args: argparse.Namespace, settings: Set
 
 
 def _build(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    shop = run_all.load_shop(spark, args.input, args.format)
-    return dataset.run(shop, OutputFolder.at(spark, args.output), settings.preparation, args.format)
+    shop = run_all.load_shop(spark, args.input, args.format, settings)
+    out = OutputFolder.at(spark, args.output)
+    fact = dataset.run(shop, out, settings.preparation, args.output_format)
+    if args.output_format == "csv":
+        out.write(FACT, fact, "csv")
+    return fact
 
 
-def _land(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
-    lines = land_exports(spark, args.input)
+def _land(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    lines = land_exports(spark, args.input, settings.csv.quoted_line_breaks)
     return OutputFolder.at(spark, args.output).store(EXPORT_LINES.name, lines)
 
 
@@ -64,7 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     shop = argparse.ArgumentParser(add_help=False)
     shop.add_argument("--input", required=True, help="folder with the shop tables")
     formats = argparse.ArgumentParser(add_help=False)
-    formats.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    either = {"choices": ["parquet", "csv"], "default": "parquet"}
+    formats.add_argument("--format", help="of the input tables", **either)
 
     parser = argparse.ArgumentParser(prog="orderlens", description=__doc__)
     add = parser.add_subparsers(dest="command", required=True).add_parser
@@ -72,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     everything = add("all", parents=[common, shop, formats], help="build and run all analyses")
     everything.set_defaults(action=_run_everything)
     build = add("build", parents=[common, shop, formats], help="build the fact table")
+    build.add_argument("--output-format", help="of the processed tables and the fact", **either)
     build.set_defaults(action=_build)
     land = add("land", parents=[common], help="collect many shops' CSV files as export lines")
     land.add_argument("--input", required=True, help="folder with a subfolder for each shop")

@@ -8,15 +8,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNIT_SECONDS = {"hours": 3600, "days": 86400}
+_ISO_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)? *\z"
 _CALENDAR_PARTS = {"year": F.year, "month": F.month, "weekday": F.weekday, "hour": F.hour}
 
 
 def parse_timestamp(value: Column | str) -> Column:
-    """ISO text, a date or a timestamp as a time without zone; null if it cannot be read."""
+    """A date, a timestamp or trusted text as a time without zone; null if it cannot be read."""
     column = F.col(value) if isinstance(value, str) else value
     return column.try_cast("timestamp_ntz")
 
 
+def parse_iso_time(text: Column) -> Column:
+    """A full ISO date, alone or with a time to the second or finer; null for every other text."""
+    return parse_timestamp(F.when(text.rlike(_ISO_TIME), text))
+
+
 def timestamp_literal(moment: date | str | None) -> Column:
     """A constant time without zone. `lit` would read a datetime in the machine's zone."""
     return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")

@@ -15,11 +15,11 @@ from orderlens.schema import Shop
 from orderlens.session import in_parallel, materialize
 from orderlens.settings import PreparationSettings
 from orderlens.sources.outputs import OutputFolder
+from orderlens.sources.stored_fact import FACT
 from orderlens.sources.tables import read_shop
 
 log = logging.getLogger(__name__)
 
-FACT = "fact_orders"
 ALL_ADAPTATIONS = PreparationSettings(
     shift_dates=True, recode_categories=True, reassign_customers=True, cancel_orders=True
 )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +11,14 @@ from orderlens.analytics.audit import dataset_sanity
 from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
 from orderlens.operators.joins import Probe, lookup
-from orderlens.schema import (
-    DEFAULT_CATEGORY,
-    FACT_MEASURES,
-    ORDER_COLUMNS,
-    InputError,
-    Shop,
-    present,
-)
-from orderlens.session import in_parallel, materialize
+from orderlens.schema import DEFAULT_CATEGORY, FACT_MEASURES, ORDER_COLUMNS, Shop, present
+from orderlens.session import materialize
 from orderlens.sources import export_lines
 from orderlens.sources.csv_layout import EXPECTED_COLUMNS, match_files
 from orderlens.sources.export_lines import file_has
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import EXPORT_LINES, read_table
 
-# Extra header names become output columns, so their number is checked before they are fetched.
-MAX_EXTRA_COLUMNS = 2000
-
 _SCOPE = ["folder"]
 _FACT_COLUMNS = (*_SCOPE, *ORDER_COLUMNS, *FACT_MEASURES)
 
@@ -69,7 +58,7 @@ def orders_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
     records = _records_of(spark, data_dir, "orders")
     out = OutputFolder.at(spark, output_dir)
     out.write("quarantine", export_lines.malformed_records(records), "csv")
-    return export_lines.typed_table(records, "orders").drop("available")
+    return export_lines.typed_table(records, "orders").drop("available", "extra_fields")
 
 
 def payments_csv_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,21 +71,18 @@ def build_dataset_from_csv(
 ) -> DataFrame:
     """Turn every usable folder into processed tables and fact rows, and return the fact table.
 
-    All outputs are CSV with a `folder` column. Beside the six tables, `rejected_folders` and
-    `missing_tables` say why a folder was left out, `quarantine` holds the malformed records, and
-    `dataset_sanity` has each folder's order count, cancel rate and repeat share.
+    All outputs are CSV with a `folder` column; columns that only some folders have are carried as
+    JSON in `extra_fields`. Beside the six tables, `rejected_folders` and `missing_tables` say why
+    a folder was left out, `quarantine` holds the malformed records, and `dataset_sanity` has each
+    folder's order count, cancel rate and repeat share.
     """
     lines = read_table(spark, data_dir, EXPORT_LINES)
     listing = materialize(export_lines.list_files(lines))
     headers = materialize(export_lines.read_headers(lines, listing))
     rejections = export_lines.unusable_tables(headers)
     accepted = headers.join(rejections, _SCOPE, "anti")
-    records, extras = in_parallel(
-        spark,
-        lambda: materialize(export_lines.read_records(lines, accepted), ["table_name"]),
-        lambda: _extra_columns(accepted),
-    )
-    tables = {name: export_lines.typed_table(records, name, extras[name]) for name in extras}
+    records = materialize(export_lines.read_records(lines, accepted), ["table_name"])
+    tables = {name: export_lines.typed_table(records, name) for name in EXPECTED_COLUMNS}
     shop = prepare_shop(Shop(**tables))
     fact = materialize(_fact_of_folders(shop, accepted))
 
@@ -114,23 +100,6 @@ def build_dataset_from_csv(
     return fact.select(*_FACT_COLUMNS)
 
 
-def _extra_columns(headers: DataFrame) -> dict[str, dict[str, str]]:
-    """For each table, the unexpected header names of any folder, with a safe name for each."""
-    names = headers.select("table_name", F.explode("available")).distinct()
-    found = sorted(names.take(MAX_EXTRA_COLUMNS + 1))
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise InputError(f"The exports use over {MAX_EXTRA_COLUMNS} column names between them.")
-    extras: dict[str, dict[str, str]] = {table: {} for table in EXPECTED_COLUMNS}
-    for table, header in found:
-        if header not in EXPECTED_COLUMNS[table]:
-            taken = {*_FACT_COLUMNS, *EXPECTED_COLUMNS[table], "line_no", "available", ""}
-            name = re.sub(r"\W", "_", header).lstrip("_")
-            while name in taken or name in extras[table].values():
-                name = f"extra_{name}"
-            extras[table][header] = name
-    return extras
-
-
 def _fact_of_folders(shop: Shop, headers: DataFrame) -> DataFrame:
     """The fact rows of all folders, each with the fallbacks that its own headers call for."""
     is_numbered = file_has("order_item_id")

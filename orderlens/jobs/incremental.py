@@ -9,17 +9,24 @@ from orderlens.analytics import changes
 from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
 from orderlens.schema import Shop
-from orderlens.session import in_parallel, keep_summary, materialize
+from orderlens.session import keep_summary, materialize, scratch_scope
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.outputs import OutputFolder
+from orderlens.sources.stored_fact import FACT, fact_table, read_fact
 from orderlens.sources.tables import ORDER_UPDATES, ORDERS, read_shop, read_table, read_tables
 
 
-def _open_table(out: OutputFolder, name: str, key: str, initial: DataFrame) -> KeyedTable:
-    """The stored table, which starts as `initial` unless an earlier run has completed it."""
-    table = KeyedTable(out.spark, out.path(name, "table"), [key], initial.schema)
-    table.upsert(initial, version=0)
-    return table
+def _pending(table: KeyedTable, updates: DataFrame) -> DataFrame:
+    """Each order's newest change, unless the table's rows are stamped with it or a newer one."""
+    latest = materialize(changes.latest_updates(updates))
+    return materialize(changes.not_yet_applied(latest, table.near(latest)))
+
+
+def stored_fact_path(shop: Shop, out: OutputFolder) -> str:
+    """Where the folder's fact table lies. It is built first if there is none."""
+    if not out.is_complete(FACT, "parquet"):
+        out.write(FACT, build_fact(prepare_shop(shop)), "parquet")
+    return out.path(FACT, "parquet")
 
 
 def merge_updates(table: KeyedTable, shop: Shop, updates: DataFrame) -> None:
@@ -27,9 +34,10 @@ def merge_updates(table: KeyedTable, shop: Shop, updates: DataFrame) -> None:
 
     Stored rows remember the change that made them, so repeated and outdated updates do nothing.
     """
-    pending = materialize(changes.not_yet_applied(changes.latest_updates(updates), table.read()))
-    if not pending.isEmpty():
-        table.upsert(changes.changed_fact_rows(shop, pending))
+    with scratch_scope():
+        pending = _pending(table, updates)
+        if not pending.isEmpty():
+            table.upsert(changes.changed_fact_rows(shop, pending))
 
 
 def fact_incremental_merge(
@@ -40,11 +48,9 @@ def fact_incremental_merge(
     A merge is one atomic upsert: a stopped run leaves the table whole, and a rerun finishes it.
     """
     shop, updates = read_shop(spark, data_dir), read_table(spark, data_dir, ORDER_UPDATES)
-    unstamped = {name: F.lit(None).cast(updates.schema[name].dataType) for name in changes.STAMP}
-    initial = build_fact(prepare_shop(shop)).withColumns(unstamped)
-    table = _open_table(OutputFolder.at(spark, output_dir), "fact_orders", "order_id", initial)
-    merge_updates(table, shop, updates)
-    return table.read().drop(*changes.STAMP)
+    path = stored_fact_path(shop, OutputFolder.at(spark, output_dir))
+    merge_updates(fact_table(spark, path), shop, updates)
+    return read_fact(spark, path)
 
 
 def monthly_kpi_refresh(
@@ -52,19 +58,21 @@ def monthly_kpi_refresh(
 ) -> DataFrame:
     """Restate the stored monthly summary after late changes, and flag the restated months.
 
-    Counts are always restated from the initial ones, so a rerun arrives at the same figures.
+    The newest change of each order is stored beside the summary, so the log may come in parts and
+    in any order. Counts are restated from the initial ones, so a rerun arrives at the same figures.
     Only months that differ from what is stored are written.
     """
     orders, updates = read_tables(spark, data_dir, ORDERS, ORDER_UPDATES)
-    out = OutputFolder.at(spark, output_dir)
+    out, updates = OutputFolder.at(spark, output_dir), updates.drop("order_note")
     initial = changes.initial_summary(orders)
-    table, changed = in_parallel(
-        spark,
-        lambda: _open_table(out, "monthly_summary", "month", initial),
-        lambda: materialize(changes.latest_updates(updates.drop("order_note"))),
-    )
-    stored = table.read()
-    outdated = keep_summary(changes.restated_summary(stored, orders, changed).subtract(stored))
-    if not outdated.isEmpty():
-        table.upsert(outdated.coalesce(1))
-    return table.read().where((F.col("orders") > 0) | F.col("changed")).drop("initial")
+    summary = KeyedTable(spark, out.path("monthly_summary", "table"), ["month"], initial.schema)
+    applied = KeyedTable(spark, out.path("monthly_changes", "table"), ["order_id"], updates.schema)
+    with scratch_scope():
+        summary.upsert(initial, version=0)
+        if not (pending := _pending(applied, updates)).isEmpty():
+            applied.upsert(pending)
+        stored = summary.read()
+        restated = changes.restated_summary(stored, orders, applied.read())
+        if not (outdated := keep_summary(restated.subtract(stored))).isEmpty():
+            summary.upsert(outdated)
+    return summary.read().where((F.col("orders") > 0) | F.col("changed")).drop("initial")

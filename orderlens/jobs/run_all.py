@@ -6,7 +6,7 @@ import hashlib
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from orderlens.settings import Settings
 from orderlens.sources import files
 from orderlens.sources.csv_files import load_raw_tables
 from orderlens.sources.outputs import OutputFolder
+from orderlens.sources.stored_fact import FACT, fact_table, read_fact
 from orderlens.sources.tables import SHOP_TABLES, read_shop
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ ANALYSES = {
 # The CSV tables that each step promises.
 OUTPUTS = {
     "dataset": tuple(f"{name}_processed" for name in SHOP_TABLES),
-    "fact_export": (dataset.FACT,),
+    "fact_export": (FACT,),
     "kpis": ("kpis_eda",),
     "forecast": ("forecast_metrics", "forecast_predictions_test", "forecast_winners_summary"),
     "delay": ("metrics", "cv_folds", "predictions_oof"),
@@ -57,6 +58,7 @@ class _Progress:
     out: OutputFolder
     inputs: int | None
     settings: Settings
+    merges: int | None = None
 
     def is_finished(self, step: str) -> bool:
         """Whether the step ran to its end as it would run now, and its tables are still whole."""
@@ -76,13 +78,15 @@ class _Progress:
 
     def _stamp(self, step: str) -> str:
         own_settings = getattr(self.settings, step, None)
-        basis = (__version__, self.inputs, self.settings.preparation, own_settings)
+        data = (self.inputs, self.merges, self.settings.csv, self.settings.preparation)
+        basis = (__version__, data, own_settings)
         return hashlib.sha256(repr(basis).encode()).hexdigest()
 
 
-def load_shop(spark: SparkSession, data_dir: str, input_format: str) -> Shop:
+def load_shop(spark: SparkSession, data_dir: str, input_format: str, settings: Settings) -> Shop:
     """The five checked input tables, from a folder of 'parquet' tables or of raw 'csv' files."""
-    return {"parquet": read_shop, "csv": load_raw_tables}[input_format](spark, data_dir)
+    read_csv = partial(load_raw_tables, quoted_line_breaks=settings.csv.quoted_line_breaks)
+    return {"parquet": read_shop, "csv": read_csv}[input_format](spark, data_dir)
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
@@ -102,21 +106,23 @@ def run_all_jobs(
     """Build the fact table, run all analyses on it, and return each output's row count.
 
     Inputs are checked before anything is written. Started again on the same `output_dir`, the run
-    repeats only those steps that are unfinished or whose inputs or settings have changed.
+    repeats only those steps that are unfinished or whose inputs or settings have changed. Changes
+    that were merged into the stored fact table count as such, and stay until it is rebuilt.
     """
     tables = [table.path(data_dir) for table in SHOP_TABLES.values()]
     inputs = fingerprint(spark, tables if input_format == "parquet" else [data_dir])
     out = OutputFolder.at(spark, output_dir)
     progress = _Progress(out, inputs, settings)
 
-    if not (progress.is_finished("dataset") and out.is_complete(dataset.FACT, "parquet")):
-        shop = load_shop(spark, data_dir, input_format)
+    if not (progress.is_finished("dataset") and out.is_complete(FACT, "parquet")):
+        shop = load_shop(spark, data_dir, input_format, settings)
         with progress.running("dataset"):
             dataset.run(shop, out, settings.preparation, processed_format="csv")
-    fact = out.read(dataset.FACT, "parquet")
+    fact = read_fact(spark, out.path(FACT, "parquet"))
+    progress = replace(progress, merges=fact_table(spark, out.path(FACT, "parquet")).version())
 
     work = {step: partial(run, fact, out, vars(settings)[step]) for step, run in ANALYSES.items()}
-    work["fact_export"] = partial(out.write, dataset.FACT, fact, "csv")
+    work["fact_export"] = partial(out.write, FACT, fact, "csv")
 
     def finish(step: str) -> list[tuple[str, int]]:
         if step in work and not progress.is_finished(step):

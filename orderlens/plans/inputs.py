@@ -1,4 +1,4 @@
-"""Unstored views of the fact table that read only the shop tables a report needs."""
+"""The fact table of a data folder: a view of the shop tables that a report needs, or as stored."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
 from orderlens.analytics.selection import valid_orders
-from orderlens.sources.tables import read_shop
+from orderlens.sources import files
+from orderlens.sources.stored_fact import FACT, read_fact
+from orderlens.sources.tables import ORDERS, read_shop
 
 
 def fact_view(
@@ -22,7 +24,12 @@ def fact_view(
 
     `contents` are the item count and the dominant category. `addresses` give the geography, and
     also repeat the rows of customers who are listed twice, so sums and row counts need them.
+
+    A folder without orders but with a stored fact table, such as a build's output, gives that.
     """
+    stored = f"{data_dir}/{FACT}.parquet"
+    if not files.exists(spark, ORDERS.path(data_dir)) and files.exists(spark, stored):
+        return read_fact(spark, stored)
     wanted = {
         "orders": True,
         "order_items": contents,

@@ -70,6 +70,14 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/orderlens/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one, which is removed when the application ends."""
+    hadoop_path, file_system = files.locate(spark, path := fresh_path(spark, "scratch"))
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return path
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete an action's shuffle files at its end, not at some garbage collection."""
@@ -91,11 +99,9 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     the enclosing `scratch_scope`, or else when the application ends.
     """
     spark = df.sparkSession
-    path = fresh_path(spark, "scratch")
+    path = scratch_folder(spark)
     with _releasing_shuffles(spark):
-        df.write.partitionBy(*partition_by).parquet(path)
-    hadoop_path, file_system = files.locate(spark, path)
-    file_system.deleteOnExit(hadoop_path)
+        df.write.mode("append").partitionBy(*partition_by).parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _scratch_paths[table] = path
     if (scope := _scope_tables.get()) is not None:
@@ -107,9 +113,7 @@ def discard(*tables: DataFrame) -> None:
     """Delete tables that `materialize` returned. Any other DataFrame is left alone."""
     for table in tables:
         if path := _scratch_paths.pop(table, None):
-            hadoop_path, file_system = files.locate(table.sparkSession, path)
-            file_system.cancelDeleteOnExit(hadoop_path)
-            file_system.delete(hadoop_path, True)
+            files.delete(table.sparkSession, path)
 
 
 @contextmanager

@@ -9,6 +9,14 @@ from typing import Any
 from orderlens.schema import DEFAULT_CATEGORY
 
 
+@dataclass(frozen=True)
+class CsvSettings:
+    """How raw CSV files are read."""
+
+    quoted_line_breaks: bool = True
+    """Switch off if no field holds one: large files are then split, and flaws stay in their line."""
+
+
 @dataclass(frozen=True)
 class PreparationSettings:
     """Changes that turn real data into a demo data set. They overwrite values, so all are off."""
@@ -72,6 +80,14 @@ class SegmentSettings:
     winsor_high: float = 0.99
 
 
+@dataclass(frozen=True)
+class RepeatPurchaseSettings:
+    """Within how many days a customer counts as buying again, and the fit of that model."""
+
+    horizon_days: int = 90
+    max_iterations: int = 5000
+
+
 @dataclass(frozen=True)
 class MiningSettings:
     """Association rules, cohorts and ABC classes."""
@@ -87,6 +103,8 @@ class StreamSettings:
     """How streams are cut into batches, and whether they keep running."""
 
     files_per_batch: int = 1000
+    join_salts: int = 8
+    """Over how many tasks one key of a join between streams is spread. Fixed at the first start."""
     interval: str | None = None
     """A trigger interval such as '1 minute'. Without one, a stream catches up and then stops."""
 
@@ -95,11 +113,13 @@ class StreamSettings:
 class Settings:
     """The settings of a complete run, one section for each job."""
 
+    csv: CsvSettings = CsvSettings()
     preparation: PreparationSettings = PreparationSettings()
     kpis: KpiSettings = KpiSettings()
     forecast: ForecastSettings = ForecastSettings()
     delay: DelaySettings = DelaySettings()
     segments: SegmentSettings = SegmentSettings()
+    repeat_purchase: RepeatPurchaseSettings = RepeatPurchaseSettings()
     mining: MiningSettings = MiningSettings()
     streams: StreamSettings = StreamSettings()
 

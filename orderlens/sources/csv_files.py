@@ -47,14 +47,18 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | None =
 
 
 def csv_scan(
-    spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS
+    spark: SparkSession,
+    path: str,
+    quoted_line_breaks: bool = True,
+    null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> tuple[DataFrame, DataFrame]:
     """The rows and the malformed records of a CSV file, or of a folder of files with one header.
 
     Columns get their normalised names; of equal names the first counts. Times and amounts get
     their types. Everything else stays text, so ids and zips keep their leading zeros.
+    `quoted_line_breaks` is as in `csv_records.scan_records`.
     """
-    records = csv_records.scan_records(spark, files.escape_glob(path))
+    records = csv_records.scan_records(spark, files.escape_glob(path), quoted_line_breaks)
     first_lines = records.where(F.col("line_no") == 1)
     headers = first_lines.select(csv_records.header_names("line_text")).distinct().take(2)
     names = headers[0][0] if len(headers) == 1 else []
@@ -71,19 +75,7 @@ def csv_scan(
     return coerce_types(rows), present(stored, "flaw").select(*origin)
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """A stored fact table: CSV if `path` ends that way, and otherwise Parquet."""
-    if not files.exists(spark, path):
-        raise InputError(f"There is no fact table at {path}")
-    if not path.rstrip("/").endswith(CSV_SUFFIX):
-        return coerce_types(spark.read.parquet(path))
-    fact, malformed = csv_scan(spark, path, null_tokens=[""])
-    if example := malformed.first():
-        raise InputError(f"{example.file} has {example.flaw} in line {example.line_no}")
-    return fact
-
-
-def load_raw_tables(spark: SparkSession, folder: str) -> Shop:
+def load_raw_tables(spark: SparkSession, folder: str, quoted_line_breaks: bool = True) -> Shop:
     """Find and scan the five CSV files of one shop, failing with what is missing and available."""
     entries = files.list_folder(spark, folder)
     names = [entry.name for entry in entries if entry.name.endswith(CSV_SUFFIX)]
@@ -98,7 +90,8 @@ def load_raw_tables(spark: SparkSession, folder: str) -> Shop:
     missing = sorted(table for table, name in chosen.items() if name is None)
     if missing:
         raise InputError(f"{folder} has no file for tables {missing}; available: {names}")
-    scans = [partial(csv_scan, spark, f"{folder}/{name}") for name in chosen.values()]
+    paths = [f"{folder}/{name}" for name in chosen.values()]
+    scans = [partial(csv_scan, spark, path, quoted_line_breaks) for path in paths]
     contents, malformed = zip(*in_parallel(spark, *scans), strict=True)
     tables = {
         table: conform_schema(rows, chosen[table], REQUIRED_COLUMNS.get(table, ()))

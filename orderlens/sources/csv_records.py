@@ -1,9 +1,7 @@
 """Raw CSV text as records and fields (RFC 4180), for exports that cannot be trusted.
 
-Spark's CSV reader has to choose: either it splits a file among tasks, or it allows line breaks in
-quoted fields. In the second mode one record that is cut off inside quotes silently swallows those
-after it. Here files are read as plain lines, which any number of tasks can share. The few lines
-that open or close a quoted field are then paired up, and a flawed record harms only itself.
+Spark's CSV reader finds the records. It forgives wrong quoting, so their raw text is then checked,
+and split by the same expression as the records of landed exports.
 """
 
 from __future__ import annotations
@@ -14,19 +12,24 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import fill_null
 from orderlens.functions.text import normalize_name
 from orderlens.operators.joins import lookup
-from orderlens.operators.ordering import running_totals
-from orderlens.schema import present
 from orderlens.session import keep_summary, materialize
 
-# A quote that stays open for longer than this counts as cut off.
-MAX_RECORD_LINES = 100_000
+# No real record is a single boolean, so each arrives whole in the corrupt-record column.
+_RAW_SCHEMA = "only_field boolean, line_text string"
+# The line separator is stated because guessing it would rewrite carriage returns inside text.
+_RAW_OPTIONS = {
+    "columnNameOfCorruptRecord": "line_text",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "maxColumns": 1 << 20,
+}
 
 # The quantifiers are possessive, so matching is linear and needs no stack at any field length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_OPENING_LINE = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-_CLOSING_LINE = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
 
 
 def _unquote(field: Column) -> Column:
@@ -66,59 +69,28 @@ def with_fields(records: DataFrame, header_size: Column) -> DataFrame:
     )
 
 
-def scan_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """The records of all matching files: `file`, the `line_no` they start on, and `line_text`."""
-    records = lines = _numbered_lines(spark, pattern)
-    unbalanced = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1)
-    if not unbalanced.isEmpty():
-        records = _join_lines(lines, _spans(unbalanced))
-    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+def scan_records(spark: SparkSession, pattern: str, quoted_line_breaks: bool = True) -> DataFrame:
+    """The non-empty records of all matching files: `file`, `line_no` from 1, and `line_text`.
 
-
-def _numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """A task numbers the lines of its block, and the sizes of earlier blocks are added to that."""
-    lines = materialize(
-        spark.read.text(pattern, lineSep="\n").select(
+    With `quoted_line_breaks`, a quoted field may hold any number of them. A file is then read by
+    one task, and a record that is cut off inside quotes runs on to the next quote. Without, files
+    are split among tasks and every line is a record.
+    """
+    raw = spark.read.options(**_RAW_OPTIONS, multiLine=quoted_line_breaks).csv(pattern, _RAW_SCHEMA)
+    text = F.coalesce("line_text", F.col("only_field").cast("string"), F.lit('""'))
+    records = materialize(
+        raw.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line_text"),
+            F.regexp_replace(text, r"\A\n+|\r?\n?\z", "").alias("line_text"),
         )
     )
-    lines_to_block_end = F.sum("size").over(Window.partitionBy("file").orderBy("block"))
+    up_to_block_end = F.sum("size").over(Window.partitionBy("file").orderBy("block"))
     shifts = keep_summary(
-        lines.groupBy("file", "block")
+        records.groupBy("file", "block")
         .agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
-        .select("file", "block", (lines_to_block_end - F.col("last_id")).alias("shift"))
+        .select("file", "block", (up_to_block_end - F.col("last_id")).alias("shift"))
     )
     number = (F.col("id") + F.col("shift")).alias("line_no")
-    return lookup(lines, shifts, ["file", "block"], "inner").select("file", number, "line_text")
-
-
-def _spans(unbalanced: DataFrame) -> DataFrame:
-    """The `first` and `last` line of each record that has several, from lines with odd quotes.
-
-    Most such lines can only open or only close a field. Either fact starts the pairing afresh,
-    which confines the effect of a cut-off record. Lines that could do both take turns.
-    """
-    opens, closes = (F.col("line_text").rlike(shape) for shape in (_OPENING_LINE, _CLOSING_LINE))
-    shapes = unbalanced.select(
-        "file",
-        "line_no",
-        (~closes).cast("int").alias("break_before"),
-        (~opens).cast("int").alias("break_after"),
-    )
-    counted = running_totals(shapes, ["line_no"], ["break_before", "break_after"], by=["file"])
-    breaks = F.col("running_break_before") + F.col("running_break_after") - F.col("break_after")
-    since_break = Window.partitionBy("file", breaks).orderBy("line_no")
-    partner = F.when(F.row_number().over(since_break) % 2 == 1, F.lead("line_no").over(since_break))
-    spans = counted.select("file", F.col("line_no").alias("first"), partner.alias("last"))
-    return spans.where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
-
-
-def _join_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
-    spanned = spans.select("file", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
-    marked = lines.join(materialize(spanned), ["file", "line_no"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    joined = present(marked, "first").groupBy("file", "first").agg(F.array_join(in_order, "\n"))
-    return marked.where(F.isnull("first")).select("file", "line_no", "line_text").union(joined)
+    return lookup(records, shifts, ["file", "block"], "inner").select("file", number, "line_text")

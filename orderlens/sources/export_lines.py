@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import constant, fill_null, parse_number
-from orderlens.functions.times import parse_timestamp
+from orderlens.functions.times import parse_iso_time
 from orderlens.operators.joins import lookup
 from orderlens.schema import DEFAULT_CATEGORY, DEFAULT_STATUS, ORDER_TIMES, present
 from orderlens.sources import csv_records, files
@@ -26,8 +26,6 @@ from orderlens.sources.csv_layout import (
 
 _FILE = ["folder", "file_name"]
 
-_ISO_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)? *\z"
-
 _ABSENT_COLUMN_VALUES = {"order_status": DEFAULT_STATUS, "product_category_name": DEFAULT_CATEGORY}
 
 
@@ -36,9 +34,10 @@ def _lacking(columns_by_table: Mapping[str, Sequence[str]]) -> Column:
     return F.sort_array(F.array_except(F.try_element_at(wanted, "table_name"), "available"))
 
 
-def land_exports(spark: SparkSession, root: str) -> DataFrame:
+def land_exports(spark: SparkSession, root: str, quoted_line_breaks: bool = True) -> DataFrame:
     """The table of export lines for the CSV files in the folders directly below `root`."""
-    records = csv_records.scan_records(spark, f"{files.escape_glob(root)}/*/*{CSV_SUFFIX}")
+    pattern = f"{files.escape_glob(root)}/*/*{CSV_SUFFIX}"
+    records = csv_records.scan_records(spark, pattern, quoted_line_breaks)
     path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     folder, name = (F.split_part(path, F.lit("/"), F.lit(part)) for part in (-2, -1))
     return records.select(folder.alias("folder"), name.alias("file_name"), "line_no", "line_text")
@@ -105,7 +104,7 @@ def text_field(name: str) -> Column:
 def _typed(name: str) -> Column:
     field = F.col(name)
     if name in ORDER_TIMES:
-        return parse_timestamp(F.when(field.rlike(_ISO_TIME), field))
+        return parse_iso_time(field)
     if name == "payment_value":
         return parse_number(field)
     if name in _ABSENT_COLUMN_VALUES:
@@ -117,17 +116,26 @@ def _well_formed(records: DataFrame, table: str) -> DataFrame:
     return records.where((F.col("table_name") == table) & F.isnull("flaw"))
 
 
-def typed_table(
-    records: DataFrame, table: str, extras: Mapping[str, str] | None = None
-) -> DataFrame:
-    """One table's well-formed records: folder, line_no, available and the expected columns.
+def _extra_fields(expected: Sequence[str]) -> Column:
+    """The fields under all other header names as a JSON object; null if there are none."""
+    entries = F.transform("available", lambda name, place: F.struct(name.alias("name"), place.alias("place")))
+    by_name = F.array_sort(F.filter(entries, lambda entry: ~entry["name"].isin(*expected)))
+
+    def as_json(extras: Column) -> Column:
+        firsts = F.filter(extras, lambda entry, n: ~entry["name"].eqNullSafe(F.get(extras, n - 1)["name"]))
+        values = F.transform(firsts, lambda entry: without_null_tokens(F.get("fields", entry["place"])))
+        return F.when(F.size(extras) > 0, F.to_json(F.map_from_arrays(firsts["name"], values)))
+
+    # Passing the sorted entries through a lambda evaluates them once, however wide the header is.
+    return F.transform(F.array(by_name), as_json)[0]
+
 
-    `extras` maps further header names to the names under which they are carried along as text.
-    """
+def typed_table(records: DataFrame, table: str) -> DataFrame:
+    """One table's well-formed records: folder, line_no, available, its columns and `extra_fields`."""
     expected = EXPECTED_COLUMNS[table]
-    names = {**{name: name for name in expected}, **(extras or {})}
-    fields = [text_field(header).alias(name) for header, name in names.items()]
-    text = _well_formed(records, table).select("folder", "line_no", "available", *fields)
+    fields = [text_field(name).alias(name) for name in expected]
+    extras = _extra_fields(expected).alias("extra_fields")
+    text = _well_formed(records, table).select("folder", "line_no", "available", *fields, extras)
     return text.withColumns({name: _typed(name) for name in expected})
 
 

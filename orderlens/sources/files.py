@@ -76,3 +76,10 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 def escape_glob(path: str) -> str:
     """Make Spark's readers take a path literally although it has brackets or stars in it."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that this process has written itself."""
+    hadoop_path, file_system = locate(spark, path)
+    file_system.cancelDeleteOnExit(hadoop_path)
+    file_system.delete(hadoop_path, True)

@@ -1,91 +1,180 @@
-"""Upserts on plain Parquet, for incremental and streaming jobs."""
+"""Upserts and keyed lookups on plain Parquet, for incremental and streaming jobs."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections import Counter
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.functions.numbers import constant
+from orderlens.functions.text import quoted
 from orderlens.operators.joins import lookup
+from orderlens.session import scratch_folder, small_table
 from orderlens.sources import files
 
-_LAYER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
+# A key hashes to one bit of so many 64-bit words, and its word decides its bucket.
+_WORDS = 1 << 14
 
 
 class _Layer(NamedTuple):
+    """One write. A snapshot sorts after the changes of the same version, which it includes."""
+
     version: int
     kind: str
 
 
-@dataclass(frozen=True)
+class _Part(NamedTuple):
+    layer: _Layer
+    bucket: int
+
+
 class KeyedTable:
-    """A Parquet table in which an upsert replaces all rows of the keys that it brings.
+    """A Parquet table, partitioned by a hash of its keys, in which an upsert replaces whole keys.
+
+    An upsert writes only its own rows, into a new numbered folder that counts once Spark has marked
+    it complete: a writer that stops halfway leaves the table as it was. A bucket that has been
+    changed `max_changes` times gets a new snapshot, and no other bucket is rewritten. The table may
+    start from a `base` of rows that are stored elsewhere and never written to.
 
-    An upsert writes only its own rows, into a new numbered folder, so its cost follows the size
-    of the change and not of the history. A folder counts once Spark has marked it complete:
-    a writer that stops halfway leaves the table as it was. After `max_changes` upserts the
-    current rows are written as a new snapshot, which keeps reads cheap. Folders older than the
-    newest snapshot are no longer read. There must be one writer at a time.
+    There must be one writer at a time. It deletes the folders that it wrote itself, one compaction
+    after they were superseded. There are as many buckets as the first writer had shuffle partitions.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    schema: StructType
-    max_changes: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType,
+        max_changes: int = 16,
+        base: DataFrame | None = None,
+    ) -> None:
+        self.spark, self.path, self.keys, self.schema = spark, path, keys, schema
+        self.max_changes, self.base = max_changes, base
+        partitions = spark.conf.get("spark.sql.shuffle.partitions")
+        self.buckets = min(int(files.read_marker(spark, f"{path}/_buckets") or partitions), _WORDS)
+        self._written: set[_Layer] = set()
+        self._superseded: list[_Part] = []
+
+    @classmethod
+    def for_lookups(cls, rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
+        """`rows` in a scratch table, from which `near` reads only what a batch asks for."""
+        table = cls(rows.sparkSession, scratch_folder(rows.sparkSession), keys, rows.schema)
+        table.upsert(rows)
+        return table
+
+    def version(self) -> int:
+        """The newest committed version; -1 before the first upsert."""
+        return max((layer.version for layer in self._layers()), default=-1)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Commit `rows` as `version`, by default the next; False if that was committed before."""
-        layers = self._layers()
-        latest = layers[0].version if layers else -1
+        latest = self.version()
         version = latest + 1 if version is None else version
         if version <= latest:
             return False
-        self._write(rows, _Layer(version, "changes" if layers else "snapshot"))
-        if len(layers) >= self.max_changes:
-            self._write(self.read(), _Layer(version, "snapshot"))
+        if latest < 0:
+            files.write_marker(self.spark, f"{self.path}/_buckets", str(self.buckets))
+        is_first = latest < 0 and self.base is None
+        self._write(rows, _Layer(version, "snapshot" if is_first else "changes"))
+        self._compact(version)
         return True
 
     def read(self) -> DataFrame:
         """The current rows. Null keys equal one another."""
-        layers = self._layers()
-        if not layers:
-            return self.spark.createDataFrame([], self.schema)
-        *changes, snapshot = [self._scan(layer) for layer in layers]
-        if not changes:
-            return snapshot.drop("_key", "_version")
-        changed = reduce(DataFrame.unionByName, changes)
-        newest = changed.groupBy("_key").agg(F.max("_version").alias("_newest"))
-        return (
-            lookup(snapshot.unionByName(changed), newest, ["_key"])
-            .where(F.col("_version") == F.coalesce("_newest", "_version"))
-            .drop("_key", "_version", "_newest")
-        )
-
-    def _folder(self, layer: _Layer) -> str:
-        return f"{self.path}/{layer.version:010d}-{layer.kind}"
+        return self._current(range(self.buckets), F.lit(True), self.base)
+
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The upserted rows of the keys in the stored table `wanted`, and by chance a few others.
+
+        Only those keys' buckets are read, and a bitmap of their hashes thins the rows at the scan.
+        """
+        word, bit = self._word_and_bit()
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+        words = dict(wanted.groupBy(word).agg(F.bit_or(mask)).collect())
+        bitmap = constant([words.get(number, 0) for number in range(_WORDS)], "array<bigint>")
+        buckets = {number % self.buckets for number in words}
+        return self._current(buckets, F.bit_get(F.get(bitmap, word), bit) == 1, None)
+
+    def _word_and_bit(self) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+        return F.pmod(F.shiftright(hashed, 6), _WORDS).cast("int"), F.pmod(hashed, 64).cast("int")
+
+    def _bucket(self) -> Column:
+        return self._word_and_bit()[0] % self.buckets
+
+    def _current(self, buckets: Collection[int], keep: Column, base: DataFrame | None) -> DataFrame:
+        """Only the buckets that changed since their snapshot are joined to the changed keys."""
+        parts = [part for part in self._live_parts() if part.bucket in buckets]
+        snapshots = [part for part in parts if part.layer.kind == "snapshot"]
+        changes = [part for part in parts if part.layer.kind == "changes"]
+        changed = {part.bucket for part in changes}
+        settled = self._scan([part for part in snapshots if part.bucket not in changed], keep)
+        rows = self._scan([part for part in snapshots if part.bucket in changed], keep)
+        if base is not None and (from_base := set(buckets) - {part.bucket for part in snapshots}):
+            if len(from_base) < self.buckets:
+                base = base.where(self._bucket().isin(from_base))
+            rows = rows.unionByName(base.withColumn("_version", F.lit(-1)))
+        if changes:
+            new_rows, key = self._scan(changes, keep), F.struct(*self.keys).alias("_key")
+            newest = new_rows.groupBy(key).agg(F.max("_version").alias("_newest"))
+            rows = lookup(rows.unionByName(new_rows).select("*", key), newest, ["_key"])
+            rows = rows.where(F.col("_version") == F.coalesce("_newest", "_version"))
+        return settled.unionByName(rows.drop("_key", "_newest")).drop("_version")
+
+    def _compact(self, version: int) -> None:
+        parts = self._live_parts()
+        changes = Counter(part.bucket for part in parts if part.layer.kind == "changes")
+        if not (due := {bucket for bucket, count in changes.items() if count >= self.max_changes}):
+            return
+        self._write(self._current(due, F.lit(True), self.base), _Layer(version, "snapshot"))
+        for layer, bucket in self._superseded:
+            files.delete(self.spark, self._folder(layer, bucket))
+            if not self._numbers(self._folder(layer), "_bucket"):
+                files.delete(self.spark, self._folder(layer))
+        self._superseded = [p for p in parts if p.bucket in due and p.layer in self._written]
+
+    def _folder(self, layer: _Layer, bucket: int | None = None) -> str:
+        folder = f"{self.path}/{layer.kind}/_version={layer.version}"
+        return folder if bucket is None else f"{folder}/_bucket={bucket}"
+
+    def _numbers(self, folder: str, column: str) -> list[int]:
+        names = (entry.name.partition("=") for entry in files.list_folder(self.spark, folder))
+        return [int(number) for name, _, number in names if name == column]
 
     def _layers(self) -> list[_Layer]:
-        """The complete folders that make up the table, from the newest back to a snapshot."""
-        entries = files.list_folder(self.spark, self.path)
-        matches = filter(None, (_LAYER_NAME.fullmatch(entry.name) for entry in entries))
-        live = []
-        for layer in sorted((_Layer(int(match[1]), match[2]) for match in matches), reverse=True):
-            if files.is_committed(self.spark, self._folder(layer)):
-                live.append(layer)
-                if layer.kind == "snapshot":
-                    break
-        return live
-
-    def _scan(self, layer: _Layer) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self._folder(layer))
-        return rows.withColumns({"_key": F.struct(*self.keys), "_version": F.lit(layer.version)})
+        layers = [
+            _Layer(version, kind)
+            for kind in ("changes", "snapshot")
+            for version in self._numbers(f"{self.path}/{kind}", "_version")
+        ]
+        return [layer for layer in layers if files.is_committed(self.spark, self._folder(layer))]
+
+    def _live_parts(self) -> list[_Part]:
+        """Each bucket's newest snapshot and its changes since."""
+        parts, complete = [], set()
+        for layer in sorted(self._layers(), reverse=True):
+            buckets = set(self._numbers(self._folder(layer), "_bucket")) - complete
+            parts += [_Part(layer, bucket) for bucket in buckets]
+            if layer.kind == "snapshot":
+                complete |= buckets
+        return parts
+
+    def _scan(self, parts: Sequence[_Part], keep: Column) -> DataFrame:
+        """The rows of parts of one kind, with their `_version`."""
+        schema = f"{self.schema.toNullable().toDDL()}, _version bigint"
+        if not parts:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.option("basePath", f"{self.path}/{parts[0].layer.kind}")
+        rows = reader.schema(schema).parquet(*(self._folder(*part) for part in parts))
+        return rows.where(keep).drop("_bucket")
 
     def _write(self, rows: DataFrame, layer: _Layer) -> None:
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(layer))
+        typed = [F.col(quoted(field.name)).cast(field.dataType) for field in self.schema]
+        bucketed = rows.select(*typed, self._bucket().alias("_bucket")).hint("rebalance", "_bucket")
+        bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(self._folder(layer))
+        self._written.add(layer)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import finite_or_null, parse_number
-from orderlens.functions.times import parse_timestamp
+from orderlens.functions.times import parse_iso_time, parse_timestamp
 from orderlens.schema import (
     DELAY,
     LEAD_TIME,
@@ -99,7 +99,9 @@ def coerce_types(df: DataFrame) -> DataFrame:
     """Give the model's times, measures and flags their types; what cannot be read becomes null."""
     changes: dict[str, Column] = {}
     for name, kind in df.dtypes:
-        if name in ORDER_TIMES and kind != "timestamp_ntz":
+        if name in ORDER_TIMES and kind == "string":
+            changes[name] = parse_iso_time(F.col(name))
+        elif name in ORDER_TIMES and kind != "timestamp_ntz":
             changes[name] = parse_timestamp(name)
         elif name in _MEASURES and kind == "string":
             changes[name] = parse_number(F.col(name))
@@ -142,11 +144,6 @@ def read_shop(
     return Shop(**dict(zip(names, tables, strict=True)))
 
 
-def arrived_rows(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """What a streamed table holds right now, as a batch; its folder may still be empty."""
-    return spark.read.schema(table.schema).parquet(table.path(data_dir))
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int
 ) -> DataFrame:

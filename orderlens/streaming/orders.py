@@ -18,21 +18,15 @@ from orderlens.analytics.prepare import clear_canceled_delivery, prepare_shop
 from orderlens.analytics.selection import open_orders
 from orderlens.functions.times import elapsed, month_range, month_start
 from orderlens.jobs.delay import has_model, load_model, save_model
-from orderlens.operators.joins import Probe
 from orderlens.schema import PURCHASED, present
-from orderlens.session import in_parallel, materialize
+from orderlens.session import in_parallel
 from orderlens.settings import StreamSettings
+from orderlens.sources import files
+from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.outputs import OutputFolder
-from orderlens.sources.tables import (
-    ORDER_UPDATES,
-    ORDERS,
-    PAYMENTS,
-    arrived_rows,
-    read_shop,
-    stream_table,
-)
+from orderlens.sources.tables import ORDER_UPDATES, ORDERS, PAYMENTS, read_shop, stream_table
 from orderlens.streaming.dedupe import first_sightings
-from orderlens.streaming.sinks import append_stream, upsert_stream
+from orderlens.streaming.sinks import append_stream, lookup_stream, upsert_stream
 
 
 def stream_order_upsert(
@@ -78,22 +72,35 @@ def stream_paid_orders(
 ) -> DataFrame:
     """Pair orders with the payments made within `within_hours` of them, whichever arrives first.
 
-    The join key includes the month of payment. An id with masses of rows is thereby spread over
-    tasks, and a row is compared only with those that are near it in time.
+    The join key includes the month of payment, so a row is compared only with those near it in
+    time. It also includes a salt, which a payment takes from its place in its file and an order has
+    in every value, so the payments of one order and month are spread over tasks.
     """
+    out = OutputFolder.at(spark, output_dir)
+    marker = out.path("paid_orders", "salts")
+    if not (salts := int(files.read_marker(spark, marker) or 0)):
+        files.write_marker(spark, marker, str(salts := settings.join_salts))
     orders = stream_table(spark, data_dir, ORDERS, settings.files_per_batch)
     payments = stream_table(spark, data_dir, PAYMENTS, settings.files_per_batch)
     deadline = F.col(PURCHASED) + F.make_dt_interval(hours=F.lit(within_hours))
     months = F.explode(month_range(month_start(PURCHASED), month_start(deadline))).alias("month")
     bought = orders.select("order_id", months, "customer_id", PURCHASED)
-    paid = payments.select("order_id", "payment_sequential", "payment_value", "paid_at")
+    paid = payments.select(
+        "order_id",
+        month_start("paid_at").alias("month"),
+        F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), salts).alias("salt"),
+        "payment_sequential",
+        "payment_value",
+        "paid_at",
+    )
     pairs = (
-        bought.join(paid.withColumn("month", month_start("paid_at")), ["order_id", "month"])
+        bought.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(paid, ["order_id", "month", "salt"])
         .withColumn("hours_to_pay", elapsed(PURCHASED, "paid_at", "hours"))
         .where(F.col("hours_to_pay").between(0, within_hours))
-        .drop("month")
+        .drop("month", "salt")
     )
-    return append_stream(pairs, OutputFolder.at(spark, output_dir), "paid_orders", settings)
+    return append_stream(pairs, out, "paid_orders", settings)
 
 
 def stream_late_risk(
@@ -112,17 +119,22 @@ def stream_late_risk(
         F.min("customer_state").alias("customer_state")
     )
     states, *rollups = in_parallel(
-        spark, *(partial(materialize, table) for table in [one_state, *fact.order_rollups(shop)])
+        spark,
+        partial(KeyedTable.for_lookups, one_state, ["customer_id"]),
+        *(partial(KeyedTable.for_lookups, rows, ["order_id"]) for rows in fact.order_rollups(shop)),
     )
     if not has_model(out):
         located = fact.attach_geography(shop.orders, shop.customers)
-        history = fact.attach_order_rollups(located, rollups)
+        history = fact.attach_order_rollups(located, [rollup.read() for rollup in rollups])
         save_model(DelayModel.fit(delay_features(history)), out)
+    model = load_model(out)
+
+    def score(batch: DataFrame, _: KeyedTable) -> DataFrame:
+        rows = fact.attach_geography(batch, states.near(batch))
+        rows = fact.attach_order_rollups(rows, [rollup.near(batch) for rollup in rollups])
+        return model.score(rows, keep=["update_id", "order_id"])
 
     updates = stream_table(spark, data_dir, ORDER_UPDATES, settings.files_per_batch)
-    probe = Probe(arrived_rows(spark, data_dir, ORDER_UPDATES), ["order_id"], ["customer_id"])
     changes = first_sightings(open_orders(updates.drop("order_note")), ["update_id"])
-    rows = fact.attach_geography(changes, states, probe=probe)
-    rows = fact.attach_order_rollups(rows, rollups, probe=probe)
-    scores = load_model(out).score(rows, keep=["update_id", "order_id"])
-    return append_stream(scores, out, "late_risk", settings)
+    schema = "update_id bigint, order_id bigint, prob_late double"
+    return lookup_stream(changes, score, out, "late_risk", ["update_id"], schema, settings)

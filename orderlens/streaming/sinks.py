@@ -8,12 +8,15 @@ and is kept on disk in RocksDB unless the session names another state store.
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from orderlens.session import materialize, scratch_scope
 from orderlens.settings import StreamSettings
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.outputs import OutputFolder
@@ -69,6 +72,43 @@ def upsert_stream(
     return table.read()
 
 
+def lookup_stream(
+    rows: DataFrame,
+    step: Callable[[DataFrame, KeyedTable], DataFrame],
+    out: OutputFolder,
+    name: str,
+    keys: Sequence[str],
+    schema: str,
+    settings: StreamSettings,
+) -> DataFrame:
+    """Upsert `step(batch, table)` for each batch into a keyed table, once, and return the table.
+
+    A join in the stream itself would shuffle a static table whole in every batch. The step gets
+    its batch stored, so it can first look at the keys and read just what it needs.
+    """
+    table = KeyedTable(out.spark, out.path(name, "table"), keys, StructType.fromDDL(schema))
+
+    @scratch_scope()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        stored = materialize(batch)
+        if batch_id > table.version():
+            table.upsert(step(stored, table), batch_id)
+
+    _run(rows.writeStream.foreachBatch(store), out, name, settings)
+    return table.read()
+
+
+def added_to_stored(table: KeyedTable, additions: DataFrame, *totals: Column) -> DataFrame:
+    """For the keys of `additions`, the aggregates `totals` over those and their stored rows."""
+    additions = materialize(additions.withColumn("_is_new", F.lit(True)))
+    return (
+        additions.unionByName(table.near(additions), allowMissingColumns=True)
+        .groupBy(*table.keys)
+        .agg(F.bool_or("_is_new").alias("_is_new"), *totals)
+        .where("_is_new")
+    )
+
+
 def append_stream(
     rows: DataFrame, out: OutputFolder, name: str, settings: StreamSettings
 ) -> DataFrame:

@@ -15,10 +15,11 @@ from orderlens.analytics.selection import delivered_orders
 from orderlens.functions.numbers import fill_null, safe_ratio
 from orderlens.functions.orders import is_late, purchase_month
 from orderlens.functions.times import elapsed, month_start
-from orderlens.operators.joins import Probe, lookup
+from orderlens.operators.joins import lookup
 from orderlens.schema import DELIVERED, ESTIMATED, PURCHASED, present
-from orderlens.session import in_parallel, materialize
+from orderlens.session import in_parallel
 from orderlens.settings import StreamSettings
+from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import (
     CUSTOMERS,
@@ -26,12 +27,11 @@ from orderlens.sources.tables import (
     ORDERS,
     PAYMENTS,
     PRODUCTS,
-    arrived_rows,
     read_tables,
     stream_table,
 )
 from orderlens.streaming.dedupe import first_sightings
-from orderlens.streaming.sinks import upsert_stream
+from orderlens.streaming.sinks import added_to_stored, lookup_stream, upsert_stream
 
 
 def stream_monthly_demand(
@@ -43,15 +43,18 @@ def stream_monthly_demand(
     """Keep the distinct orders `y` of each category and month; an order sent again counts once."""
     contents = order_contents(*read_tables(spark, data_dir, ORDER_ITEMS, PRODUCTS))
     categories = contents.select("order_id", F.col("dominant_category").alias("category")).dropna()
+    categories = KeyedTable.for_lookups(categories, ["order_id"])
+
+    def count(new_orders: DataFrame, demand: KeyedTable) -> DataFrame:
+        placed = new_orders.join(categories.near(new_orders), "order_id")
+        counts = placed.groupBy("category", "month").agg(F.count("*").alias("y"))
+        return added_to_stored(demand, counts, F.sum("y").alias("y"))
+
     orders = stream_table(spark, data_dir, ORDERS, settings.files_per_batch)
-    demand = (
-        first_sightings(orders.select("order_id", purchase_month()).dropna())
-        .join(materialize(categories), "order_id")
-        .groupBy("category", "month")
-        .agg(F.count("*").alias("y"))
-    )
-    out = OutputFolder.at(spark, output_dir)
-    return upsert_stream(demand, out, "monthly_demand", ["category", "month"], settings)
+    new_orders = first_sightings(orders.select("order_id", purchase_month()).dropna())
+    out, schema = OutputFolder.at(spark, output_dir), "category string, month date, y bigint"
+    keys = ["category", "month"]
+    return lookup_stream(new_orders, count, out, "monthly_demand", keys, schema, settings)
 
 
 def stream_customer_rfm(
@@ -66,31 +69,43 @@ def stream_customer_rfm(
     of orders. Recency changes for everyone with each new order and is therefore added on reading.
     """
     payments, customers = read_tables(spark, data_dir, PAYMENTS, CUSTOMERS)
+    listed_again = customers.groupBy("customer_id").count().where(F.col("count") > 1)
     paid, listings = in_parallel(
         spark,
-        lambda: materialize(payments_per_order(payments)),
-        lambda: materialize(customers.groupBy("customer_id").count().where(F.col("count") > 1)),
+        lambda: KeyedTable.for_lookups(payments_per_order(payments), ["order_id"]),
+        lambda: KeyedTable.for_lookups(listed_again, ["customer_id"]),
     )
-    orders = stream_table(spark, data_dir, ORDERS, settings.files_per_batch)
-    rows = present(orders, PURCHASED).select("order_id", "customer_id", PURCHASED)
-    probe = Probe(arrived_rows(spark, data_dir, ORDERS), ["order_id"])
-    rows = lookup(rows, paid, ["order_id"], "inner", probe)
-    new_orders = first_sightings(rows.select("customer_id", F.col("order_id").alias("new_order")))
-    histories = (
-        rows.unionByName(new_orders, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(
-            F.count("new_order").alias("frequency_orders"),
-            F.sum("payment_value").alias("monetary_value"),
+
+    def add(batch: DataFrame, histories: KeyedTable) -> DataFrame:
+        valid = lookup(batch, paid.near(batch), ["order_id"], "inner")
+        additions = valid.groupBy("customer_id").agg(
+            F.count_if("is_first").alias("frequency_orders"),
+            F.sum(F.when(~F.col("is_first"), F.col("payment_value"))).alias("monetary_value"),
             month_start(F.min(PURCHASED)).alias("cohort_month"),
             F.max(PURCHASED).alias("last_purchase"),
         )
-    )
-    # As in the fact table, a customer's rows count once for each of their addresses.
-    spend = F.col("monetary_value") * fill_null("count", 1)
-    weighted = histories.join(listings, "customer_id", "left").withColumn("monetary_value", spend)
+        # As in the fact table, a customer's rows count once for each of their addresses.
+        spend = F.col("monetary_value") * fill_null("count", 1)
+        weighted = additions.join(listings.near(batch), "customer_id", "left")
+        return added_to_stored(
+            histories,
+            weighted.withColumn("monetary_value", spend).drop("count"),
+            F.sum("frequency_orders").alias("frequency_orders"),
+            F.sum("monetary_value").alias("monetary_value"),
+            F.min("cohort_month").alias("cohort_month"),
+            F.max("last_purchase").alias("last_purchase"),
+        )
+
+    orders = present(stream_table(spark, data_dir, ORDERS, settings.files_per_batch), PURCHASED)
+    rows = orders.select("order_id", "customer_id", PURCHASED, F.lit(False).alias("is_first"))
+    firsts = first_sightings(rows.select("order_id", "customer_id")).withColumn("is_first", F.lit(True))
+    both = rows.unionByName(firsts, allowMissingColumns=True)
+    is_exact = dict(payments.dtypes)["payment_value"].startswith("decimal")
+    schema = f"""customer_id bigint, frequency_orders bigint,
+        monetary_value {"decimal(38,6)" if is_exact else "double"},
+        cohort_month date, last_purchase timestamp_ntz"""
     out = OutputFolder.at(spark, output_dir)
-    stored = upsert_stream(weighted.drop("count"), out, "customer_rfm", ["customer_id"], settings)
+    stored = lookup_stream(both, add, out, "customer_rfm", ["customer_id"], schema, settings)
     return with_recency(stored)
 
 

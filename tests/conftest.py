@@ -37,7 +37,9 @@ def large_data_paths(spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", False)
+    return os.path.join(root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,13 @@
 """What the export jobs write beside their result. The flawed records are made up."""
 
+import json
+
 import pytest
 
 from orderlens.jobs import exports
 from orderlens.sources.outputs import OutputFolder
-from tests.support import rows_of
+from orderlens.sources.tables import EXPORT_LINES
+from tests.support import rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -37,10 +40,35 @@ def test_rejected_folders_are_explained(out):
     assert ("payments", "Orders.csv") in rows_of(beside, "table_name", "available_file")
 
 
-def test_extra_order_columns_are_written_under_names_that_do_not_collide(out):
+def test_extra_order_columns_are_written_as_json(out):
     for name in ("orders_processed", "fact_orders"):
         first = _complete(out, name).where("order_id = '01'")
-        assert rows_of(first, "door_note", "extra_items") == [('a "b",\r\nc', "7")]
+        ((extras,),) = rows_of(first, "extra_fields")
+        assert json.loads(extras).items() >= {("door.note", 'a "b",\r\nc'), ("items", "7")}
+
+
+def test_a_very_wide_header_harms_no_folder(spark, tmp_path):
+    extras = {f"c{number}": str(number) for number in range(3000)}
+    plain = {
+        "orders.csv": ["order_id", "1"],
+        "order_items.csv": ["order_id,product_id", "1,p"],
+        "payments.csv": ["order_id,payment_value", "1,5"],
+        "customers.csv": ["customer_id"],
+        "products.csv": ["product_id,product_category_name", "p,tea"],
+    }
+    widened = [",".join([line, *more]) for line, more in zip(plain["products.csv"], zip(*extras.items()))]
+    lines = [
+        (folder, name, number, text)
+        for folder, files in {"plain": plain, "wide": plain | {"products.csv": widened}}.items()
+        for name, texts in files.items()
+        for number, text in enumerate(texts, 1)
+    ]
+    out = OutputFolder(spark, str(tmp_path / "out"))
+    data_dir = write_tables(tmp_path / "in", {EXPORT_LINES: lines})
+    fact = exports.build_dataset_from_csv(spark, data_dir, out.root)
+    assert rows_of(fact, "folder", "dominant_category") == [("plain", "tea"), ("wide", "tea")]
+    none, carried = rows_of(out.read("products_processed", "csv"), "extra_fields")
+    assert none == (None,) and json.loads(*carried) == extras
 
 
 def test_sanity_figures_are_per_folder(out):

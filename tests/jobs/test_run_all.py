@@ -1,17 +1,21 @@
 """A complete run writes twenty tables, and a restart finishes only what is left."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 
 from orderlens.jobs import dataset_sql, forecast_sql, kpis_sql, mining_sql, run_all
 from orderlens.plans import delay_sql, segments_sql
+from orderlens.plans import kpis_sql as charts_sql
 from orderlens.plans.forecast_sql import FORECAST_BACKTEST, FORECAST_METRICS
 from orderlens.plans.mining_sql import ABC_CATEGORIES, COHORT_MATRIX, COHORT_RETENTION
 from orderlens.schema import InputError
 from orderlens.settings import MiningSettings, Settings
 from orderlens.sources.tables import PAYMENTS, SHOP_TABLES
 from tests import shops
-from tests.support import connect, write_tables
+from tests.event_log import recorded
+from tests.support import assert_distributed, assert_same_rows, connect, write_tables
 
 STATEMENTS = {
     **{f"{name}_processed": f"FROM {table.name}" for name, table in SHOP_TABLES.items()},
@@ -57,6 +61,74 @@ def test_a_stopped_run_is_completed_by_the_next(spark, messy_dir, tmp_path, monk
     assert changed == counts | {"market_basket_rules": 2}
 
 
+@pytest.fixture(scope="module")
+def csv_run(spark, sample_dir, tmp_path_factory):
+    """A complete run on the sample shop exported as raw CSV: its folder, counts and activity."""
+    root, database = tmp_path_factory.mktemp("csv_run"), connect(sample_dir)
+    (root / "in").mkdir()
+    for name, table in SHOP_TABLES.items():
+        database.sql(f"FROM {table.name}").write_csv(f"{root}/in/{name}.csv")
+    # CSV does not tell empty text from null.
+    database.sql(f"""
+        CREATE OR REPLACE VIEW shop_products AS
+        SELECT * REPLACE (nullif(product_category_name, '') AS product_category_name)
+        FROM '{SHOP_TABLES["products"].path(sample_dir)}'""")
+    with recorded(spark, root / "events") as activity:
+        counts = run_all.run_all_jobs(spark, f"{root}/in", f"{root}/out", input_format="csv")
+    return root / "out", dict(counts.collect()), database, activity
+
+
+def _written(folder, name: str, schema: pa.Schema) -> pa.Table:
+    """A published table in the order of its files."""
+    options = csv.ConvertOptions(column_types=schema)
+    parts = sorted(folder.glob(f"{name}.csv/part-*"))
+    return pa.concat_tables(csv.read_csv(part, convert_options=options) for part in parts)
+
+
+def test_raw_csv_files_give_all_tables_by_distributed_plans(csv_run):
+    _, counts, database, activity = csv_run
+    assert counts == {name: len(database.sql(sql).fetchall()) for name, sql in STATEMENTS.items()}
+    assert_distributed(activity.operators)
+
+
+@pytest.mark.parametrize(
+    "chart",
+    [
+        "monthly_order_trend",
+        "category_pareto",
+        "delivery_histograms",
+        "on_time_by_month",
+        "orders_per_customer_histogram",
+        "customer_gmv_histogram",
+        "customer_concentration",
+    ],
+)
+def test_written_charts_equal_their_statements(csv_run, chart):
+    folder, _, database, _ = csv_run
+    expected = database.sql(getattr(charts_sql, chart.upper()))
+    assert_same_rows(_written(folder / "charts", chart, expected.to_arrow_table().schema), expected)
+
+
+@pytest.mark.parametrize(
+    "name, keys, order",
+    [
+        ("forecast_winners_summary", ["category", "winner_model"], "wape, mae, category"),
+        (
+            "market_basket_rules",
+            ["antecedent", "consequent"],
+            "lift DESC, confidence DESC, support DESC, antecedent, consequent",
+        ),
+    ],
+)
+def test_ranked_tables_are_written_in_order(csv_run, name, keys, order):
+    folder, _, database, _ = csv_run
+    statement = database.sql(STATEMENTS[name])
+    expected = statement.order(order).to_arrow_table()
+    written = _written(folder, name, expected.schema)
+    assert written.select(keys) == expected.select(keys) and len(written) > 1
+    assert_same_rows(written, statement)
+
+
 def test_rewritten_inputs_have_another_fingerprint(spark, tmp_path):
     path = PAYMENTS.path(write_tables(tmp_path, shops.seven_orders()))
     before = run_all.fingerprint(spark, [path])

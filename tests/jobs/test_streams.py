@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the arrival order, batch size or stops."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pandas as pd
@@ -13,10 +14,11 @@ from orderlens.plans.inputs import fact_view
 from orderlens.plans.inputs_sql import STATUS
 from orderlens.settings import StreamSettings
 from orderlens.sources.keyed_table import KeyedTable
-from orderlens.sources.tables import ORDER_UPDATES, ORDERS, PAYMENTS
+from orderlens.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, PRODUCTS
 from orderlens.streaming import orders, orders_sql, summaries, summaries_sql
 from tests import brute_force, shops
-from tests.support import arrow_table, assert_same_rows, connect
+from tests.event_log import recorded
+from tests.support import arrow_table, assert_distributed, assert_same_rows, at, connect
 
 FILE_BY_FILE = StreamSettings(files_per_batch=1)
 PARTS = 3
@@ -25,10 +27,10 @@ PARTS = 3
 class Feed:
     """A data folder in which the streamed tables arrive in parts, while the others are whole."""
 
-    def __init__(self, spark, root: Path, streamed) -> None:
+    def __init__(self, spark, root: Path, streamed, contents=None) -> None:
         self.spark = spark
         self.data_dir, self.output_dir = str(root / "in"), str(root / "out")
-        self.contents, self.streamed = shops.messy(), streamed
+        self.contents, self.streamed = contents or shops.messy(), streamed
         for table, rows in self.contents.items():
             Path(table.path(self.data_dir)).mkdir(parents=True)
             if table not in streamed:
@@ -87,6 +89,39 @@ def test_a_batch_that_fails_is_counted_once(spark, tmp_path, monkeypatch, stored
     assert_same_rows(feed.run(orders.stream_payment_totals).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    "stream",
+    [summaries.stream_monthly_demand, summaries.stream_customer_rfm, orders.stream_late_risk],
+    ids=lambda stream: stream.__name__,
+)
+def test_a_small_batch_does_not_shuffle_the_static_tables(spark, tmp_path, large_data_paths, stream):
+    ids, bought = range(5000), at("2024-01-05")
+    ten_orders = [(n, n, "shipped", bought, None, None, at("2024-01-20")) for n in range(10)]
+    contents = {
+        ORDERS: ten_orders,
+        ORDER_UPDATES: [(n, bought, *order) for n, order in enumerate(ten_orders)],
+        ORDER_ITEMS: [(n, 1, 1) for n in ids],
+        PAYMENTS: [(n, 1, "card", 1, Decimal(5)) for n in ids],
+        CUSTOMERS: [(n, "00001", "town", "AA") for n in ids] * 2,
+        PRODUCTS: [(1, "tea")],
+    }
+    with recorded(spark, tmp_path / "events") as activity:
+        assert not Feed(spark, tmp_path, [], contents).run(stream).isEmpty()
+    assert 10 <= activity.batch_shuffle_rows < 300
+    assert_distributed(activity.operators)
+
+
+def test_the_payments_of_one_order_and_month_are_spread_over_tasks(spark, tmp_path):
+    payment = (1, "card", 1, Decimal(5), at("2024-01-06"))
+    contents = {
+        ORDERS: [(0, 1, "shipped", at("2024-01-05"))],
+        PAYMENTS: [(n if n % 3 else 0, *payment) for n in range(300)],
+    }
+    pairs = Feed(spark, tmp_path, [], contents).run(orders.stream_paid_orders)
+    per_task = [count for _, count in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 100 and len(per_task) > 1 and pairs.distinct().count() == 1
+
+
 def _features_of_open_updates(data_dir: str) -> pd.DataFrame:
     """Each open update posing as a delivered order, so that the SQL for features applies to it."""
     database = connect(data_dir)

@@ -9,7 +9,7 @@ from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
 from orderlens.schema import PURCHASED, InputError
 from orderlens.session import small_table
-from orderlens.sources.csv_files import load_raw_tables
+from orderlens.sources.csv_files import csv_scan, load_raw_tables
 from orderlens.sources.outputs import OutputFolder
 from tests.support import at, rows_of
 
@@ -18,7 +18,7 @@ RAW_FILES = {
     '01,c1,2024-01-01 10:00:00,"two\nlines, ""quoted""",x\r\n1,NA,not a date,,y\r\n',
     "orders.csv": "order_id\nstale\n",
     "Order_Items [v2].csv": "product_id,order_id\np1,01\np1,01\np2,01\n",
-    "payments.csv": 'order_id,payment_value\n01,"cut of\n01,1.5\n01,2\n1,"12,50"\n',
+    "payments.csv": 'order_id,payment_value\n01,1.5\n01,2\n1,"12,50"\n01,"cut of\n',
     "customers.csv": "customer_id,customer_zip_code_prefix\nc1,00123\n",
     "products.csv": "product_id,product_category_name\np1,crème\np2,a\n",
 }
@@ -54,7 +54,7 @@ def test_a_half_written_table_is_refused(spark, tmp_path):
 
 def test_raw_files_are_found_and_read_by_their_headers(spark, tmp_path):
     shop = load_raw_tables(spark, _write_files(tmp_path, RAW_FILES))
-    assert rows_of(shop.quarantine, "line_no", "line_text") == [(2, '01,"cut of')]
+    assert rows_of(shop.quarantine, "line_no", "line_text") == [(5, '01,"cut of')]
     fact = build_fact(prepare_shop(shop))
     columns = ["order_id", "customer_id", PURCHASED, "`door.note`", "items", "payment_value"]
     assert rows_of(fact, *columns, "dominant_category", "customer_zip_code_prefix") == [
@@ -63,6 +63,37 @@ def test_raw_files_are_found_and_read_by_their_headers(spark, tmp_path):
     ]
 
 
+def _scanned(spark, folder, text: str, **options) -> tuple[list, list]:
+    path = _write_files(folder, {"a.csv": text}) + "/a.csv"
+    rows, malformed = csv_scan(spark, path, **options)
+    return rows_of(rows), rows_of(malformed, "flaw", "line_text")
+
+
+def test_a_field_of_very_many_lines_returns_whole(spark, tmp_path):
+    note = "ring twice\n" * 150_000
+    found = _scanned(spark, tmp_path, f'order_id,note\n1,"{note}"\n2,b\n')
+    assert found == ([("1", note), ("2", "b")], [])
+
+
+def test_a_cut_off_quote_is_reported_and_invents_no_order(spark, tmp_path):
+    cut_off = '2,"ring twice\nthen leave at do'
+    found = _scanned(spark, tmp_path, f"order_id,note\n1,a\n3,b,c\n{cut_off}")
+    assert found == ([("1", "a")], [("more fields than the header", "3,b,c"), ("wrong quoting", cut_off)])
+
+
+def test_without_quoted_line_breaks_a_flaw_stays_in_its_line(spark, tmp_path):
+    text = 'order_id,note\n1,"cut of\n2,b\n3,c\n4,"\n'
+    rows, malformed = _scanned(spark, tmp_path, text, quoted_line_breaks=False)
+    assert rows == [("2", "b"), ("3", "c")]
+    assert malformed == [("wrong quoting", '1,"cut of'), ("wrong quoting", '4,"')]
+
+
+def test_only_full_iso_times_are_read(spark, tmp_path):
+    times = ["45123", "2024", "2024-01-02 10:00:00+05:00", "2024-02-30", "2024-01-02T10:00:00"]
+    rows, _ = _scanned(spark, tmp_path, "\n".join([PURCHASED, *times]))
+    assert rows == [(None,)] * 4 + [(at("2024-01-02 10:00"),)]
+
+
 @pytest.mark.parametrize(
     "changes, message",
     [

@@ -3,7 +3,6 @@
 import csv
 import io
 import random
-from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,19 +24,21 @@ def _written(record: list[str]) -> str:
     return buffer.getvalue()
 
 
-def _scanned_fields(spark, path, records) -> list[tuple]:
+def _scanned_fields(spark, path, records, quoted_line_breaks=True) -> list[tuple]:
     path.write_bytes("".join(map(_written, records)).encode())
-    return rows_of(scan_records(spark, str(path)), "line_no", split_record(F.col("line_text")))
+    scanned = scan_records(spark, str(path), quoted_line_breaks)
+    return rows_of(scanned, "line_no", split_record(F.col("line_text")))
 
 
+@pytest.mark.parametrize("quoted_line_breaks", [True, False])
 def test_scanning_undoes_a_csv_writer_across_block_borders(
-    spark, tmp_path, tiny_blocks, large_data_paths
+    spark, tmp_path, tiny_blocks, large_data_paths, quoted_line_breaks
 ):
-    draw = random.Random(0)
-    fields = ["".join(draw.choices('a,"\n\r\\ é', k=draw.randint(0, 5))) for _ in range(1000)]
-    records = [draw.sample(fields, draw.randint(1, 4)) for _ in range(1000)]
-    starts = accumulate((_written(record).count("\n") for record in records), initial=1)
-    assert _scanned_fields(spark, tmp_path / "a.csv", records) == list(zip(starts, records))
+    draw, alphabet = random.Random(0), 'a,"\r\\ é#' + "\n" * quoted_line_breaks
+    fields = ["".join(draw.choices(alphabet, k=draw.randint(0, 5))) for _ in range(1000)]
+    records = [draw.sample(fields, draw.randint(2, 4)) for _ in range(1000)] + [["a"], [""], ["true"]]
+    found = _scanned_fields(spark, tmp_path / "a.csv", records, quoted_line_breaks)
+    assert found == list(enumerate(records, 1))
 
 
 def test_very_long_and_very_wide_records(spark, tmp_path):
@@ -45,17 +46,18 @@ def test_very_long_and_very_wide_records(spark, tmp_path):
     assert _scanned_fields(spark, tmp_path / "a.csv", records) == list(enumerate(records, 1))
 
 
-def test_a_flawed_record_does_not_swallow_its_neighbours(spark, tmp_path):
-    records = ['1,"cut of', "2,b", '3,"two\nlines"', '4,st"ray', '5,"cut of', '6,"cut of', "7,b"]
+def test_flawed_records_lose_no_text_and_reading_recovers(spark, tmp_path):
+    records = ['1,"cut of', "2,b", '3,"two\nlines"', '4,st"ray', "5,b", '6,"cut of', "7,b"]
     (tmp_path / "a.csv").write_text("\n".join(records))
-    found = rows_of(scan_records(spark, str(tmp_path / "a.csv")), "line_no", "line_text")
-    assert [text for _, text in found] == records
+    found = [text for _, _, text in rows_of(scan_records(spark, str(tmp_path / "a.csv")))]
+    assert "\n".join(found) == "\n".join(records) and "5,b" in found
 
 
-def test_landing_real_files_gives_the_export_lines_back(spark, sample_dir, tmp_path):
+def test_landing_real_files_gives_their_balanced_records_back(spark, sample_dir, tmp_path):
     exports = connect(sample_dir).sql("""
         SELECT folder || ' +100%', file_name, list(line_text ORDER BY line_no)
-        FROM export_lines WHERE file_name LIKE '%.csv' GROUP BY ALL ORDER BY ALL""")
+        FROM export_lines WHERE file_name LIKE '%.csv' AND len(split(line_text, '"')) % 2 = 1
+        GROUP BY ALL ORDER BY ALL""")
     expected = []
     for folder, name, texts in exports.fetchall():
         (tmp_path / folder).mkdir(exist_ok=True)

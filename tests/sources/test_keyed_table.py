@@ -1,5 +1,7 @@
 """Upserts replace whole keys, happen once, and are all or nothing."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,9 +46,42 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
     assert rows_of(table.read()) == [*before, (9, "z")]
 
 
-def test_many_upserts_are_folded_into_a_snapshot(table):
-    for number in range(4):
-        _upsert(table, [(1, str(number)), (10 + number, "x")])
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
-    assert rows_of(table.read().where("key = 1")) == [(1, "3")]
-    assert table.read().count() == 8
+def _bucket_folders(table: KeyedTable) -> set[Path]:
+    return {path.relative_to(table.path) for path in Path(table.path).glob("*/*/_bucket=*")}
+
+
+def test_compaction_rewrites_only_the_touched_bucket_and_drops_what_it_superseded(table):
+    before = _bucket_folders(table)
+    for number in range(7):
+        _upsert(table, [(1, str(number))])
+    written = _bucket_folders(table) - before
+    (touched,) = {folder.name for folder in written}
+    assert before - _bucket_folders(table) == {Path("snapshot/_version=0", touched)}
+    assert len(before) > 1 and Path("changes/_version=1", touched) not in written
+    assert rows_of(table.read()) == [(None, "d"), (1, "6"), (2, "c"), (2, "c")]
+    assert sum(touched in path for path in table.read().inputFiles()) == 2
+
+
+def test_folders_of_an_earlier_writer_are_left_alone(spark, table):
+    before = _bucket_folders(table)
+    later = KeyedTable(spark, table.path, table.keys, table.schema, max_changes=1)
+    for value in "xyz":
+        _upsert(later, [(1, value)])
+    assert before <= _bucket_folders(later)
+
+
+def test_a_base_is_replaced_bucket_by_bucket(spark, tmp_path):
+    rows = [(key, "old") for key in range(20)]
+    base = small_table(spark, rows, SCHEMA)
+    table = KeyedTable(spark, str(tmp_path), ["key"], base.schema, max_changes=2, base=base)
+    for key, value in [(3, "a"), (3, "b"), (4, "c")]:
+        rows[key] = key, value
+        _upsert(table, [rows[key]])
+        assert rows_of(table.read()) == rows
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark):
+    table = KeyedTable.for_lookups(spark.range(5000).toDF("key"), ["key"])
+    found = table.near(small_table(spark, [(77,)], "key int"))
+    assert rows_of(found) == [(77,)]
+    assert len(found.inputFiles()) == 1 < len(table.read().inputFiles())

@@ -56,6 +56,13 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_distributed(operators: Mapping[str | None, set[str]]) -> None:
+    """No executed plan has a cross join or calls Python row by row."""
+    forbidden = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+    pairs = [(job, name) for job, names in operators.items() for name in names]
+    assert not [(job, name) for job, name in pairs if any(part in name for part in forbidden)]
+
+
 def at(text: str | None) -> datetime | None:
     """A time from ISO text."""
     return text and datetime.fromisoformat(text)

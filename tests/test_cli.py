@@ -21,7 +21,7 @@ def test_list_describes_reports_jobs_and_streams(capsys):
 
 def test_an_analysis_reads_the_fact_table_in_either_format(spark, seven_orders_dir, tmp_path):
     folders = ["--input", seven_orders_dir, "--output", str(tmp_path)]
-    assert cli.main(["build", *folders]) == cli.main(["run", "fact_csv_round_trip", *folders]) == 0
+    assert cli.main(["build", *folders, "--output-format", "csv"]) == 0
     for kind in ("parquet", "csv"):
         paths = ["--fact", f"{tmp_path}/fact_orders.{kind}", "--output", f"{tmp_path}/{kind}"]
         assert cli.main(["analyse", "kpis", *paths]) == 0

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from orderlens import session
+from orderlens.sources import files
 
 
 def test_materialize_writes_below_the_configured_folder(spark):
@@ -30,3 +31,15 @@ def test_parallel_actions_return_in_order_and_pass_on_errors(spark):
     assert session.in_parallel(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         session.in_parallel(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_scope_frees_its_own_tables_and_no_others(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given, earlier = spark.read.parquet(str(tmp_path / "input")), session.materialize(spark.range(3))
+    with session.scratch_scope() as keep:
+        (inner,) = session.in_parallel(spark, lambda: session.materialize(given))
+        kept, inner_file = keep(inner), inner.inputFiles()[0]
+    session.discard(given)
+    assert not files.exists(spark, inner_file)
+    assert [table.count() for table in (given, earlier, kept)] == [3, 3, 3]
+    assert spark.conf.get(session.SHUFFLE_CLEANUP) == "false"

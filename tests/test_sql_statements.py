@@ -11,9 +11,8 @@ from contextlib import nullcontext
 import pytest
 
 from orderlens.catalog import entry_points
-from tests.support import as_if_large, assert_same_rows, connect, executed_plan
-
-FORBIDDEN_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+from tests.event_log import recorded
+from tests.support import as_if_large, assert_distributed, assert_same_rows, connect
 
 
 def _statement(function: Callable) -> str | None:
@@ -27,25 +26,32 @@ STATED = {name: function for name, function in entry_points().items() if _statem
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
-def outcomes(request, spark):
+def outcomes(request, spark, tmp_path_factory):
     """The selected results on one shop, computed side by side. The messy one acts as if large."""
     data_dir = request.getfixturevalue(request.param)
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    names = [case["name"] for case in cases if case["outcomes"] == request.param]
+    names = [case["name"] for case in cases if case["outcomes"] == request.param and "name" in case]
 
     def compute(name: str):
-        result = STATED[name](spark, data_dir)
-        return result.toArrow(), executed_plan(result)
+        spark.sparkContext.setJobDescription(name)
+        return STATED[name](spark, data_dir).toArrow()
 
-    with as_if_large(spark) if request.param == "messy_dir" else nullcontext():
-        with ThreadPoolExecutor(max_workers=6) as pool:
-            futures = {name: pool.submit(compute, name) for name in names}
-    return futures, connect(data_dir)
+    with (
+        as_if_large(spark) if request.param == "messy_dir" else nullcontext(),
+        recorded(spark, tmp_path_factory.mktemp("events")) as activity,
+        ThreadPoolExecutor(max_workers=6) as pool,
+    ):
+        futures = {name: pool.submit(compute, name) for name in names}
+    return futures, connect(data_dir), activity
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_its_statement_and_plan_is_distributed(outcomes, name):
-    futures, database = outcomes
-    result, plan = futures[name].result()
-    assert_same_rows(result, database.sql(_statement(STATED[name])))
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+def test_result_equals_its_statement(outcomes, name):
+    futures, database, _ = outcomes
+    assert_same_rows(futures[name].result(), database.sql(_statement(STATED[name])))
+
+
+def test_every_executed_plan_is_distributed(outcomes):
+    futures, _, activity = outcomes
+    assert futures.keys() <= activity.operators.keys()
+    assert_distributed(activity.operators)
