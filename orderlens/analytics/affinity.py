@@ -7,15 +7,16 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.analytics.selection import days_before, latest_purchase
 from orderlens.functions.numbers import as_double, exact_fraction, safe_ratio
 from orderlens.functions.text import clean_text
 from orderlens.functions.times import elapsed
 from orderlens.operators.components import connected_components
 from orderlens.operators.cooccurrence import Baskets, frequent_sets, pair_counts
 from orderlens.operators.joins import Probe, colocate, lookup
-from orderlens.operators.ordering import with_previous
+from orderlens.operators.ordering import with_position, with_previous
 from orderlens.schema import PURCHASED, present
-from orderlens.session import materialize
+from orderlens.session import materialize, small_table
 
 
 def _categorised(rows: DataFrame) -> DataFrame:
@@ -142,6 +143,46 @@ def cross_sell_offers(baskets: Baskets, min_support: float) -> DataFrame:
     )
 
 
+def _popular_offers(baskets: Baskets) -> DataFrame:
+    """For each customer, the `popular` category: the one in most baskets among those they lack."""
+    ranking = with_position(baskets.support, [F.desc("baskets"), "item"]).rows.select("item", "position")
+    owned = lookup(baskets.members, ranking, ["item"], "inner")
+    owned = owned.groupBy("basket").agg(F.collect_list("position").alias("owned"))
+    first_gap = F.array_min(F.array_except(F.sequence(F.lit(0), F.size("owned")), "owned"))
+    gaps = materialize(owned.select("basket", first_gap.alias("position")))
+    offers = lookup(gaps, ranking, ["position"], "inner")
+    return offers.select(F.col("basket").alias("customer_id"), F.col("item").alias("popular"))
+
+
+def cross_sell_backtest(rows: DataFrame, min_support: float, days: int) -> DataFrame:
+    """How often offers learned before the last `days` days were bought in them, by policy.
+
+    'rules' offers what `cross_sell_offers` would. 'popular' offers the same customers the most
+    common category that they lack. A null category is a policy's total.
+    """
+    rows = materialize(rows.select("customer_id", "dominant_category", PURCHASED))
+    is_earlier = F.col(PURCHASED) <= days_before(latest_purchase(rows), days)
+    baskets, policies = category_baskets(rows.where(is_earlier)), ["rules", "popular"]
+    by_rules = cross_sell_offers(baskets, min_support).withColumnRenamed("consequent", "rules")
+    outcomes = (
+        by_rules.join(_popular_offers(baskets), "customer_id")
+        .join(customer_baskets(rows.where(~is_earlier)), "customer_id", "left")
+        .unpivot("categories", policies, "policy", "category")
+        .withColumn("is_hit", F.array_contains("categories", F.col("category")))
+        .groupingSets([["policy", "category"], ["policy"]], "policy", "category")
+        .agg(F.count("*"), F.count("is_hit"), F.count_if("is_hit"))
+    )
+    counts = ("offers", "returning_customers", "hits")
+    schema = f"policy string, category string, {', '.join(f'{name} bigint' for name in counts)}"
+    return (
+        small_table(rows.sparkSession, [(policy, None, 0, 0, 0) for policy in policies], schema)
+        .union(outcomes)
+        .groupBy("policy", "category")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("hit_rate", safe_ratio("hits", "returning_customers"))
+    )
+
+
 def category_sequences(rows: DataFrame) -> DataFrame:
     """Which category follows which in customers' successive orders, how often and how soon."""
     orders = _categorised(rows).groupBy("customer_id", "order_id", "category")

@@ -45,11 +45,15 @@ def abc_classes(totals: DataFrame, key: str, cuts: Sequence[float]) -> DataFrame
     )
 
 
+def category_revenue(rows: DataFrame) -> DataFrame:
+    """The `gmv` of each category of valid fact rows that has any revenue."""
+    category = reporting_category().alias("dominant_category")
+    return present(rows.groupBy(category).agg(revenue().alias("gmv")), "gmv")
+
+
 def abc_categories(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
     """The classes of the categories of valid fact rows."""
-    category = reporting_category().alias("dominant_category")
-    totals = rows.groupBy(category).agg(revenue().alias("gmv"))
-    return abc_classes(totals, "dominant_category", cuts).drop("gmv_rank")
+    return abc_classes(category_revenue(rows), "dominant_category", cuts).drop("gmv_rank")
 
 
 def abc_customers(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:

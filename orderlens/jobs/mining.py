@@ -12,7 +12,7 @@ from orderlens.analytics.revenue_classes import abc_categories
 from orderlens.analytics.selection import valid_orders
 from orderlens.plans.inputs import fact_view
 from orderlens.schema import PURCHASED, conform_schema
-from orderlens.session import in_parallel, materialize
+from orderlens.session import in_parallel, materialize, scratch_scope
 from orderlens.settings import MiningSettings
 from orderlens.sources.outputs import OutputFolder
 
@@ -21,11 +21,9 @@ log = logging.getLogger(__name__)
 REQUIRED_COLUMNS = ("order_id", "customer_id", PURCHASED, "dominant_category", "payment_value")
 
 
-def _publish_rules(rows: DataFrame, out: OutputFolder, settings: MiningSettings) -> DataFrame:
+def _strongest_rules(rows: DataFrame, settings: MiningSettings) -> DataFrame:
     rules = affinity.association_rules(affinity.category_baskets(rows), settings.min_support)
-    strongest = affinity.top_rules(rules, settings.top_rules)
-    out.write("market_basket_rules", strongest, "csv")
-    return strongest
+    return affinity.top_rules(rules, settings.top_rules)
 
 
 def _publish_cohorts(rows: DataFrame, out: OutputFolder, settings: MiningSettings) -> None:
@@ -47,14 +45,16 @@ def run(
 ) -> DataFrame:
     """Write the rules, both retention tables, the ABC classes and the totals; return the rules."""
     fact = conform_schema(fact, "fact table", REQUIRED_COLUMNS)
-    rows = materialize(valid_orders(fact).select(*REQUIRED_COLUMNS).drop("order_id"))
-    rules, totals, *_ = in_parallel(
-        out.spark,
-        lambda: _publish_rules(rows, out, settings),
-        lambda: out.store("mining_totals", order_totals(rows), "csv").first(),
-        lambda: _publish_cohorts(rows, out, settings),
-        lambda: _publish_classes(rows, out, settings),
-    )
+    with scratch_scope() as keep:
+        rows = materialize(valid_orders(fact).select(*REQUIRED_COLUMNS).drop("order_id"))
+        rules, totals, *_ = in_parallel(
+            out.spark,
+            lambda: keep(_strongest_rules(rows, settings)),
+            lambda: out.store("mining_totals", order_totals(rows), "csv").first(),
+            lambda: _publish_cohorts(rows, out, settings),
+            lambda: _publish_classes(rows, out, settings),
+        )
+    out.write("market_basket_rules", affinity.top_rules(rules, settings.top_rules), "csv")
     log.info("Mined the valid orders: %s", totals.asDict())
     return rules
 

@@ -1,4 +1,4 @@
-"""Publish customer segments, their movements over time, and the customer table for marketing."""
+"""Publish customer segments, their movements over time, and customer tables for marketing."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.analytics import rfm, scorecards, segments
+from orderlens.analytics.repeat_purchase import repeat_probabilities
+from orderlens.functions.numbers import safe_ratio
+from orderlens.operators import evaluation
 from orderlens.plans.inputs import fact_view, valid_rows
-from orderlens.session import in_parallel, materialize
-from orderlens.settings import MiningSettings, SegmentSettings
+from orderlens.session import in_parallel, keep_summary, materialize, scratch_scope
+from orderlens.settings import MiningSettings, RepeatPurchaseSettings, SegmentSettings
 from orderlens.sources.outputs import OutputFolder
 
 _MODEL = "models/segments"
@@ -24,25 +27,28 @@ def load_model(out: OutputFolder) -> segments.SegmentModel:
     return segments.SegmentModel.from_table(out.read(_MODEL, "json", segments.SegmentModel.SCHEMA))
 
 
+@scratch_scope()
 def run(
     fact: DataFrame, out: OutputFolder, settings: SegmentSettings = SegmentSettings()
 ) -> DataFrame:
     """Write the clusters' members, profile, sizes and revenue shares; return the members."""
     members = segments.kmeans_segments(rfm.rfm_scaled(fact, settings), settings)
-    profile, _ = in_parallel(
+    profile, stored = in_parallel(
         out.spark,
-        lambda: materialize(segments.segment_profile(members, ["cluster"]).orderBy("cluster")),
-        lambda: out.write("customers_with_cluster", members, "csv"),
+        lambda: keep_summary(segments.segment_profile(members, ["cluster"])).coalesce(1),
+        lambda: out.store("customers_with_cluster", members, "csv"),
     )
+    by_number = profile.sortWithinPartitions("cluster")
+    largest_first = profile.sortWithinPartitions(F.desc("revenue_share"), "cluster")
     means = [F.col(f"mean_{name}").alias(name) for name in rfm.SCALED]
     out.publish(
         {
-            "cluster_profile": profile.select("cluster", *means),
-            "cluster_sizes": profile.select("cluster", "customers"),
-            "cluster_revenue_share": profile.select("cluster", "revenue_share"),
+            "cluster_profile": by_number.select("cluster", *means),
+            "cluster_sizes": by_number.select("cluster", "customers"),
+            "cluster_revenue_share": largest_first.select("cluster", "revenue_share"),
         }
     )
-    return members
+    return stored
 
 
 def customer_segmentation_job(
@@ -86,3 +92,23 @@ def customer_overview(
     """Write and return one row per customer with RFM, cohort, class and delivery experience."""
     overview = scorecards.customer_overview(valid_rows(spark, data_dir), settings.abc_cuts)
     return OutputFolder.at(spark, output_dir).store("customer_overview", overview)
+
+
+@scratch_scope()
+def repeat_purchase_model_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RepeatPurchaseSettings = RepeatPurchaseSettings(),
+) -> DataFrame:
+    """Write and return each customer's chance of buying again soon.
+
+    The output `repeat_purchase_metrics` tells how well the same model foresaw the last period.
+    """
+    out, fact = OutputFolder.at(spark, output_dir), fact_view(spark, data_dir, contents=False)
+    scores = out.store("repeat_purchase_scores", repeat_probabilities(fact, settings))
+    holdout = evaluation.labelled_scores(scores, "holdout_label", "holdout_prob")
+    quality = evaluation.ranking_quality(evaluation.curve_points(holdout))
+    share = safe_ratio("positives", "scored_rows")
+    out.write("repeat_purchase_metrics", quality.withColumn("repeat_share", share), "csv")
+    return scores

@@ -53,6 +53,14 @@ def cross_sell_offers(
     return affinity.cross_sell_offers(_category_baskets(spark, data_dir), settings.min_support)
 
 
+def cross_sell_backtest(
+    spark: SparkSession, data_dir: str, settings: MiningSettings = _DEFAULTS, days: int = 90
+) -> DataFrame:
+    """Whether the rules' offers were bought more often than the most popular category would be."""
+    rows = valid_rows(spark, data_dir, addresses=False)
+    return affinity.cross_sell_backtest(rows, settings.min_support, days)
+
+
 def category_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which category customers buy next after each category, and how long they take."""
     return affinity.category_sequences(valid_rows(spark, data_dir, addresses=False))

@@ -89,8 +89,7 @@ SELECT categories, len(categories)::INT AS set_size, count(*) AS customers,
     count(*) / total AS support
 FROM subsets WHERE len(categories) > 1 GROUP BY categories, total HAVING count(*) * 200 >= total"""
 
-CROSS_SELL_OFFERS = f"""
-WITH {_CATEGORY_BASKETS}
+_OFFERS = """
 SELECT held.basket AS customer_id, antecedent, consequent, confidence, lift
 FROM members held JOIN rules ON held.item = antecedent
 ANTI JOIN members bought ON bought.basket = held.basket AND bought.item = consequent
@@ -98,6 +97,34 @@ WHERE together * 200 >= total AND lift > 1
 QUALIFY row_number() OVER (
     PARTITION BY held.basket ORDER BY confidence DESC, lift DESC, consequent, antecedent) = 1"""
 
+CROSS_SELL_OFFERS = f"WITH {_CATEGORY_BASKETS} {_OFFERS}"
+
+CROSS_SELL_BACKTEST = f"""
+WITH {VALID_ROWS},
+purchases AS (
+    SELECT DISTINCT customer_id AS basket, {_CATEGORY} AS item, order_purchase_timestamp
+        > (SELECT max(order_purchase_timestamp) - INTERVAL 90 DAY FROM valid) AS is_later
+    FROM valid WHERE customer_id IS NOT NULL AND dominant_category IS NOT NULL),
+members AS (SELECT basket, item FROM purchases WHERE NOT is_later),
+{_RULES},
+by_rules AS (SELECT customer_id, consequent AS category FROM ({_OFFERS})),
+by_popularity AS (
+    SELECT customer_id, first(item ORDER BY n DESC, item) AS category FROM by_rules, supports
+    WHERE NOT EXISTS (FROM members WHERE basket = customer_id AND members.item = supports.item)
+    GROUP BY 1),
+outcomes AS (
+    SELECT policy, category, later IS NOT NULL AS returned, list_contains(later, category) AS hit
+    FROM (SELECT 'rules' AS policy, * FROM by_rules
+        UNION ALL SELECT 'popular', * FROM by_popularity)
+    LEFT JOIN (SELECT basket, list(item) AS later FROM purchases WHERE is_later GROUP BY 1)
+        ON basket = customer_id)
+SELECT policy, category, count(returned) AS offers,
+    count(*) FILTER (returned) AS returning_customers, count(*) FILTER (hit) AS hits,
+    {ratio("hits", "returning_customers")} AS hit_rate
+FROM (FROM outcomes UNION ALL SELECT * REPLACE (NULL AS category) FROM outcomes
+    UNION ALL SELECT unnest(['rules', 'popular']), NULL, NULL, NULL)
+GROUP BY policy, category"""
+
 CATEGORY_SEQUENCES = f"""
 WITH {VALID_ROWS},
 purchases AS (

@@ -2,8 +2,12 @@
 
 import pytest
 
-from orderlens.jobs import incremental
-from orderlens.jobs.incremental_sql import FACT_INCREMENTAL_MERGE, MONTHLY_KPI_REFRESH
+from orderlens.jobs import dataset, incremental, kpis, refresh
+from orderlens.jobs.incremental_sql import CHANGED_ORDERS, FACT_INCREMENTAL_MERGE, MONTHLY_KPI_REFRESH
+from orderlens.jobs.kpis_sql import KPI_REPORT
+from orderlens.jobs.refresh_sql import REFRESH_ANALYSES_JOB
+from orderlens.sources.outputs import OutputFolder
+from orderlens.sources.stored_fact import read_fact
 from orderlens.sources.tables import ORDER_UPDATES
 from tests import shops
 from tests.support import assert_same_rows, at, connect, write_tables
@@ -15,12 +19,45 @@ def test_fact_merge_ignores_repeated_and_outdated_updates(spark, tmp_path, messy
     for number, part in enumerate([newest_first[:70], newest_first[60:]]):
         data_dir = write_tables(tmp_path / str(number), contents | {ORDER_UPDATES: part})
         incremental.fact_incremental_merge(spark, data_dir, str(out))
-    versions = sorted(out.glob("*/*"))
+    versions = sorted(out.rglob("*"))
     merged = incremental.fact_incremental_merge(spark, messy_dir, str(out))
-    assert sorted(out.glob("*/*")) == versions
+    assert sorted(out.rglob("*")) == versions
     assert_same_rows(merged.toArrow(), connect(messy_dir).sql(FACT_INCREMENTAL_MERGE))
 
 
+def test_build_merge_and_analyses_share_one_fact_table(spark, tmp_path, messy_dir):
+    built = dataset.fact_orders(spark, messy_dir, str(tmp_path)).inputFiles()
+    merged = incremental.fact_incremental_merge(spark, messy_dir, str(tmp_path))
+    assert set(built) < set(merged.inputFiles())
+    database, stored = connect(messy_dir), read_fact(spark, f"{tmp_path}/fact_orders.parquet")
+    assert_same_rows(stored.toArrow(), database.sql(FACT_INCREMENTAL_MERGE))
+    rebuilt = f"WITH {CHANGED_ORDERS} FROM (WITH shop_orders AS (FROM changed_orders) FROM ({KPI_REPORT}))"
+    assert_same_rows(kpis.kpi_report(spark, str(tmp_path)).toArrow(), database.sql(rebuilt))
+
+
+def test_a_refresh_after_an_earlier_merge_equals_a_full_rebuild(spark, tmp_path, messy_dir):
+    contents, out = shops.messy(), OutputFolder(spark, str(tmp_path / "out"))
+    first, second = (
+        write_tables(tmp_path / str(part), contents | {ORDER_UPDATES: contents[ORDER_UPDATES][part::2]})
+        for part in (1, 0)
+    )
+    incremental.fact_incremental_merge(spark, first, out.root)
+    figures, database = refresh.refresh_analyses_job(spark, second, out.root), connect(messy_dir)
+    assert_same_rows(figures.toArrow(), database.sql(REFRESH_ANALYSES_JOB))
+    assert out.count_csv_rows("fact_orders") == len(database.sql(FACT_INCREMENTAL_MERGE))
+    shares = [float(share) for _, share in out.read("cluster_revenue_share", "csv").collect()]
+    assert shares == sorted(shares, reverse=True) and len(shares) == 4
+
+
+def test_monthly_summary_remembers_a_log_that_comes_in_disjoint_parts(spark, tmp_path, messy_dir):
+    contents = shops.messy()
+    for part in (1, 0):
+        log = {ORDER_UPDATES: contents[ORDER_UPDATES][part::2]}
+        data_dir = write_tables(tmp_path / str(part), contents | log)
+        summary = incremental.monthly_kpi_refresh(spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(summary.toArrow(), connect(messy_dir).sql(MONTHLY_KPI_REFRESH))
+
+
 @pytest.mark.parametrize("final_month", ["2024-04-02", "2024-06-01"])
 def test_monthly_summary_follows_an_order_from_month_to_month(spark, tmp_path, final_month):
     moves = [
