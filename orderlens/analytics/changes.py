@@ -11,7 +11,7 @@ from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
 from orderlens.functions.numbers import fill_null
 from orderlens.functions.orders import is_canceled, is_delivered, is_late, purchase_month
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import KeyFilter, lookup
 from orderlens.schema import PURCHASED, STAMP, Shop, present
 
 MONTHLY_COUNTS = ("orders", "canceled_orders", "late_orders")
@@ -37,8 +37,9 @@ def not_yet_applied(latest: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def rows_of_changed_orders(table: DataFrame, changed: DataFrame) -> DataFrame:
-    """The rows of `table` that belong to an order in `changed`."""
-    return lookup(table, changed.select("order_id"), ["order_id"], "semi")
+    """The rows of `table` that belong to an order in the stored table `changed`."""
+    orders = KeyFilter(changed, F.xxhash64(F.col("order_id").cast("string")))
+    return lookup(table.where(orders.admits()), changed.select("order_id"), ["order_id"], "semi")
 
 
 def changed_fact_rows(shop: Shop, changed: DataFrame) -> DataFrame:

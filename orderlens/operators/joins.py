@@ -10,9 +10,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.numbers import constant
 from orderlens.session import fits_broadcast, materialize, shuffle_partitions
 
 PROBE_FRACTION = 0.01
+FILTER_WORDS = 1 << 14
 
 # For each number of parts, the hashes of the keys that are to be split into that many.
 Splits = Mapping[int, Sequence[int]]
@@ -22,8 +24,8 @@ class Probe:
     """The hot keys of a table under one or more choices of key, found in one scan when first asked.
 
     A key, null included, is hot if it would fill half a shuffle partition, so there are at most
-    twice as many as partitions. They are counted in a sample: a wrong guess costs time, never a row.
-    A join can be given the probe of another table that has the same keys and is cheaper to scan.
+    twice as many as partitions. They are counted in a sample: a wrong guess costs time, never a
+    row. A join can be given the probe of another table with the same keys that is cheaper to scan.
     """
 
     def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
@@ -128,6 +130,28 @@ def colocate(rows: DataFrame, keys: Sequence[str], probe: Probe | None = None) -
     return rows if (probe or Probe(rows, keys)).splits(keys) else rows.repartition(*keys)
 
 
+class KeyFilter:
+    """A bitmap of fixed size over the key hashes of a table, to thin a join's input at its scan.
+
+    It never rejects a key of the table. The more keys there are, the more others it lets through.
+    """
+
+    def __init__(self, wanted: DataFrame, key_hash: Column) -> None:
+        self.key_hash, self._bit = key_hash, F.pmod(key_hash, 64).cast("int")
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), self._bit)
+        self.words = dict(wanted.groupBy(self.word(key_hash)).agg(F.bit_or(mask)).collect())
+
+    @staticmethod
+    def word(key_hash: Column) -> Column:
+        """Which of the bitmap's 64-bit words holds a key."""
+        return F.pmod(F.shiftright(key_hash, 6), FILTER_WORDS).cast("int")
+
+    def admits(self) -> Column:
+        """Whether a row's key may be in the table."""
+        bitmap = constant([self.words.get(n, 0) for n in range(FILTER_WORDS)], "array<bigint>")
+        return F.bit_get(F.get(bitmap, self.word(self.key_hash)), self._bit) == 1
+
+
 def group_key(by: Sequence[str]) -> Column:
     """The columns `by` as one join key in which null equals null; one group if there are none."""
     return F.struct(*by) if by else F.lit(0)

@@ -10,15 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.functions.numbers import constant
 from orderlens.functions.text import quoted
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import FILTER_WORDS, KeyFilter, lookup
 from orderlens.session import scratch_folder, small_table
 from orderlens.sources import files
 
-# A key hashes to one bit of so many 64-bit words, and its word decides its bucket.
-_WORDS = 1 << 14
-
 
 class _Layer(NamedTuple):
     """One write. A snapshot sorts after the changes of the same version, which it includes."""
@@ -41,7 +37,7 @@ class KeyedTable:
     start from a `base` of rows that are stored elsewhere and never written to.
 
     There must be one writer at a time. It deletes the folders that it wrote itself, one compaction
-    after they were superseded. There are as many buckets as the first writer had shuffle partitions.
+    after they were superseded. The first writer's shuffle partitions fix the number of buckets.
     """
 
     def __init__(
@@ -53,10 +49,10 @@ class KeyedTable:
         max_changes: int = 16,
         base: DataFrame | None = None,
     ) -> None:
-        self.spark, self.path, self.keys, self.schema = spark, path, keys, schema
+        self.spark, self.path, self.keys, self.schema = spark, path, keys, schema.toNullable()
         self.max_changes, self.base = max_changes, base
-        partitions = spark.conf.get("spark.sql.shuffle.partitions")
-        self.buckets = min(int(files.read_marker(spark, f"{path}/_buckets") or partitions), _WORDS)
+        default = min(int(spark.conf.get("spark.sql.shuffle.partitions")), FILTER_WORDS)
+        self.buckets = int(files.read_marker(spark, f"{path}/_buckets") or default)
         self._written: set[_Layer] = set()
         self._superseded: list[_Part] = []
 
@@ -93,19 +89,14 @@ class KeyedTable:
 
         Only those keys' buckets are read, and a bitmap of their hashes thins the rows at the scan.
         """
-        word, bit = self._word_and_bit()
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-        words = dict(wanted.groupBy(word).agg(F.bit_or(mask)).collect())
-        bitmap = constant([words.get(number, 0) for number in range(_WORDS)], "array<bigint>")
-        buckets = {number % self.buckets for number in words}
-        return self._current(buckets, F.bit_get(F.get(bitmap, word), bit) == 1, None)
+        keys = KeyFilter(wanted, self._key_hash())
+        return self._current({word % self.buckets for word in keys.words}, keys.admits(), None)
 
-    def _word_and_bit(self) -> tuple[Column, Column]:
-        hashed = F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
-        return F.pmod(F.shiftright(hashed, 6), _WORDS).cast("int"), F.pmod(hashed, 64).cast("int")
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
 
     def _bucket(self) -> Column:
-        return self._word_and_bit()[0] % self.buckets
+        return KeyFilter.word(self._key_hash()) % self.buckets
 
     def _current(self, buckets: Collection[int], keep: Column, base: DataFrame | None) -> DataFrame:
         """Only the buckets that changed since their snapshot are joined to the changed keys."""
@@ -166,7 +157,7 @@ class KeyedTable:
 
     def _scan(self, parts: Sequence[_Part], keep: Column) -> DataFrame:
         """The rows of parts of one kind, with their `_version`."""
-        schema = f"{self.schema.toNullable().toDDL()}, _version bigint"
+        schema = f"{self.schema.toDDL()}, _version bigint"
         if not parts:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.option("basePath", f"{self.path}/{parts[0].layer.kind}")

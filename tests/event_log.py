@@ -17,6 +17,7 @@ class Activity:
 
     jobs: int = 0
     rows_read: int = 0
+    shuffled_rows: int = 0
     operators: dict[str | None, set[str]] = field(default_factory=dict)
     """The physical operators of all executed plans, by job description."""
     batch_shuffle_rows: int = 0
@@ -38,10 +39,12 @@ def _summarise(lines: Iterator[str], activity: Activity) -> None:
             event, activity.jobs = json.loads(line), activity.jobs + 1
             if "streaming.sql.batchId" in event["Properties"]:
                 batch_stages.update(event["Stage IDs"])
-        elif "TaskEnd" in line[:40] and (metrics := (event := json.loads(line)).get("Task Metrics")):
+        elif "TaskEnd" in line[:40] and "Task Metrics" in (event := json.loads(line)):
+            metrics = event["Task Metrics"]
             activity.rows_read += metrics["Input Metrics"]["Records Read"]
+            written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            activity.shuffled_rows += written
             if event["Stage ID"] in batch_stages:
-                written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 activity.batch_shuffle_rows += written
 
 
