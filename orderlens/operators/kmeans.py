@@ -23,6 +23,8 @@ from orderlens.session import cached
 MAX_ITERATIONS = 1000
 # A start has settled when no centre would move by more than this share of its cluster's radius.
 TOLERANCE = 0.005
+# Any multiple below 2 of the way to its cluster's mean still lowers a centre's cost.
+_OVERSHOOT = 1.95
 
 
 @dataclass(frozen=True)
@@ -150,17 +152,19 @@ class Points:
 
     def settle(self, starts: Sequence[np.ndarray]) -> list[Clustering]:
         """Iterate all starts side by side until each has settled without an empty cluster."""
-        found = self.assign(starts)
+        found, earlier = self.assign(starts), list(starts)
         for _ in range(MAX_ITERATIONS):
             moving = [number for number, run in enumerate(found) if not self._has_settled(run)]
             if not moving:
                 return found
-            moved = self.assign([self._next_centres(found[number]) for number in moving])
+            moved = self.assign([self._next_centres(found[n], earlier[n]) for n in moving])
             for number, clustering in zip(moving, moved, strict=True):
-                found[number] = clustering
+                earlier[number], found[number] = found[number].centres, clustering
         raise NotConverged(f"k-means needs more than {MAX_ITERATIONS} iterations.")
 
-    def best_clusterings(self, ks: Sequence[int], restarts: int, seed: int) -> dict[int, Clustering]:
+    def best_clusterings(
+        self, ks: Sequence[int], restarts: int, seed: int
+    ) -> dict[int, Clustering]:
         """For each k, the cheapest of `restarts` starts after all have settled on all points.
 
         A k above the number of distinct points is lowered to that number. The cost never rises
@@ -171,7 +175,7 @@ class Points:
         ks = sorted({min(k, self.distinct) for k in ks})
         seeds = self.seeds(ks[-1], restarts, seed)
         settled = self.settle([start[:k] for k in ks for start in seeds])
-        best = {k: min((run for run in settled if run.k == k), key=lambda run: run.cost) for k in ks}
+        best = {k: min((c for c in settled if c.k == k), key=lambda c: c.cost) for k in ks}
         for fewer, k in pairwise(ks):
             if best[k].cost > best[fewer].cost:
                 (best[k],) = self.settle([np.resize(best[fewer].means, (k, len(self.features)))])
@@ -187,10 +191,17 @@ class Points:
         radii = np.sqrt(clustering.costs / clustering.sizes)
         return bool(np.all(moves <= TOLERANCE * radii + self._unit))
 
-    def _next_centres(self, clustering: Clustering) -> np.ndarray:
-        """The means, with an empty cluster moved to the point that is farthest from all others."""
+    def _next_centres(self, clustering: Clustering, earlier: np.ndarray) -> np.ndarray:
+        """The means, overshot by centres that keep their direction: that saves many passes.
+
+        An empty cluster moves to the point that is farthest from all others.
+        """
         centres, filled = clustering.means.copy(), clustering.sizes > 0
-        if not filled.all():
+        if filled.all():
+            moves = centres - clustering.centres
+            keeps_direction = (moves * (clustering.centres - earlier)).sum(axis=1) > 0
+            centres[keeps_direction] += (_OVERSHOOT - 1) * moves[keeps_direction]
+        else:
             nearest = _with_nearest(self.rows, self.features, [centres[filled]])
             farthest = nearest.orderBy(F.desc("_distance"), *self.features).select(*self.features)
             centres[filled.argmin()] = farthest.first()
