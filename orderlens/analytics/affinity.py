@@ -145,7 +145,7 @@ def cross_sell_offers(baskets: Baskets, min_support: float) -> DataFrame:
 
 def _popular_offers(baskets: Baskets) -> DataFrame:
     """For each customer, the `popular` category: the one in most baskets among those they lack."""
-    ranking = with_position(baskets.support, [F.desc("baskets"), "item"]).rows.select("item", "position")
+    ranking = with_position(baskets.support, [F.desc("baskets"), "item"]).rows.drop("baskets")
     owned = lookup(baskets.members, ranking, ["item"], "inner")
     owned = owned.groupBy("basket").agg(F.collect_list("position").alias("owned"))
     first_gap = F.array_min(F.array_except(F.sequence(F.lit(0), F.size("owned")), "owned"))

@@ -171,12 +171,14 @@ class ExpandingFolds:
 
     def scaled_features(self) -> DataFrame:
         """Each fold's numeric features, imputed and standardised as its training rows teach."""
-        scalings = fit_scalings(self.training_rows(), NUMERIC, F.col("first_fold"), len(self.starts))
+        train, folds = self.training_rows(), len(self.starts)
+        scalings = fit_scalings(train, NUMERIC, F.col("first_fold"), folds)
         return standard_scale(self.validation_rows(), scalings).select("position", "fold", *NUMERIC)
 
     def indicators(self) -> DataFrame:
         """Each fold's indicator vectors in sparse form: their `width` and `active_slots`."""
-        levels = fit_levels(self.training_rows(), CATEGORICAL, F.col("first_fold"), len(self.starts))
+        train, folds = self.training_rows(), len(self.starts)
+        levels = fit_levels(train, CATEGORICAL, F.col("first_fold"), folds)
         return one_hot(self.validation_rows(), levels).select(
             "position",
             "fold",
@@ -205,7 +207,7 @@ def out_of_fold_scores(fact: DataFrame, settings: DelaySettings = DelaySettings(
 
 
 def stored_sources(fact: DataFrame) -> DataFrame:
-    """The columns that the model is derived from, stored so that training and scoring share them."""
+    """The columns that the model is derived from, stored once for training and scoring."""
     return materialize(fact.select(*(name for name in fact.columns if name in SOURCE_COLUMNS)))
 
 
@@ -269,8 +271,10 @@ class DelayModel:
         fills = {name: [terms[name].level] for name in CATEGORICAL if name in terms}
         levels = Levels(self.terms.withColumn("fold", F.lit(0)), fills)
         design = Design("late", [*scalings, *(f"{name}_weight" for name in fills)])
-        model = Coefficients(terms[None].weight, (*(t.weight for t in numeric), *[1.0] * len(fills)))
+        weights = [term.weight for term in numeric] + [1.0] * len(fills)
+        model = Coefficients(terms[None].weight, tuple(weights))
 
         rows = with_features(fact.withColumn("_kept", F.struct(*keep))).withColumn("fold", F.lit(0))
         prepared = one_hot(standard_scale(rows, scalings), levels, "weight")
-        return with_probability(prepared, design, [model], "prob_late").select("_kept.*", "prob_late")
+        scored = with_probability(prepared, design, [model], "prob_late")
+        return scored.select("_kept.*", "prob_late")

@@ -20,17 +20,18 @@ def reconcile(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataF
     there is no join and a hot id is summed in place.
     """
     items = conform_schema(items, "order_items", ["order_id", *_CHARGES])
-    entries = (
-        orders.select("order_id", F.lit(True).alias("is_order"))
-        .unionByName(items.select("order_id", F.lit(True).alias("is_item"), *_CHARGES), True)
-        .unionByName(payments.select("order_id", F.lit(True).alias("is_payment"), "payment_value"), True)
-    )
+    entries = orders.select("order_id", F.lit(True).alias("is_order"))
+    for more in (
+        items.select("order_id", F.lit(True).alias("is_item"), *_CHARGES),
+        payments.select("order_id", F.lit(True).alias("is_payment"), "payment_value"),
+    ):
+        entries = entries.unionByName(more, allowMissingColumns=True)
 
     def total(amount: Column | str) -> Column:
         return fill_null(F.sum(amount), 0).cast(_MONEY)
 
-    value = F.col("payment_value")
-    sums = present(entries, "order_id").groupBy("order_id").agg(
+    value, by_order = F.col("payment_value"), present(entries, "order_id").groupBy("order_id")
+    sums = by_order.agg(
         *(F.count(f"is_{kind}").alias(f"{kind}_rows") for kind in ("order", "item", "payment")),
         sum(map(total, _CHARGES)).cast(_MONEY).alias("billed"),
         total(F.when(value > 0, value)).alias("paid"),

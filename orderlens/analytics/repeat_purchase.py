@@ -23,7 +23,8 @@ _PERIODS = {"training": 2, "holdout": 1, "current": 0}
 
 
 def _design(period: str) -> Design:
-    return Design(f"{period}_label", [f"{period}_{name}" for name in ("recency", "orders", "spend")])
+    features = [f"{period}_{name}" for name in ("recency", "orders", "spend")]
+    return Design(f"{period}_label", features)
 
 
 def _histories(rows: DataFrame, horizon_days: int) -> DataFrame:

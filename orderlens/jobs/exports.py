@@ -12,11 +12,12 @@ from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
 from orderlens.operators.joins import Probe, lookup
 from orderlens.schema import DEFAULT_CATEGORY, FACT_MEASURES, ORDER_COLUMNS, Shop, present
-from orderlens.session import materialize
+from orderlens.session import materialize, scratch_scope
 from orderlens.sources import export_lines
 from orderlens.sources.csv_layout import EXPECTED_COLUMNS, match_files
 from orderlens.sources.export_lines import file_has
 from orderlens.sources.outputs import OutputFolder
+from orderlens.sources.stored_fact import FACT
 from orderlens.sources.tables import EXPORT_LINES, read_table
 
 _SCOPE = ["folder"]
@@ -76,7 +77,14 @@ def build_dataset_from_csv(
     a folder was left out, `quarantine` holds the malformed records, and `dataset_sanity` has each
     folder's order count, cancel rate and repeat share.
     """
-    lines = read_table(spark, data_dir, EXPORT_LINES)
+    with scratch_scope() as keep:
+        outputs = _data_set(read_table(spark, data_dir, EXPORT_LINES))
+        outputs[FACT] = keep(outputs[FACT])
+        OutputFolder.at(spark, output_dir).publish(outputs)
+    return outputs[FACT].select(*_FACT_COLUMNS)
+
+
+def _data_set(lines: DataFrame) -> dict[str, DataFrame]:
     listing = materialize(export_lines.list_files(lines))
     headers = materialize(export_lines.read_headers(lines, listing))
     rejections = export_lines.unusable_tables(headers)
@@ -84,11 +92,10 @@ def build_dataset_from_csv(
     records = materialize(export_lines.read_records(lines, accepted), ["table_name"])
     tables = {name: export_lines.typed_table(records, name) for name in EXPECTED_COLUMNS}
     shop = prepare_shop(Shop(**tables))
-    fact = materialize(_fact_of_folders(shop, accepted))
 
     available = F.array_join("available", ", ").alias("available_columns")
     outputs = {
-        "fact_orders": fact,
+        FACT: _fact_of_folders(shop, accepted),
         "dataset_sanity": dataset_sanity(shop.orders, by=_SCOPE),
         "quarantine": export_lines.malformed_records(records),
         "rejected_folders": rejections.select("folder", "table_name", "problem", available),
@@ -96,8 +103,7 @@ def build_dataset_from_csv(
     }
     for name, table in shop.tables().items():
         outputs[f"{name}_processed"] = table.drop("line_no", "available")
-    OutputFolder.at(spark, output_dir).publish(outputs)
-    return fact.select(*_FACT_COLUMNS)
+    return outputs
 
 
 def _fact_of_folders(shop: Shop, headers: DataFrame) -> DataFrame:

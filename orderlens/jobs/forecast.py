@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.analytics import forecast
 from orderlens.plans.forecast import demand_series
 from orderlens.plans.inputs import fact_view
-from orderlens.session import in_parallel, materialize
+from orderlens.session import in_parallel, materialize, scratch_scope
 from orderlens.settings import ForecastSettings
 from orderlens.sources.outputs import OutputFolder
 
@@ -34,19 +34,24 @@ def run(
     fact: DataFrame, out: OutputFolder, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
     """Write predictions, metrics, chart data and winning models; return the winners."""
-    series = forecast.category_series(fact, settings.top_series)
-    models = materialize(forecast.backtest_models(series, _KEY, settings))
-    predictions = forecast.predict(models, _KEY)
-    winners = forecast.forecast_winners(predictions, _KEY).drop("test_orders")
-    chart_months = settings.chart_history_months + settings.horizon
-    tables = {
-        "forecast_predictions_test": predictions.drop("train_months"),
-        "forecast_metrics": forecast.forecast_metrics(predictions, _KEY),
-        "forecast_winners_summary": winners.orderBy(F.asc_nulls_last("wape"), "mae", _KEY),
-        "charts/backtest_series": forecast.backtest_series(series, predictions, _KEY, chart_months),
-    }
-    in_parallel(out.spark, lambda: out.publish(tables), lambda: save_winner_models(models, out))
-    return winners
+    with scratch_scope() as keep:
+        series = forecast.category_series(fact, settings.top_series)
+        models = materialize(forecast.backtest_models(series, _KEY, settings))
+        predictions = forecast.predict(models, _KEY)
+        winners = forecast.forecast_winners(predictions, _KEY).drop("test_orders")
+        months = settings.chart_history_months + settings.horizon
+        tables = {
+            "forecast_predictions_test": predictions.drop("train_months"),
+            "forecast_metrics": forecast.forecast_metrics(predictions, _KEY),
+            "forecast_winners_summary": winners.orderBy(F.asc_nulls_last("wape"), "mae", _KEY),
+            "charts/backtest_series": forecast.backtest_series(series, predictions, _KEY, months),
+        }
+        return in_parallel(
+            out.spark,
+            lambda: keep(winners),
+            lambda: out.publish(tables),
+            lambda: save_winner_models(models, out),
+        )[0]
 
 
 def demand_forecast_job(

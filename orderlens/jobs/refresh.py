@@ -37,7 +37,9 @@ def _unpublished_results(fact: DataFrame, settings: Settings) -> dict[str, DataF
     return dict(zip(steps, in_parallel(fact.sparkSession, *steps.values()), strict=True))
 
 
-def _published_results(fact: DataFrame, out: OutputFolder, settings: Settings) -> dict[str, DataFrame]:
+def _published_results(
+    fact: DataFrame, out: OutputFolder, settings: Settings
+) -> dict[str, DataFrame]:
     steps = [partial(run, fact, out, vars(settings)[name]) for name, run in ANALYSES.items()]
     *results, _ = in_parallel(out.spark, *steps, partial(out.write, FACT, fact, "csv"))
     return dict(zip(ANALYSES, results, strict=True))

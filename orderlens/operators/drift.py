@@ -32,7 +32,8 @@ def feature_drift(
         _SIDES,
         by=["scope", "feature"],
     )
-    is_number, train, so_far = F.col("feature").isin(*numeric), F.col("train"), F.col("running_train")
+    is_number = F.col("feature").isin(*numeric)
+    train, so_far = F.col("train"), F.col("running_train")
     shares = [safe_ratio(side, f"total_{side}") for side in _SIDES]
     shares_so_far = [safe_ratio(f"running_{side}", f"total_{side}") for side in _SIDES]
     largest_gap = F.max(F.abs(shares_so_far[0] - shares_so_far[1]))

@@ -130,10 +130,12 @@ def calibration(counts: DataFrame, bands: int = 20) -> DataFrame:
     """
     every_band = counts.sparkSession.range(bands, numPartitions=1).toDF("band")
     banded = counts.withColumn("band", F.least(_band(bands), F.lit(bands - 1)))
-    band, rows, everything = F.col("band"), F.col("positives") + F.col("negatives"), Window.partitionBy()
+    band, rows = F.col("band"), F.col("positives") + F.col("negatives")
+    banded = including_groups(banded, every_band).withColumn("band", band.cast("int"))
+    everything = Window.partitionBy()
     mean_score = safe_ratio(F.sum(F.col("score") * rows), F.sum(rows))
     observed = safe_ratio(F.sum("positives"), F.sum(rows))
-    return including_groups(banded, every_band).withColumn("band", band.cast("int")).groupBy(band).agg(
+    return banded.groupBy(band).agg(
         (band / bands).alias("band_start"),
         ((band + 1) / bands).alias("band_end"),
         F.sum(rows).alias("scored_rows"),

@@ -46,7 +46,9 @@ class Levels:
 Scalings = Mapping[str, Sequence[Scaling | None]]
 
 
-def fit_scalings(rows: DataFrame, numeric: Sequence[str], first_fold: Column, folds: int) -> Scalings:
+def fit_scalings(
+    rows: DataFrame, numeric: Sequence[str], first_fold: Column, folds: int
+) -> Scalings:
     """Learn medians, means and deviations. A row trains its `first_fold` and all later ones.
 
     Rows are summarised once, by their first fold, and those summaries are added up.
@@ -95,7 +97,8 @@ def fit_levels(rows: DataFrame, features: Sequence[str], first_fold: Column, fol
     table = with_position(counts, order).rows
     commonest = F.min(F.struct(-F.col("count"), "level"))["level"]
     fills, widths = {name: [None] * folds for name in features}, [0] * folds
-    for fold, name, fill, size in table.groupBy("fold", "feature").agg(commonest, F.count("*")).collect():
+    summary = table.groupBy("fold", "feature").agg(commonest, F.count("*"))
+    for fold, name, fill, size in summary.collect():
         fills[name][fold] = fill
         widths[fold] += size
     firsts = constant([sum(widths[:fold]) for fold in range(folds)], "array<bigint>")
@@ -104,7 +107,7 @@ def fit_levels(rows: DataFrame, features: Sequence[str], first_fold: Column, fol
 
 
 def standard_scale(df: DataFrame, scalings: Scalings) -> DataFrame:
-    """Fill numeric nulls with the median and standardise. A feature without a scaling turns null."""
+    """Fill nulls with the median and standardise. A feature without a scaling turns null."""
     scaled = {}
     for name, by_fold in scalings.items():
         table = [scaling and vars(scaling) for scaling in by_fold]
@@ -115,8 +118,11 @@ def standard_scale(df: DataFrame, scalings: Scalings) -> DataFrame:
 
 
 def one_hot(df: DataFrame, levels: Levels, value: str = "slot") -> DataFrame:
-    """Fill null texts, and add `<feature>_<value>` from the level table; null for an unseen level."""
-    fills = {name: F.get(constant(fill, "array<string>"), "fold") for name, fill in levels.fills.items()}
+    """Fill null texts, and add `<feature>_<value>` from the level table; null if unseen."""
+    fills = {
+        name: F.get(constant(by_fold, "array<string>"), "fold")
+        for name, by_fold in levels.fills.items()
+    }
     df = df.withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
     probe = Probe(df, *(["fold", name] for name in fills))
     for name in fills:

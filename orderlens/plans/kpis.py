@@ -14,7 +14,9 @@ from orderlens.sources.tables import ORDERS, read_table
 _DEFAULTS = KpiSettings()
 
 
-def _customer_spend(spark: SparkSession, data_dir: str, settings: KpiSettings) -> kpis.CustomerSpend:
+def _customer_spend(
+    spark: SparkSession, data_dir: str, settings: KpiSettings
+) -> kpis.CustomerSpend:
     customers = kpis.gmv_by(valid_rows(spark, data_dir, contents=False), "customer_id")
     return kpis.CustomerSpend.of(materialize(customers), settings)
 

@@ -14,7 +14,7 @@ class CsvSettings:
     """How raw CSV files are read."""
 
     quoted_line_breaks: bool = True
-    """Switch off if no field holds one: large files are then split, and flaws stay in their line."""
+    """If switched off, large files are split among tasks and a flaw stays in its line."""
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.schema import InputError, Shop, conform_schema, present
-from orderlens.session import in_parallel, materialize, small_table
+from orderlens.session import in_parallel, scratch_scope, small_table
 from orderlens.sources import csv_records, files
 from orderlens.sources.csv_layout import (
     CSV_SUFFIX,
@@ -58,7 +58,15 @@ def csv_scan(
     their types. Everything else stays text, so ids and zips keep their leading zeros.
     `quoted_line_breaks` is as in `csv_records.scan_records`.
     """
-    records = csv_records.scan_records(spark, files.escape_glob(path), quoted_line_breaks)
+    with scratch_scope() as keep:
+        records = csv_records.scan_records(spark, files.escape_glob(path), quoted_line_breaks)
+        stored = keep(_by_header(records, path, null_tokens))
+    rows = stored.where(F.isnull("flaw")).select("row.*")
+    return coerce_types(rows), present(stored, "flaw").drop("row")
+
+
+def _by_header(records: DataFrame, path: str, null_tokens: Sequence[str]) -> DataFrame:
+    """The records below the header, each with its origin, any flaw, and its fields in `row`."""
     first_lines = records.where(F.col("line_no") == 1)
     headers = first_lines.select(csv_records.header_names("line_text")).distinct().take(2)
     names = headers[0][0] if len(headers) == 1 else []
@@ -69,10 +77,8 @@ def csv_scan(
         name: without_null_tokens(F.get("fields", names.index(name)), null_tokens).alias(name)
         for name in filter(None, names)
     }
-    origin = ["file", "line_no", "flaw", "line_text"]
-    stored = materialize(body.select(*origin, F.struct(*columns.values()).alias("row")))
-    rows = stored.where(F.isnull("flaw")).select("row.*")
-    return coerce_types(rows), present(stored, "flaw").select(*origin)
+    row = F.struct(*columns.values()).alias("row")
+    return body.select("file", "line_no", "flaw", "line_text", row)
 
 
 def load_raw_tables(spark: SparkSession, folder: str, quoted_line_breaks: bool = True) -> Shop:

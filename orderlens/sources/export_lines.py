@@ -118,12 +118,12 @@ def _well_formed(records: DataFrame, table: str) -> DataFrame:
 
 def _extra_fields(expected: Sequence[str]) -> Column:
     """The fields under all other header names as a JSON object; null if there are none."""
-    entries = F.transform("available", lambda name, place: F.struct(name.alias("name"), place.alias("place")))
+    entries = F.transform("available", lambda name, n: F.struct(name.alias("name"), n.alias("at")))
     by_name = F.array_sort(F.filter(entries, lambda entry: ~entry["name"].isin(*expected)))
 
     def as_json(extras: Column) -> Column:
-        firsts = F.filter(extras, lambda entry, n: ~entry["name"].eqNullSafe(F.get(extras, n - 1)["name"]))
-        values = F.transform(firsts, lambda entry: without_null_tokens(F.get("fields", entry["place"])))
+        firsts = F.filter(extras, lambda e, n: ~e["name"].eqNullSafe(F.get(extras, n - 1)["name"]))
+        values = F.transform(firsts, lambda e: without_null_tokens(F.get("fields", e["at"])))
         return F.when(F.size(extras) > 0, F.to_json(F.map_from_arrays(firsts["name"], values)))
 
     # Passing the sorted entries through a lambda evaluates them once, however wide the header is.
@@ -131,7 +131,7 @@ def _extra_fields(expected: Sequence[str]) -> Column:
 
 
 def typed_table(records: DataFrame, table: str) -> DataFrame:
-    """One table's well-formed records: folder, line_no, available, its columns and `extra_fields`."""
+    """A table's well-formed records: folder, line_no, available, its columns, `extra_fields`."""
     expected = EXPECTED_COLUMNS[table]
     fields = [text_field(name).alias(name) for name in expected]
     extras = _extra_fields(expected).alias("extra_fields")

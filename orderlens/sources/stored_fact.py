@@ -27,7 +27,7 @@ def fact_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """A stored fact table: CSV if `path` ends that way, and otherwise Parquet with all its merges."""
+    """A stored fact table: CSV if `path` ends that way, or else Parquet with all its merges."""
     if not files.exists(spark, path):
         raise InputError(f"There is no fact table at {path}")
     if not path.rstrip("/").endswith(CSV_SUFFIX):

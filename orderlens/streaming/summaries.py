@@ -98,8 +98,8 @@ def stream_customer_rfm(
 
     orders = present(stream_table(spark, data_dir, ORDERS, settings.files_per_batch), PURCHASED)
     rows = orders.select("order_id", "customer_id", PURCHASED, F.lit(False).alias("is_first"))
-    firsts = first_sightings(rows.select("order_id", "customer_id")).withColumn("is_first", F.lit(True))
-    both = rows.unionByName(firsts, allowMissingColumns=True)
+    firsts = first_sightings(rows.select("order_id", "customer_id"))
+    both = rows.unionByName(firsts.withColumn("is_first", F.lit(True)), allowMissingColumns=True)
     is_exact = dict(payments.dtypes)["payment_value"].startswith("decimal")
     schema = f"""customer_id bigint, frequency_orders bigint,
         monetary_value {"decimal(38,6)" if is_exact else "double"},

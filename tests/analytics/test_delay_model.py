@@ -76,7 +76,8 @@ def test_calibration_of_the_pooled_folds(spark, messy_dir, expected):
     figures = bands.agg({"late": ["size", "sum", "mean"], "prob_late": "mean"}).reset_index()
     found = plans.delay_calibration(spark, messy_dir).toPandas().sort_values("band")
     assert found["band"].tolist() == list(range(20))
-    assert (found[["total_rows", "total_late_rows"]] == [len(scored), scored["late"].sum()]).all(axis=None)
+    totals = found[["total_rows", "total_late_rows"]].values.tolist()
+    assert totals == [[len(scored), scored["late"].sum()]] * 20
     columns = ["band", "scored_rows", "late_rows", "late_rate", "mean_prob_late"]
     assert found.dropna()[columns].values == pytest.approx(figures.values, abs=1e-6)
 

@@ -36,7 +36,8 @@ def test_scores_and_holdout_metrics(request, spark, tmp_path, shop):
     expected = pd.concat([now, then, pd.Series(labels, holdout.index)], axis=1).reset_index()
 
     found = repeat_purchase_model_job(spark, data_dir, str(tmp_path)).orderBy("customer_id")
-    assert found.toPandas().values == pytest.approx(expected.astype(float).values, abs=1e-6, nan_ok=True)
+    close = pytest.approx(expected.astype(float).values, abs=1e-6, nan_ok=True)
+    assert found.toPandas().values == close
     metrics = OutputFolder(spark, str(tmp_path)).read("repeat_purchase_metrics", "csv").first()
     scores = then.values.round(12)
     quality = brute_force.roc_auc(labels, scores), brute_force.average_precision(labels, scores)

@@ -38,7 +38,7 @@ def large_data_paths(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if not (root := os.environ.get("TEST_DATA_DIR")):
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(root, "sf0.01")
 
 

@@ -56,7 +56,8 @@ def test_a_very_wide_header_harms_no_folder(spark, tmp_path):
         "customers.csv": ["customer_id"],
         "products.csv": ["product_id,product_category_name", "p,tea"],
     }
-    widened = [",".join([line, *more]) for line, more in zip(plain["products.csv"], zip(*extras.items()))]
+    header, record = plain["products.csv"]
+    widened = [",".join([header, *extras]), ",".join([record, *extras.values()])]
     lines = [
         (folder, name, number, text)
         for folder, files in {"plain": plain, "wide": plain | {"products.csv": widened}}.items()

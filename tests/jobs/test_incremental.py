@@ -3,7 +3,11 @@
 import pytest
 
 from orderlens.jobs import dataset, incremental, kpis, refresh
-from orderlens.jobs.incremental_sql import CHANGED_ORDERS, FACT_INCREMENTAL_MERGE, MONTHLY_KPI_REFRESH
+from orderlens.jobs.incremental_sql import (
+    CHANGED_ORDERS,
+    FACT_INCREMENTAL_MERGE,
+    MONTHLY_KPI_REFRESH,
+)
 from orderlens.jobs.kpis_sql import KPI_REPORT
 from orderlens.jobs.refresh_sql import REFRESH_ANALYSES_JOB
 from orderlens.sources.outputs import OutputFolder
@@ -31,14 +35,16 @@ def test_build_merge_and_analyses_share_one_fact_table(spark, tmp_path, messy_di
     assert set(built) < set(merged.inputFiles())
     database, stored = connect(messy_dir), read_fact(spark, f"{tmp_path}/fact_orders.parquet")
     assert_same_rows(stored.toArrow(), database.sql(FACT_INCREMENTAL_MERGE))
-    rebuilt = f"WITH {CHANGED_ORDERS} FROM (WITH shop_orders AS (FROM changed_orders) FROM ({KPI_REPORT}))"
+    of_changed_orders = f"WITH shop_orders AS (FROM changed_orders) FROM ({KPI_REPORT})"
+    rebuilt = f"WITH {CHANGED_ORDERS} FROM ({of_changed_orders})"
     assert_same_rows(kpis.kpi_report(spark, str(tmp_path)).toArrow(), database.sql(rebuilt))
 
 
 def test_a_refresh_after_an_earlier_merge_equals_a_full_rebuild(spark, tmp_path, messy_dir):
     contents, out = shops.messy(), OutputFolder(spark, str(tmp_path / "out"))
+    log = contents[ORDER_UPDATES]
     first, second = (
-        write_tables(tmp_path / str(part), contents | {ORDER_UPDATES: contents[ORDER_UPDATES][part::2]})
+        write_tables(tmp_path / str(part), contents | {ORDER_UPDATES: log[part::2]})
         for part in (1, 0)
     )
     incremental.fact_incremental_merge(spark, first, out.root)

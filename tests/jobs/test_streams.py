@@ -14,7 +14,14 @@ from orderlens.plans.inputs import fact_view
 from orderlens.plans.inputs_sql import STATUS
 from orderlens.settings import StreamSettings
 from orderlens.sources.keyed_table import KeyedTable
-from orderlens.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, PRODUCTS
+from orderlens.sources.tables import (
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDER_UPDATES,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+)
 from orderlens.streaming import orders, orders_sql, summaries, summaries_sql
 from tests import brute_force, shops
 from tests.event_log import recorded
@@ -94,7 +101,7 @@ def test_a_batch_that_fails_is_counted_once(spark, tmp_path, monkeypatch, stored
     [summaries.stream_monthly_demand, summaries.stream_customer_rfm, orders.stream_late_risk],
     ids=lambda stream: stream.__name__,
 )
-def test_a_small_batch_does_not_shuffle_the_static_tables(spark, tmp_path, large_data_paths, stream):
+def test_a_small_batch_shuffles_no_static_table(spark, tmp_path, large_data_paths, stream):
     ids, bought = range(5000), at("2024-01-05")
     ten_orders = [(n, n, "shipped", bought, None, None, at("2024-01-20")) for n in range(10)]
     contents = {

@@ -58,7 +58,8 @@ def test_histograms_equal_numpy_also_for_values_on_edges(spark):
 def test_nested_sets_share_their_passes_and_equal_numpy(spark):
     samples = {f"x{n}": np.resize(values, 600) for n, values in enumerate(_samples().values())}
     rows = [(number % 3, *row) for number, row in enumerate(np.column_stack([*samples.values()]))]
-    table = small_table(spark, rows, f"block int, {', '.join(f'{name} double' for name in samples)}")
+    columns = ", ".join(f"{name} double" for name in samples)
+    table = small_table(spark, rows, f"block int, {columns}")
     found = quantiles.nested_quantiles(table, list(samples), FRACTIONS, table["block"], 3)
     for last, by_name in enumerate(found):
         for name, values in samples.items():

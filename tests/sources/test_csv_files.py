@@ -78,7 +78,8 @@ def test_a_field_of_very_many_lines_returns_whole(spark, tmp_path):
 def test_a_cut_off_quote_is_reported_and_invents_no_order(spark, tmp_path):
     cut_off = '2,"ring twice\nthen leave at do'
     found = _scanned(spark, tmp_path, f"order_id,note\n1,a\n3,b,c\n{cut_off}")
-    assert found == ([("1", "a")], [("more fields than the header", "3,b,c"), ("wrong quoting", cut_off)])
+    flaws = [("more fields than the header", "3,b,c"), ("wrong quoting", cut_off)]
+    assert found == ([("1", "a")], flaws)
 
 
 def test_without_quoted_line_breaks_a_flaw_stays_in_its_line(spark, tmp_path):

@@ -36,7 +36,7 @@ def test_scanning_undoes_a_csv_writer_across_block_borders(
 ):
     draw, alphabet = random.Random(0), 'a,"\r\\ é#' + "\n" * quoted_line_breaks
     fields = ["".join(draw.choices(alphabet, k=draw.randint(0, 5))) for _ in range(1000)]
-    records = [draw.sample(fields, draw.randint(2, 4)) for _ in range(1000)] + [["a"], [""], ["true"]]
+    records = [draw.sample(fields, draw.randint(1, 4)) for _ in range(1000)] + [[""], ["true"]]
     found = _scanned_fields(spark, tmp_path / "a.csv", records, quoted_line_breaks)
     assert found == list(enumerate(records, 1))
 

@@ -35,7 +35,8 @@ def test_parallel_actions_return_in_order_and_pass_on_errors(spark):
 
 def test_a_scope_frees_its_own_tables_and_no_others(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "input"))
-    given, earlier = spark.read.parquet(str(tmp_path / "input")), session.materialize(spark.range(3))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    earlier = session.materialize(given)
     with session.scratch_scope() as keep:
         (inner,) = session.in_parallel(spark, lambda: session.materialize(given))
         kept, inner_file = keep(inner), inner.inputFiles()[0]
