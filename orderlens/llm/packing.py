@@ -17,18 +17,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from orderlens.functions.numbers import fill_null
 from orderlens.llm.batches import numbers
 from orderlens.llm.ragged import Ragged, changes
+from orderlens.llm.text_encoder import TextEncoder
 
 # What a row weighs besides its text. It bounds the examples in a pool of very short texts.
 ROW_BYTES = 512
-WORDS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -85,40 +83,6 @@ def place_examples(
             return
 
 
-class TextEncoder:
-    """A tokenizer of the `tokenizers` library that encodes each distinct word of a batch once."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        probe = " It's\tone,  two\n3 "
-        by_words = [token for word in probe.split() for token in self._ids(word)]
-        self.ignores_spacing = self._ids(probe) == by_words
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        encoded = self.tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        lengths = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))
-        return Ragged.of_lengths(np.array(encoded.ids, "<u4"), lengths).to_lists()
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text. A tokenizer that encodes white space gets the texts whole."""
-        if not self.ignores_spacing:
-            ids = [np.array(self._ids(text.as_py()), "<u4") for text in texts]
-            return Ragged.of_lengths(np.concatenate(ids), list(map(len, ids)))
-        words = pc.ascii_split_whitespace(texts)
-        offsets, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
-        firsts = range(0, len(words.dictionary), WORDS_AT_ONCE)
-        known = [self._word_ids(words.dictionary.slice(first, WORDS_AT_ONCE)) for first in firsts]
-        ids = pa.concat_arrays(known).take(words.indices)
-        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[offsets].astype(np.int64))
-
-
 def _pools(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The rows of each pool. One that equal rows have swollen comes in parts of `limit` bytes."""
 
@@ -144,7 +108,7 @@ def _pack_pool(
     examples = [np.concatenate([prompts[row], texts[row], end]) for row in range(len(rows))]
     pieces = np.array(list(place_examples(lengths, prompts.lengths, limits, fill)), np.int64)
     row, start, length, loss, sequence, offset = pieces.T
-    ids = np.concatenate([examples[n][low:high] for n, low, high in zip(row, start, start + length)])
+    ids = np.concatenate([examples[n][low : low + size] for n, low, size in pieces[:, :3]])
     return pa.record_batch(
         {
             "id": rows["id"].take(row),

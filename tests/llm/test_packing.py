@@ -10,12 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlens.llm import queries
-from orderlens.llm.packing import Limits, TextEncoder, pack_examples, place_examples
+from orderlens.llm.packing import Limits, pack_examples, place_examples
 from orderlens.llm.tables import WORD_VOCABULARY, vocabulary_path
+from orderlens.llm.text_encoder import TextEncoder
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_pairs, table
 from tests.support import rows_of
 
-TRICKY = ["ΟΔΟΣ Σ İ e \u0301 e\u0301", "a\xa0b\x1cc\x85d", "x<|endoftext|>y 'S it 's 2024!?", " ", ""]
+TRICKY = ["ΟΔΟΣ Σ İ e \u0301 e\u0301", "a\xa0b\x1cc\x85d", "x<|endoftext|>y 'S it 's 2024!?", ""]
 
 
 def grouped(rows, key: str, order: str) -> dict:
@@ -66,8 +67,15 @@ def test_loss_heavy_and_prompt_heavy_examples_are_paired():
 @pytest.mark.parametrize("name", ["word_tokenizer", "byte_tokenizer"])
 def test_encoding_by_words_equals_encoding_whole_texts(request, name):
     tokenizer = request.getfixturevalue(name)
-    ids = TextEncoder(tokenizer.to_str()).encode(pa.array(TRICKY))
-    assert [row.tolist() for row in ids] == [tokenizer.encode(text).ids for text in TRICKY]
+    encoder, fragments = TextEncoder(tokenizer.to_str()), st.sampled_from([*TRICKY, *".,'s Ab"])
+
+    @settings(deadline=None, derandomize=True, database=None)
+    @given(st.lists(st.lists(fragments | st.text(max_size=4)).map("".join), min_size=1))
+    def check(texts):
+        ids = encoder.encode(pa.array(texts))
+        assert [row.tolist() for row in ids] == [tokenizer.encode(text).ids for text in texts]
+
+    check()
 
 
 def test_instruction_examples_return_whole_however_they_are_partitioned(spark, word_tokenizer):
