@@ -6,9 +6,10 @@ All but the last return the columns that they were given. An empty table stays e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import quoted
 from orderlens.llm.near_duplicates import drop_near_duplicates
 from orderlens.llm.packing import pack_examples
 from orderlens.llm.pii import fit_pii_model
@@ -20,10 +21,9 @@ from orderlens.llm.toxicity import fit_toxicity_model
 from orderlens.session import discard, materialize
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace `text`, and bring `n_chars` up to date wherever there is a text."""
-    n_chars = F.coalesce(F.length("text"), "n_chars")
-    return docs.withColumn("text", text).withColumn("n_chars", n_chars)
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Bring `n_chars` up to date wherever there is a text."""
+    return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The decision rests on the text alone. Null and empty texts stay, and so do repeated clean rows.
     """
-    model = fit_toxicity_model(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity_model(corpus, labels)
     has_text = F.coalesce(F.col("text") != "", F.lit(False))
     return docs.where(~has_text | (model.score("text") < TOXIC_FROM))
 
@@ -49,14 +50,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, even if nothing is left of its text. Null texts stay null.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
-    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("kept_text")}
-    return _with_text(cut.select(*(c.alias(name) for name, c in columns.items())), F.col("text"))
+    others = F.struct("*").dropFields("text").alias("others")
+    cut = remove_repeats(docs.select("doc_id", "text", others))
+    rows = cut.select("others.*", F.col("kept_text").alias("text"))
+    return _recounted(rows.select(*map(quoted, docs.columns)))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets. Every row stays; null texts stay null."""
-    return _with_text(docs, fit_pii_model(labelled_lines(spark)).redact("text"))
+    model = fit_pii_model(labelled_lines(spark))
+    return _recounted(docs.withColumn("text", model.redact("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
