@@ -9,6 +9,7 @@ The functions are plain column functions, so they shuffle nothing and ignore all
 from __future__ import annotations
 
 import json
+import unicodedata
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -18,12 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
+from tokenizers.pre_tokenizers import ByteLevel
 
 from orderlens.llm.batches import column_function
 from orderlens.llm.ragged import Ragged, changes, run_heads
 
 # How byte-level vocabularies split a text into words.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+BEYOND_LATIN = regex.compile(r"[^\x00-\u02ff]")
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -33,6 +36,14 @@ def _byte_characters() -> list[str]:
     return [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
+def _find_words(text: str) -> list[str]:
+    """Unicode versions disagree on what recent characters are, so `tokenizers` splits those."""
+    if BEYOND_LATIN.search(text) and "Cn" in map(unicodedata.category, set(text)):
+        spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+        return [text[start:end] for _, (start, end) in spans]
+    return WORD.findall(text)
+
+
 def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -98,13 +109,12 @@ class Vocabulary:
 
     def _split(self, texts: list[str]) -> pa.Array:
         """The words of each text. An added token is a word, and ends the words around it."""
-        find_words = regex.compile(WORD_PATTERN).findall
         added = regex.compile(r"(\L<tokens>)", tokens=list(self.added_ids))
 
         def words(text: str) -> list[str]:
             if not any(token in text for token in self.added_ids):
-                return find_words(text)
-            parts = ([p] if p in self.added_ids else find_words(p) for p in added.split(text))
+                return _find_words(text)
+            parts = ([p] if p in self.added_ids else _find_words(p) for p in added.split(text))
             return list(chain.from_iterable(parts))
 
         return pa.array([words(text) for text in texts], pa.list_(pa.string()))

@@ -97,7 +97,7 @@ def fit_crf(
     penalty: float = 0.1,
     tolerance: float = 1e-4,
 ) -> ChainCrf:
-    """Maximise the likelihood of labelled sequences, less `penalty / 2` times the squared weights."""
+    """Maximise the log-likelihood of `states`, less `penalty / 2` times the squared weights."""
     steps = Lockstep(lengths)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:

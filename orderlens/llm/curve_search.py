@@ -80,7 +80,8 @@ def nearest_neighbours(
     ignored.
     """
     with scratch_scope() as keep:
-        rows = materialize(both_sides(*(_usable(df, id_column, vector) for df in (candidates, queries))))
+        sides = [_usable(df, id_column, vector) for df in (candidates, queries)]
+        rows = materialize(both_sides(*sides))
         curves = _fit_curves(rows, settings)
         if curves is None:
             nothing = small_table(rows.sparkSession, [], hit_list_schema("double"))
@@ -166,7 +167,8 @@ def _measure_reach(
         return Hits.concatenate(rerank(sample, Vectors.of(batch, width), k), float).to_lists()
 
     schema, is_candidate = hit_list_schema("double"), ~F.col("is_query")
-    hit_lists = map_chunks(rows.where(is_candidate), "vector", brute_force, schema, CHUNK_COMPONENTS)
+    candidates = rows.where(is_candidate)
+    hit_lists = map_chunks(candidates, "vector", brute_force, schema, CHUNK_COMPONENTS)
     # Both broadcasts hold at most `recall_sample * k * curves` narrow rows.
     truth = F.broadcast(merge_hits(hit_lists, k, "id").select("query_id", "id"))
     origins = places.where("is_query").select("curve", "id", "place")

@@ -43,7 +43,7 @@ class Tokens:
         classes = character_table.take(points.values, mode="clip")
         starts, ends = points.runs((classes & IN_WORD > 0) | classes & SYMBOL)
         self.rows = np.searchsorted(points.offsets, starts, "right") - 1
-        self.starts, self.ends = starts - points.offsets[self.rows], ends - points.offsets[self.rows]
+        self.starts, self.ends = np.array([starts, ends]) - points.offsets[self.rows]
         self.words = slice_hashes(Ragged.of_code_points(pc.utf8_lower(texts)).values, starts, ends)
 
         breaks_before = np.searchsorted(np.flatnonzero(points.values == ord("\n")), starts)
@@ -156,5 +156,6 @@ def fit_pii_model(
     words, counts = np.unique(tokens.words[tokens.lines.values & DIGIT == 0], return_counts=True)
     known = words[counts >= MIN_WORD_COUNT]
     n_features = (2 * CONTEXT + 1) * _features_per_place(known)
-    field = fit_crf(tokens.features(known), tokens.lines.lengths, states, n_features, len(kinds) + 1)
+    features, lengths = tokens.features(known), tokens.lines.lengths
+    field = fit_crf(features, lengths, states, n_features, len(kinds) + 1)
     return PiiModel(kinds, known, character_classes(), field)

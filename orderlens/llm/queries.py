@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, with digests in place of bulky output."""
+"""Each operator on a whole table of a corpus folder, with digests in place of bulky output."""
 
 from __future__ import annotations
 
@@ -123,7 +123,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those with fixed forms."""
+    """Each document's spans of personal data, with counts and a digest of the fixed forms."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

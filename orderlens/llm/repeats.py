@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import quoted
 from orderlens.llm.batches import map_chunks, map_groups, numbers
 from orderlens.llm.ragged import Ragged, changes, has_equal_neighbour, mix, ranges, slice_hashes
 from orderlens.llm.suffix_array import sort_suffixes
@@ -65,7 +66,7 @@ def remove_repeats(
         F.col(id_column).cast("long").alias("doc"),
         F.hash(text).alias("version"),
         F.col(text).alias("text"),
-        F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != text)).alias("others"),
+        F.struct(*(quoted(name) for name in docs.columns if name != text)).alias("others"),
     )
     texts = rows.drop("others").where(F.col("doc").isNotNull())
     with scratch_scope() as keep:
@@ -127,7 +128,8 @@ def _anchor_rows(batch: pa.RecordBatch, window: int, gram: int) -> pa.RecordBatc
     echoes = order[~is_head]
     buckets[echoes] ^= mix(echoes.astype(np.uint64)).view(np.int64)
     owners = batch.select(OWNER).take(rows).columns
-    return pa.record_batch([*owners, buckets, places, shared], [*OWNER, "bucket", "place", "shared"])
+    names = [*OWNER, "bucket", "place", "shared"]
+    return pa.record_batch([*owners, buckets, places, shared], names)
 
 
 def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +161,7 @@ def _shared_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
         .mapInArrow(_keep_shared, f"{OWNER_SCHEMA}, place long")
         .repartition(*OWNER)
         .groupBy(*OWNER)
-        .agg(F.array_distinct(F.collect_list("place")).alias("places"))
+        .agg(F.collect_set("place").alias("places"))
     )
 
 
@@ -290,4 +292,5 @@ def _cut_repeats(rows: DataFrame, window: int) -> DataFrame:
         F.coalesce("cut.bytes", F.col("text").cast("binary"), F.lit(b"")).alias("kept_bytes"),
         F.coalesce("cut.text", "text").alias("kept_text"),
     )
-    return rows.withColumn("cut", cut(marked_text, "places", "first_edges")).withColumn("cut", result)
+    rows = rows.withColumn("cut", cut(marked_text, "places", "first_edges"))
+    return rows.withColumn("cut", result)

@@ -40,7 +40,7 @@ class SortedLists:
         self.values = np.take_along_axis(shard.matrix, self.rows, axis=0).astype(float)
 
     def bound(self, weights: np.ndarray, depth: int) -> np.ndarray:
-        """For each query, a score that no row beyond `depth` from both ends of the lists exceeds."""
+        """For each query, the most that a row beyond `depth` from both ends could score."""
         terms = weights * np.where(weights > 0, self.values[-1 - depth], self.values[depth])
         rounding = 1e-12 * np.abs(terms).sum(axis=1)
         return terms.sum(axis=1) + rounding

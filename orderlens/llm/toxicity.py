@@ -110,7 +110,7 @@ def fit_toxicity_model(
         texts = docs.select(key, F.col(text).alias("text")).join(chosen, "id")
         sample = materialize(_term_counts(texts.select("toxic", "text").distinct()))
         terms = _telling_terms(sample, max_terms)
-        rows, targets = _collect_features(sample, terms)
+        rows, targets = _collect_features(sample, terms, max_rows)
     machine = fit_machine(rows, targets, len(terms.slots), training)
     return ToxicityModel(character_classes(), terms, machine)
 
@@ -157,7 +157,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> TermTable:
     return TermTable(slots, np.maximum(np.abs(log_ratios), 1) / 3)
 
 
-def _collect_features(sample: DataFrame, terms: TermTable) -> tuple[SparseRows, np.ndarray]:
+def _collect_features(
+    sample: DataFrame, terms: TermTable, max_rows: int
+) -> tuple[SparseRows, np.ndarray]:
     """The sample reduced to its features, in an order that does not depend on partitioning."""
 
     def reduce(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -167,7 +169,7 @@ def _collect_features(sample: DataFrame, terms: TermTable) -> tuple[SparseRows,
         return _counted_rows(batch["toxic"], batch["n_terms"], features, counts[found > 0])
 
     reduced = map_chunks(sample, "terms", reduce, sample.schema.toDDL())
-    table = reduced.withColumn("order", F.xxhash64(*reduced.columns)).toArrow().sort_by("order")
+    table = reduced.orderBy(F.xxhash64(*reduced.columns)).limit(max_rows).toArrow()
     features, counts = (Ragged.of_lists(table[n].combine_chunks()) for n in ("terms", "counts"))
     targets, n_terms = numbers(table, "toxic", "n_terms")
     return terms.rows(features, counts.values, n_terms), targets

@@ -48,7 +48,7 @@ def path_of(url: Column | str) -> Column:
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """`name` and `verdict` of the longest rule that fits, or null. Of equally long ones, the first."""
+    """The longest rule that fits, as a struct, or null. Of equally long ones, the first."""
     by_length = sorted(rules, key=lambda rule: -len(rule.name))
     fields = "verdict: string, host: string, path: string, name: string"
     listed = [rule._asdict() | {"name": rule.name} for rule in by_length]

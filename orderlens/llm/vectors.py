@@ -102,7 +102,8 @@ def search_tiles(rows: DataFrame, search: TileSearch, score_type: str) -> DataFr
     """Hit lists from `search(queries, candidates)` on each `tile` of bounded size."""
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
-        (tiles, is_query), vectors, found = numbers(batch, "tile", "is_query"), Vectors.of(batch), []
+        tiles, is_query = numbers(batch, "tile", "is_query")
+        vectors, found = Vectors.of(batch), []
         for start, end in pairwise([*np.flatnonzero(changes(tiles)), len(tiles)]):
             tile, asks = vectors.take(slice(start, end)), is_query[start:end]
             if asks.any() and not asks.all():

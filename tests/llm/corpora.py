@@ -15,12 +15,13 @@ from orderlens.session import small_table
 
 ODD_TEXTS = [None, "", " \t\n", "a", "é", "\x00", "日本語 テキスト 🙂🙂", "it's  I'LL\r\n\n x ", "a" * 5000]
 # Names that the operators use for their own columns.
-CLASHING = ("doc", "id", "version", "places", "cut", "size", "pool", "score", "kept", "rule", "rank")
+CLASHING = "doc id version places cut size pool score kept rule rank".split()
 
 
 def words(count: int, seed: int) -> list[str]:
     draw = random.Random(seed)
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8))) for _ in range(count)]
+    letters = string.ascii_lowercase
+    return ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(count)]
 
 
 def prose(count: int, seed: int) -> str:

@@ -10,7 +10,10 @@ from orderlens.llm.tables import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary_pa
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sha256, stored_pairs
 from tests.support import rows_of
 
-FRAGMENTS = st.sampled_from(["<|endoftext|>", "<|end", " ", "\n", "\x1c", "\xa0", "'ll", "aaa", "00"])
+# The last two are letters only in recent versions of Unicode.
+FRAGMENTS = st.sampled_from(
+    ["<|endoftext|>", "<|end", " ", "\n", "\x1c", "\xa0", "'ll", "aaa", "00", "\u088f", "\u1c89"]
+)
 
 
 @pytest.fixture(scope="module")

@@ -1,7 +1,7 @@
 """Patterns, the field and masking. All names, numbers and keys are made up for the test."""
 
 import re
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -16,7 +16,7 @@ from orderlens.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sha256, stored_pairs, table
 from tests.support import rows_of
 
-FRAGMENTS = ["a", "@", ".", "b.c", "+", "-", " ", "1", "256", "0.0", "(555)", "4111111111111111", "é"]
+FRAGMENTS = [*"a@.+- 1é", "b.c", "256", "0.0", "(555)", "4111111111111111"]
 MASKED = {
     "Write 🙂 to jo.doe@example.org today": "Write 🙂 to [EMAIL] today",
     "from 192.0.2.44, not 192.0.2.440": "from [IP], not 192.0.2.440",
@@ -30,7 +30,11 @@ MASKED = {
     "SSN 000-12-3456 is on file": "SSN [ID_NUMBER] is on file",
     'api_key = "0a1b2c3d4e5f0a1b2c3d4e5f0a1b"': 'api_key = "[SECRET]"',
 }
-HARMLESS = ["The Old Man And The Sea", "Released 2021-03-04, version 2.1.", "THE STREET WAS QUIET!!"]
+HARMLESS = [
+    "The Old Man And The Sea",
+    "Released 2021-03-04, version 2.1.",
+    "THE STREET WAS QUIET!!",
+]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -78,7 +82,7 @@ def test_viterbi_and_likelihood_equal_an_enumeration_of_all_paths():
     best_paths, loss = [], 0
     for line in np.split(features, np.cumsum(lengths)[:-1]):
         paths = {
-            path: field.emissions[line, path].sum() + sum(field.transitions[m] for m in pairwise(path))
+            path: field.emissions[line, path].sum() + field.transitions[path[:-1], path[1:]].sum()
             for path in product(range(3), repeat=len(line))
         }
         best_paths += max(paths, key=paths.get)
@@ -100,7 +104,8 @@ def test_unseen_personal_data_is_masked_and_all_else_stays(spark, model):
 def test_without_examples_only_patterns_are_found(spark, labelled):
     model = fit_pii_model(table(spark, labelled, f"text string, spans {SPAN_SCHEMA}"))
     docs = documents(spark, [(1, "Dr. Who at a@example.org"), (2, None)])
-    assert rows_of(docs.select("doc_id", model.spans("text"))) == [(1, [("email", 11, 24)]), (2, [])]
+    found = rows_of(docs.select("doc_id", model.spans("text")))
+    assert found == [(1, [("email", 11, 24)]), (2, [])]
     assert documents(spark, []).select(model.spans("text")).collect() == []
 
 

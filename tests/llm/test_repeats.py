@@ -48,7 +48,8 @@ def test_copies_passages_and_odd_texts(spark):
     texts = [*ODD_TEXTS, *planted, *edges, long, f"{long[:70_000]}!{long[70_000:]}", planted[0]]
     ids = random.Random(0).sample(range(-20, 20), len(texts))
     found = remove_repeats(documents(spark, zip(ids, texts)))
-    assert rows_of(found, "doc_id", "removed", "kept_bytes") == brute_force(dict(zip(ids, texts)), 100)
+    expected = brute_force(dict(zip(ids, texts)), 100)
+    assert rows_of(found, "doc_id", "removed", "kept_bytes") == expected
 
 
 @pytest.mark.parametrize("bucket_limit", [2, 1000])

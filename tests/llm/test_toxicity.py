@@ -36,7 +36,7 @@ def test_probabilities_equal_the_sum_over_all_pairs():
 def test_pairs_are_learned_that_additive_weights_miss(spark, rank, is_learned):
     # Made up for the test: every word is as common in toxic as in harmless texts.
     phrases = {"filthy martians": 1, "filthy kitchen": 0, "brave martians": 0, "brave kitchen": 1}
-    rows = [(f"{prose(30, n)} {phrase}", toxic) for n in range(60) for phrase, toxic in phrases.items()]
+    rows = [(f"{prose(30, n)} {phrase}", phrases[phrase]) for n in range(60) for phrase in phrases]
     docs = documents(spark, [(n, text) for n, (text, _) in enumerate(rows)])
     labels = table(spark, [(n, toxic) for n, (_, toxic) in enumerate(rows)], LABELS)
     model = fit_toxicity_model(docs, labels, training=Training(rank=rank))

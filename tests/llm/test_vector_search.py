@@ -2,12 +2,14 @@
 
 from itertools import product
 
+import duckdb
 import numpy as np
 import pytest
 
 from orderlens.llm import queries
 from orderlens.llm.curve_search import CurveSettings, nearest_neighbours
 from orderlens.llm.hilbert import hilbert_keys
+from orderlens.llm.queries_sql import TOP_INNER_PRODUCTS
 from orderlens.llm.threshold_search import SortedLists, exact_top_k
 from orderlens.llm.vectors import Vectors
 from tests.llm.corpora import embeddings, stored_pairs
@@ -98,6 +100,9 @@ def test_top_k_of_the_sample_embeddings(spark, sample_dir):
     vectors = quantised(stored_pairs(sample_dir, "embeddings", "vec_id", "embedding"))
     expected = brute_force(vectors, [n for n in vectors if n % 50 == 0], 5)
     assert rows_of(queries.top_inner_products(spark, sample_dir)) == expected
+    database = duckdb.connect()
+    database.sql(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
+    assert sorted(database.sql(TOP_INNER_PRODUCTS).fetchall()) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "alone"])
