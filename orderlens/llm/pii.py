@@ -2,7 +2,7 @@
 
 The patterns find what has a fixed form. The field tags what only its surroundings give away, such
 as names, street addresses and access keys. It sees the shape of every token and of its neighbours,
-and the common words of its training table. Each line is one sequence, and all lines of a batch are
+and the cue words of its training table. Each line is one sequence, and all lines of a batch are
 decoded together. Both functions are column functions, so they shuffle nothing.
 """
 
@@ -133,6 +133,19 @@ def _with_patterns(text: str, learned: list[Span]) -> list[Span]:
     return spans + sorted(span for span in learned if not taken[span.start : span.end].any())
 
 
+def _cue_words(tokens: Tokens, states: np.ndarray) -> np.ndarray:
+    """The recurring symbols, and the recurring words that mostly stand in or near personal data.
+
+    Ordinary words get no weights, which in a small table they could only have by chance.
+    """
+    is_near = np.zeros(len(states) + 2 * CONTEXT, bool)
+    is_near[np.flatnonzero(states)[:, None] + np.arange(2 * CONTEXT + 1)] = True
+    tells = is_near[CONTEXT:-CONTEXT] | (tokens.lines.values & SYMBOL > 0)
+    tells &= tokens.lines.values & DIGIT == 0
+    words, numbers, counts = np.unique(tokens.words, return_inverse=True, return_counts=True)
+    return words[(counts >= MIN_WORD_COUNT) & (2 * np.bincount(numbers, tells) >= counts)]
+
+
 def fit_pii_model(
     labelled: DataFrame, text: str = "text", spans: str = "spans", max_rows: int = 5000
 ) -> PiiModel:
@@ -153,8 +166,7 @@ def fit_pii_model(
         inside = (tokens.starts[own] < span.end) & (tokens.ends[own] > span.start)
         states[own][inside] = kinds.index(span.kind) + 1
 
-    words, counts = np.unique(tokens.words[tokens.lines.values & DIGIT == 0], return_counts=True)
-    known = words[counts >= MIN_WORD_COUNT]
+    known = _cue_words(tokens, states)
     n_features = (2 * CONTEXT + 1) * _features_per_place(known)
     features, lengths = tokens.features(known), tokens.lines.lengths
     field = fit_crf(features, lengths, states, n_features, len(kinds) + 1)

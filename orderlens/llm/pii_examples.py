@@ -35,6 +35,7 @@ PERSONAL = """
 # Phrases that look similar and are no one's personal data, or that the patterns already find.
 IMPERSONAL = """
     {W} {W} | {W} {W} {W} | by {W} | is {W} {W} | at {W} | The {W} of {W} | {W}: {w} | {W}. {W} {W}
+    {W} {W} {W} {W} {W} {W} {W} {W} {W} | {w} {w} {w}. {W} {w}. {W}. {W} {w} {w}, {w}. {W} {w}
     the street | the road to {W} | his name | a token of {w} | the secret is {w} | call {w}
     version {1d}.{1d}. | version {1d}. | {2u} {2u}-{2u} {1d}.{1d}. | Copyright {4d} {W} {W}
     on {2d}/{2d}/{4d} | date: {4d}-{2d}-{2d} | {2d}.{2d}.{4d} | {4d}-{2d}-{2d} | in {4d}

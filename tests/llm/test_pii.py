@@ -32,6 +32,7 @@ MASKED = {
 }
 HARMLESS = [
     "The Old Man And The Sea",
+    "By Night And Day For Ever " * 20 + "By " * 200,
     "Released 2021-03-04, version 2.1.",
     "THE STREET WAS QUIET!!",
 ]
