@@ -6,6 +6,8 @@ All but the last return the columns that they were given. An empty table stays e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from orderlens.llm.queries import END_OF_DOCUMENT, TOXIC_FROM
 from orderlens.llm.repeats import remove_repeats
 from orderlens.llm.tables import WORD_VOCABULARY, read_table, vocabulary_path
 from orderlens.llm.toxicity import fit_toxicity_model
-from orderlens.session import discard, materialize
+from orderlens.session import build_session, discard, materialize, scratch_scope
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -83,6 +85,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            earlier, docs = docs, keep(stage(spark, docs, sf_dir))
         discard(earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
