@@ -29,7 +29,7 @@ from orderlens.llm.batches import map_chunks, map_groups, numbers
 from orderlens.llm.minhash import CirculantMinHash, JaccardLinker, shingle_hashes
 from orderlens.llm.ragged import changes
 from orderlens.operators.components import connected_components
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import KeyFilter, lookup
 from orderlens.session import materialize, scratch_scope
 
 
@@ -69,8 +69,7 @@ def near_duplicate_groups(
         signed = materialize(_sign(rows, similarity))
         originals, copy_links = _collapse_copies(signed)
         members = materialize(_bucket_members(originals))
-        texts = rows.join(members, "doc", "semi").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-        texts = materialize(texts.distinct())
+        texts = materialize(_texts_of(members, rows))
 
         spokes = members.withColumns({"group": F.col("doc"), "probe": F.col("doc") == F.col("hub")})
         hub_links = _verified_links(spokes, texts, similarity)
@@ -100,8 +99,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of the smallest id of each group, with all its columns. Rows without an id stay."""
     groups = near_duplicate_groups(docs, id_column, text, similarity)
-    kept = docs.join(groups.where("kept").select(id_column), id_column, "semi")
-    return docs.where(F.col(id_column).isNull()).unionByName(kept.dropDuplicates([id_column]))
+    ids = groups.groupBy(id_column, "kept").count()
+    affected = materialize(ids.where(~F.col("kept") | (F.col("count") > 1)))
+    # The rows that surely stay are never shuffled.
+    in_doubt = KeyFilter(affected, F.xxhash64(F.col(id_column).cast("long"))).admits()
+    in_doubt &= F.isnotnull(id_column)
+    kept = docs.where(in_doubt).join(affected.where(~F.col("kept")), id_column, "anti")
+    return docs.where(~in_doubt).unionByName(kept.dropDuplicates([id_column]))
 
 
 def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,6 +144,13 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     )
 
 
+def _texts_of(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """The members' texts that have words. Most other texts are left behind before the shuffle."""
+    likely = rows.where(KeyFilter(members, F.xxhash64("doc")).admits())
+    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return likely.where(has_words).join(members, "doc", "semi").distinct()
+
+
 def _relabel(rows: DataFrame, node: str, components: DataFrame, label: str = "group") -> DataFrame:
     """Set `label` to the component of the column `node`, or to the node itself if it has none."""
     found = lookup(rows, components.withColumnRenamed("node", node), [node])
