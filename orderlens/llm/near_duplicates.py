@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import exact_fraction
+from orderlens.functions.numbers import clip, exact_fraction
 from orderlens.llm.batches import map_chunks, map_groups, numbers
 from orderlens.llm.minhash import CirculantMinHash, JaccardLinker, shingle_hashes
 from orderlens.llm.ragged import changes
@@ -38,13 +38,14 @@ class Similarity:
     """When two texts are linked, and how the search for links is sized.
 
     `miss_rate` is the chance that a pair exactly at `threshold` shares no bucket; closer pairs are
-    missed far less often. `block_shingles` is the volume of one side of a tile.
+    missed far less often. One side of a tile has about `block_shingles` or `block_rows` at most.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-7
     block_shingles: int = 100_000
+    block_rows: int = 128
     seed: int = 0
 
 
@@ -188,7 +189,7 @@ def _viable(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return versions.join(hopeless, ["doc", "version"], "anti").select("doc").distinct()
 
 
-def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal each hub's members into tiles, so that every probe meets every member in one of them.
 
     The probes fill the first blocks. The other members start in the last of those, so an ordinary
@@ -196,8 +197,8 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """
 
     def blocks(chosen: Column) -> Column:
-        volume = F.sum(F.when(chosen, F.col("size")).otherwise(0))
-        return F.least(F.ceil(volume / block_shingles), F.count_if(chosen))
+        share = clip(F.col("size") / similarity.block_shingles, 1 / similarity.block_rows, 1.0)
+        return F.ceil(F.sum(F.when(chosen, share).otherwise(0).cast("decimal(9,8)"))).cast("int")
 
     probe, probing, resting = F.col("probe"), F.col("probing"), F.col("resting")
     counts = members.groupBy("hub").agg(
@@ -225,6 +226,6 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
         links = [pair for ends in bounds for pair in linker.links(slice(*ends), groups, probes)]
         return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["low", "high"])
 
-    tiles = materialize(_tiles(members, similarity.block_shingles).repartition("tile"))
+    tiles = materialize(_tiles(members, similarity).repartition("tile"))
     filled = lookup(tiles, texts, ["doc"], "inner").drop("doc")
     return map_groups(filled, "tile", "text", link, "low long, high long")
