@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import fill_null
-from orderlens.llm.batches import numbers
+from orderlens.llm.batches import numbers, portions
 from orderlens.llm.ragged import Ragged, changes
 from orderlens.llm.text_encoder import TextEncoder
 
 # What a row weighs besides its text. It bounds the examples in a pool of very short texts.
 ROW_BYTES = 512
+# The pools of one task share its memory of tokenised words.
+POOLS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -102,25 +104,32 @@ def _pools(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[int,
 
 def _pack_pool(
     rows: pa.RecordBatch, encoder: TextEncoder, end_id: int, limits: Limits, fill: bool, first: int
-) -> pa.RecordBatch:
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of one pool in the order of their sequences, which are numbered from `first`."""
     prompts, texts = encoder.encode(rows["prompt"]), encoder.encode(rows["text"])
     end, lengths = np.array([end_id], "<u4"), prompts.lengths + texts.lengths + 1
-    examples = [np.concatenate([prompts[row], texts[row], end]) for row in range(len(rows))]
     pieces = np.array(list(place_examples(lengths, prompts.lengths, limits, fill)), np.int64)
-    row, start, length, loss, sequence, offset = pieces.T
-    ids = np.concatenate([examples[n][low : low + size] for n, low, size in pieces[:, :3]])
-    return pa.record_batch(
-        {
-            "id": rows["id"].take(row),
-            "start": start,
-            "length": length,
-            "loss_tokens": loss,
-            "example_tokens": lengths[row],
-            "sequence_id": sequence + first,
-            "offset": offset,
-            "ids": Ragged.of_lengths(ids, length).to_binary(),
-        }
-    )
+
+    def ids_of(row: int, start: int, length: int) -> Iterator[np.ndarray]:
+        for part in (prompts[row], texts[row], end):
+            yield part[max(start, 0) : max(start + length, 0)]
+            start -= len(part)
+
+    for portion in portions(pieces[:, 2]):
+        row, start, length, loss, sequence, offset = pieces[portion].T
+        ids = [part for piece in pieces[portion, :3].tolist() for part in ids_of(*piece)]
+        yield pa.record_batch(
+            {
+                "id": rows["id"].take(row),
+                "start": start,
+                "length": length,
+                "loss_tokens": loss,
+                "example_tokens": lengths[row],
+                "sequence_id": sequence + first,
+                "offset": offset,
+                "ids": Ragged.of_lengths(np.concatenate(ids), length).to_binary(),
+            }
+        )
 
 
 def pack_examples(
@@ -154,20 +163,23 @@ def pack_examples(
     )
     rows = rows.withColumn("size", F.octet_length("prompt") + F.octet_length("text") + ROW_BYTES)
     pools = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / pool_bytes)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(pools / POOLS_PER_TASK), min(pools, cores))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, unused = TextEncoder(definition), 0
         for pool, members in _pools(batches, 2 * pool_bytes):
-            pieces = _pack_pool(members, encoder, end_id, limits, fill, max(unused, pool << 32))
-            unused = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
+            first = max(unused, pool << 32)
+            for pieces in _pack_pool(members, encoder, end_id, limits, fill, first):
+                unused = pieces["sequence_id"][-1].as_py() + 1
+                yield pieces
 
     counts = ("start", "length", "loss_tokens", "example_tokens", "sequence_id", "offset")
     schema = f"id {rows.dtypes[0][1]}, {', '.join(f'{name} long' for name in counts)}, ids binary"
     return (
         rows.withColumn("draw", F.xxhash64("id", "prompt", "text"))
         .withColumn("pool", F.pmod("draw", F.lit(pools)))
-        .repartitionById(pools, F.col("pool").cast("int"))
+        .repartitionById(tasks, F.col("pool").cast("int"))
         .sortWithinPartitions("pool", "id", "draw")
         .mapInArrow(pack, schema)
         .withColumnRenamed("id", id_column)

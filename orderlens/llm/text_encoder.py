@@ -9,9 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from orderlens.llm.batches import portions, sizes_of
 from orderlens.llm.ragged import Ragged
 
 WORDS_AT_ONCE = 256
+REMEMBERED_BYTES = 48 << 20
 # The symbols that are parted from a letter before them. Those of contractions and tags are not.
 PUNCTUATION = '!"#$%&()*+,./:;=?@'
 ID_LISTS = pa.list_(pa.uint32())
@@ -19,10 +21,13 @@ ID_LISTS = pa.list_(pa.uint32())
 
 def _by_distinct_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """The ids of each text, put together from those of its words between ASCII white space."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    ids = encode_words(words.dictionary).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+    splits = [pc.ascii_split_whitespace(texts[rows]) for rows in portions(sizes_of(texts))]
+    words = pa.chunked_array([split.flatten() for split in splits]).dictionary_encode()
+    known, parts = encode_words(words.chunk(0).dictionary), []
+    for split, own in zip(splits, words.chunks, strict=True):
+        ids = known.take(own.indices)
+        parts.append(pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values))
+    return pa.concat_arrays(parts)
 
 
 class TextEncoder:
@@ -41,6 +46,7 @@ class TextEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         word_ends = [n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]
         self.ends_word[word_ends] = True
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([" It's\tone,  two.\n3 ", *(f"a{mark}b" for mark in PUNCTUATION), *added])
@@ -59,10 +65,21 @@ class TextEncoder:
     def _word_wise(self, texts: pa.Array) -> pa.Array:
         def without_punctuation(words: pa.Array) -> pa.Array:
             parted = pc.replace_substring_regex(words, rf"(\p{{L}})([{PUNCTUATION}])", r"\1 \2")
-            return _by_distinct_words(parted, self._words)
+            return _by_distinct_words(parted, self._remembered)
 
         return _by_distinct_words(texts, without_punctuation)
 
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """Encode only the words that earlier calls lacked, and keep them while there is room."""
+        places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.known_words) + np.arange(len(new))
+        new_words = words.take(new).cast(pa.string())
+        ids = pa.concat_arrays([self.known_ids, self._words(new_words)])
+        if self.known_words.nbytes + new_words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self.known_words, self.known_ids = pa.concat_arrays([self.known_words, new_words]), ids
+        return ids.take(places)
+
     def _words(self, words: pa.Array) -> pa.Array:
         is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         plain, parts = words.filter(is_plain), [self._whole(words.filter(~is_plain))]
