@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import fill_null
 from orderlens.operators import evaluation
-from orderlens.session import materialize, small_table
+from orderlens.session import small_table
 from orderlens.settings import DelaySettings
 
 _FOLD_FIGURES = ("roc_auc", "avg_precision", "precision_at_50", "recall_at_50", "f1_at_50")
@@ -17,34 +17,23 @@ _FOLD_FIGURES = ("roc_auc", "avg_precision", "precision_at_50", "recall_at_50",
 
 @dataclass(frozen=True)
 class DelayReport:
-    """The evaluation of stored out-of-fold scores. The unscored first block never counts."""
+    """The evaluation of out-of-fold scores. The unscored first block never counts."""
 
     scores: DataFrame
     settings: DelaySettings
 
-    @classmethod
-    def of(cls, scores: DataFrame, settings: DelaySettings = DelaySettings()) -> DelayReport:
-        """Store the result of `delay.out_of_fold_scores` for evaluation."""
-        return cls(materialize(scores), settings)
-
     def counts(self) -> DataFrame:
         """The scored rows as score counts, with their `fold`."""
         scored = self.scores.where(F.col("fold") >= 0)
         return evaluation.labelled_scores(scored, "late", "prob_late", by=["fold"])
 
-    def by_fold(self) -> DataFrame:
-        """Ranking quality, and precision, recall and F1 at 0.5, with a row for every fold."""
-        numbers = [(fold,) for fold in range(self.settings.folds)]
-        folds = small_table(self.scores.sparkSession, numbers, "fold int")
-        counts = evaluation.including_groups(self.counts(), folds)
-        ranking = evaluation.ranking_quality(evaluation.curve_points(counts, ["fold"]), ["fold"])
-        at_50 = evaluation.confusion_matrix(counts, 0.5, ["fold"])
-        renamed = at_50.withColumnsRenamed({name: f"{name}_at_50" for name in evaluation.METRICS})
-        return ranking.join(renamed, "fold").select("fold", *_FOLD_FIGURES)
-
-    def curves(self) -> DataFrame:
-        """The points of the ROC and precision-recall curves of all folds together."""
-        return evaluation.curve_points(self.counts())
+    def curves(self, pooled: bool) -> DataFrame:
+        """The ROC and precision-recall points of every fold and, if `pooled`, of all under null."""
+        counts, folds = self.counts(), [(fold,) for fold in range(self.settings.folds)]
+        if pooled:
+            counts, folds = evaluation.with_total(counts, "fold"), [*folds, (None,)]
+        groups = small_table(self.scores.sparkSession, folds, "fold int")
+        return evaluation.curve_points(evaluation.including_groups(counts, groups), ["fold"])
 
     def policies(self) -> DataFrame:
         """The never-late baseline and the confusion matrices at 0.5 and at the best threshold."""
@@ -61,13 +50,12 @@ class DelayReport:
         bands = evaluation.calibration(self.counts(), self.settings.threshold_steps)
         return bands.withColumnsRenamed(names)
 
-    def pooled(self, curves: DataFrame, policies: DataFrame) -> DataFrame:
-        """One row: size and late rate of all rows, and the figures of `curves` and `policies`."""
-        ranking = evaluation.ranking_quality(curves).select(F.struct("roc_auc", "avg_precision"))
-        best = policies.where(F.col("policy") == "best").select("threshold")
-        totals = self.scores.agg(F.count("*").alias("orders"), F.avg("late").alias("late_rate"))
-        figures = totals.withColumns({"ranking": ranking.scalar(), "best_thr": best.scalar()})
-        return figures.select("orders", "late_rate", "ranking.*", "best_thr")
+
+def fold_quality(curves: DataFrame) -> DataFrame:
+    """For each fold of `curves`: ranking quality, and precision, recall and F1 at 0.5."""
+    figures = evaluation.quality_at(curves, 0.5, ["fold"])
+    renamed = figures.withColumnsRenamed({name: f"{name}_at_50" for name in evaluation.METRICS})
+    return renamed.select("fold", *_FOLD_FIGURES)
 
 
 def with_fold_mean(by_fold: DataFrame) -> DataFrame:

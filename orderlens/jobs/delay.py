@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.analytics.delay import DelayModel, delay_features, out_of_fold_scores, stored_sources
-from orderlens.analytics.delay_quality import DelayReport, with_fold_mean
+from orderlens.analytics.delay_quality import DelayReport, fold_quality, with_fold_mean
 from orderlens.analytics.selection import open_orders
 from orderlens.operators.evaluation import CURVE_COLUMNS
 from orderlens.plans.inputs import fact_view
 from orderlens.schema import PURCHASED
-from orderlens.session import in_parallel, scratch_scope
+from orderlens.session import in_parallel, keep_summary, materialize, scratch_scope
 from orderlens.settings import DelaySettings
 from orderlens.sources.outputs import OutputFolder
 
@@ -33,32 +33,48 @@ def load_model(out: OutputFolder) -> DelayModel:
     return DelayModel(out.read(_MODEL, "json", DelayModel.SCHEMA))
 
 
-def _publish_folds(report: DelayReport, out: OutputFolder) -> None:
-    folds = out.store("cv_folds", report.by_fold().orderBy("fold"), "csv")
-    out.write("cv_mean", with_fold_mean(folds).where(F.col("fold") == "mean"), "csv")
-
-
-def _publish_pooled(report: DelayReport, out: OutputFolder) -> DataFrame:
-    curves, policies = in_parallel(
-        out.spark, report.curves, lambda: out.store("confusion_matrices", report.policies(), "csv")
+def _publish_curves(report: DelayReport, out: OutputFolder) -> DataFrame:
+    """Write the pooled curves, and return the quality of each fold and, under null, of all."""
+    curves = report.curves(pooled=True)
+    has_rows = F.col("positives") + F.col("negatives") > 0
+    chart = curves.where(F.isnull("fold") & has_rows).select(*CURVE_COLUMNS)
+    quality, _ = in_parallel(
+        out.spark,
+        lambda: keep_summary(fold_quality(curves)),
+        lambda: out.write("charts/roc_pr_curves", chart, "csv"),
     )
-    metrics = report.pooled(curves, policies)
-    out.publish({"metrics": metrics, "charts/roc_pr_curves": curves.select(*CURVE_COLUMNS)})
-    return out.read("metrics", "csv", metrics.schema)
+    return quality.coalesce(1)
 
 
 @scratch_scope()
 def run(fact: DataFrame, out: OutputFolder, settings: DelaySettings = DelaySettings()) -> DataFrame:
     """Write out-of-fold predictions, metrics, curves and confusion matrices; return `metrics`."""
-    report = DelayReport.of(out_of_fold_scores(fact, settings), settings)
-    predictions = report.scores.select("order_id", "month", "prob_late", "fold")
-    metrics, *_ = in_parallel(
+    scores = materialize(out_of_fold_scores(fact, settings).drop("position"))
+    report, predictions = DelayReport(scores, settings), ["order_id", "month", "prob_late", "fold"]
+    quality, policies, (orders, late_rate), _ = in_parallel(
         out.spark,
-        lambda: _publish_pooled(report, out),
-        lambda: _publish_folds(report, out),
-        lambda: out.write("predictions_oof", predictions, "csv"),
+        lambda: _publish_curves(report, out),
+        lambda: keep_summary(report.policies()),
+        scores.agg(F.count("*"), F.avg("late")).first,
+        lambda: out.write("predictions_oof", scores.select(predictions), "csv"),
     )
-    return metrics
+    metrics = quality.where(F.isnull("fold")).select(
+        F.lit(orders).cast("long").alias("orders"),
+        F.lit(late_rate).cast("double").alias("late_rate"),
+        "roc_auc",
+        "avg_precision",
+        F.lit(policies.where(F.col("policy") == "best").first().threshold).alias("best_thr"),
+    )
+    folds = quality.where(F.isnotnull("fold"))
+    out.publish(
+        {
+            "metrics": metrics,
+            "cv_folds": folds.sortWithinPartitions("fold"),
+            "cv_mean": with_fold_mean(folds).where(F.col("fold") == "mean"),
+            "confusion_matrices": policies.coalesce(1),
+        }
+    )
+    return out.read("metrics", "csv", metrics.schema)
 
 
 def delay_model_job(

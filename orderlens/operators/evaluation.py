@@ -91,8 +91,9 @@ def threshold_sweep(counts: DataFrame, steps: int = 20, by: Sequence[str] = ())
     """
     if not by:
         counts = including_groups(counts, counts.sparkSession.range(1, numPartitions=1).select())
+    bands = _summed(counts, *by, _band(steps).alias("band"))
     outcomes = (
-        _summed(counts, *by, _band(steps).alias("band"))
+        (bands.repartition(*by) if by else bands.coalesce(1))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps - 1))))
         .groupBy(*by, "step")
         .agg((F.col("step") / steps).alias("threshold"), *_outcomes(F.col("band") >= F.col("step")))
@@ -188,3 +189,10 @@ def ranking_quality(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         roc_auc().alias("roc_auc"),
         average_precision().alias("avg_precision"),
     )
+
+
+def quality_at(points: DataFrame, threshold: float, by: Sequence[str] = ()) -> DataFrame:
+    """Per group of `curve_points`: both ranking measures and the confusion at `threshold`."""
+    ranking = roc_auc().alias("roc_auc"), average_precision().alias("avg_precision")
+    figures = points.groupBy(*by).agg(*ranking, *_outcomes(F.col("score") >= threshold))
+    return classification_metrics(figures)

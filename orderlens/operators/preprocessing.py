@@ -83,15 +83,14 @@ def _scaling_after_fill(blocks: Sequence[Row], median: float) -> Scaling:
 
 def fit_levels(rows: DataFrame, features: Sequence[str], first_fold: Column, folds: int) -> Levels:
     """Learn the levels of text features. A row trains its `first_fold` and all later ones."""
+    by_fold = F.array(*(F.count_if(F.col("first_fold") <= fold) for fold in range(folds)))
     counts = (
         rows.select(first_fold.alias("first_fold"), *features)
         .unpivot("first_fold", list(features), "feature", "level")
-        .where(F.col("level").isNotNull() & (F.col("first_fold") < folds))
-        .groupBy("first_fold", "feature", "level")
-        .count()
-        .withColumn("fold", F.explode(F.sequence("first_fold", F.lit(folds - 1))))
-        .groupBy("fold", "feature", "level")
-        .agg(F.sum("count").alias("count"))
+        .groupBy("feature", "level")
+        .agg(by_fold.alias("by_fold"))
+        .select("feature", "level", F.posexplode("by_fold").alias("fold", "count"))
+        .where(F.col("level").isNotNull() & (F.col("count") > 0))
     )
     order = ["fold", F.array_position(F.lit(list(features)), F.col("feature")), "level"]
     table = with_position(counts, order).rows

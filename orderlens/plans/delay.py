@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.analytics import delay
-from orderlens.analytics.delay_quality import DelayReport, with_fold_mean
+from orderlens.analytics.delay_quality import DelayReport, fold_quality, with_fold_mean
 from orderlens.operators import evaluation
 from orderlens.plans.inputs import fact_view
 from orderlens.session import small_table
@@ -61,8 +61,8 @@ def delay_cv_folds(
     spark: SparkSession, data_dir: str, settings: DelaySettings = _DEFAULTS
 ) -> DataFrame:
     """The quality of the delay model in each fold, and the mean over the folds."""
-    report = DelayReport.of(delay_oof_scores(spark, data_dir, settings), settings)
-    return with_fold_mean(report.by_fold())
+    report = DelayReport(delay_oof_scores(spark, data_dir, settings), settings)
+    return with_fold_mean(fold_quality(report.curves(pooled=False)))
 
 
 def delay_model_confusion(
