@@ -20,7 +20,7 @@ from orderlens.llm.queries import END_OF_DOCUMENT, TOXIC_FROM
 from orderlens.llm.repeats import remove_repeats
 from orderlens.llm.tables import WORD_VOCABULARY, read_table, vocabulary_path
 from orderlens.llm.toxicity import fit_toxicity_model
-from orderlens.session import build_session, discard, materialize, scratch_scope
+from orderlens.session import build_session, discard, scratch_scope
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
