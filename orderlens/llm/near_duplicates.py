@@ -3,8 +3,9 @@
 Only the groups are wanted, so no bucket is expanded into its pairs:
 
 1. Exact copies are linked to their first occurrence, which alone goes on.
-2. Every member of a bucket is compared with its *hub*, the smallest id in it. For a group of near
-   copies of any size that is linear work, and it leaves few strays outside their hub's group.
+2. Every member of a bucket is compared with its *hub*, the member that has the most bucket mates
+   over all bands. For a group of near copies of any size that is linear work, and it leaves few
+   strays outside their hub's group.
 3. Around the hubs that have strays, a document is ruled out if too many of its shingles occur in
    no other such document. This exact bound dissolves the buckets that boilerplate makes.
 4. The remaining strays are compared with all that remain around their hub, in tiles of bounded
@@ -21,10 +22,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import clip, exact_fraction
+from orderlens.functions.numbers import clip, exact_fraction, fill_null
 from orderlens.llm.batches import map_chunks, map_groups, numbers
 from orderlens.llm.minhash import CirculantMinHash, JaccardLinker, shingle_hashes
 from orderlens.llm.ragged import changes
@@ -77,8 +78,8 @@ def near_duplicate_groups(
         groups = materialize(connected_components(copy_links.union(hub_links), "low", "high"))
 
         unsettled = materialize(_around_strays(members, groups))
-        viable = unsettled.join(_viable(texts.join(unsettled, "doc", "semi"), similarity), "doc")
-        stray_links = _verified_links(materialize(viable), texts, similarity)
+        viable = materialize(_viable(unsettled, texts, similarity))
+        stray_links = _verified_links(viable, texts, similarity)
         merged = materialize(connected_components(stray_links, "low", "high"))
 
         placed = materialize(_relabel(signed.select("doc", "size"), "doc", groups))
@@ -136,10 +137,13 @@ def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """Each `hub` with the documents of its buckets; `crowded` unless they share only pairs."""
     entries = originals.select("doc", "size", F.explode("buckets").alias("bucket"))
-    hubs = entries.groupBy("bucket").agg(F.min("doc").alias("hub"), F.count("*").alias("members"))
-    hubs = materialize(hubs.where(F.col("members") > 1))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"))
+    entries = lookup(entries, materialize(sizes.where(F.col("members") > 1)), ["bucket"], "inner")
+    mates = F.sum("members").over(Window.partitionBy("doc"))
+    entries = materialize(entries.withColumn("mates", mates))
+    hub = F.min_by("doc", F.struct(-F.col("mates"), "doc")).alias("hub")
     return (
-        lookup(entries, hubs, ["bucket"], "inner")
+        lookup(entries, entries.groupBy("bucket").agg(hub), ["bucket"], "inner")
         .groupBy("hub", "doc")
         .agg(F.max("size").alias("size"), (F.max("members") > 2).alias("crowded"))
     )
@@ -165,8 +169,12 @@ def _around_strays(members: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(placed, placed.where("probe").select("hub").distinct(), ["hub"], "semi")
 
 
-def _viable(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that share enough shingles with the others to be similar to any of them."""
+def _partner_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's `own_size`, and the `largest_partner` that could still be similar to it.
+
+    It has in common with any other at most the shingles that are not its alone. A document with too
+    few of those for a partner of any size is left out.
+    """
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_hashes(batch["text"], similarity.shingle_words)
@@ -175,18 +183,35 @@ def _viable(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     versions = texts.select("doc", F.xxhash64("text").alias("version"), "text")
     sets = map_chunks(versions, "text", shingles, "doc long, version long, shingles array<long>")
-    owner, least = ["doc", "version", "size"], exact_fraction(similarity.threshold)
-    shared = F.col("size") - F.col("count")
-    hopeless = (
-        sets.select("*", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    sets, owner = materialize(sets.withColumn("size", F.size("shingles"))), ["doc", "version"]
+    alone = (
+        sets.select(*owner, F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in owner))
         .where(F.col("holders") == 1)
         .groupBy(*owner)
         .count()
-        .where(shared * least.denominator < F.col("size").cast("long") * least.numerator)
     )
-    return versions.join(hopeless, ["doc", "version"], "anti").select("doc").distinct()
+    least, shared = exact_fraction(similarity.threshold), F.col("size") - fill_null("count", 0)
+    largest = F.floor(shared * least.denominator / least.numerator) + shared - F.col("size")
+    return (
+        sets.join(alone, owner, "left")
+        .where(largest >= shared)
+        .groupBy("doc")
+        .agg(F.min("size").alias("own_size"), F.max(largest).alias("largest_partner"))
+    )
+
+
+def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose hub has a member small enough for them, and a probe that can take them."""
+    sizes = _partner_sizes(texts.join(members, "doc", "semi"), similarity)
+    members = materialize(members.join(sizes, "doc"))
+    own, largest = F.col("own_size"), F.col("largest_partner")
+    limits = members.groupBy("hub").agg(
+        F.min(own).alias("smallest"), F.max(F.when(F.col("probe"), largest)).alias("wanted")
+    )
+    can_link = (largest >= F.col("smallest")) & (F.col("probe") | (own <= F.col("wanted")))
+    return lookup(members, limits, ["hub"], "inner").where(can_link)
 
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:

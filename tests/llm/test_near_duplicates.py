@@ -10,6 +10,7 @@ import pytest
 from orderlens.llm import queries
 from orderlens.llm.minhash import CirculantMinHash, shingle_hashes
 from orderlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from tests.event_log import recorded
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_pairs, words
 from tests.support import rows_of
 
@@ -68,7 +69,7 @@ def test_chains_hot_groups_boilerplate_and_odd_texts(spark, large_data_paths, bl
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(80, 8)
-    rows = [(None, text), (None, text), (4, text), (4, text), (5, f"{text} more"), (6, None), (7, "")]
+    rows = [(None, text)] * 2 + [(4, text)] * 2 + [(5, f"{text} more"), (6, None), (7, "")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -82,3 +83,17 @@ def test_empty_table(spark):
 def test_groups_of_the_sample_corpus(spark, sample_dir):
     texts = stored_pairs(sample_dir, "documents", "doc_id", "text")
     assert rows_of(queries.near_duplicate_documents(spark, sample_dir)) == brute_force(texts, 4)
+
+
+def test_groups_of_a_third_of_the_rows_are_not_expanded_into_pairs(spark, tmp_path):
+    base, size = words(100, 9), 1500
+    texts = [
+        *(edited(base, 1, seed) for seed in range(size)),
+        *(f"{prose(60, 10)} {prose(25, seed)}" for seed in range(size, 2 * size)),
+        *[prose(100, 11)] * size,
+    ]
+    with recorded(spark, tmp_path) as activity:
+        groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    expected = [0] * size + list(range(size, 2 * size)) + [2 * size] * size
+    assert rows_of(groups, "doc_id", "component_id") == list(enumerate(expected))
+    assert activity.shuffled_rows < 200 * len(texts)
