@@ -14,25 +14,31 @@ from orderlens.functions.orders import is_canceled, is_delivered, is_late, purch
 from orderlens.operators.joins import KeyFilter, lookup
 from orderlens.schema import PURCHASED, STAMP, Shop, present
 
+# The columns that say which of two changes is newer, the most significant first.
+_RECENCY = ("updated_at", "update_id")
 MONTHLY_COUNTS = ("orders", "canceled_orders", "late_orders")
 
 
 def _stamp() -> Column:
-    return F.struct(*STAMP)
+    return F.struct(*_RECENCY)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The newest change of each order, in a batch or a stream. Arrival order does not matter."""
-    rest = [name for name in updates.columns if name not in ("order_id", *STAMP)]
+    rest = [name for name in updates.columns if name not in ("order_id", *_RECENCY)]
     newest = F.max_by(F.struct(*rest, "update_id", "updated_at"), _stamp())
     return updates.groupBy("order_id").agg(newest.alias("change")).select("order_id", "change.*")
 
 
+def stamped(updates: DataFrame) -> DataFrame:
+    """Changes as rows of orders, with their time and id moved into the stamp."""
+    return updates.withColumn(STAMP, _stamp()).drop(*_RECENCY)
+
+
 def not_yet_applied(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """Those of the `latest` changes that are newer than the stamp of their order in `stored`."""
-    stamped = present(stored, "update_id").groupBy("order_id")
-    applied = stamped.agg(F.max(_stamp()).alias("applied"))
-    is_newer = F.isnull("applied") | (_stamp() > F.col("applied"))
+    """Those of the `latest` stamped changes that are newer than their order's rows in `stored`."""
+    applied = stored.groupBy("order_id").agg(F.max(STAMP).alias("applied"))
+    is_newer = F.isnull("applied") | (F.col(STAMP) > F.col("applied"))
     return latest.join(applied, "order_id", "left").where(is_newer).drop("applied")
 
 

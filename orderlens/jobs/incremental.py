@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.analytics import changes
 from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
-from orderlens.schema import Shop
+from orderlens.schema import Shop, with_defaults
 from orderlens.session import keep_summary, materialize, scratch_scope
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.outputs import OutputFolder
@@ -18,7 +18,7 @@ from orderlens.sources.tables import ORDER_UPDATES, ORDERS, read_shop, read_tabl
 
 def _pending(table: KeyedTable, updates: DataFrame) -> DataFrame:
     """Each order's newest change, unless the table's rows are stamped with it or a newer one."""
-    latest = materialize(changes.latest_updates(updates))
+    latest = materialize(changes.stamped(changes.latest_updates(updates)))
     return materialize(changes.not_yet_applied(latest, table.near(latest)))
 
 
@@ -33,11 +33,13 @@ def merge_updates(table: KeyedTable, shop: Shop, updates: DataFrame) -> None:
     """Replace the fact rows of orders that `updates` change, and insert those of new orders.
 
     Stored rows remember the change that made them, so repeated and outdated updates do nothing.
+    Order columns that the change log lacks become null in the changed rows.
     """
     with scratch_scope():
         pending = _pending(table, updates)
         if not pending.isEmpty():
-            table.upsert(changes.changed_fact_rows(shop, pending))
+            nulls = dict.fromkeys(table.schema.names, F.lit(None))
+            table.upsert(with_defaults(changes.changed_fact_rows(shop, pending), nulls))
 
 
 def fact_incremental_merge(
@@ -64,9 +66,9 @@ def monthly_kpi_refresh(
     """
     orders, updates = read_tables(spark, data_dir, ORDERS, ORDER_UPDATES)
     out, updates = OutputFolder.at(spark, output_dir), updates.drop("order_note")
-    initial = changes.initial_summary(orders)
+    initial, change_schema = changes.initial_summary(orders), changes.stamped(updates).schema
     summary = KeyedTable(spark, out.path("monthly_summary", "table"), ["month"], initial.schema)
-    applied = KeyedTable(spark, out.path("monthly_changes", "table"), ["order_id"], updates.schema)
+    applied = KeyedTable(spark, out.path("monthly_changes", "table"), ["order_id"], change_schema)
     with scratch_scope():
         summary.upsert(initial, version=0)
         if not (pending := _pending(applied, updates)).isEmpty():

@@ -16,14 +16,19 @@ from orderlens.session import discard, materialize
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """`node` and `component`, the smallest node that it is connected to, for every linked node."""
+    links = star_forest(edges, left, right)
+    return links.union(links.select("component", "component").distinct())
+
+
+def star_forest(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """`connected_components` as a stored table, without each component's smallest node."""
     links = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     links = materialize(links.where(F.col("low") < F.col("high")))
     while not _is_star_forest(links):
         before, halfway = links, materialize(_large_star(links))
         links = materialize(_small_star(halfway))
         discard(before, halfway)
-    centres = links.select("low", "low").toDF("high", "low").distinct()
-    return links.unionByName(centres).select("high", "low").toDF("node", "component")
+    return links.select("high", "low").toDF("node", "component")
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

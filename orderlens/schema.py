@@ -28,8 +28,9 @@ FACT_MEASURES = (
     "on_time",
 )
 
-# The columns that say which of two changes to an order is newer, the most significant first.
-STAMP = {"updated_at": "timestamp_ntz", "update_id": "bigint"}
+# In tables that changes are merged into, the column that says which change made a row.
+STAMP = "_stamp"
+STAMP_TYPE = "struct<updated_at: timestamp_ntz, update_id: bigint>"
 
 # What stands in for a status, a category and a state that an input does not give.
 DEFAULT_STATUS = "delivered"

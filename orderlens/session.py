@@ -125,7 +125,7 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     outer, own = copy_context(), []
     token = _scope_tables.set(own)
     try:
-        yield lambda result: outer.run(materialize, result)
+        yield lambda result: outer.copy().run(materialize, result)
     finally:
         _scope_tables.reset(token)
         discard(*own)

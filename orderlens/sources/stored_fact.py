@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.schema import STAMP, InputError
+from orderlens.schema import STAMP, STAMP_TYPE, InputError
 from orderlens.sources import files
 from orderlens.sources.csv_files import csv_scan
 from orderlens.sources.csv_layout import CSV_SUFFIX
@@ -21,8 +21,7 @@ FACT = "fact_orders"
 
 def fact_table(spark: SparkSession, path: str) -> KeyedTable:
     """A Parquet fact table by order. Merged rows carry the stamp of the change that made them."""
-    unstamped = {name: F.lit(None).cast(kind) for name, kind in STAMP.items()}
-    built = spark.read.parquet(path).withColumns(unstamped)
+    built = spark.read.parquet(path).withColumn(STAMP, F.lit(None).cast(STAMP_TYPE))
     return KeyedTable(spark, f"{path.rstrip('/')}/_merged", ["order_id"], built.schema, base=built)
 
 
@@ -31,7 +30,7 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise InputError(f"There is no fact table at {path}")
     if not path.rstrip("/").endswith(CSV_SUFFIX):
-        return coerce_types(fact_table(spark, path).read().drop(*STAMP))
+        return coerce_types(fact_table(spark, path).read().drop(STAMP))
     fact, malformed = csv_scan(spark, path, null_tokens=[""])
     if example := malformed.first():
         raise InputError(f"{example.file} has {example.flaw} in record {example.line_no}")

@@ -10,11 +10,12 @@ from orderlens.jobs.incremental_sql import (
 )
 from orderlens.jobs.kpis_sql import KPI_REPORT
 from orderlens.jobs.refresh_sql import REFRESH_ANALYSES_JOB
+from orderlens.plans.inputs import fact_view
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.stored_fact import read_fact
 from orderlens.sources.tables import ORDER_UPDATES
 from tests import shops
-from tests.support import assert_same_rows, at, connect, write_tables
+from tests.support import assert_same_rows, at, connect, rows_of, write_tables
 
 
 def test_fact_merge_ignores_repeated_and_outdated_updates(spark, tmp_path, messy_dir):
@@ -40,6 +41,17 @@ def test_build_merge_and_analyses_share_one_fact_table(spark, tmp_path, messy_di
     assert_same_rows(kpis.kpi_report(spark, str(tmp_path)).toArrow(), database.sql(rebuilt))
 
 
+def test_extra_order_columns_survive_a_merge(spark, tmp_path):
+    change = (1, at("2024-07-01"), 4, 2, "canceled", at("2024-05-01"))
+    data_dir = write_tables(tmp_path / "in", shops.seven_orders() | {ORDER_UPDATES: [change]})
+    out = OutputFolder(spark, str(tmp_path / "out"))
+    built = fact_view(spark, data_dir).selectExpr("*", "'yesterday' AS updated_at")
+    out.write("fact_orders", built, "parquet")
+    merged = incremental.fact_incremental_merge(spark, data_dir, out.root)
+    extras = merged.selectExpr("order_id = 4", "updated_at").distinct()
+    assert rows_of(extras) == [(False, "yesterday"), (True, None)]
+
+
 def test_a_refresh_after_an_earlier_merge_equals_a_full_rebuild(spark, tmp_path, messy_dir):
     contents, out = shops.messy(), OutputFolder(spark, str(tmp_path / "out"))
     log = contents[ORDER_UPDATES]
