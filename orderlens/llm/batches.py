@@ -31,6 +31,16 @@ def portions(sizes: np.ndarray, limit: int = CHUNK_SIZE) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*firsts.tolist(), len(sizes)])]
 
 
+def with_valid_text(values: pa.Array) -> pa.Array:
+    """Spark lets a string hold any bytes. Those that are no UTF-8 become U+FFFD."""
+    try:
+        values.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = values.cast(pa.binary()).to_pylist()
+        return pa.array([text and text.decode(errors="replace") for text in raw], pa.string())
+    return values
+
+
 def column_function(
     make_kernel: Callable[[], ArrayKernel], return_type: str, chunk_size: int = CHUNK_SIZE
 ) -> Callable[[Column | str], Column]:
@@ -40,7 +50,7 @@ def column_function(
         kernel = make_kernel()
         for batch in batches:
             for rows in portions(sizes_of(batch), chunk_size):
-                yield kernel(batch[rows])
+                yield kernel(with_valid_text(batch[rows]))
 
     return F.arrow_udf(apply, return_type)
 

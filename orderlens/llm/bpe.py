@@ -64,6 +64,7 @@ class Vocabulary:
     """A byte-level BPE vocabulary as arrays. Its size is that of its file, not of the data."""
 
     byte_ids: np.ndarray
+    adjacent_bytes: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
@@ -86,19 +87,23 @@ class Vocabulary:
         for token in ids.keys() - added.keys():
             spelled[ids[token]] = token.translate(to_byte).encode("latin-1")
         spellings = [spelled.get(n, b"") for n in range(max(spelled) + 2)]
+        spellings = Ragged.of_bytes(pa.array(spellings, pa.binary()))
+        adjacent, inner = np.zeros((256, 256), bool), np.flatnonzero(~changes(spellings.rows))
+        adjacent[spellings.values[inner - 1], spellings.values[inner]] = True
         return cls(
             byte_ids=np.array([ids[character] for character in characters], np.int32),
+            adjacent_bytes=adjacent,
             pair_keys=np.append(keys[order], np.iinfo(np.int64).max),
             pair_ranks=np.append(order, NO_MERGE).astype(np.int32),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
-            spellings=Ragged.of_bytes(pa.array(spellings, pa.binary())),
+            spellings=spellings,
             added_ids=added,
         )
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         words_of_texts = self._split(texts.fill_null("").to_pylist())
         words = words_of_texts.flatten().dictionary_encode()
-        ids = self._merge(self._symbols(words.dictionary)).take(words.indices.to_numpy())
+        ids = self._encode_words(words.dictionary).take(words.indices.to_numpy())
         return ids.joined(words_of_texts.offsets.to_numpy()).to_lists()
 
     def decode_batch(self, id_lists: pa.Array) -> pa.Array:
@@ -119,15 +124,24 @@ class Vocabulary:
 
         return pa.array([words(text) for text in texts], pa.list_(pa.string()))
 
-    def _symbols(self, words: pa.Array) -> Ragged:
-        """One symbol for each byte of a word, but a single one for an added token."""
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Start from one symbol per byte, or per added token, and merge.
+
+        Words are first cut between bytes that no token has side by side, as no merge can cross
+        there. That keeps the passes over a very long word few.
+        """
         raw = Ragged.of_bytes(words)
         symbols, keep = self.byte_ids[raw.values], np.ones(len(raw.values), bool)
         is_added = pc.is_in(words, pa.array(list(self.added_ids), pa.string()))
         for row in np.flatnonzero(is_added):
             symbols[raw.offsets[row]] = self.added_ids[words[row].as_py()]
             keep[raw.offsets[row] + 1 : raw.offsets[row + 1]] = False
-        return raw.with_values(symbols).where(keep)
+        is_cut = ~self.adjacent_bytes[np.roll(raw.values, 1), raw.values]
+        is_cut[raw.offsets[:-1]] = True
+        unmerged = raw.with_values(symbols).where(keep)
+        lengths = np.diff(np.flatnonzero(is_cut[keep]), append=len(unmerged.values))
+        merged = self._merge(unmerged.values, lengths)
+        return unmerged.with_values(merged).where(merged >= 0)
 
     def _ranks(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each of the positions `at`."""
@@ -135,9 +149,9 @@ class Vocabulary:
         found = np.searchsorted(self.pair_keys, keys)
         return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], NO_MERGE)
 
-    def _merge(self, words: Ragged) -> Ragged:
-        """Apply all merges to words of at least one symbol."""
-        symbols, lengths, places = words.values, words.lengths, np.arange(len(words.values))
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge within words of the given lengths: each id where it starts, and -1 elsewhere."""
+        places = np.arange(len(symbols))
         ranks = self._ranks(symbols, places)
         result = np.full(len(symbols), -1, np.int32)
         while len(symbols):
@@ -157,7 +171,7 @@ class Vocabulary:
             symbols, ranks, places = symbols[kept], ranks[kept], places[kept]
             stale = np.flatnonzero(ranks < 0)
             ranks[stale] = self._ranks(symbols, stale)
-        return words.with_values(result).where(result >= 0)
+        return result
 
 
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:

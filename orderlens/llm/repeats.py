@@ -31,6 +31,7 @@ from orderlens.operators.joins import lookup
 from orderlens.session import materialize, scratch_scope
 
 STRIP_BYTES = 1 << 16
+SNIPPETS_AT_ONCE = 1 << 14
 SORTED_BYTES = 1 << 18
 # Rows that share an id but not their text are told apart by `version`, a hash of the text.
 OWNER = ["doc", "version"]
@@ -166,17 +167,23 @@ def _shared_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _cut_snippets(texts: DataFrame, window: int) -> DataFrame:
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, places = Ragged.of_bytes(batch["text"]), Ragged.of_lists(batch["places"])
-        rows, (starts, windows, leads) = places.rows, _unpack_places(places.values)
-        raw, firsts = data.values.tobytes(), data.offsets[rows] + starts
-        bounds = zip(firsts.tolist(), (firsts + windows + window - 1).tolist())
-        snippets = pa.array([raw[start:end] for start, end in bounds], pa.binary())
-        owners = batch.select(OWNER).take(rows).columns
-        columns = [*owners, starts.astype(np.int32), leads.astype(np.int32), snippets]
-        return pa.record_batch(columns, [*OWNER, "start", "lead", "snippet"])
-
-    return map_chunks(texts, "text", cut, f"{OWNER_SCHEMA}, start int, lead int, snippet binary")
+    """The snippets leave in portions, since a run of one letter has one for each of its bytes."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, places = Ragged.of_bytes(batch["text"]), Ragged.of_lists(batch["places"])
+            raw, owning_rows = data.values.tobytes(), places.rows
+            for first in range(0, len(places.values), SNIPPETS_AT_ONCE):
+                own = slice(first, first + SNIPPETS_AT_ONCE)
+                starts, windows, leads = _unpack_places(places.values[own])
+                lows = data.offsets[owning_rows[own]] + starts
+                bounds = zip(lows.tolist(), (lows + windows + window - 1).tolist())
+                snippets = pa.array([raw[low:high] for low, high in bounds], pa.binary())
+                owners = batch.select(OWNER).take(owning_rows[own]).columns
+                columns = [*owners, starts.astype(np.int32), leads.astype(np.int32), snippets]
+                yield pa.record_batch(columns, [*OWNER, "start", "lead", "snippet"])
+
+    return texts.mapInArrow(cut, f"{OWNER_SCHEMA}, start int, lead int, snippet binary")
 
 
 def _first_occurrences(snippets: DataFrame) -> DataFrame:

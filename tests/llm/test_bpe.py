@@ -42,12 +42,18 @@ def test_null_lists_and_null_ids_are_skipped(vocabulary):
 
 
 def test_odd_and_long_rows_survive_the_round_trip(spark, vocabulary, byte_tokenizer):
-    texts = [*ODD_TEXTS, "a", prose(200_000, 1), prose(400, 2).replace(" ", "")]
+    texts = [*ODD_TEXTS, "a", prose(200_000, 1), prose(40_000, 2).replace(" ", "")]
     encoded = documents(spark, enumerate(texts)).withColumn("ids", bpe.encode("text", vocabulary))
     found = rows_of(encoded.select("doc_id", "ids", bpe.decode("ids", vocabulary)))
     assert found == [(n, byte_tokenizer.encode(t or "").ids, t or "") for n, t in enumerate(texts)]
 
 
+def test_bytes_that_are_no_text_become_replacement_characters(spark, vocabulary):
+    # Deliberately corrupted for the test.
+    broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
+    assert broken.select(bpe.round_trip("text", vocabulary)["decoded"]).first() == ("a\ufffdb",)
+
+
 def test_empty_table(spark, vocabulary):
     assert documents(spark, []).select(bpe.round_trip("text", vocabulary)).collect() == []
 
