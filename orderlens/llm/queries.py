@@ -9,7 +9,7 @@ from orderlens.llm import bpe
 from orderlens.llm.curve_search import nearest_neighbours
 from orderlens.llm.language import fit_language_model
 from orderlens.llm.near_duplicates import Similarity, near_duplicate_groups
-from orderlens.llm.packing import pack_examples
+from orderlens.llm.packing import Limits, pack_examples
 from orderlens.llm.pii import fit_pii_model
 from orderlens.llm.pii_examples import labelled_lines
 from orderlens.llm.pii_patterns import PATTERN_KINDS
@@ -19,8 +19,10 @@ from orderlens.llm.threshold_search import exact_top_k
 from orderlens.llm.toxicity import fit_toxicity_model
 from orderlens.llm.url_examples import labelled_urls
 from orderlens.llm.urls import Rule, fit_url_model, judge_urls
+from orderlens.operators.joins import lookup
 
 END_OF_DOCUMENT = 2
+INSTRUCTION_LIMITS = Limits(tokens=4096, segments=12, loss_tokens=3584)
 TOXIC_FROM = 0.3
 URL_RULES = (
     Rule("allow", "com"),
@@ -114,6 +116,25 @@ def packed_documents(
     )
 
 
+def packed_instructions(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every assistant turn behind the user turn before it, packed uncut under all three limits."""
+    turns, place = read_table(spark, data_dir, "conversations"), ["conv_id", "turn"]
+    questions = turns.where(F.col("role") == "user").withColumn("turn", F.col("turn") + 1)
+    questions = questions.groupBy(*place).agg(F.max("text").alias("question"))
+    examples = lookup(turns.where(F.col("role") == "assistant"), questions, place)
+    pieces = pack_examples(
+        examples.withColumn("example", F.struct(*place)),
+        vocabulary_path(WORD_VOCABULARY, tokenizer_dir),
+        END_OF_DOCUMENT,
+        INSTRUCTION_LIMITS,
+        id_column="example",
+        prompt="question",
+    )
+    return pieces.select("example.*", *pieces.columns[1:-1], F.crc32("ids").alias("ids_crc32"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of those that are not held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))

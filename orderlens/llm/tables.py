@@ -11,7 +11,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`documents`, `labels`, `pages` or `embeddings`."""
+    """`documents`, `labels`, `conversations`, `pages` or `embeddings`."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -118,3 +119,17 @@ def test_the_sample_corpus_is_packed_without_waste(spark, sample_dir, word_token
             assert (piece.start, piece.ids_crc32, piece.doc_tokens) == (done, checksum, len(ids))
             done += piece.length
         assert done == len(ids)
+
+
+def test_the_sample_conversations_are_packed_uncut_and_tightly(spark, sample_dir, word_tokenizer):
+    turns = pq.read_table(f"{sample_dir}/conversations.parquet").to_pandas().itertuples()
+    sizes = {(t.conv_id, t.turn, t.role): len(word_tokenizer.encode(t.text)) for t in turns}
+    expected = [
+        (chat, turn, sizes.get((chat, turn - 1, "user"), 0) + size + 1, size + 1)
+        for (chat, turn, role), size in sorted(sizes.items())
+        if role == "assistant"
+    ]
+    packed = queries.packed_instructions(spark, sample_dir)
+    assert rows_of(packed, "conv_id", "turn", "length", "loss_tokens") == expected
+    lengths = sequence_lengths(packed.collect())
+    assert max(lengths) <= 4096 and np.mean(lengths) > 0.8 * 4096
