@@ -10,6 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+REPLANNING_EVENT = "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
+
 
 @dataclass
 class Activity:
@@ -54,6 +56,7 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Activity]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     options = context.conf().clone().set("spark.eventLog.compress", "false")
     options.set("spark.eventLog.rolling.enabled", "false")
+    options.set("spark.eventLog.excludedPatterns", REPLANNING_EVENT)
     folder.mkdir(exist_ok=True)
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), options
