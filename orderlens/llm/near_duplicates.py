@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import clip, exact_fraction, fill_null
+from orderlens.functions.numbers import clip, exact_fraction
 from orderlens.llm.batches import map_chunks, map_groups, numbers
 from orderlens.llm.minhash import CirculantMinHash, JaccardLinker, shingle_hashes
 from orderlens.llm.ragged import changes
-from orderlens.operators.components import connected_components
+from orderlens.operators.components import star_forest
 from orderlens.operators.joins import KeyFilter, lookup
 from orderlens.session import materialize, scratch_scope
 
@@ -75,16 +75,13 @@ def near_duplicate_groups(
 
         spokes = members.withColumns({"group": F.col("doc"), "probe": F.col("doc") == F.col("hub")})
         hub_links = _verified_links(spokes, texts, similarity)
-        groups = materialize(connected_components(copy_links.union(hub_links), "low", "high"))
+        groups = star_forest(copy_links.union(hub_links), "low", "high")
 
-        unsettled = materialize(_around_strays(members, groups))
-        viable = materialize(_viable(unsettled, texts, similarity))
+        viable = materialize(_viable(_with_groups(members, groups), texts, similarity))
         stray_links = _verified_links(viable, texts, similarity)
-        merged = materialize(connected_components(stray_links, "low", "high"))
-
-        placed = materialize(_relabel(signed.select("doc", "size"), "doc", groups))
+        groups = star_forest(stray_links.union(groups), "low", "high")
         return keep(
-            _relabel(placed, "group", merged).select(
+            _relabel(signed, "doc", groups).select(
                 F.col("doc").alias(id_column),
                 F.col("size").alias("n_shingles"),
                 F.col("group").alias("component_id"),
@@ -138,7 +135,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     """Each `hub` with the documents of its buckets; `crowded` unless they share only pairs."""
     entries = originals.select("doc", "size", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"))
-    entries = lookup(entries, materialize(sizes.where(F.col("members") > 1)), ["bucket"], "inner")
+    entries = lookup(entries, sizes.where(F.col("members") > 1), ["bucket"], "inner")
     mates = F.sum("members").over(Window.partitionBy("doc"))
     entries = materialize(entries.withColumn("mates", mates))
     hub = F.min_by("doc", F.struct(-F.col("mates"), "doc")).alias("hub")
@@ -162,11 +159,10 @@ def _relabel(rows: DataFrame, node: str, components: DataFrame, label: str = "gr
     return found.withColumn(label, F.coalesce("component", node)).drop("component")
 
 
-def _around_strays(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of the hubs that have strays, with their `group`; the strays are the probes."""
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of crowded buckets with their `group`. The strays among them are the probes."""
     placed = _relabel(_relabel(members.where("crowded"), "hub", groups, "home"), "doc", groups)
-    placed = materialize(placed.withColumn("probe", F.col("group") != F.col("home")))
-    return lookup(placed, placed.where("probe").select("hub").distinct(), ["hub"], "semi")
+    return materialize(placed.withColumn("probe", F.col("group") != F.col("home")))
 
 
 def _partner_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,19 +179,19 @@ def _partner_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     versions = texts.select("doc", F.xxhash64("text").alias("version"), "text")
     sets = map_chunks(versions, "text", shingles, "doc long, version long, shingles array<long>")
-    sets, owner = materialize(sets.withColumn("size", F.size("shingles"))), ["doc", "version"]
-    alone = (
-        sets.select(*owner, F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in owner))
-        .where(F.col("holders") == 1)
-        .groupBy(*owner)
-        .count()
-    )
-    least, shared = exact_fraction(similarity.threshold), F.col("size") - fill_null("count", 0)
+    # A null is added to each set and grouped by its owner, so that every set has one row alone.
+    entry = F.explode(F.array_append("shingles", F.lit(None).cast("long"))).alias("shingle")
+    owner, is_added = ["doc", "version", "size"], F.isnull("shingle")
+    least, shared = exact_fraction(similarity.threshold), F.col("size") - F.col("alone")
     largest = F.floor(shared * least.denominator / least.numerator) + shared - F.col("size")
     return (
-        sets.join(alone, owner, "left")
+        sets.withColumn("size", F.size("shingles"))
+        .select(*owner, entry)
+        .groupBy("shingle", F.when(is_added, F.col("doc")), F.when(is_added, F.col("version")))
+        .agg(F.count("shingle").alias("holders"), *(F.min(name).alias(name) for name in owner))
+        .where(F.col("holders") <= 1)
+        .groupBy(*owner)
+        .agg(F.sum("holders").alias("alone"))
         .where(largest >= shared)
         .groupBy("doc")
         .agg(F.min("size").alias("own_size"), F.max(largest).alias("largest_partner"))
@@ -204,7 +200,8 @@ def _partner_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members whose hub has a member small enough for them, and a probe that can take them."""
-    sizes = _partner_sizes(texts.join(members, "doc", "semi"), similarity)
+    unsettled = lookup(members, members.where("probe").select("hub").distinct(), ["hub"], "semi")
+    sizes = _partner_sizes(texts.join(unsettled, "doc", "semi"), similarity)
     members = materialize(members.join(sizes, "doc"))
     own, largest = F.col("own_size"), F.col("largest_partner")
     limits = members.groupBy("hub").agg(
@@ -251,6 +248,6 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
         links = [pair for ends in bounds for pair in linker.links(slice(*ends), groups, probes)]
         return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["low", "high"])
 
-    tiles = materialize(_tiles(members, similarity).repartition("tile"))
+    tiles = materialize(_tiles(members, similarity).repartition("tile", "doc"))
     filled = lookup(tiles, texts, ["doc"], "inner").drop("doc")
     return map_groups(filled, "tile", "text", link, "low long, high long")
