@@ -24,7 +24,7 @@ UNWANTED = """
     warez-crack/keygen/download  free-torrent/crack/serial  cracked-apps/keygen.exe
 """.split()
 
-# Site name and path of reference, news, learning, public and personal pages.
+# Site name and path of encyclopedic, news, learning, public and personal pages.
 WANTED = """
     city-library/catalogue/history  university/physics/lecture-notes  docs/guide/installation.html
     daily-news/world/2024/elections  encyclopedia/wiki/photosynthesis  museum/exhibitions/ceramics
