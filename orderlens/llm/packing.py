@@ -2,9 +2,8 @@
 
 A sequence has three limits at once: tokens, segments and loss-bearing tokens. Among the examples
 that fit, the next is the one whose demand has the largest dot product with the room that is left
-(Panigrahy et al., 2011). Spark deals the examples by hash into pools of bounded size, which also
-mixes sources; each pool is tokenised and packed on its own. The result does not depend on how the
-input is partitioned, so a repeated task writes the same sequences.
+(Panigrahy et al., 2011). A task takes its rows in pools of bounded size, and tokenises and packs
+each pool on its own. That leaves one unfilled sequence in hundreds, and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, groupby, pairwise
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -21,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import fill_null
-from orderlens.llm.batches import numbers, portions
-from orderlens.llm.ragged import Ragged, changes
+from orderlens.llm.batches import portions
+from orderlens.llm.ragged import Ragged
 from orderlens.llm.text_encoder import TextEncoder
 
 # What a row weighs besides its text. It bounds the examples in a pool of very short texts.
 ROW_BYTES = 512
 # The pools of one task share its memory of tokenised words.
-POOLS_PER_TASK = 4
+POOLS_PER_TASK = 16
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -85,21 +85,18 @@ def place_examples(
             return
 
 
-def _pools(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The rows of each pool. One that equal rows have swollen comes in parts of `limit` bytes."""
-
-    def parts() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-        current, filled = None, 0
-        for batch in batches:
-            pools, sizes = numbers(batch, "pool", "size")
-            for start, end in pairwise([*np.flatnonzero(changes(pools)), len(pools)]):
-                running = np.cumsum(sizes[start:end]) + (filled if pools[start] == current else 0)
-                current, filled, part = int(pools[start]), running[-1], running // limit
-                for low, high in pairwise([*np.flatnonzero(changes(part)), len(part)]):
-                    yield (current, part[low]), batch[start + low : start + high]
-
-    for (pool, _), slices in groupby(parts(), key=lambda part: part[0]):
-        yield pool, pa.concat_batches([rows for _, rows in slices])
+def _pools(batches: Iterable[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows, about `pool_bytes` at a time."""
+    members, filled = [], 0
+    for batch in batches:
+        sizes = batch["size"].to_numpy()
+        for rows in portions(sizes, max(pool_bytes // 8, 1)):
+            members.append(batch[rows])
+            if (filled := filled + sizes[rows].sum()) >= pool_bytes:
+                yield pa.concat_batches(members)
+                members, filled = [], 0
+    if members:
+        yield pa.concat_batches(members)
 
 
 def _pack_pool(
@@ -141,7 +138,7 @@ def pack_examples(
     id_column: str = "doc_id",
     text: str = "text",
     prompt: str | None = None,
-    pool_bytes: int = 24 << 20,
+    pool_bytes: int = 12 << 20,
 ) -> DataFrame:
     """Tokenise every example and return one row for each of its pieces.
 
@@ -153,8 +150,13 @@ def pack_examples(
     consecutive), `offset` in the sequence, and `ids` as little-endian unsigned 32-bit numbers.
 
     Null texts and prompts are empty. Every row is packed, also one that is repeated or has no id.
-    Ties go to the smaller id. Other columns are ignored.
+    Ties go to the earlier row. Other columns are ignored.
+
+    `examples` should be a stored table: it is read twice, and a repeated task makes the same
+    sequences from the same order of rows. A session that sets no size for Arrow batches gets 8 MB.
     """
+    if examples.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
+        examples.sparkSession.conf.set(ARROW_BATCH_BYTES, "8m")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     rows = examples.select(
         F.col(id_column).alias("id"),
@@ -162,25 +164,33 @@ def pack_examples(
         fill_null(text, "").alias("text"),
     )
     rows = rows.withColumn("size", F.octet_length("prompt") + F.octet_length("text") + ROW_BYTES)
-    pools = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / pool_bytes)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(pools / POOLS_PER_TASK), min(pools, cores))
+    tasks = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / (pool_bytes * POOLS_PER_TASK))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, unused = TextEncoder(definition), 0
-        for pool, members in _pools(batches, 2 * pool_bytes):
-            first = max(unused, pool << 32)
+        for members in _pools(batches, pool_bytes):
+            first = max(unused, members["task"][0].as_py() << 32)
             for pieces in _pack_pool(members, encoder, end_id, limits, fill, first):
                 unused = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
     counts = ("start", "length", "loss_tokens", "example_tokens", "sequence_id", "offset")
     schema = f"id {rows.dtypes[0][1]}, {', '.join(f'{name} long' for name in counts)}, ids binary"
-    return (
-        rows.withColumn("draw", F.xxhash64("id", "prompt", "text"))
-        .withColumn("pool", F.pmod("draw", F.lit(pools)))
-        .repartitionById(tasks, F.col("pool").cast("int"))
-        .sortWithinPartitions("pool", "id", "draw")
-        .mapInArrow(pack, schema)
-        .withColumnRenamed("id", id_column)
+    rows = rows.coalesce(tasks).withColumn("task", F.spark_partition_id())
+    return rows.mapInArrow(pack, schema).withColumnRenamed("id", id_column)
+
+
+def padded_sequences(pieces: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
+    """One row per sequence: its `ids`, and its `segments` with offset, length and loss tokens.
+
+    A sequence is padded to the token limit, unless its length is already a power of two.
+    """
+    piece = F.struct(F.struct("offset", "length", "loss_tokens").alias("segment"), "ids")
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("length")
     )
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    size = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(limits.tokens)
+    padded = F.rpad(ids, (4 * size).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
+    segments = F.col("pieces.segment").alias("segments")
+    return sequences.select("sequence_id", padded.alias("ids"), segments)

@@ -71,7 +71,8 @@ class TextEncoder:
 
     def _remembered(self, words: pa.Array) -> pa.Array:
         """Encode only the words that earlier calls lacked, and keep them while there is room."""
-        places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
+        places, asked_for = np.full(len(words), -1), pc.index_in(self.known_words, words)
+        places[asked_for.drop_null()] = np.flatnonzero(asked_for.is_valid())
         new = np.flatnonzero(places < 0)
         places[new] = len(self.known_words) + np.arange(len(new))
         new_words = words.take(new).cast(pa.string())

@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlens.llm import queries
-from orderlens.llm.packing import Limits, pack_examples, place_examples
+from orderlens.llm.packing import Limits, pack_examples, padded_sequences, place_examples
 from orderlens.llm.tables import WORD_VOCABULARY, vocabulary_path
 from orderlens.llm.text_encoder import TextEncoder
+from orderlens.session import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_pairs, table
 from tests.support import rows_of
 
@@ -79,17 +80,15 @@ def test_encoding_by_words_equals_encoding_whole_texts(request, name):
     check()
 
 
-def test_instruction_examples_return_whole_however_they_are_partitioned(spark, word_tokenizer):
+def test_instruction_examples_return_whole_from_many_pools_and_tasks(spark, word_tokenizer):
     texts = [*ODD_TEXTS, prose(20_000, 0), *(prose(n, n) for n in range(40))]
     rows = [(n, prose(n % 9, -n) or None, text) for n, text in enumerate(texts)]
     examples = table(spark, rows, "doc_id long, question string, text string")
-    options = {"limits": Limits(256, 4, 200), "prompt": "question", "pool_bytes": 50_000}
-    packed, again = (
-        pack_examples(frame, vocabulary_path(WORD_VOCABULARY), 2, **options)
-        for frame in (examples, examples.repartition(7))
-    )
-    assert rows_of(packed) == rows_of(again)
+    options = {"limits": Limits(256, 4, 200), "prompt": "question", "pool_bytes": 4000}
+    stored = materialize(examples.repartition(7))
+    packed = pack_examples(stored, vocabulary_path(WORD_VOCABULARY), 2, **options)
     pieces = packed.collect()
+    assert pieces == packed.coalesce(1).collect() and pieces[-1].sequence_id >> 32 > 0
     assert max(sequence_lengths(pieces)) <= 256
     for members in grouped(pieces, "sequence_id", "offset").values():
         assert len(members) <= 4 and sum(piece.loss_tokens for piece in members) <= 200
@@ -101,6 +100,17 @@ def test_instruction_examples_return_whole_however_they_are_partitioned(spark, w
         assert sum(piece.loss_tokens for piece in by_example[doc_id]) == len(answer) + 1
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(spark, word_tokenizer):
+    limits, (a,) = Limits(tokens=6, segments=1), word_tokenizer.encode("a").ids
+    docs = documents(spark, [(1, "a a a"), (2, "a a")])
+    pieces = pack_examples(docs, vocabulary_path(WORD_VOCABULARY), 2, limits)
+    found = rows_of(padded_sequences(pieces, 9, limits))
+    assert [(np.frombuffer(ids, "<u4").tolist(), segments) for _, ids, segments in found] == [
+        ([a, a, a, 2], [(0, 4, 4)]),
+        ([a, a, 2, 9, 9, 9], [(0, 3, 3)]),
+    ]
+
+
 @pytest.mark.parametrize("copies", [0, 300])
 def test_masses_of_equal_rows_without_id_and_an_empty_table(spark, copies):
     docs = documents(spark, [(None, "the cat")] * copies)
