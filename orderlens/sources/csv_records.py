@@ -74,7 +74,7 @@ def scan_records(spark: SparkSession, pattern: str, quoted_line_breaks: bool = T
 
     With `quoted_line_breaks`, a quoted field may hold any number of them. A file is then read by
     one task, and a record that is cut off inside quotes runs on to the next quote. Without, files
-    are split among tasks and every line is a record.
+    are split among tasks and every line that is not blank is a record.
     """
     raw = spark.read.options(**_RAW_OPTIONS, multiLine=quoted_line_breaks).csv(pattern, _RAW_SCHEMA)
     text = F.coalesce("line_text", F.col("only_field").cast("string"), F.lit('""'))

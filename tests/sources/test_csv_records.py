@@ -38,7 +38,8 @@ def test_scanning_undoes_a_csv_writer_across_block_borders(
     fields = ["".join(draw.choices(alphabet, k=draw.randint(0, 5))) for _ in range(1000)]
     records = [draw.sample(fields, draw.randint(1, 4)) for _ in range(1000)] + [[""], ["true"]]
     found = _scanned_fields(spark, tmp_path / "a.csv", records, quoted_line_breaks)
-    assert found == list(enumerate(records, 1))
+    expected = [record for record in records if quoted_line_breaks or _written(record).strip()]
+    assert found == list(enumerate(expected, 1))
 
 
 def test_very_long_and_very_wide_records(spark, tmp_path):
