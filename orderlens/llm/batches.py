@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -31,6 +32,13 @@ def portions(sizes: np.ndarray, limit: int = CHUNK_SIZE) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*firsts.tolist(), len(sizes)])]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker would keep it from task to task."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_valid_text(values: pa.Array) -> pa.Array:
     """Spark lets a string hold any bytes. Those that are no UTF-8 become U+FFFD."""
     try:

@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import fill_null
-from orderlens.llm.batches import portions
+from orderlens.llm.batches import portions, release_memory
 from orderlens.llm.ragged import Ragged
 from orderlens.llm.text_encoder import TextEncoder
 
 # What a row weighs besides its text. It bounds the examples in a pool of very short texts.
 ROW_BYTES = 512
 # The pools of one task share its memory of tokenised words.
-POOLS_PER_TASK = 16
+POOLS_PER_TASK = 20
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -138,7 +138,7 @@ def pack_examples(
     id_column: str = "doc_id",
     text: str = "text",
     prompt: str | None = None,
-    pool_bytes: int = 12 << 20,
+    pool_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Tokenise every example and return one row for each of its pieces.
 
@@ -167,12 +167,15 @@ def pack_examples(
     tasks = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / (pool_bytes * POOLS_PER_TASK))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder, unused = TextEncoder(definition), 0
         for members in _pools(batches, pool_bytes):
             first = max(unused, members["task"][0].as_py() << 32)
             for pieces in _pack_pool(members, encoder, end_id, limits, fill, first):
                 unused = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
+        del encoder
+        release_memory()
 
     counts = ("start", "length", "loss_tokens", "example_tokens", "sequence_id", "offset")
     schema = f"id {rows.dtypes[0][1]}, {', '.join(f'{name} long' for name in counts)}, ids binary"

@@ -13,7 +13,7 @@ from orderlens.llm.batches import portions, sizes_of
 from orderlens.llm.ragged import Ragged
 
 WORDS_AT_ONCE = 256
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 24 << 20
 # The symbols that are parted from a letter before them. Those of contractions and tags are not.
 PUNCTUATION = '!"#$%&()*+,./:;=?@'
 ID_LISTS = pa.list_(pa.uint32())
