@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from orderlens.llm.batches import portions, sizes_of
+from orderlens.llm.batches import portions, sizes_of, with_valid_text
 from orderlens.llm.ragged import Ragged
 
 WORDS_AT_ONCE = 256
@@ -53,7 +53,8 @@ class TextEncoder:
         self.is_word_wise = self._word_wise(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of one or more texts, none of them null."""
+        """The ids of one or more texts, none of them null. Invalid UTF-8 counts as U+FFFD."""
+        texts = with_valid_text(texts)
         return Ragged.of_lists(self._word_wise(texts) if self.is_word_wise else self._whole(texts))
 
     def _ids(self, text: str) -> list[int]:
