@@ -26,7 +26,7 @@ from orderlens.llm.text_encoder import TextEncoder
 
 # What a row weighs besides its text. It bounds the examples in a pool of very short texts.
 ROW_BYTES = 512
-# The pools of one task share its memory of tokenised words.
+# The pools of one task share its memory of tokenised words. It takes fewer if cores would idle.
 POOLS_PER_TASK = 20
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -150,7 +150,7 @@ def pack_examples(
     consecutive), `offset` in the sequence, and `ids` as little-endian unsigned 32-bit numbers.
 
     Null texts and prompts are empty. Every row is packed, also one that is repeated or has no id.
-    Ties go to the earlier row. Other columns are ignored.
+    Invalid UTF-8 counts as U+FFFD. Ties go to the earlier row. Other columns are ignored.
 
     `examples` should be a stored table: it is read twice, and a repeated task makes the same
     sequences from the same order of rows. A session that sets no size for Arrow batches gets 8 MB.
@@ -164,7 +164,9 @@ def pack_examples(
         fill_null(text, "").alias("text"),
     )
     rows = rows.withColumn("size", F.octet_length("prompt") + F.octet_length("text") + ROW_BYTES)
-    tasks = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / (pool_bytes * POOLS_PER_TASK))
+    pools = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / pool_bytes)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(pools / POOLS_PER_TASK), min(pools, cores))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()

@@ -118,6 +118,14 @@ def test_masses_of_equal_rows_without_id_and_an_empty_table(spark, copies):
     assert len(pieces) == copies and sum(sequence_lengths(pieces)) == 3 * copies
 
 
+def test_a_corpus_of_few_pools_is_still_shared_between_tasks(spark):
+    docs = materialize(documents(spark, ((n, prose(40, n)) for n in range(60))).repartition(6))
+    pieces = pack_examples(docs, vocabulary_path(WORD_VOCABULARY), 2, pool_bytes=24_000).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(60))
+    tasks = {piece.sequence_id >> 32 for piece in pieces}
+    assert len(tasks) == min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_the_sample_corpus_is_packed_without_waste(spark, sample_dir, word_tokenizer):
     pieces = queries.packed_documents(spark, sample_dir).collect()
     assert set(sorted(sequence_lengths(pieces))[1:]) == {4096}
