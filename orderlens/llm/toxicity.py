@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import ArrayKernel, column_function, map_chunks, numbers
+from orderlens.llm.batches import ArrayKernel, column_function, map_chunks, numbers, with_valid_text
 from orderlens.llm.characters import IN_WORD, character_classes
 from orderlens.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 from orderlens.llm.ragged import Ragged, slice_hashes
@@ -100,7 +100,8 @@ def fit_toxicity_model(
 
     The features are the `max_terms` slots that depend most on the label in that sample. Labels are
     0 or 1; rows without an id or a label teach nothing, an id labelled both ways is toxic, and
-    copies of a text count once per label. Without any labelled text every score is 0.2.
+    copies of a text count once per label. Invalid UTF-8 counts as U+FFFD, as it does in scoring.
+    Without any labelled text every score is 0.2.
     """
     key, toxic = F.col(id_column).alias("id"), F.col(label).cast("int").alias("toxic")
     with scratch_scope():
@@ -119,7 +120,7 @@ def _term_counts(texts: DataFrame) -> DataFrame:
     classes = character_classes()
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        terms = hashed_terms(batch["text"], classes)
+        terms = hashed_terms(with_valid_text(batch["text"]), classes)
         return _counted_rows(batch["toxic"], terms.lengths, *terms.tally())
 
     schema = "toxic int, n_terms long, terms array<int>, counts array<int>"

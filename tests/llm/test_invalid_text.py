@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.llm.language import fit_language_model
 from orderlens.llm.near_duplicates import near_duplicate_groups
 from orderlens.llm.packing import pack_examples
 from orderlens.llm.repeats import remove_repeats
 from orderlens.llm.tables import WORD_VOCABULARY, vocabulary_path
+from orderlens.llm.toxicity import fit_toxicity_model
 from orderlens.session import materialize
 from tests.llm.corpora import prose, table
 from tests.support import rows_of
@@ -38,3 +40,15 @@ def test_repeated_passages_are_found_in_the_bytes(docs):
 def test_near_copies_are_found_in_the_bytes(docs):
     groups = near_duplicate_groups(docs)
     assert rows_of(groups, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
+
+
+def test_toxicity_is_learned_from_them(docs):
+    labels = docs.select("doc_id", (F.col("doc_id") < 2).cast("int").alias("toxic"))
+    scored = docs.select("doc_id", fit_toxicity_model(docs, labels).score("text").alias("score"))
+    first, second, clean = (score for _, score in rows_of(scored))
+    assert 1 >= min(first, second) > clean >= 0
+
+
+def test_languages_are_learned_from_them(docs):
+    model = fit_language_model(docs.withColumn("lang", F.lit("xx")))
+    assert rows_of(docs.select(model.predict("text")["lang"].alias("lang"))) == [("xx",)] * 3
