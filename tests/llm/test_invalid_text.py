@@ -42,11 +42,20 @@ def test_near_copies_are_found_in_the_bytes(docs):
     assert rows_of(groups, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
 
 
-def test_toxicity_is_learned_from_them(docs):
-    labels = docs.select("doc_id", (F.col("doc_id") < 2).cast("int").alias("toxic"))
-    scored = docs.select("doc_id", fit_toxicity_model(docs, labels).score("text").alias("score"))
-    first, second, clean = (score for _, score in rows_of(scored))
+def test_toxicity_is_learned_from_them_as_from_their_repaired_form(spark, docs):
+    def scores_after_learning(texts: list[bytes]) -> list[float]:
+        rows = [(n, text, int(n < 20)) for n, text in enumerate(texts)]
+        labelled = table(spark, rows, "doc_id long, text binary, toxic int")
+        labelled = materialize(labelled.withColumn("text", F.col("text").cast("string")))
+        scored = docs.select("doc_id", fit_toxicity_model(labelled, labelled).score("text"))
+        return [score for _, score in rows_of(scored)]
+
+    # Each text comes with ten endings, as three rows are too few for a weight to survive shrinkage.
+    corrupted = [text + f" {prose(3, seed)}".encode() for text in TEXTS for seed in range(10, 20)]
+    repaired = [text.decode(errors="replace").encode() for text in corrupted]
+    first, second, clean = scores = scores_after_learning(corrupted)
     assert 1 >= min(first, second) > clean >= 0
+    assert scores == pytest.approx(scores_after_learning(repaired))
 
 
 def test_languages_are_learned_from_them(docs):
