@@ -26,10 +26,11 @@ class Probe:
     A key, null included, is hot if it would fill half a shuffle partition, so there are at most
     twice as many as partitions. They are counted in a sample: a wrong guess costs time, never a
     row. A join can be given the probe of another table with the same keys that is cheaper to scan.
+    An `exact` probe counts all rows, for a choice that cannot be revised.
     """
 
-    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
-        self.rows = rows
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str], exact: bool = False) -> None:
+        self.rows, self.fraction = rows, 1.0 if exact else PROBE_FRACTION
         self.key_sets = [tuple(keys) for keys in key_sets if set(keys) <= set(rows.columns)]
 
     def splits(self, keys: Sequence[str]) -> Splits:
@@ -40,7 +41,7 @@ class Probe:
     def _splits(self) -> list[Splits]:
         partitions = shuffle_partitions(self.rows)
         hashes = F.array(*(F.xxhash64(*keys) for keys in self.key_sets))
-        sample = self.rows.select(hashes.alias("hashes")).sample(PROBE_FRACTION, seed=0)
+        sample = self.rows.select(hashes.alias("hashes")).sample(self.fraction, seed=0)
         frequent = (
             sample.select(F.posexplode("hashes").alias("choice", "key"))
             .groupingSets([["choice", "key"], ["choice"]], "choice", "key")

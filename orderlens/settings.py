@@ -104,7 +104,7 @@ class StreamSettings:
 
     files_per_batch: int = 1000
     join_salts: int = 8
-    """Over how many tasks one key of a join between streams is spread. Fixed at the first start."""
+    """Over how many tasks a join between streams spreads a hot key. Fixed at the first start."""
     interval: str | None = None
     """A trigger interval such as '1 minute'. Without one, a stream catches up and then stops."""
 

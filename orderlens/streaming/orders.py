@@ -6,9 +6,10 @@ the files that have arrived since.
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.analytics import fact
@@ -18,6 +19,7 @@ from orderlens.analytics.prepare import clear_canceled_delivery, prepare_shop
 from orderlens.analytics.selection import open_orders
 from orderlens.functions.times import elapsed, month_range, month_start
 from orderlens.jobs.delay import has_model, load_model, save_model
+from orderlens.operators.joins import Probe
 from orderlens.schema import PURCHASED, present
 from orderlens.session import in_parallel
 from orderlens.settings import StreamSettings
@@ -28,6 +30,8 @@ from orderlens.sources.tables import ORDER_UPDATES, ORDERS, PAYMENTS, read_shop,
 from orderlens.streaming.dedupe import first_sightings
 from orderlens.streaming.sinks import append_stream, lookup_stream, upsert_stream
 
+_PAYMENT_KEY = ("order_id", "month")
+
 
 def stream_order_upsert(
     spark: SparkSession,
@@ -63,6 +67,29 @@ def stream_payment_totals(
     return upsert_stream(totals, out, "payment_totals", ["order_id"], settings)
 
 
+def _hot_payment_keys(spark: SparkSession, data_dir: str) -> list[int]:
+    """The hashes of the join keys that would overload a task, among the payments so far."""
+    payments = spark.read.schema(PAYMENTS.schema).parquet(PAYMENTS.path(data_dir))
+    keys = present(payments, "order_id", "paid_at").withColumn("month", month_start("paid_at"))
+    splits = Probe(keys, _PAYMENT_KEY, exact=True).splits(_PAYMENT_KEY)
+    return sorted(key for hashes in splits.values() for key in hashes)
+
+
+def _salts_of_key(out: OutputFolder, data_dir: str, settings: StreamSettings) -> Column:
+    """Over how many salts a row's join key is spread. The state fixes that at the first start.
+
+    A checkpoint without a list of hot keys holds every order under all salts, and goes on so.
+    """
+    spark = out.spark
+    salts_marker, hot_marker = out.path("paid_orders", "salts"), out.path("paid_orders", "hot_keys")
+    if not (salts := int(files.read_marker(spark, salts_marker) or 0)):
+        files.write_marker(spark, hot_marker, json.dumps(_hot_payment_keys(spark, data_dir)))
+        files.write_marker(spark, salts_marker, str(salts := settings.join_salts))
+    if (hot := files.read_marker(spark, hot_marker)) is None:
+        return F.lit(salts)
+    return F.when(F.xxhash64(*_PAYMENT_KEY).isin(json.loads(hot)), salts).otherwise(1)
+
+
 def stream_paid_orders(
     spark: SparkSession,
     data_dir: str,
@@ -73,15 +100,14 @@ def stream_paid_orders(
     """Pair orders with the payments made within `within_hours` of them, whichever arrives first.
 
     The join key includes the month of payment, so a row is compared only with those near it in
-    time. It also includes a salt, which a payment takes from its place in its file and an order has
-    in every value, so the payments of one order and month are spread over tasks.
+    time. A key that is hot at the first start also gets a salt, which a payment takes from its
+    place in its file and an order has in every value, so its payments are spread over tasks. All
+    other orders enter the state only once for each month in which they can be paid.
     """
     out = OutputFolder.at(spark, output_dir)
-    marker = out.path("paid_orders", "salts")
-    if not (salts := int(files.read_marker(spark, marker) or 0)):
-        files.write_marker(spark, marker, str(salts := settings.join_salts))
     orders = stream_table(spark, data_dir, ORDERS, settings.files_per_batch)
     payments = stream_table(spark, data_dir, PAYMENTS, settings.files_per_batch)
+    salts = _salts_of_key(out, data_dir, settings)
     deadline = F.col(PURCHASED) + F.make_dt_interval(hours=F.lit(within_hours))
     months = F.explode(month_range(month_start(PURCHASED), month_start(deadline))).alias("month")
     bought = orders.select("order_id", months, "customer_id", PURCHASED)
@@ -94,8 +120,8 @@ def stream_paid_orders(
         "paid_at",
     )
     pairs = (
-        bought.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .join(paid, ["order_id", "month", "salt"])
+        bought.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .join(paid, [*_PAYMENT_KEY, "salt"])
         .withColumn("hours_to_pay", elapsed(PURCHASED, "paid_at", "hours"))
         .where(F.col("hours_to_pay").between(0, within_hours))
         .drop("month", "salt")

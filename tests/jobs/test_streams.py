@@ -129,6 +129,33 @@ def test_the_payments_of_one_order_and_month_are_spread_over_tasks(spark, tmp_pa
     assert sum(per_task) == 100 and len(per_task) > 1 and pairs.distinct().count() == 1
 
 
+def test_orders_with_few_payments_enter_the_join_once(spark, tmp_path):
+    contents = {
+        ORDERS: [(n, 1, "shipped", at("2024-01-05")) for n in range(200)],
+        PAYMENTS: [(n, 1, "card", 1, Decimal(5), at("2024-01-06")) for n in range(200)],
+    }
+    with recorded(spark, tmp_path / "events") as activity:
+        pairs = Feed(spark, tmp_path, [], contents).run(orders.stream_paid_orders)
+    assert (pairs.count(), activity.batch_shuffle_rows) == (200, 400)
+
+
+@pytest.mark.parametrize("all_keys_salted", [False, True])
+def test_an_order_that_turns_hot_after_a_restart_loses_no_payment(spark, tmp_path, all_keys_salted):
+    payment = (1, "card", 1, Decimal(5), at("2024-01-06"))
+    contents = {
+        ORDERS: [(0, 1, "shipped", at("2024-01-05"))],
+        PAYMENTS: [(0 if n % PARTS else n, *payment) for n in range(300)],
+    }
+    feed = Feed(spark, tmp_path, [PAYMENTS], contents)
+    if all_keys_salted:
+        Path(feed.output_dir).mkdir()
+        Path(feed.output_dir, "paid_orders.salts").write_text("8")
+    feed.deliver(0)
+    assert feed.run(orders.stream_paid_orders).count() == 1
+    feed.deliver(1)
+    assert feed.run(orders.stream_paid_orders).count() == 101
+
+
 def _features_of_open_updates(data_dir: str) -> pd.DataFrame:
     """Each open update posing as a delivered order, so that the SQL for features applies to it."""
     database = connect(data_dir)
