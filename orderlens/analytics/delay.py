@@ -39,7 +39,14 @@ from orderlens.schema import (
     conform_schema,
     with_defaults,
 )
-from orderlens.session import discard, in_parallel, materialize, scratch_scope, small_table
+from orderlens.session import (
+    discard,
+    ensure_stored,
+    in_parallel,
+    materialize,
+    scratch_scope,
+    small_table,
+)
 from orderlens.settings import DelaySettings
 
 REQUIRED_COLUMNS = ("order_id", "order_status", PURCHASED, ESTIMATED, DELIVERED)
@@ -153,7 +160,7 @@ class ExpandingFolds:
         """Split by row count. All columns break ties, so the split is the same in every run."""
         leading = [PURCHASED, "order_id"]
         order = leading + [name for name in features.columns if name not in leading]
-        rows, total = with_position(unsorted := materialize(features), order)
+        rows, total = with_position(unsorted := ensure_stored(features), order)
         discard(unsorted)
         size = total // (count + 1)
         starts = tuple(total - (count - fold) * size for fold in range(count))

@@ -25,11 +25,11 @@ from orderlens.functions.numbers import (
 )
 from orderlens.functions.orders import is_canceled, plausible_lead_time, purchase_month
 from orderlens.operators.histogram import Extents, histogram
-from orderlens.operators.joins import group_key
+from orderlens.operators.joins import aggregate_by, group_key
 from orderlens.operators.quantiles import column_quantiles, exact_quantiles
 from orderlens.operators.timeseries import monthly_growth, moving_average
 from orderlens.schema import DELAY, LEAD_TIME, PURCHASED, conform_schema, present
-from orderlens.session import in_parallel, keep_summary, materialize, small_table
+from orderlens.session import ensure_stored, in_parallel, keep_summary, materialize, small_table
 from orderlens.settings import KpiSettings
 
 REQUIRED_COLUMNS = ("order_id", "customer_id", PURCHASED, "order_status", "payment_value")
@@ -79,11 +79,8 @@ def gmv_by(rows: DataFrame, key: str) -> DataFrame:
 
 def customer_totals(rows: DataFrame) -> DataFrame:
     """Each known customer's distinct `orders` and exact `gmv`."""
-    return (
-        present(rows, "customer_id")
-        .groupBy("customer_id")
-        .agg(F.count_distinct("order_id").alias("orders"), F.sum("payment_value").alias("gmv"))
-    )
+    totals = F.count_distinct("order_id").alias("orders"), F.sum("payment_value").alias("gmv")
+    return aggregate_by(present(rows, "customer_id"), ["customer_id"], *totals)
 
 
 def top_categories_by_gmv(categories: DataFrame, count: int) -> DataFrame:
@@ -224,22 +221,42 @@ def delivery_stats(rows: DataFrame, key: str, quantile: float) -> DataFrame:
     return with_lead_time_tail(summary, rows, key, quantile).select(key, "order_rows", *figures)
 
 
+def _distinct_orders(rows: DataFrame) -> DataFrame:
+    """Distinct `orders` by `order_month` and, under null, overall. Each order is shuffled once."""
+    months = F.collect_set(purchase_month()).alias("months")
+    with_overall = F.array_append("months", F.lit(None).cast("date"))
+    return (
+        present(rows, "order_id")
+        .groupBy("order_id")
+        .agg(months)
+        .select(F.explode(with_overall).alias("order_month"))
+        .groupBy("order_month")
+        .agg(F.count("*").alias("orders"))
+    )
+
+
 def _order_figures(rows: DataFrame) -> DataFrame:
-    """All figures that need only the rows themselves, by `month` and, under null, overall."""
+    """All figures that need only the rows themselves, by `month` and, under null, overall.
+
+    Orders are counted apart: beside a distinct count, every figure would be shuffled per order.
+    """
     gmv = F.sum(F.when(F.isnotnull("order_id"), F.col("payment_value")))
     extents = [
         F.struct(F.lit(name), as_double(F.min(measure)), as_double(F.max(measure)))
         for name, measure in _delivery_measures().items()
     ]
-    return rows.select("*", purchase_month()).rollup("month").agg(
-        F.count_distinct("order_id").alias("orders"),
+    figures = rows.select("*", purchase_month()).rollup("month").agg(
         as_double(gmv).alias("gmv"),
-        safe_ratio(gmv, F.count_distinct("order_id")).alias("mean_ticket"),
         rate("canceled").alias("cancel_rate"),
         F.array(*extents).alias("extents"),
         *_on_time_counts(),
         *_logistics_figures(),
     )
+    return (
+        figures.join(_distinct_orders(rows), F.equal_null("month", "order_month"), "left")
+        .withColumns({"orders": fill_null("orders", 0), "mean_ticket": safe_ratio("gmv", "orders")})
+        .drop("order_month")
+    )
 
 
 @dataclass(frozen=True)
@@ -261,7 +278,7 @@ class SalesSummary:
         nulls = {name: F.lit(None).cast(kind) for name, kind in OPTIONAL_COLUMNS.items()}
         complete = conform_schema(delivery_metrics(fact), "fact table", REQUIRED_COLUMNS, nulls)
         rows = valid_orders(complete).select(*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
-        rows = materialize(rows.withColumn("canceled", is_canceled()).drop("order_status"))
+        rows = ensure_stored(rows.withColumn("canceled", is_canceled()).drop("order_status"))
 
         def customers() -> tuple[CustomerSpend, DataFrame]:
             spend = CustomerSpend.of(materialize(customer_totals(rows)), settings)

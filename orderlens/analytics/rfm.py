@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.analytics.selection import valid_orders
 from orderlens.functions.numbers import as_double, clip
 from orderlens.functions.times import timestamp_literal, whole_days
+from orderlens.operators.joins import aggregate_by
 from orderlens.operators.preprocessing import (
     Scaling,
     fit_robust_scalings,
@@ -48,7 +49,9 @@ def with_recency(histories: DataFrame) -> DataFrame:
 def customer_rfm(fact: DataFrame) -> DataFrame:
     """One row per customer with valid orders: frequency, unclipped spend and recency."""
     rows = valid_orders(conform_schema(fact, "fact table", REQUIRED_COLUMNS))
-    histories = rows.groupBy("customer_id").agg(
+    histories = aggregate_by(
+        rows,
+        ["customer_id"],
         F.count_distinct("order_id").alias("frequency_orders"),
         as_double(F.sum("payment_value")).alias("monetary_value"),
         F.max(PURCHASED).alias("last_purchase"),

@@ -12,7 +12,7 @@ from orderlens.analytics.revenue_classes import abc_categories
 from orderlens.analytics.selection import valid_orders
 from orderlens.plans.inputs import fact_view
 from orderlens.schema import PURCHASED, conform_schema
-from orderlens.session import in_parallel, materialize, scratch_scope
+from orderlens.session import ensure_stored, in_parallel, scratch_scope
 from orderlens.settings import MiningSettings
 from orderlens.sources.outputs import OutputFolder
 
@@ -46,7 +46,7 @@ def run(
     """Write the rules, both retention tables, the ABC classes and the totals; return the rules."""
     fact = conform_schema(fact, "fact table", REQUIRED_COLUMNS)
     with scratch_scope() as keep:
-        rows = materialize(valid_orders(fact).select(*REQUIRED_COLUMNS).drop("order_id"))
+        rows = ensure_stored(valid_orders(fact).select(*REQUIRED_COLUMNS).drop("order_id"))
         rules, totals, *_ = in_parallel(
             out.spark,
             lambda: keep(_strongest_rules(rows, settings)),

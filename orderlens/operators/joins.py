@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import constant
-from orderlens.session import fits_broadcast, materialize, shuffle_partitions
+from orderlens.session import fits_broadcast, is_stored, materialize, shuffle_partitions
 
 PROBE_FRACTION = 0.01
 FILTER_WORDS = 1 << 14
@@ -131,6 +131,19 @@ def colocate(rows: DataFrame, keys: Sequence[str], probe: Probe | None = None) -
     return rows if (probe or Probe(rows, keys)).splits(keys) else rows.repartition(*keys)
 
 
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Group by `keys` for `figures` that include a distinct count, in one shuffle instead of two.
+
+    Hot keys still take both, which spreads them. So do all keys of rows that are not stored,
+    because telling the hot ones apart would compute the rows again.
+    """
+    if not is_stored(rows):
+        return rows.groupBy(*keys).agg(*figures)
+    is_hot = _parts(keys, Probe(rows, keys).splits(keys)) > 1
+    usual = rows.where(~is_hot).repartition(*keys).groupBy(*keys).agg(*figures)
+    return usual.union(rows.where(is_hot).groupBy(*keys).agg(*figures))
+
+
 class KeyFilter:
     """A bitmap of fixed size over the key hashes of a table, to thin a join's input at its scan.
 

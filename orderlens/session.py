@@ -24,6 +24,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_SUMMARY_ROWS = 20_000
 
+PARQUET_OPTIONS = {"compression": "zstd"}
+# Only Spark reads scratch tables, so they can use the delta encodings that some other tools lack.
+_SCRATCH_OPTIONS = {**PARQUET_OPTIONS, "parquet.writer.version": "v2"}
+
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -101,7 +105,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark)
     with _releasing_shuffles(spark):
-        df.write.mode("append").partitionBy(*partition_by).parquet(path)
+        df.write.mode("append").options(**_SCRATCH_OPTIONS).partitionBy(*partition_by).parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _scratch_paths[table] = path
     if (scope := _scope_tables.get()) is not None:
@@ -109,6 +113,22 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return table
 
 
+def is_stored(df: DataFrame) -> bool:
+    """Whether `df` only filters and projects a Parquet table, and so is cheap to read again."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
+def ensure_stored(df: DataFrame) -> DataFrame:
+    """`materialize` for an input that is read several times, unless it is stored already.
+
+    The result is always a new DataFrame, so discarding it never deletes the caller's table.
+    """
+    return df.select("*") if is_stored(df) else materialize(df)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables that `materialize` returned. Any other DataFrame is left alone."""
     for table in tables:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlens.schema import InputError
-from orderlens.session import fresh_path, in_parallel
+from orderlens.session import PARQUET_OPTIONS, fresh_path, in_parallel
 from orderlens.sources import files
 from orderlens.sources.csv_files import csv_sink, read_written_csv
 
@@ -54,7 +54,8 @@ class OutputFolder:
         if file_format == "csv":
             csv_sink(table, path)
         else:
-            table.write.save(path, format=file_format, mode="overwrite")
+            options = PARQUET_OPTIONS if file_format == "parquet" else {}
+            table.write.save(path, format=file_format, mode="overwrite", **options)
 
     def read(
         self, name: str, file_format: str, schema: StructType | str | None = None
