@@ -12,7 +12,7 @@ from orderlens.analytics import delay, forecast, kpis, revenue_classes, rfm
 from orderlens.analytics.selection import valid_orders
 from orderlens.jobs.incremental import merge_updates, stored_fact_path
 from orderlens.jobs.run_all import ANALYSES
-from orderlens.session import in_parallel, scratch_scope
+from orderlens.session import ensure_stored, in_parallel, scratch_scope
 from orderlens.settings import Settings
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.stored_fact import FACT, fact_table, read_fact
@@ -86,7 +86,8 @@ def refresh_analyses_job(
 
     def as_merged() -> DataFrame:
         merge_updates(fact_table(spark, path), shop, updates)
-        fact = read_fact(spark, path)
+        # Every read of a merged table joins it to its changes, so the analyses share one.
+        fact = ensure_stored(read_fact(spark, path))
         return _headline_figures(fact, _published_results(fact, out, settings), "value_after")
 
     before, after = in_parallel(spark, as_built, as_merged)

@@ -1,15 +1,17 @@
 """Jobs neither copy nor shuffle a stored fact table more often than their work needs."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens import session
 from orderlens.analytics.kpis import SalesSummary, customer_totals
+from orderlens.jobs import refresh
 from orderlens.plans.inputs import fact_view
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.stored_fact import FACT, read_fact
 from tests.event_log import recorded
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 
 def test_kpis_read_a_stored_fact_table_in_place(spark, seven_orders_dir, tmp_path):
@@ -40,3 +42,16 @@ def test_only_repeatable_views_of_parquet_count_as_stored(spark):
     assert table.count() == 10 and session.is_stored(table.where("id > 3"))
     assert not session.is_stored(table.distinct())
     assert not session.is_stored(table.select(F.rand()))
+
+
+def test_a_refresh_applies_the_changes_once_for_all_analyses(spark, messy_dir, monkeypatch):
+    plans = []
+
+    def stop_at_the_analyses(fact, out, settings):
+        plans.append(executed_plan(fact))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(refresh, "_published_results", stop_at_the_analyses)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.refresh_analyses_job(spark, messy_dir)
+    assert "Join" not in plans[0] and "Exchange" not in plans[0]
