@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.schema import InputError, Shop, conform_schema, present
-from orderlens.session import in_parallel, scratch_scope, small_table
+from orderlens.session import discard, in_parallel, keep_summary, materialize, small_table
 from orderlens.sources import csv_records, files
 from orderlens.sources.csv_layout import (
     CSV_SUFFIX,
@@ -58,27 +58,49 @@ def csv_scan(
     their types. Everything else stays text, so ids and zips keep their leading zeros.
     `quoted_line_breaks` is as in `csv_records.scan_records`.
     """
-    with scratch_scope() as keep:
-        records = csv_records.scan_records(spark, files.escape_glob(path), quoted_line_breaks)
-        stored = keep(_by_header(records, path, null_tokens))
-    rows = stored.where(F.isnull("flaw")).select("row.*")
-    return coerce_types(rows), present(stored, "flaw").drop("row")
-
-
-def _by_header(records: DataFrame, path: str, null_tokens: Sequence[str]) -> DataFrame:
-    """The records below the header, each with its origin, any flaw, and its fields in `row`."""
-    first_lines = records.where(F.col("line_no") == 1)
-    headers = first_lines.select(csv_records.header_names("line_text")).distinct().take(2)
-    names = headers[0][0] if len(headers) == 1 else []
-    if not any(names):
+    records = csv_records.raw_records(spark, files.escape_glob(path), quoted_line_breaks)
+    names = _names_of_one_file(records)
+    fields = [f"field_{place}" for place in range(len(names))]
+    stored = materialize(_split_into(records, fields))
+    first_id = F.min_by("id", F.struct("block", "id")).alias("id")
+    block_starts = stored.groupBy("file", "block").agg(F.min("id").alias("id"))
+    # One number for each file is less than the listing that Spark holds anyway.
+    header_ids = F.broadcast(keep_summary(block_starts.groupBy("file").agg(first_id).select("id")))
+    if not any(names) or _differ_from(stored.join(header_ids, "id", "semi"), fields, names):
+        discard(stored)
         raise InputError(f"{path} has no readable header, or its files differ in theirs")
-    body = csv_records.with_fields(csv_records.data_records(records), F.lit(len(names)))
+
     columns = {
-        name: without_null_tokens(F.get("fields", names.index(name)), null_tokens).alias(name)
+        name: without_null_tokens(F.col(fields[names.index(name)]), null_tokens).alias(name)
         for name in filter(None, names)
     }
-    row = F.struct(*columns.values()).alias("row")
-    return body.select("file", "line_no", "flaw", "line_text", row)
+    rows = stored.where(F.isnull("flaw") & ~F.col("is_empty")).join(header_ids, "id", "anti")
+    flaws = csv_records.numbered(stored.drop("is_empty", *fields))
+    malformed = csv_records.data_records(present(flaws, "flaw"))
+    return coerce_types(rows.select(*columns.values())), malformed
+
+
+def _names_of_one_file(records: DataFrame) -> list[str]:
+    """The names in any one header. Unless files begin with a blank block, one record is read."""
+    names = csv_records.header_names("line_text")
+    header = records.drop("id").where(F.col("block") == 0).select(names).first()
+    header = header or records.orderBy("file", "block", "id").limit(1).select(names).first()
+    return header[0] if header else []
+
+
+def _split_into(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Every record with its origin, any flaw, and its values in the columns `fields`."""
+    marked = records.withColumn("is_empty", F.col("line_text") == "")
+    split = csv_records.with_fields(marked, F.lit(len(fields)))
+    values = [F.get("fields", place).alias(field) for place, field in enumerate(fields)]
+    return split.select("file", "block", "id", "is_empty", "flaw", "line_text", *values)
+
+
+def _differ_from(headers: DataFrame, fields: Sequence[str], names: Sequence[str]) -> bool:
+    """Whether any of the split header records has other names than `names`."""
+    text = F.coalesce("line_text", csv_records.join_fields(F.array(*fields)))
+    found = headers.select(csv_records.header_names(text)).distinct().take(2)
+    return [row[0] for row in found] != [names]
 
 
 def load_raw_tables(spark: SparkSession, folder: str, quoted_line_breaks: bool = True) -> Shop:

@@ -45,6 +45,16 @@ def split_record(text: Column) -> Column:
     )
 
 
+def join_fields(fields: Column) -> Column:
+    """A record that `split_record` turns into the non-null `fields` again."""
+
+    def written(field: Column) -> Column:
+        escaped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",]'), escaped).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ",")
+
+
 def header_names(text: Column | str) -> Column:
     """The normalised names in a header record; none if it is empty or wrongly quoted."""
     without_byte_order_mark = F.regexp_replace(text, r"\A\x{FEFF}", "")
@@ -76,16 +86,26 @@ def scan_records(spark: SparkSession, pattern: str, quoted_line_breaks: bool = T
     one task, and a record that is cut off inside quotes runs on to the next quote. Without, files
     are split among tasks and every line that is not blank is a record.
     """
+    return numbered(materialize(raw_records(spark, pattern, quoted_line_breaks)))
+
+
+def raw_records(spark: SparkSession, pattern: str, quoted_line_breaks: bool) -> DataFrame:
+    """The records of `scan_records` without numbers. `block` and a unique `id` give their order.
+
+    The ids hold only within one scan, so store the records before relying on them.
+    """
     raw = spark.read.options(**_RAW_OPTIONS, multiLine=quoted_line_breaks).csv(pattern, _RAW_SCHEMA)
     text = F.coalesce("line_text", F.col("only_field").cast("string"), F.lit('""'))
-    records = materialize(
-        raw.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("id"),
-            F.regexp_replace(text, r"\A\n+|\r?\n?\z", "").alias("line_text"),
-        )
+    return raw.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.regexp_replace(text, r"\A\n+|\r?\n?\z", "").alias("line_text"),
     )
+
+
+def numbered(records: DataFrame) -> DataFrame:
+    """Stored `raw_records` with their `line_no` in place of `block` and `id`."""
     up_to_block_end = F.sum("size").over(Window.partitionBy("file").orderBy("block"))
     shifts = keep_summary(
         records.groupBy("file", "block")
@@ -93,4 +113,5 @@ def scan_records(spark: SparkSession, pattern: str, quoted_line_breaks: bool = T
         .select("file", "block", (up_to_block_end - F.col("last_id")).alias("shift"))
     )
     number = (F.col("id") + F.col("shift")).alias("line_no")
-    return lookup(records, shifts, ["file", "block"], "inner").select("file", number, "line_text")
+    contents = records.drop("file", "block", "id").columns
+    return lookup(records, shifts, ["file", "block"], "inner").select("file", number, *contents)

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from orderlens import session
 from orderlens.analytics.fact import build_fact
 from orderlens.analytics.prepare import prepare_shop
 from orderlens.schema import PURCHASED, InputError
@@ -89,6 +90,33 @@ def test_without_quoted_line_breaks_a_flaw_stays_in_its_line(spark, tmp_path):
     assert malformed == [("wrong quoting", '1,"cut of'), ("wrong quoting", '4,"')]
 
 
+def test_a_scan_stores_its_records_once(spark, tmp_path, monkeypatch):
+    folders, scratch_folder = [], session.scratch_folder
+
+    def counted(spark):
+        folders.append(scratch_folder(spark))
+        return folders[-1]
+
+    monkeypatch.setattr(session, "scratch_folder", counted)
+    found = _scanned(spark, tmp_path, "id,note\n1,a\nid,note\n")
+    assert found == ([("1", "a"), ("id", "note")], [])
+    assert len(folders) == 1
+
+
+def test_each_file_of_a_folder_has_its_own_header_and_numbers(spark, tmp_path):
+    parts = {"a.csv": 'ID,"a,""b",NA\n1,x,y\n', "b.csv": '\ufeff"id","A,""B",na\n2,,z\n3,x,y,z\n'}
+    rows, malformed = csv_scan(spark, _write_files(tmp_path, parts))
+    assert rows_of(rows) == [("1", "x", "y"), ("2", None, "z")]
+    assert rows_of(malformed, "line_no", "line_text") == [(3, "3,x,y,z")]
+
+
+@pytest.mark.parametrize("header", ["id", "id,text", "id,note,more"])
+def test_files_with_different_headers_are_refused(spark, tmp_path, header):
+    folder = _write_files(tmp_path, {"a.csv": "id,note\n1,a\n", "b.csv": f"{header}\n2\n"})
+    with pytest.raises(InputError, match="differ in theirs"):
+        csv_scan(spark, folder)
+
+
 def test_only_full_iso_times_are_read(spark, tmp_path):
     times = ["45123", "2024", "2024-01-02 10:00:00+05:00", "2024-02-30", "2024-01-02T10:00:00"]
     rows, _ = _scanned(spark, tmp_path, "\n".join([PURCHASED, *times]))
