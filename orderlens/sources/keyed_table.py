@@ -56,10 +56,11 @@ class KeyedTable:
         self._written: set[_Layer] = set()
         self._superseded: list[_Part] = []
 
-    @classmethod
-    def for_lookups(cls, rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
-        """`rows` in a scratch table, from which `near` reads only what a batch asks for."""
-        table = cls(rows.sparkSession, scratch_folder(rows.sparkSession), keys, rows.schema)
+    @staticmethod
+    def for_lookups(rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
+        """A summary by `keys` in a scratch table, of which `near` reads what a batch asks for."""
+        spark = rows.sparkSession
+        table = _LookupTable(spark, scratch_folder(spark), keys, rows.schema)
         table.upsert(rows)
         return table
 
@@ -90,10 +91,16 @@ class KeyedTable:
         Only those keys' buckets are read, and a bitmap of their hashes thins the rows at the scan.
         """
         keys = KeyFilter(wanted, self._key_hash())
-        return self._current({word % self.buckets for word in keys.words}, keys.admits(), None)
+        return self._current(self._buckets_of(wanted, keys), keys.admits(), None)
+
+    def _buckets_of(self, wanted: DataFrame, keys: KeyFilter) -> set[int]:
+        return {word % self.buckets for word in keys.words}
+
+    def _typed_keys(self) -> list[Column]:
+        return [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
 
     def _key_hash(self) -> Column:
-        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+        return F.xxhash64(*self._typed_keys())
 
     def _bucket(self) -> Column:
         return KeyFilter.word(self._key_hash()) % self.buckets
@@ -164,8 +171,27 @@ class KeyedTable:
         rows = reader.schema(schema).parquet(*(self._folder(*part) for part in parts))
         return rows.where(keep).drop("_bucket")
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "_bucket")
+
     def _write(self, rows: DataFrame, layer: _Layer) -> None:
         typed = [F.col(quoted(field.name)).cast(field.dataType) for field in self.schema]
-        bucketed = rows.select(*typed, self._bucket().alias("_bucket")).hint("rebalance", "_bucket")
+        bucketed = self._by_bucket(rows.select(*typed, self._bucket().alias("_bucket")))
         bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(self._folder(layer))
         self._written.add(layer)
+
+
+class _LookupTable(KeyedTable):
+    """A table with few rows per key, whose buckets are the partitions of a shuffle by its keys.
+
+    An aggregate by those keys is thus written where it was computed, without another shuffle.
+    """
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._typed_keys()), self.buckets)
+
+    def _buckets_of(self, wanted: DataFrame, keys: KeyFilter) -> set[int]:
+        return {bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()}
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(*self.keys)

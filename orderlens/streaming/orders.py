@@ -7,6 +7,7 @@ the files that have arrived since.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,11 @@ from orderlens.analytics import fact
 from orderlens.analytics.changes import latest_updates
 from orderlens.analytics.delay import DelayModel, delay_features
 from orderlens.analytics.prepare import clear_canceled_delivery, prepare_shop
-from orderlens.analytics.selection import open_orders
+from orderlens.analytics.selection import delivered_orders, open_orders
 from orderlens.functions.times import elapsed, month_range, month_start
 from orderlens.jobs.delay import has_model, load_model, save_model
 from orderlens.operators.joins import Probe
-from orderlens.schema import PURCHASED, present
+from orderlens.schema import PURCHASED, Shop, present
 from orderlens.session import in_parallel
 from orderlens.settings import StreamSettings
 from orderlens.sources import files
@@ -129,6 +130,15 @@ def stream_paid_orders(
     return append_stream(pairs, out, "paid_orders", settings)
 
 
+def _with_order_facts(
+    orders: DataFrame, customers: DataFrame, rollups: Sequence[DataFrame]
+) -> DataFrame:
+    """Attach addresses and rollups. Hot keys are sought before the joins, so each runs once."""
+    probe = Probe(orders, ["order_id"], ["customer_id"])
+    located = fact.attach_geography(orders, customers, probe=probe)
+    return fact.attach_order_rollups(located, rollups, probe=probe)
+
+
 def stream_late_risk(
     spark: SparkSession,
     data_dir: str,
@@ -150,14 +160,15 @@ def stream_late_risk(
         *(partial(KeyedTable.for_lookups, rows, ["order_id"]) for rows in fact.order_rollups(shop)),
     )
     if not has_model(out):
-        located = fact.attach_geography(shop.orders, shop.customers)
-        history = fact.attach_order_rollups(located, [rollup.read() for rollup in rollups])
+        stored = [rollup.read() for rollup in rollups]
+        history = _with_order_facts(delivered_orders(shop.orders), shop.customers, stored)
         save_model(DelayModel.fit(delay_features(history)), out)
     model = load_model(out)
 
     def score(batch: DataFrame, _: KeyedTable) -> DataFrame:
-        rows = fact.attach_geography(batch, states.near(batch))
-        rows = fact.attach_order_rollups(rows, [rollup.near(batch) for rollup in rollups])
+        nearby = [partial(table.near, batch) for table in (states, *rollups)]
+        addresses, *summaries = in_parallel(spark, *nearby)
+        rows = _with_order_facts(batch, addresses, summaries)
         return model.score(rows, keep=["update_id", "order_id"])
 
     updates = stream_table(spark, data_dir, ORDER_UPDATES, settings.files_per_batch)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from orderlens.session import small_table
 from orderlens.sources.keyed_table import KeyedTable
+from tests.event_log import recorded
 from tests.support import rows_of
 
 SCHEMA = "key int, value string"
@@ -85,3 +86,11 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark):
     found = table.near(small_table(spark, [(77,)], "key int"))
     assert rows_of(found) == [(77,)]
     assert len(found.inputFiles()) == 1 < len(table.read().inputFiles())
+
+
+def test_an_aggregate_is_stored_for_lookups_without_another_shuffle(spark, tmp_path):
+    counts = spark.range(5000).selectExpr("id * 7 AS key").groupBy("key").count()
+    with recorded(spark, tmp_path / "events") as activity:
+        table = KeyedTable.for_lookups(counts, ["key"])
+    assert activity.shuffled_rows == table.read().count() == 5000
+    assert len(table.read().inputFiles()) == table.buckets
