@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.analytics.kpis import SalesTotals
 from orderlens.functions.numbers import as_double, fill_null, rate, safe_ratio
 from orderlens.functions.orders import is_delivered, is_marked_canceled
 from orderlens.operators.joins import lookup
@@ -48,11 +49,15 @@ def dataset_sanity(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def order_totals(rows: DataFrame) -> DataFrame:
-    """The number of rows, their distinct customers and their summed payments."""
+def order_totals(rows: DataFrame, totals: SalesTotals | None = None) -> DataFrame:
+    """The number of rows, their distinct customers and summed payments; from `totals` if given."""
+    order_rows, customers = F.count("*"), F.count_distinct("customer_id")
+    if totals:
+        rows, order_rows = totals.categories, fill_null(F.sum("order_rows"), 0)
+        customers = F.lit(totals.customer_count).cast("long")
     return rows.agg(
-        F.count("*").alias("order_rows"),
-        F.count_distinct("customer_id").alias("customers"),
+        order_rows.alias("order_rows"),
+        customers.alias("customers"),
         fill_null(as_double(F.sum("payment_value")), 0.0).alias("gmv"),
     )
 

@@ -77,10 +77,45 @@ def gmv_by(rows: DataFrame, key: str) -> DataFrame:
     return present(rows, key).groupBy(key).agg(F.sum("payment_value").alias("gmv"))
 
 
-def customer_totals(rows: DataFrame) -> DataFrame:
-    """Each known customer's distinct `orders` and exact `gmv`."""
+def customer_totals(rows: DataFrame, *figures: Column) -> DataFrame:
+    """Each known customer's distinct `orders`, exact `gmv` and any further `figures`."""
     totals = F.count_distinct("order_id").alias("orders"), F.sum("payment_value").alias("gmv")
-    return aggregate_by(present(rows, "customer_id"), ["customer_id"], *totals)
+    return aggregate_by(present(rows, "customer_id"), ["customer_id"], *totals, *figures)
+
+
+@dataclass(frozen=True)
+class SalesTotals:
+    """Valid rows summed once by customer and by category, for all analyses that need such sums."""
+
+    categories: DataFrame
+    """`order_rows`, `payment_value` and `last_purchase` by `dominant_category`, null included.
+
+    Negative payments have rows of their own, so revenue with or without them can be summed up.
+    """
+    customers: DataFrame
+    """The stored `customer_totals`."""
+    customer_count: int
+    repeat_share: float | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, *customer_figures: Column) -> SalesTotals:
+        """Sum up stored rows. `customer_figures` are further aggregates for each customer."""
+        categories = rows.groupBy(
+            "dominant_category", (F.col("payment_value") < 0).alias("is_negative")
+        ).agg(
+            F.count("*").alias("order_rows"),
+            F.sum("payment_value").alias("payment_value"),
+            F.max(PURCHASED).alias("last_purchase"),
+        )
+
+        def customers() -> tuple[DataFrame, int, float | None]:
+            table = materialize(customer_totals(rows, *customer_figures))
+            return table, *table.agg(F.count("*"), rate(F.col("orders") >= 2)).first()
+
+        by_category, by_customer = in_parallel(
+            rows.sparkSession, lambda: keep_summary(categories), customers
+        )
+        return cls(by_category, *by_customer)
 
 
 def top_categories_by_gmv(categories: DataFrame, count: int) -> DataFrame:
@@ -117,9 +152,12 @@ class CustomerSpend:
     cap: float | None
 
     @classmethod
-    def of(cls, customers: DataFrame, settings: KpiSettings) -> CustomerSpend:
-        """Locate the top customers and the cap of the histogram."""
-        count, fraction = customers.count(), settings.top_customer_fraction
+    def of(
+        cls, customers: DataFrame, settings: KpiSettings, count: int | None = None
+    ) -> CustomerSpend:
+        """Locate the top customers and the cap of the histogram. A known `count` saves a scan."""
+        count = customers.count() if count is None else count
+        fraction = settings.top_customer_fraction
         rest = count - math.ceil(count * exact_fraction(fraction))
         just_below_top = min(1.0, max(0.0, (rest - 0.5) / max(1, count - 1)))
         cuts = column_quantiles(customers, ["gmv"], [0, just_below_top, settings.gmv_cap_quantile])
@@ -268,32 +306,42 @@ class SalesSummary:
     categories: DataFrame
     spend: CustomerSpend
     concentration: DataFrame
+    repeat_share: float | None
     lead_time_tail: float | None
     has_categories: bool
     settings: KpiSettings
 
     @classmethod
-    def of(cls, fact: DataFrame, settings: KpiSettings = KpiSettings()) -> SalesSummary:
-        """Summarise a fact table. Delivery columns that it lacks are derived, or else null."""
+    def of(
+        cls,
+        fact: DataFrame,
+        settings: KpiSettings = KpiSettings(),
+        totals: SalesTotals | None = None,
+    ) -> SalesSummary:
+        """Summarise a fact table, reusing its `totals` if they are given.
+
+        Delivery columns that it lacks are derived, or else null.
+        """
         nulls = {name: F.lit(None).cast(kind) for name, kind in OPTIONAL_COLUMNS.items()}
         complete = conform_schema(delivery_metrics(fact), "fact table", REQUIRED_COLUMNS, nulls)
         rows = valid_orders(complete).select(*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
         rows = ensure_stored(rows.withColumn("canceled", is_canceled()).drop("order_status"))
 
-        def customers() -> tuple[CustomerSpend, DataFrame]:
-            spend = CustomerSpend.of(materialize(customer_totals(rows)), settings)
-            return spend, keep_summary(customer_concentration(spend))
+        def sales() -> tuple[DataFrame, CustomerSpend, DataFrame, float | None]:
+            sums = totals or SalesTotals.of(rows)
+            categories = keep_summary(gmv_by(sums.categories, "dominant_category"))
+            spend = CustomerSpend.of(sums.customers, settings, sums.customer_count)
+            return categories, spend, keep_summary(customer_concentration(spend)), sums.repeat_share
 
         lead_times = rows.select(plausible_lead_time().alias("days"))
-        figures, categories, spending, tails = in_parallel(
+        figures, spending, tails = in_parallel(
             fact.sparkSession,
             lambda: keep_summary(_order_figures(rows)),
-            lambda: keep_summary(gmv_by(rows, "dominant_category")),
-            customers,
+            sales,
             lambda: column_quantiles(lead_times, ["days"], [settings.lead_time_quantile]),
         )
         has_categories = "dominant_category" in fact.columns
-        return cls(rows, figures, categories, *spending, *tails["days"], has_categories, settings)
+        return cls(rows, figures, *spending, *tails["days"], has_categories, settings)
 
     def _trend(self) -> DataFrame:
         return monthly_trend(present(self.figures, "month").coalesce(1), self.settings.trend_months)
@@ -305,7 +353,6 @@ class SalesSummary:
         category_count = F.count("*") if self.has_categories else F.lit(None)
         one_row_tables = [
             self.figures.where(F.isnull("month")).fillna({"gmv": 0}),
-            self.spend.table.agg(rate(F.col("orders") >= 2).alias("repeat_share")),
             top_customers.select(F.col("gmv_share").alias("top20_customer_share")),
             self._trend().agg(F.avg("growth_pct").alias("monthly_growth_mean")),
             self.categories.agg(category_count.alias("categories")),
@@ -313,7 +360,7 @@ class SalesSummary:
         ]
         spark = self.rows.sparkSession
         values = {"orders": 0, "gmv": 0, "customers": self.spend.count}
-        values["lead_time_p95"] = self.lead_time_tail
+        values |= {"repeat_share": self.repeat_share, "lead_time_p95": self.lead_time_tail}
         for row in in_parallel(spark, *(table.first for table in one_row_tables)):
             values |= row.asDict() if row else {}
         kpis = [(n, None if values.get(n) is None else float(values[n])) for n in KPI_NAMES]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.analytics.kpis import SalesTotals
 from orderlens.analytics.selection import valid_orders
 from orderlens.functions.numbers import as_double, clip
 from orderlens.functions.times import timestamp_literal, whole_days
@@ -33,29 +34,40 @@ SCALED = {
 }
 
 
-def with_recency(histories: DataFrame) -> DataFrame:
+def with_recency(histories: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
     """Add `recency_days` to stored histories with a `last_purchase`, and keep known customers.
 
     Recency counts completed days up to one day after the latest purchase of anyone, so it is at
-    least 1. The history without a customer id takes part in finding that purchase.
+    least 1. The history without a customer id takes part in finding that purchase. It is sought
+    in `purchases` instead, if there is such a smaller summary of the same orders.
     """
-    (latest,) = histories.agg(F.max("last_purchase").cast("string")).first()
+    purchases = histories if purchases is None else purchases
+    (latest,) = purchases.agg(F.max("last_purchase").cast("string")).first()
     recency = whole_days("last_purchase", timestamp_literal(latest)) + 1
     return present(histories, "customer_id").withColumns(
         {"monetary_value": as_double("monetary_value"), "recency_days": recency}
     )
 
 
-def customer_rfm(fact: DataFrame) -> DataFrame:
-    """One row per customer with valid orders: frequency, unclipped spend and recency."""
-    rows = valid_orders(conform_schema(fact, "fact table", REQUIRED_COLUMNS))
-    histories = aggregate_by(
-        rows,
-        ["customer_id"],
-        F.count_distinct("order_id").alias("frequency_orders"),
+def history_figures() -> list[Column]:
+    """Aggregates: what RFM needs of a customer's valid rows beside their number of orders."""
+    return [
         as_double(F.sum("payment_value")).alias("monetary_value"),
         F.max(PURCHASED).alias("last_purchase"),
-    )
+    ]
+
+
+def customer_rfm(fact: DataFrame, totals: SalesTotals | None = None) -> DataFrame:
+    """One row per customer with valid orders: frequency, unclipped spend and recency.
+
+    If the fact table's `totals` are given, with the `history_figures`, it is not read again.
+    """
+    if totals:
+        histories = totals.customers.withColumnRenamed("orders", "frequency_orders")
+        return with_recency(histories, totals.categories).select(*RFM_COLUMNS)
+    rows = valid_orders(conform_schema(fact, "fact table", REQUIRED_COLUMNS))
+    frequency = F.count_distinct("order_id").alias("frequency_orders")
+    histories = aggregate_by(rows, ["customer_id"], frequency, *history_figures())
     return with_recency(materialize(histories)).select(*RFM_COLUMNS)
 
 
@@ -92,7 +104,11 @@ class RfmScaler:
         return _buyers(self.transform(rfm))
 
 
-def rfm_scaled(fact: DataFrame, settings: SegmentSettings = SegmentSettings()) -> DataFrame:
+def rfm_scaled(
+    fact: DataFrame,
+    settings: SegmentSettings = SegmentSettings(),
+    totals: SalesTotals | None = None,
+) -> DataFrame:
     """The customers of a fact table, clipped and scaled by their own statistics."""
-    rfm = customer_rfm(fact)
+    rfm = customer_rfm(fact, totals)
     return RfmScaler.fit(rfm, settings).points(rfm)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.analytics.kpis import SalesSummary
+from orderlens.analytics.kpis import SalesSummary, SalesTotals
 from orderlens.plans.inputs import fact_view
 from orderlens.session import in_parallel, scratch_scope
 from orderlens.settings import KpiSettings
@@ -12,9 +12,14 @@ from orderlens.sources.outputs import OutputFolder
 
 
 @scratch_scope()
-def run(fact: DataFrame, out: OutputFolder, settings: KpiSettings = KpiSettings()) -> DataFrame:
+def run(
+    fact: DataFrame,
+    out: OutputFolder,
+    settings: KpiSettings = KpiSettings(),
+    totals: SalesTotals | None = None,
+) -> DataFrame:
     """Write `kpis_eda` and the tables under `charts/`; return the KPIs."""
-    summary = SalesSummary.of(fact, settings)
+    summary = SalesSummary.of(fact, settings, totals)
     kpis, _ = in_parallel(
         out.spark, summary.kpi_table, lambda: out.below("charts").publish(summary.chart_tables())
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.analytics import affinity, cohorts
 from orderlens.analytics.audit import order_totals
+from orderlens.analytics.kpis import SalesTotals
 from orderlens.analytics.revenue_classes import abc_categories
 from orderlens.analytics.selection import valid_orders
 from orderlens.plans.inputs import fact_view
@@ -41,21 +42,24 @@ def _publish_classes(rows: DataFrame, out: OutputFolder, settings: MiningSetting
 
 
 def run(
-    fact: DataFrame, out: OutputFolder, settings: MiningSettings = MiningSettings()
+    fact: DataFrame,
+    out: OutputFolder,
+    settings: MiningSettings = MiningSettings(),
+    totals: SalesTotals | None = None,
 ) -> DataFrame:
     """Write the rules, both retention tables, the ABC classes and the totals; return the rules."""
     fact = conform_schema(fact, "fact table", REQUIRED_COLUMNS)
     with scratch_scope() as keep:
         rows = ensure_stored(valid_orders(fact).select(*REQUIRED_COLUMNS).drop("order_id"))
-        rules, totals, *_ = in_parallel(
+        rules, overall, *_ = in_parallel(
             out.spark,
             lambda: keep(_strongest_rules(rows, settings)),
-            lambda: out.store("mining_totals", order_totals(rows), "csv").first(),
+            lambda: out.store("mining_totals", order_totals(rows, totals), "csv").first(),
             lambda: _publish_cohorts(rows, out, settings),
-            lambda: _publish_classes(rows, out, settings),
+            lambda: _publish_classes(totals.categories if totals else rows, out, settings),
         )
     out.write("market_basket_rules", affinity.top_rules(rules, settings.top_rules), "csv")
-    log.info("Mined the valid orders: %s", totals.asDict())
+    log.info("Mined the valid orders: %s", overall.asDict())
     return rules
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.analytics import delay, forecast, kpis, revenue_classes, rfm
-from orderlens.analytics.selection import valid_orders
+from orderlens.functions.numbers import fill_null
 from orderlens.jobs.incremental import merge_updates, stored_fact_path
-from orderlens.jobs.run_all import ANALYSES
+from orderlens.jobs.run_all import analysis_steps, shared_totals
 from orderlens.session import ensure_stored, in_parallel, scratch_scope
 from orderlens.settings import Settings
 from orderlens.sources.outputs import OutputFolder
@@ -21,18 +21,23 @@ from orderlens.sources.tables import ORDER_UPDATES, read_shop, read_table
 
 def _unpublished_results(fact: DataFrame, settings: Settings) -> dict[str, DataFrame]:
     """As much of each analysis's result as its headline figures need."""
+    totals = shared_totals(fact)
 
     def winners() -> DataFrame:
         series = forecast.category_series(fact, settings.forecast.top_series)
         models = forecast.backtest_models(series, "category", settings.forecast)
         return forecast.forecast_winners(forecast.predict(models, "category"), "category")
 
+    def customers() -> DataFrame:
+        return rfm.rfm_scaled(fact, settings.segments, totals).agg(F.count("*").alias("customers"))
+
     late_figures = F.count("*").alias("orders"), F.avg("late").alias("late_rate")
     steps = {
-        "kpis": lambda: kpis.SalesSummary.of(fact, settings.kpis).kpi_table(),
+        "kpis": lambda: kpis.SalesSummary.of(fact, settings.kpis, totals).kpi_table(),
         "forecast": winners,
         "delay": lambda: delay.delay_features(fact).agg(*late_figures),
-        "segments": lambda: rfm.rfm_scaled(fact, settings.segments),
+        "segments": customers,
+        "mining": lambda: revenue_classes.category_revenue(totals.categories),
     }
     return dict(zip(steps, in_parallel(fact.sparkSession, *steps.values()), strict=True))
 
@@ -40,20 +45,25 @@ def _unpublished_results(fact: DataFrame, settings: Settings) -> dict[str, DataF
 def _published_results(
     fact: DataFrame, out: OutputFolder, settings: Settings
 ) -> dict[str, DataFrame]:
-    steps = [partial(run, fact, out, vars(settings)[name]) for name, run in ANALYSES.items()]
-    *results, _ = in_parallel(out.spark, *steps, partial(out.write, FACT, fact, "csv"))
-    return dict(zip(ANALYSES, results, strict=True))
+    """Write the fact table and all analyses, and return what their headline figures need."""
+    totals = shared_totals(fact)
+    steps = analysis_steps(fact, out, settings, totals)
+    *results, _ = in_parallel(out.spark, *steps.values(), partial(out.write, FACT, fact, "csv"))
+    return dict(zip(steps, results, strict=True)) | {
+        "segments": out.read("cluster_sizes", "csv", "cluster int, customers bigint"),
+        "mining": revenue_classes.category_revenue(totals.categories),
+    }
 
 
-def _headline_figures(fact: DataFrame, results: Mapping[str, DataFrame], column: str) -> DataFrame:
+def _headline_figures(results: Mapping[str, DataFrame], column: str) -> DataFrame:
     """`analysis`, `figure`, and the figure's value under the name `column`."""
     pooled = results["delay"].select(F.col("orders").cast("double"), "late_rate")
     named_values = {
         "kpi": results["kpis"],
         "forecast": results["forecast"].select("category", "mae"),
         "delay": pooled.unpivot([], pooled.columns, "figure", "value"),
-        "segments": results["segments"].agg(F.lit("customers"), F.count("*")),
-        "mining": revenue_classes.category_revenue(valid_orders(fact)),
+        "segments": results["segments"].agg(F.lit("customers"), fill_null(F.sum("customers"), 0)),
+        "mining": results["mining"],
     }
     figures = [
         pairs.toDF("figure", column).select(
@@ -82,13 +92,13 @@ def refresh_analyses_job(
 
     def as_built() -> DataFrame:
         fact = out.read(FACT, "parquet")
-        return _headline_figures(fact, _unpublished_results(fact, settings), "value_before")
+        return _headline_figures(_unpublished_results(fact, settings), "value_before")
 
     def as_merged() -> DataFrame:
         merge_updates(fact_table(spark, path), shop, updates)
         # Every read of a merged table joins it to its changes, so the analyses share one.
         fact = ensure_stored(read_fact(spark, path))
-        return _headline_figures(fact, _published_results(fact, out, settings), "value_after")
+        return _headline_figures(_published_results(fact, out, settings), "value_after")
 
     before, after = in_parallel(spark, as_built, as_merged)
     return out.store("figure_changes", before.join(after, ["analysis", "figure"], "full"))

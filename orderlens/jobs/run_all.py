@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import __version__
+from orderlens.analytics.kpis import SalesTotals
+from orderlens.analytics.rfm import history_figures
+from orderlens.analytics.selection import valid_orders
 from orderlens.jobs import dataset, delay, forecast, kpis, mining, segments
-from orderlens.schema import Shop
+from orderlens.schema import Shop, conform_schema
 from orderlens.session import in_parallel, small_table
 from orderlens.settings import Settings
 from orderlens.sources import files
@@ -33,6 +36,8 @@ ANALYSES = {
     "segments": segments.run,
     "mining": mining.run,
 }
+# Those that start from the same sums by customer and by category.
+_TAKE_TOTALS = {kpis.run, segments.run, mining.run}
 
 # The CSV tables that each step promises.
 OUTPUTS = {
@@ -96,6 +101,23 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
+def shared_totals(fact: DataFrame) -> SalesTotals:
+    """The sums of a stored fact table that the KPIs, the segments and the mining have in common."""
+    rows = valid_orders(conform_schema(fact, "fact table", mining.REQUIRED_COLUMNS))
+    return SalesTotals.of(rows, *history_figures())
+
+
+def analysis_steps(
+    fact: DataFrame, out: OutputFolder, settings: Settings, totals: SalesTotals | None
+) -> dict[str, Callable[[], DataFrame]]:
+    """Each analysis by name, ready to run on a fact table and its `shared_totals`."""
+    steps = {}
+    for name, run in ANALYSES.items():
+        shared = {"totals": totals} if run in _TAKE_TOTALS else {}
+        steps[name] = partial(run, fact, out, vars(settings)[name], **shared)
+    return steps
+
+
 def run_all_jobs(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.analytics import rfm, scorecards, segments
+from orderlens.analytics.kpis import SalesTotals
 from orderlens.analytics.repeat_purchase import repeat_probabilities
 from orderlens.functions.numbers import safe_ratio
 from orderlens.operators import evaluation
@@ -29,10 +30,13 @@ def load_model(out: OutputFolder) -> segments.SegmentModel:
 
 @scratch_scope()
 def run(
-    fact: DataFrame, out: OutputFolder, settings: SegmentSettings = SegmentSettings()
+    fact: DataFrame,
+    out: OutputFolder,
+    settings: SegmentSettings = SegmentSettings(),
+    totals: SalesTotals | None = None,
 ) -> DataFrame:
     """Write the clusters' members, profile, sizes and revenue shares; return the members."""
-    members = segments.kmeans_segments(rfm.rfm_scaled(fact, settings), settings)
+    members = segments.kmeans_segments(rfm.rfm_scaled(fact, settings, totals), settings)
     profile, stored = in_parallel(
         out.spark,
         lambda: keep_summary(segments.segment_profile(members, ["cluster"])).coalesce(1),
