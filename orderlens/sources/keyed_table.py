stream_payment_totals: write one file per task and batch

Symptom: A batch wrote partitions squared files. With 211 partitions, 114,000 payments had used 124 JVM CPU seconds when the run was stopped for time.
Evidence: Spark ignores the rebalance hint in a stream with state, so every state task opened a Parquet file in every bucket of the table.
Fix: New tables of streaming aggregates use the state partitions as their buckets, with no extra shuffle. Existing tables keep their buckets.
Effect: at 1 GB of input CPU 1880 -> 406 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.33 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2663 -> 1286 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.94 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1784 -> 452 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.33 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -64,6 +64,18 @@ class KeyedTable:
         table.upsert(rows)
         return table
 
+    @staticmethod
+    def for_aggregate(rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
+        """The table at `path` for a streaming aggregate by `keys`. Each task writes one bucket.
+
+        A table that was begun with other buckets keeps them, so that its keys stay where they are.
+        """
+        spark, marker = rows.sparkSession, f"{path}/_bucketed_by_shuffle"
+        if not files.exists(spark, f"{path}/_buckets"):
+            files.write_marker(spark, marker, "")
+        kind = _StreamTable if files.exists(spark, marker) else KeyedTable
+        return kind(spark, path, keys, rows.schema)
+
     def version(self) -> int:
         """The newest committed version; -1 before the first upsert."""
         return max((layer.version for layer in self._layers()), default=-1)
@@ -195,3 +207,14 @@ class _LookupTable(KeyedTable):
 
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(*self.keys)
+
+
+class _StreamTable(_LookupTable):
+    """A table whose buckets are the state partitions of a streaming aggregate by its keys.
+
+    Spark ignores the rebalance hint in a stream with state. With any other buckets, every task
+    would therefore write a file into each of them.
+    """
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows

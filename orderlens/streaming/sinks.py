@@ -63,7 +63,7 @@ def upsert_stream(
 
     The batch number is the table's version, so a batch replayed after a stop is not stored twice.
     """
-    table = KeyedTable(out.spark, out.path(name, "table"), keys, changes.schema)
+    table = KeyedTable.for_aggregate(changes, out.path(name, "table"), keys)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if not table.upsert(batch, version=batch_id):

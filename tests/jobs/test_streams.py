@@ -25,7 +25,7 @@ from orderlens.sources.tables import (
 from orderlens.streaming import orders, orders_sql, summaries, summaries_sql
 from tests import brute_force, shops
 from tests.event_log import recorded
-from tests.support import arrow_table, assert_distributed, assert_same_rows, at, connect
+from tests.support import arrow_table, assert_distributed, assert_same_rows, at, connect, rows_of
 
 FILE_BY_FILE = StreamSettings(files_per_batch=1)
 PARTS = 3
@@ -96,6 +96,37 @@ def test_a_batch_that_fails_is_counted_once(spark, tmp_path, monkeypatch, stored
     assert_same_rows(feed.run(orders.stream_payment_totals).toArrow(), expected)
 
 
+def test_a_batch_of_totals_is_shuffled_once_into_one_file_per_bucket(spark, tmp_path):
+    payments = [(n, 1, "card", 1, Decimal(n)) for n in range(200)]
+    feed = Feed(spark, tmp_path, [], {PAYMENTS: payments})
+    with recorded(spark, tmp_path / "events") as activity:
+        totals = feed.run(orders.stream_payment_totals)
+    buckets = [Path(path).parent.name for path in totals.inputFiles()]
+    assert len(buckets) == len(set(buckets)) > 1
+    assert activity.batch_shuffle_rows == totals.count() == 200
+
+
+@pytest.mark.parametrize("begun_with_other_buckets", [False, True])
+def test_resumed_totals_have_one_row_per_order(
+    spark, tmp_path, monkeypatch, begun_with_other_buckets
+):
+    def plain_table(rows, path, keys):
+        return KeyedTable(spark, path, keys, rows.schema)
+
+    paid = at("2024-01-05")
+    feed = Feed(spark, tmp_path, [], {PAYMENTS: [(n, 1, "card", 1, None) for n in range(40)]})
+    with monkeypatch.context() as patch:
+        if begun_with_other_buckets:
+            patch.setattr(KeyedTable, "for_aggregate", plain_table)
+        feed.run(orders.stream_payment_totals)
+    feed._write(PAYMENTS, [(n, 2, "card", 1, Decimal(-3), paid) for n in (1, 1, None)], "refunds")
+    expected = [(1, 3, -6, paid) if n == 1 else (n, 1, 0, None) for n in range(40)]
+    assert rows_of(feed.run(orders.stream_payment_totals)) == expected
+    stored = Path(feed.output_dir).glob("payment_totals.table/*/*/_bucket=*/*.parquet")
+    homes = {part.parent.name for part in stored if 1 in pd.read_parquet(part)["order_id"].values}
+    assert len(homes) == 1
+
+
 @pytest.mark.parametrize(
     "stream",
     [summaries.stream_monthly_demand, summaries.stream_customer_rfm, orders.stream_late_risk],
