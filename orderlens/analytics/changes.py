@@ -13,9 +13,12 @@ from orderlens.functions.numbers import fill_null
 from orderlens.functions.orders import is_canceled, is_delivered, is_late, purchase_month
 from orderlens.operators.joins import KeyFilter, lookup
 from orderlens.schema import PURCHASED, STAMP, Shop, present
+from orderlens.session import materialize
 
 # The columns that say which of two changes is newer, the most significant first.
 _RECENCY = ("updated_at", "update_id")
+# What the fact table takes from the items.
+_ITEM_COLUMNS = ("order_id", "order_item_id", "product_id")
 MONTHLY_COUNTS = ("orders", "canceled_orders", "late_orders")
 
 
@@ -49,11 +52,15 @@ def rows_of_changed_orders(table: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def changed_fact_rows(shop: Shop, changed: DataFrame) -> DataFrame:
-    """The fact rows of the `changed` orders. Only their own items and payments are aggregated."""
+    """The fact rows of the `changed` orders. Only their own items and payments are aggregated.
+
+    Those items are stored, because the build reads them twice: for hot keys and for their sums.
+    """
+    items = shop.order_items.select([n for n in shop.order_items.columns if n in _ITEM_COLUMNS])
     affected = replace(
         shop,
         orders=changed,
-        order_items=rows_of_changed_orders(shop.order_items, changed),
+        order_items=materialize(rows_of_changed_orders(items, changed)),
         payments=rows_of_changed_orders(shop.payments, changed),
     )
     return build_fact(prepare_shop(affected))

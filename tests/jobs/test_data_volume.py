@@ -5,13 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import session
+from orderlens.analytics.changes import changed_fact_rows
 from orderlens.analytics.kpis import SalesSummary, customer_totals
 from orderlens.jobs import refresh
 from orderlens.plans.inputs import fact_view
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.stored_fact import FACT, read_fact
+from orderlens.sources.tables import ORDER_ITEMS, ORDERS, PRODUCTS, read_shop
 from tests.event_log import recorded
-from tests.support import executed_plan, rows_of
+from tests.support import executed_plan, rows_of, write_tables
 
 
 def test_kpis_read_a_stored_fact_table_in_place(spark, seven_orders_dir, tmp_path):
@@ -55,3 +57,15 @@ def test_a_refresh_applies_the_changes_once_for_all_analyses(spark, messy_dir, m
     with pytest.raises(RuntimeError, match="stopped"):
         refresh.refresh_analyses_job(spark, messy_dir)
     assert "Join" not in plans[0] and "Exchange" not in plans[0]
+
+
+def test_the_items_of_changed_orders_are_found_in_one_scan(spark, tmp_path):
+    odd = [(1, 1, 7), (1, 1, 7), (1, None, 8), (2, 1, None), (None, 1, 7)]
+    items = odd + [(n, 1, 7) for n in range(10, 5000)]
+    contents = {ORDERS: [(1,), (2,), (3,), (None,)], ORDER_ITEMS: items, PRODUCTS: [(7, "tea")]}
+    shop = read_shop(spark, write_tables(tmp_path / "in", contents))
+    with recorded(spark, tmp_path / "events") as activity:
+        fact = changed_fact_rows(shop, shop.orders)
+        found = rows_of(fact, "order_id", "items", "dominant_category")
+    assert found == [(None, None, None), (1, 2, "tea"), (2, 1, None), (3, None, None)]
+    assert activity.rows_read < 1.1 * len(items)
