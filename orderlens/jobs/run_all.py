@@ -18,7 +18,7 @@ from orderlens.analytics.rfm import history_figures
 from orderlens.analytics.selection import valid_orders
 from orderlens.jobs import dataset, delay, forecast, kpis, mining, segments
 from orderlens.schema import Shop, conform_schema
-from orderlens.session import in_parallel, small_table
+from orderlens.session import in_parallel, scratch_scope, small_table
 from orderlens.settings import Settings
 from orderlens.sources import files
 from orderlens.sources.csv_files import load_raw_tables
@@ -118,6 +118,16 @@ def analysis_steps(
     return steps
 
 
+def _unfinished_steps(fact: DataFrame, progress: _Progress) -> dict[str, Callable[[], object]]:
+    """What is left to do with the fact table. Totals are shared if several steps need them."""
+    left = [step for step in (*ANALYSES, "fact_export") if not progress.is_finished(step)]
+    takers = [step for step in left if ANALYSES.get(step) in _TAKE_TOTALS]
+    totals = shared_totals(fact) if len(takers) > 1 else None
+    steps = analysis_steps(fact, progress.out, progress.settings, totals)
+    steps["fact_export"] = partial(progress.out.write, FACT, fact, "csv")
+    return {step: steps[step] for step in left}
+
+
 def run_all_jobs(
     spark: SparkSession,
     data_dir: str,
@@ -143,15 +153,14 @@ def run_all_jobs(
     fact = read_fact(spark, out.path(FACT, "parquet"))
     progress = replace(progress, merges=fact_table(spark, out.path(FACT, "parquet")).version())
 
-    work = {step: partial(run, fact, out, vars(settings)[step]) for step, run in ANALYSES.items()}
-    work["fact_export"] = partial(out.write, FACT, fact, "csv")
-
-    def finish(step: str) -> list[tuple[str, int]]:
-        if step in work and not progress.is_finished(step):
+    def finish(step: str, run: Callable[[], object] | None) -> list[tuple[str, int]]:
+        if run:
             with progress.running(step):
-                work[step]()
+                run()
         return [(name, out.count_csv_rows(name)) for name in OUTPUTS[step]]
 
-    counts = in_parallel(spark, *(partial(finish, step) for step in OUTPUTS))
+    with scratch_scope():
+        work = _unfinished_steps(fact, progress)
+        counts = in_parallel(spark, *(partial(finish, step, work.get(step)) for step in OUTPUTS))
     rows = [count for step_counts in counts for count in step_counts]
     return small_table(spark, rows, "output_name string, row_count bigint")

@@ -71,3 +71,11 @@ def test_a_refresh_sums_up_customers_once_on_each_side(spark, messy_dir, custome
     figures = refresh.refresh_analyses_job(spark, messy_dir)
     assert len(customer_passes) == 2
     assert_same_rows(figures.toArrow(), connect(messy_dir).sql(REFRESH_ANALYSES_JOB))
+
+
+def test_a_complete_run_sums_up_customers_once_and_a_rerun_never(
+    spark, messy_dir, tmp_path, customer_passes
+):
+    counts = rows_of(run_all.run_all_jobs(spark, messy_dir, str(tmp_path)))
+    assert rows_of(run_all.run_all_jobs(spark, messy_dir, str(tmp_path))) == counts
+    assert len(customer_passes) == 1
